@@ -3,6 +3,7 @@
 Stand-ins replace nulls only. Text is never trimmed or case-folded, so an odd code stays visible as such.
 """
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -66,14 +67,14 @@ def band_label(band: Column | str) -> Column:
 
 def band_low(band: Column | str) -> Column:
     """The fewest employees in the band; null if it says nothing about headcount."""
-    return decode(band, {code: known.low for code, known in codes.BANDS.items()})
+    return decode(band, {code: known.low for code, known in codes.BANDS.items()}, "int")
 
 
 def band_high(band: Column | str) -> Column:
     """The most employees in the band; null if it says nothing about headcount."""
-    return decode(band, {code: known.high for code, known in codes.BANDS.items()})
+    return decode(band, {code: known.high for code, known in codes.BANDS.items()}, "int")
 
 
-def decode(code: Column | str, values: Mapping) -> Column:
-    """Look a code up in a short fixed list; null if it isn't there."""
-    return F.try_element_at(F.create_map(*(F.lit(item) for entry in values.items() for item in entry)), code)
+def decode(code: Column | str, values: Mapping[str, object], value_type: str = "string") -> Column:
+    """Look a code up in a short fixed list; null if it isn't there. The list becomes one constant of the plan."""
+    return F.try_element_at(F.from_json(F.lit(json.dumps(values)), f"map<string, {value_type}>"), code)

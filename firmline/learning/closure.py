@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from firmline.functions.codes import division_of
 from firmline.functions.dates import day_literal
 from firmline.functions.validity import is_active
-from firmline.learning.regression import Estimates, is_held_out, predict_probability
+from firmline.learning.regression import Estimates, is_held_out, learn_probability
 from firmline.model.codes import CLOSED
 from firmline.sources.scratch import materialise
 
@@ -46,8 +46,10 @@ def closure_risk(fact: DataFrame, day: date, horizon_years: int = 5) -> Estimate
         (F.col("nb_later_closed") > 0).alias("closed"),
         *(trait.alias(name) for name, trait in traits.items()),
     )
-    scored = predict_probability(materialise(examples, "closure"), ~F.col("held_out"), list(traits), "closed", "risk")
-    estimates = Estimates(scored.drop(*traits), _quality(scored.where("held_out")))
+    examples = materialise(examples, "closure")
+    risk = learn_probability(examples.where(~F.col("held_out")), list(traits), "closed")
+    scored = examples.withColumn("risk", risk).drop(*traits)
+    estimates = Estimates(scored, _quality(scored.where("held_out")))
     log.info("closure risk on held-out firms: %s", estimates.quality)
     return estimates
 

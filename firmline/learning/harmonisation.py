@@ -33,7 +33,7 @@ def trace_codes(stock: DataFrame, history: DataFrame, run_date: date, editions:
     takes the one under which its code is most often seen. The activity is taken to stay the same for as long as
     the code changes only when the edition moves on.
     """
-    rank = decode(EDITION, {edition: place for place, edition in enumerate(editions)})
+    rank = decode(EDITION, {edition: place for place, edition in enumerate(editions)}, "int")
     seen = history.groupBy(ACTIVITY, rank.alias("usual_rank")).count().dropna()
     usual = greatest_per_key(seen, [ACTIVITY], ["count"]).drop("count")
     ranked = lookup_join(history, materialise(usual, "editions"), [ACTIVITY], "left")

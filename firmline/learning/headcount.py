@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmline.functions.codes import band_low, division_of
-from firmline.learning.regression import Estimates, is_held_out, predict_value
+from firmline.learning.regression import Estimates, is_held_out, learn_value
 from firmline.model.codes import ACTIVE, BANDS
 from firmline.model.register import ACTIVITY, BAND, CREATED, EMPLOYER, HEAD_OFFICE, STATE
 from firmline.plans.periods import public_stock
@@ -35,12 +35,12 @@ def impute_headcount(stock: DataFrame) -> Estimates:
         band_low(BAND).alias("known_low"),
         *(trait.alias(name) for name, trait in traits.items()),
     ).withColumn("known_log", F.log1p("known_low"))
-    training = F.col("known_low").isNotNull() & ~F.col("held_out")
-    scored = predict_value(examples, training, list(traits), "known_log", "predicted_log")
-    predicted = F.least(F.greatest(F.expm1("predicted_log"), F.lit(0.0)), F.lit(float(_GREATEST_LOW)))
-    rows = scored.select("siret", "held_out", "known_low", predicted.alias("predicted_low"))
+    training = examples.where(F.col("known_low").isNotNull() & ~F.col("held_out"))
+    predicted = F.expm1(learn_value(training, list(traits), "known_log"))
+    bounded = F.least(F.greatest(predicted, F.lit(0.0)), F.lit(float(_GREATEST_LOW)))
+    rows = examples.select("siret", "held_out", "known_low", bounded.alias("predicted_low"))
 
-    known, training_mean = F.log1p("known_low"), examples.where(training).agg(F.avg("known_log")).scalar()
+    known, training_mean = F.log1p("known_low"), training.agg(F.avg("known_log")).scalar()
     errors = rows.where(F.col("held_out") & known.isNotNull()).select(
         (F.log1p("predicted_low") - known).alias("log_rmse"), (training_mean - known).alias("baseline_log_rmse")
     )

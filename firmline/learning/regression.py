@@ -3,17 +3,17 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Traits are hashed into this many features, so that a code never seen in training needs no special care.
-_FEATURES = 2**13
-# The weight of the ridge penalty, in examples. It keeps the effects of rare codes small.
-_PRIOR_EXAMPLES = 4.0
+from firmline.functions.codes import decode
+
+# The model's size: this many of the commonest trait values get an effect of their own. All others have none.
+_MAX_EFFECTS = 1000
+# The weight of the ridge penalty, in examples. It keeps the effects of rare values small.
+_PRIOR_EXAMPLES = 10.0
 
 
 @dataclass(frozen=True)
@@ -29,39 +29,41 @@ def is_held_out() -> Column:
     return F.substring("siret", 9, 1).isin("0", "1")
 
 
-def predict_probability(rows: DataFrame, training: Column, traits: Sequence[str], label: str, name: str) -> DataFrame:
-    """Add `name`, the probability that the boolean `label` is true, learnt from the rows that meet `training`."""
-    cells = rows.where(training).groupBy(*traits, F.col(label).cast("double").alias("label")).count()
-    estimator = LogisticRegression(family="binomial")
-    return _fit_and_predict(rows, cells, traits, estimator, vector_to_array(F.col("probability"))[1], name)
+def learn_probability(examples: DataFrame, traits: Sequence[str], label: str) -> Column:
+    """The probability that the boolean `label` is true, as an expression over the traits. A logistic regression."""
+    estimator = GeneralizedLinearRegression(family="binomial", tol=1e-4)
+    mean, log_odds = _fit(estimator, examples, traits, label)
+    return F.lit(mean) if log_odds is None else 1 / (1 + F.exp(-log_odds))
 
 
-def predict_value(rows: DataFrame, training: Column, traits: Sequence[str], label: str, name: str) -> DataFrame:
-    """Add `name`, the expected value of `label`, learnt by least squares from the rows that meet `training`."""
-    cells = rows.where(training).groupBy(*traits).agg(F.avg(label).alias("label"), F.count("*").alias("count"))
-    return _fit_and_predict(rows, cells, traits, LinearRegression(solver="l-bfgs"), F.col("prediction"), name)
+def learn_value(examples: DataFrame, traits: Sequence[str], label: str) -> Column:
+    """The expected value of `label`, as an expression over the traits. A linear regression."""
+    mean, value = _fit(LinearRegression(solver="normal", standardization=False), examples, traits, label)
+    return F.lit(mean) if value is None else value
 
 
-def _fit_and_predict(
-    rows: DataFrame,
-    cells: DataFrame,
-    traits: Sequence[str],
-    estimator: LogisticRegression | LinearRegression,
-    prediction: Column,
-    name: str,
-) -> DataFrame:
-    """Fit on one weighted example per combination of traits.
+def _fit(
+    estimator: GeneralizedLinearRegression | LinearRegression, examples: DataFrame, traits: Sequence[str], label: str
+) -> tuple[float, Column | None]:
+    """The label's mean, and the intercept plus the effect of each trait; None if the traits explain nothing.
 
-    They carry all that the rows would, but the optimiser's iterations don't grow with the register.
+    The examples are first reduced to one weighted row per combination of traits. These carry all that the examples
+    would, so the register is read once however many iterations the solver needs.
     """
-    hasher = FeatureHasher(inputCols=list(traits), categoricalCols=list(traits), outputCol="features")
-    examples = hasher.setNumFeatures(_FEATURES).transform(cells).persist()
+    terms = F.array(*(F.concat_ws("=", F.lit(trait), F.col(trait).cast("string")) for trait in traits))
+    cells = examples.groupBy(*traits).agg(F.avg(F.col(label).cast("double")).alias("label"), F.count("*").alias("size"))
+    cells = cells.select(terms.alias("terms"), "label", "size").persist()
     try:
-        size, lowest, highest = examples.agg(F.sum("count"), F.min("label"), F.max("label")).first()
-        if lowest == highest:
-            return rows.withColumn(name, F.lit(lowest or 0.0))
-        estimator.setParams(weightCol="count", regParam=_PRIOR_EXAMPLES / size, standardization=False, tol=1e-5)
-        model = estimator.fit(examples)
+        size, total, spread = cells.agg(F.sum("size"), F.expr("sum(size * label)"), F.var_pop("label")).first()
+        mean = total / size if size else 0.0
+        if not spread:
+            return mean, None
+        uses = cells.select(F.explode("terms").alias("term"), "size").groupBy("term").agg(F.sum("size").alias("size"))
+        vocabulary = [row.term for row in uses.orderBy(F.desc("size"), "term").take(_MAX_EFFECTS)]
+        encoded = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(cells)
+        model = estimator.setWeightCol("size").setRegParam(_PRIOR_EXAMPLES / size).fit(encoded)
     finally:
-        examples.unpersist()
-    return model.transform(hasher.transform(rows)).select(*rows.columns, prediction.alias(name))
+        cells.unpersist()
+    effects = dict(zip(vocabulary, model.coefficients.toArray().tolist()))
+    known = (F.coalesce(decode(terms[place], effects, "double"), F.lit(0.0)) for place in range(len(traits)))
+    return mean, sum(known, F.lit(model.intercept))

@@ -12,7 +12,7 @@ from firmline.model.codes import ACTIVE
 from firmline.model.register import ACTIVITY, COMMUNE, STATE
 from firmline.plans.periods import public_stock
 from firmline.session import concurrently
-from firmline.sources.scratch import materialise_measuring
+from firmline.sources.scratch import materialise
 
 # With fewer active establishments than this, a commune's mix is mostly chance.
 MIN_ACTIVE = 5
@@ -35,8 +35,8 @@ def sector_profiles(stock: DataFrame) -> DataFrame:
 
 def commune_typology(stock: DataFrame, types: int = 5) -> DataFrame:
     """Each commune's `cluster_id`, by k-means on the sector profiles. Large and small communes weigh the same."""
-    profiles, size = materialise_measuring(sector_profiles(stock), "profiles", communes=F.count("*"))
-    if not size["communes"]:
+    profiles = materialise(sector_profiles(stock), "profiles")
+    if profiles.isEmpty():
         return profiles.select("code_commune", "nb_active", F.lit(0).alias("cluster_id"))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     starts = [KMeans(k=types, seed=seed, maxIter=100, tol=1e-9, predictionCol="cluster_id") for seed in _SEEDS]

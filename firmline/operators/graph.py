@@ -4,17 +4,14 @@ Each pass of an iteration is written to the shared checkpoint folder, so a lost
 """
 
 import math
-from collections.abc import Iterator
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmline.operators.graph_tasks import iterate_ranks, link_to_smallest
 from firmline.operators.skew import hot_key_test, lookup_join, salted_join, shuffle_partitions
-from firmline.sources.scratch import materialise, materialise_measuring
+from firmline.sources.scratch import materialise
 
 # The number of links that one task is given to hold in memory.
 LINKS_PER_TASK = 2_000_000
@@ -29,8 +26,8 @@ def follow_chains(links: DataFrame) -> DataFrame:
     distance covered, so a chain of a million links takes about twenty passes.
     """
     reach = links.select("node", F.col("next").alias("end"), F.lit(1).cast("long").alias("steps"))
-    reach, size = materialise_measuring(reach.withColumn("moving", F.lit(True)), "chains", links=F.count("*"))
-    for _ in range(size["links"].bit_length() + 1):
+    reach = materialise(reach.withColumn("moving", F.lit(True)), "chains")
+    for _ in range(reach.count().bit_length() + 1):
         onward = reach.select(F.col("node").alias("end"), F.struct("end", "steps", "moving").alias("onward"))
         advanced = lookup_join(reach.where("moving"), onward, ["end"], "left").select(
             "node",
@@ -38,9 +35,8 @@ def follow_chains(links: DataFrame) -> DataFrame:
             (F.col("steps") + F.coalesce("onward.steps", F.lit(0))).alias("steps"),
             F.coalesce("onward.moving", F.lit(False)).alias("moving"),
         )
-        arrived = reach.where(~F.col("moving"))
-        reach, left = materialise_measuring(arrived.unionByName(advanced), "chains", moving=F.count_if("moving"))
-        if not left["moving"]:
+        reach = materialise(reach.where(~F.col("moving")).unionByName(advanced), "chains")
+        if reach.where("moving").isEmpty():
             return reach.drop("moving")
     raise ValueError("the links form a loop")
 
@@ -56,17 +52,15 @@ def connected_groups(links: DataFrame) -> DataFrame:
     """
     links = links.select("node", "parent").dropna()
     schema = links.schema.toNullable()
-    links, size = materialise_measuring(links.mapInArrow(_link_to_smallest, schema), "groups", links=F.count("*"))
     while True:
+        links = materialise(links.mapInArrow(link_to_smallest, schema), "groups")
         parents = links.groupBy("node").agg(F.min("parent").alias("up"), F.count("*").alias("nb_parents"))
         grandparents = parents.select(F.col("node").alias("parent"), "up")
         raised = lookup_join(links, grandparents, ["parent"], "left")
         unsettled = raised.where(F.col("up").isNotNull()).select("node")
         if unsettled.unionByName(parents.where(F.col("nb_parents") > 1).select("node")).isEmpty():
             return links.withColumnRenamed("parent", "root")
-        raised = raised.select("node", F.coalesce("up", "parent").alias("parent"))
-        merged = _share_out(raised, "node", size["links"]).mapInArrow(_link_to_smallest, schema)
-        links, size = materialise_measuring(merged, "groups", links=F.count("*"))
+        links = _share_out(raised.select("node", F.coalesce("up", "parent").alias("parent")), "node", links.count())
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-13) -> DataFrame:
@@ -78,12 +72,11 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-13)
     Up to `LINKS_PER_TASK` links, which is counted first, the iteration runs inside one task. Beyond that, each
     step is a join and an aggregate.
     """
-    links = links.select("source", "target", F.col("weight").cast("double"))
-    links, size = materialise_measuring(links, "rank", links=F.count("*"))
+    links = materialise(links.select("source", "target", F.col("weight").cast("double")), "rank")
     max_steps = math.ceil(math.log(tolerance * (1 - damping)) / math.log(damping))
-    if size["links"] <= LINKS_PER_TASK:
+    if links.count() <= LINKS_PER_TASK:
         schema = f"node {links.schema['source'].dataType.simpleString()}, score double"
-        return links.coalesce(1).mapInArrow(partial(_rank_in_task, damping=damping, steps=max_steps), schema)
+        return links.coalesce(1).mapInArrow(partial(iterate_ranks, damping=damping, steps=max_steps), schema)
     return _rank_by_joins(links, damping, tolerance, max_steps)
 
 
@@ -100,10 +93,10 @@ def _rank_by_joins(links: DataFrame, damping: float, tolerance: float, max_steps
             inflow = salted_join(flows, ranks.withColumnRenamed("node", "source"), ["source"], is_hub)
             inflow = inflow.select(F.col("target").alias("node"), (F.col("share") * F.col("rank")).alias("rank"))
             ranks = base.unionByName(inflow).groupBy("node").agg(F.sum("rank").alias("rank"))
-        ranks, measured = materialise_measuring(ranks, "rank", total=F.sum("rank"))
+        ranks = materialise(ranks, "rank")
+        earlier_total, total = total, ranks.agg(F.sum("rank")).first()[0]
         # No rank ever falls, so the growth of their total is the sum of all changes.
-        growth, total = measured["total"] - total, measured["total"]
-        if growth <= tolerance * total:
+        if total - earlier_total <= tolerance * total:
             break
     return ranks.select("node", (F.col("rank") / total).alias("score"))
 
@@ -112,36 +105,3 @@ def _share_out(links: DataFrame, key: str, count: int) -> DataFrame:
     """Shuffle by key, into more partitions than the session's default if the links would not fit otherwise."""
     needed = math.ceil(count / LINKS_PER_TASK)
     return links.repartition(key) if needed <= shuffle_partitions(links) else links.repartition(needed, key)
-
-
-def _number_nodes(links: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The sorted nodes of the first two columns, and each of these columns as positions among them."""
-    nodes = pc.unique(pa.chunked_array(links[0].chunks + links[1].chunks)).sort()
-    return nodes, pc.index_in(links[0], nodes).to_numpy(), pc.index_in(links[1], nodes).to_numpy()
-
-
-def _link_to_smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace a task's links by one from each node to the smallest node that they connect it to."""
-    if not (batches := list(batches)):
-        return
-    nodes, left, right = _number_nodes(pa.Table.from_batches(batches))
-    root = np.arange(len(nodes))
-    while not np.array_equal(left := root[left], right := root[right]):
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(root, higher := root[root]):
-            root = higher
-    linked = np.flatnonzero(root != np.arange(len(nodes)))
-    yield pa.record_batch({"node": nodes.take(linked), "parent": nodes.take(root[linked])})
-
-
-def _rank_in_task(batches: Iterator[pa.RecordBatch], damping: float, steps: int) -> Iterator[pa.RecordBatch]:
-    if not (batches := list(batches)):
-        return
-    links = pa.Table.from_batches(batches)
-    nodes, source, target = _number_nodes(links)
-    weight = links["weight"].to_numpy()
-    share = damping * weight / np.bincount(source, weight)[source]
-    rank = np.ones(len(nodes))
-    for _ in range(steps):
-        rank = 1 + np.bincount(target, share * rank[source], minlength=len(nodes))
-    yield pa.record_batch({"node": nodes, "score": rank / rank.sum()})

@@ -8,6 +8,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from firmline.operators.skew import shuffle_partitions
 from firmline.sources.table import Table
 
 
@@ -49,9 +50,11 @@ class StreamJob(ABC):
         self.start(*streams, availableNow=True).awaitTermination()
 
     def _store_cached(self, rows: DataFrame, batch: int) -> None:
+        # Coalescing makes Spark forget the sort order of an aggregated batch, with which it fails to cache it.
+        rows = rows.coalesce(shuffle_partitions(rows)).persist()
         try:
             # Spark's state advances only if the batch is computed in full, even when the tables have it already.
-            rows.persist().count()
+            rows.count()
             self.store(rows, batch)
         finally:
             rows.unpersist()
