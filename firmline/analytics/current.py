@@ -127,9 +127,9 @@ def geography_rollup(fact: DataFrame) -> DataFrame:
 
 def sector_specialisation(fact: DataFrame) -> DataFrame:
     """Each division's share of a department's active establishments, and its `quotient` to the national share."""
-    cell = codes.department_of("code_commune").alias("code_departement"), codes.division_of("code_ape").alias("division")
-    counts = count_active(fact.dropna(subset=["code_commune", "code_ape"]), *cell)
-    counts = counts.withColumnRenamed("nb_etablissements", "nb_active")
+    coded = fact.dropna(subset=["code_commune", "code_ape"])
+    counts = count_active(coded, codes.department_of("code_commune"), codes.division_of("code_ape"))
+    counts = counts.toDF("code_departement", "division", "nb_active")
     total = F.sum("nb_active")
     local_share = F.col("nb_active") / total.over(Window.partitionBy("code_departement"))
     shares = counts.withColumns({"local_share": local_share, "in_division": total.over(Window.partitionBy("division"))})

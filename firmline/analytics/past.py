@@ -43,7 +43,8 @@ def sector_evolution(
     left today is omitted unless `include_vanished` is set.
     """
     conditions = {"nb_past": is_active(day), "nb_current": is_active()}
-    counts = count_by(fact.where(F.col("code_ape").isNotNull() & (is_active(day) | is_active())), ["code_ape"], conditions)
+    relevant = fact.where(F.col("code_ape").isNotNull() & (is_active(day) | is_active()))
+    counts = count_by(relevant, ["code_ape"], conditions)
     if not include_vanished:
         counts = counts.where(F.col("nb_current") > 0)
     if activities is not None:

@@ -34,7 +34,8 @@ def release_changes(archive: DataFrame) -> DataFrame:
     """The establishments `added`, `removed` or `changed` by each release, and for the last kind what changed."""
     rows = _presences(archive, F.struct(*COMPARED.values()))
     values, earlier = F.col("values"), F.col("earlier")
-    arrival = F.when(earlier.isNull() & F.col("earlier_release").isNotNull(), "added").when(earlier != values, "changed")
+    is_added = earlier.isNull() & F.col("earlier_release").isNotNull()
+    arrival = F.when(is_added, "added").when(earlier != values, "changed")
     departure = F.when(F.col("later").isNull() & F.col("later_release").isNotNull(), "removed")
     events = F.stack(F.lit(2), "release_date", arrival, "later_release", departure).alias("release_date", "change_kind")
     changed = F.col("change_kind") == "changed"

@@ -2,13 +2,12 @@
 
 from collections import Counter
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
-def column_named(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier, so that dots, spaces and backticks in it mean nothing."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def camel_case(name: str) -> str:

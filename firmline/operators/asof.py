@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmline.functions.dates import end_number
+from firmline.operators.keyed import with_key_in
 from firmline.operators.skew import lookup_join
 
 Fold = Callable[[str], Column]
@@ -52,7 +53,8 @@ def covering_join(probes: DataFrame, intervals: DataFrame, key: str, day: str, a
     """
     first, last = _day_index(F.unix_date("valid_from")), _day_index(end_number("valid_to")) - 1
     level = F.length(F.bin(first.bitwiseXOR(last))) - 1
-    spans = intervals.where(first <= last).select(
+    needed = intervals.select(*dict.fromkeys([key, "valid_from", "valid_to", *answer])).where(first <= last)
+    spans = with_key_in(needed, probes, [key]).select(
         key, level.alias("_level"), F.array(first, last).alias("_ends"), F.struct(*answer).alias("_answer")
     )
     marks = spans.withColumn("_index", F.explode("_ends"))

@@ -40,7 +40,6 @@ class Historisation:
     """What a historisation did. `fact_rows` is the size of the whole fact after it."""
 
     scope: str
-    new_versions: int
     fact_rows: int
     breaches: Breaches
     seconds: float
@@ -89,7 +88,6 @@ def historise(
     # Cached versions keep their partitioning by establishment, so the audit needs no shuffle of its own.
     versions = versions_from_staging(staged, run_date, close_on).persist()
     try:
-        new_versions = versions.count()
         incoming = {
             DIM_DATE: dim_date(warehouse.spark, run_date),
             DIM_COMMUNE: dim_commune(staged),
@@ -109,7 +107,7 @@ def historise(
             warehouse.fact.replace_keys(fact, ["siret"])
     finally:
         versions.unpersist()
-    report = Historisation(scope.name, new_versions, warehouse.fact.count(), breaches, time.perf_counter() - started)
+    report = Historisation(scope.name, warehouse.fact.count(), breaches, time.perf_counter() - started)
     log.info("%s", report)
     return report
 

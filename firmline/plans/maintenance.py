@@ -15,6 +15,7 @@ from firmline.operators.versioning import build_versions
 from firmline.plans.periods import daily_periods, public_stock, usable
 from firmline.plans.warehouse import Warehouse
 from firmline.quality.audit import audit_timelines, refuse_breaches
+from firmline.sources.scratch import materialise
 from firmline.sources.table import Table
 
 
@@ -87,7 +88,7 @@ def revise_single_periods(periods: Table, day: date, activity: Column) -> DataFr
     The originals stay in the table. Returns the versions of the revised establishments, derived from it.
     """
     originals = periods.read()
-    chosen = single_period_establishments(originals, day).select("siret")
+    chosen = materialise(single_period_establishments(originals, day).select("siret"), "single-periods")
     copies = lookup_join(usable(originals, day - timedelta(days=1)), chosen, ["siret"], "left_semi")
     periods.append(copies.withColumns({START: day_literal(day), END: F.lit(None).cast("date"), ACTIVITY: activity}))
     revised = daily_periods(lookup_join(periods.read(), chosen, ["siret"], "left_semi"), day)

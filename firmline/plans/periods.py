@@ -31,7 +31,7 @@ from firmline.model.register import (
     STATE,
 )
 from firmline.model.star import TRACKED
-from firmline.operators.keyed import greatest_per_key, with_key_in
+from firmline.operators.keyed import greatest_per_key
 from firmline.operators.skew import lookup_join
 from firmline.operators.versioning import CloseOn, build_versions
 
@@ -82,9 +82,9 @@ def usable(periods: DataFrame, run_date: date) -> DataFrame:
     return periods.where(F.col("siret").isNotNull() & in_calendar(START, run_date))
 
 
-def loaded_stock(stock: DataFrame, history: DataFrame, run_date: date) -> DataFrame:
-    """The stock rows that a load gives at least one version."""
-    return with_key_in(public_stock(stock), usable(history, run_date), ["siret"])
+def loaded_stock(stock: DataFrame, history: DataFrame, run_date: date, scope: Scope = COUNTRY) -> DataFrame:
+    """The stock rows that a load of the scope gives at least one version."""
+    return public_stock(stock, scope).join(usable(history, run_date).select("siret").distinct(), "siret", "left_semi")
 
 
 def conform_periods(staging: DataFrame, run_date: date) -> DataFrame:

@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 
 from firmline.functions.codes import is_public
 from firmline.functions.dates import day_literal
-from firmline.functions.naming import column_named
+from firmline.functions.naming import quoted
 from firmline.functions.scope import Scope
 from firmline.model.codes import ACTIVE, CALENDAR_START, LATEST_PLAUSIBLE_END, NOT_REPORTED, WITHHELD
 from firmline.model.register import BAND, COMMUNE, DIFFUSION, END, START, STATE, USUAL_NAME
+from firmline.operators.constraints import any_of
 from firmline.operators.keyed import count_by
 
 log = logging.getLogger(__name__)
 
+# Spark generates no code for an aggregate of more than a hundred figures, so wide tables are profiled in parts.
+_COLUMNS_PER_SCAN = 20
+
 
 def describe_columns(rows: DataFrame) -> dict[str, str]:
     """Each column's type, by name. Timestamps with and without a time zone are not told apart."""
@@ -26,50 +30,42 @@ def describe_columns(rows: DataFrame) -> dict[str, str]:
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every column of the named tables with its type and nulls; for text also blanks, placeholders and length.
 
-    Columns are discovered at run time, and each table is read once.
+    Columns are discovered at run time, and each is read once.
     """
-
-    def measure(ordinal: int, name: str, data_type: str) -> Column:
-        value = column_named(name)
-        text_figures = {
-            "nb_blank": (F.count_if(F.trim(value) == ""), "long"),
-            "nb_placeholder": (F.count_if(value.isin(NOT_REPORTED, WITHHELD)), "long"),
-            "max_length": (F.max(F.length(value)), "int"),
-        }
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(ordinal).alias("ordinal"),
-            F.lit(data_type).alias("data_type"),
-            F.count("*").alias("nb_rows"),
-            (F.count("*") - F.count(value)).alias("nb_null"),
-            *(
-                (figure if data_type == "string" else F.lit(None)).cast(kind).alias(label)
-                for label, (figure, kind) in text_figures.items()
-            ),
-        )
-
-    def profile(table: str, rows: DataFrame) -> DataFrame:
-        columns = [measure(ordinal, *column) for ordinal, column in enumerate(describe_columns(rows).items(), 1)]
-        measured = rows.agg(F.array(*columns).alias("columns"))
-        return measured.select(F.lit(table).alias("table_name"), F.inline("columns"))
-
-    return reduce(DataFrame.unionByName, (profile(table, rows) for table, rows in tables.items()))
-
-
-def _date_fault() -> Column:
-    """Which of a period's dates is absurd: `start`, `end`, `both`, or null for neither."""
-    start, end = F.col(START) < day_literal(CALENDAR_START), F.col(END) > day_literal(LATEST_PLAUSIBLE_END)
-    return F.when(start & end, "both").when(start, "start").when(end, "end")
-
-
-def _has_absurd_date() -> Column:
-    return (F.col(START) < day_literal(CALENDAR_START)) | (F.col(END) > day_literal(LATEST_PLAUSIBLE_END))
+    parts = []
+    for table, rows in tables.items():
+        measures = [_measure_column(place, *column) for place, column in enumerate(describe_columns(rows).items(), 1)]
+        for first in range(0, len(measures), _COLUMNS_PER_SCAN):
+            columns = F.array(*measures[first : first + _COLUMNS_PER_SCAN])
+            parts.append(rows.agg(F.lit(table).alias("table_name"), columns.alias("columns")))
+    return reduce(DataFrame.unionByName, parts).select("table_name", F.inline("columns"))
+
+
+def _measure_column(ordinal: int, name: str, data_type: str) -> Column:
+    value = quoted(name)
+    on_text = f"""
+        count_if(trim({value}) = '') AS nb_blank,
+        count_if({value} IN ('{NOT_REPORTED}', '{WITHHELD}')) AS nb_placeholder,
+        max(length({value})) AS max_length"""
+    on_others = "bigint(NULL) AS nb_blank, bigint(NULL) AS nb_placeholder, int(NULL) AS max_length"
+    figures = f"""struct(
+        '' AS column_name, {ordinal} AS ordinal, '' AS data_type,
+        count(*) AS nb_rows, count(*) - count({value}) AS nb_null, {on_text if data_type == "string" else on_others}
+    )"""
+    return F.expr(figures).withField("column_name", F.lit(name)).withField("data_type", F.lit(data_type))
+
+
+def _absurd_dates() -> tuple[Column, Column]:
+    """Whether a period starts before the calendar, and whether it ends in the far future."""
+    return F.col(START) < day_literal(CALENDAR_START), F.col(END) > day_literal(LATEST_PLAUSIBLE_END)
 
 
 def aberrant_periods(history: DataFrame) -> DataFrame:
-    """The periods that start before the calendar or end in the far future, and which of the two."""
-    dates = [F.col(START).alias("date_debut"), F.col(END).alias("date_fin")]
-    return history.where(_has_absurd_date()).select("siret", *dates, _date_fault().alias("fault"))
+    """The periods with an absurd date. The `fault` lies with the `start`, the `end` or `both`."""
+    start, end = _absurd_dates()
+    fault = F.when(start & end, "both").when(start, "start").otherwise("end")
+    aberrant = history.where(start | end).select("siret", START, END, fault)
+    return aberrant.toDF("siret", "date_debut", "date_fin", "fault")
 
 
 def feasibility(stock: DataFrame, history: DataFrame, scope: Scope) -> DataFrame:
@@ -85,7 +81,7 @@ def feasibility(stock: DataFrame, history: DataFrame, scope: Scope) -> DataFrame
         "nb_actifs": loaded & (F.col(STATE) == ACTIVE),
         "nb_nn": F.col(BAND) == NOT_REPORTED,
     }
-    on_history = {"nb_nd": F.col(USUAL_NAME) == WITHHELD, "nb_dates_aberrantes": _has_absurd_date()}
+    on_history = {"nb_nd": F.col(USUAL_NAME) == WITHHELD, "nb_dates_aberrantes": any_of(_absurd_dates())}
     halves = count_by(stock, [], on_stock).unionByName(count_by(history, [], on_history), allowMissingColumns=True)
     return halves.agg(*(F.sum(name).alias(name) for name in halves.columns))
 

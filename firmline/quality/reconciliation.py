@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from firmline.functions.codes import is_public
 from firmline.functions.dates import day_literal
+from firmline.functions.scope import Scope
 from firmline.model.codes import CALENDAR_START
 from firmline.model.register import START
 from firmline.model.star import TRACKED
-from firmline.operators.keyed import count_by, with_key_not_in, with_zeros
+from firmline.operators.keyed import count_by, with_key_in, with_key_not_in, with_zeros
 from firmline.operators.skew import lookup_join
 from firmline.operators.versioning import flag_changes
-from firmline.plans.periods import attributes, daily_periods, drop_names, public_sites, usable
+from firmline.plans.periods import attributes, daily_periods, drop_names, loaded_stock, public_sites, usable
 from firmline.sources.table import Table
 
 # What can become of a history row, in the order in which a load decides it.
@@ -61,12 +62,13 @@ def account_for_periods(stock: DataFrame, history: DataFrame, run_date: date, qu
     screened = screen_periods(periods, stock, date_fault).select(*periods.columns, "outcome")
     quarantine.overwrite(screened.where(F.col("outcome") != "not_public"))
 
-    turned_away = screened.select("outcome", F.lit(1).alias("nb_rows"))
+    restricted = lookup_join(history.select("siret"), stock.where(~is_public()).select("siret"), ["siret"], "left_semi")
+    turned_away = quarantine.read().select("outcome").union(restricted.select(F.lit("not_public")))
     days = daily_periods(history, run_date).join(public_sites(stock), "siret")
     kept = F.when(F.col("opens_version"), "version").otherwise("unchanged")
     fates = F.create_map(kept, F.lit(1), F.lit("same_day"), F.col("nb_rows") - 1)
     loaded = flag_changes(days, "siret", "date_debut", TRACKED).select(F.explode(fates).alias("outcome", "nb_rows"))
-    return with_zeros(turned_away.unionByName(loaded), "outcome", OUTCOMES)
+    return with_zeros(turned_away.withColumn("nb_rows", F.lit(1)).unionByName(loaded), "outcome", OUTCOMES)
 
 
 def new_establishments(stock: DataFrame, history: DataFrame, fact: DataFrame, run_date: date) -> DataFrame:
@@ -79,6 +81,11 @@ def new_establishments(stock: DataFrame, history: DataFrame, fact: DataFrame, ru
     return unseen.join(spans, "siret")
 
 
+def replaced_versions(stock: DataFrame, history: DataFrame, fact: DataFrame, run_date: date, scope: Scope) -> DataFrame:
+    """The fact's rows that a refresh of the scope would replace, wherever they were located when they were stored."""
+    return with_key_in(fact, loaded_stock(stock, history, run_date, scope), ["siret"])
+
+
 def drift(rebuilt: DataFrame, stored: DataFrame) -> DataFrame:
     """Per establishment, whether two facts hold the `same` versions or `different` ones, or only one has any.
 

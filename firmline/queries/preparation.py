@@ -12,7 +12,7 @@ from firmline.operators.versioning import CloseOn
 from firmline.plans import maintenance, periods, text_extract
 from firmline.quality import reconciliation
 from firmline.quality.audit import audit_timelines
-from firmline.queries.settings import RUN_DATE, new_table, new_warehouse
+from firmline.queries.settings import HOME_DEPARTMENT, RUN_DATE, new_table, new_warehouse
 from firmline.sources.folder import DataFolder
 
 
@@ -67,6 +67,12 @@ def new_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.new_establishments(folder.stock(), folder.history(), folder.fact(), RUN_DATE)
 
 
+def replaced_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rows that a refresh of one department would replace."""
+    folder = DataFolder(spark, data_dir)
+    return reconciliation.replaced_versions(folder.stock(), folder.history(), folder.fact(), RUN_DATE, HOME_DEPARTMENT)
+
+
 def single_period_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The establishments that have declared nothing since their first period, and when that began."""
     return maintenance.single_period_establishments(DataFolder(spark, data_dir).history(), RUN_DATE)

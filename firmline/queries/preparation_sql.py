@@ -107,6 +107,10 @@ SELECT siret, code_commune, min(first_day) AS first_start, max(first_day) AS las
 FROM kept ANTI JOIN stored_versions USING (siret) GROUP BY ALL
 """
 
+REPLACED_VERSIONS = f"""
+WITH {KEPT_PERIODS} SELECT * FROM stored_versions WHERE siret IN (SELECT siret FROM kept WHERE commune LIKE '69%')
+"""
+
 SINGLE_PERIOD_ESTABLISHMENTS = f"WITH {_SINGLE_PERIODS} SELECT siret, first_day AS date_initiale FROM single"
 
 REVISE_SINGLE_PERIODS = f"""

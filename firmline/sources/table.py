@@ -1,7 +1,7 @@
 """A Parquet table that is changed by adding a folder, never by touching one.
 
 Plain Parquet has no transactions: an overwrite deletes the old rows before the new ones exist, and cannot read
-the table it replaces. So each write goes to a new folder `load=N`, and only afterwards does a small file in
+the table it replaces. So each write goes to a new folder `table_load=N`, and only afterwards does a small file in
 `_published` say which loads now make up the table. A failed write is never seen, and a DataFrame that was read
 earlier stays valid. A table has one writer at a time.
 """
@@ -132,18 +132,21 @@ class Table:
         schema = StructType.fromJson(contents.schema)
         if not contents.loads:
             return self.spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in schema))
-        reader = self.spark.read.schema(StructType(list(schema)).add(LOAD, "integer")).option("basePath", self.path)
-        rows = reader.parquet(*map(self._folder, contents.loads))
+        rows = self._scan(schema, contents.loads)
         for load in set(contents.replaced_partitions.values()):
             values = [value for value, replaced_in in contents.replaced_partitions.items() if replaced_in == load]
             partition = F.col(self.partition_by)
             rows = rows.where((F.col(LOAD) >= load) | partition.isNull() | ~partition.isin(values))
         if contents.patches:
-            patched = rows.where(F.col(LOAD).isin(contents.patches)).groupBy(contents.patch_key)
+            patched = self._scan(schema, contents.patches).groupBy(contents.patch_key)
             rows = lookup_join(rows, patched.agg(F.max(LOAD).alias("_patched_in")), contents.patch_key, "left")
             rows = rows.where(F.col("_patched_in").isNull() | (F.col(LOAD) >= F.col("_patched_in")))
         return rows.to(schema)
 
+    def _scan(self, schema: StructType, loads: Sequence[int]) -> DataFrame:
+        reader = self.spark.read.schema(StructType(list(schema)).add(LOAD, "integer"))
+        return reader.option("basePath", self.path).parquet(*map(self._folder, loads))
+
     def _add(self, rows: DataFrame, contents: _Contents, load: int, check: Check | None, batch: int | None) -> None:
         if self.has_taken(batch):
             return
