@@ -1,6 +1,8 @@
-"""Comparing a query's rows with those of a SQL statement."""
+"""Looking at a query's rows and plan, and comparing its rows with those of a SQL statement."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -29,6 +31,13 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return sorted_rows(frame.toArrow())
 
 
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """The frame's physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
     """The frame has the statement's columns, types and rows. Floats may differ in their last digits."""
     actual, expected = frame.toArrow(), run_sql(statement, data_dir)
