@@ -145,7 +145,7 @@ def repair(spark: SparkSession, args: Namespace) -> dict[str, int]:
 
 @command("--stock", "--warehouse")
 def purge(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Erase from the fact the establishments that may no longer be published."""
+    """Erase from the warehouse the establishments that may no longer be published."""
     return maintenance.purge_restricted(args.warehouse, read_stock(spark, args.stock)).orderBy("code_departement")
 
 
@@ -202,10 +202,18 @@ def extract_history(spark: SparkSession, args: Namespace) -> int:
     return extracts.extract_history(stock, history, Table(spark, args.output), args.scope)
 
 
-@command("table")
+@command("--warehouse")
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite each table that has several loads as one."""
+    for table in args.warehouse.tables():
+        if len(table.folders()) > 1:
+            table.compact()
+
+
+@command("--warehouse")
 def superseded(spark: SparkSession, args: Namespace) -> str:
-    """List the folders that a table no longer needs."""
-    return "\n".join(Table(spark, args.table).superseded_folders())
+    """List the folders that the warehouse no longer needs."""
+    return "\n".join(folder for table in args.warehouse.tables() for folder in table.superseded_folders())
 
 
 @command("job", "--updates", "--output", optional=["--stock", "--history", "--lookups", "--run-date", "--every"])

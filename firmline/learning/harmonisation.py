@@ -5,7 +5,8 @@ under a retired code is restated in one of two ways:
 
 * It is *traced* if the establishment went on, without changing activity, until it was given a current code.
 * Otherwise it is *estimated*: shared among current codes in the proportions in which other establishments with
-  its code were recoded, edition after edition. Giving each the likeliest code would inflate the large sectors.
+  its code, or failing that its division, were recoded, edition after edition. Giving each the likeliest code
+  would inflate the large sectors.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmline.functions.codes import decode
+from firmline.functions.codes import decode, division_of
 from firmline.model.codes import ACTIVE, EDITIONS, UNKNOWN_ACTIVITY
 from firmline.model.register import ACTIVITY, EDITION
 from firmline.operators.keyed import greatest_per_key
@@ -70,6 +71,18 @@ def conversion_shares(recodings: DataFrame, current_rank: int) -> DataFrame:
     return shares
 
 
+def share_out(counts: DataFrame, shares: DataFrame) -> DataFrame:
+    """Repeat each row for the current codes that its `code` leads to, adding `code_ape` and `share`.
+
+    A code that was never seen recoded takes the average shares of its division in its edition, and else nulls.
+    """
+    division = F.struct("code.rank", division_of("code.code_ape").alias("prefix"))
+    pooled = shares.groupBy(division.alias("division"), "code_ape").agg(F.sum("share").alias("share"))
+    pooled = pooled.withColumn("share", F.col("share") / F.sum("share").over(Window.partitionBy("division")))
+    unseen = counts.join(shares, "code", "left_anti").withColumn("division", division)
+    return counts.join(shares, "code").unionByName(unseen.join(pooled, "division", "left").drop("division"))
+
+
 def harmonised_sector_series(
     stock: DataFrame, history: DataFrame, run_date: date, first_year: int = 1990, editions: Sequence[str] = EDITIONS
 ) -> DataFrame:
@@ -98,7 +111,7 @@ def harmonised_sector_series(
     recodings = cells.where(F.col("recoding").isNotNull()).groupBy("recoding").agg(F.sum("count").alias("count"))
     shares = conversion_shares(recodings.select("recoding.*", "count"), current_rank)
     spans = cells.where(F.col("first") <= F.col("last")).withColumn("annee", F.explode(F.sequence("first", "last")))
-    yearly = spans.groupBy("annee", "method", "code").agg(F.sum("count").alias("count")).join(shares, "code", "left")
+    yearly = share_out(spans.groupBy("annee", "method", "code").agg(F.sum("count").alias("count")), shares)
     own_code = F.when(F.col("method") != "estimated", F.col("code.code_ape"))
     weight = F.col("count") * F.coalesce("share", F.lit(1.0))
     series = yearly.groupBy("annee", F.coalesce(own_code, "code_ape", F.lit(UNKNOWN_ACTIVITY)).alias("code_ape")).agg(

@@ -36,7 +36,9 @@ def sector_profiles(stock: DataFrame) -> DataFrame:
 def commune_typology(stock: DataFrame, types: int = 5) -> DataFrame:
     """Each commune's `cluster_id`, by k-means on the sector profiles. Large and small communes weigh the same."""
     profiles = materialise(sector_profiles(stock), "profiles")
-    if profiles.isEmpty():
+    # K-means fails if it is asked for more clusters than there are different points.
+    types = min(types, profiles.select("profile").distinct().count())
+    if types < 2:
         return profiles.select("code_commune", "nb_active", F.lit(0).alias("cluster_id"))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     starts = [KMeans(k=types, seed=seed, maxIter=100, tol=1e-9, predictionCol="cluster_id") for seed in _SEEDS]

@@ -14,10 +14,19 @@ from firmline.analytics.current import control_totals
 from firmline.functions.dates import day_literal
 from firmline.functions.scope import COUNTRY, Scope
 from firmline.model.register import START
-from firmline.model.star import FACT, TRACKED
+from firmline.model.star import DIM_DATE, FACT, TRACKED
 from firmline.operators.keyed import greatest_per_key
 from firmline.operators.versioning import build_versions
-from firmline.plans.periods import PERIOD_KEY, attributes, daily_periods, public_sites, usable
+from firmline.plans.dimensions import dimension_rows
+from firmline.plans.periods import (
+    PERIOD_KEY,
+    attributes,
+    daily_periods,
+    public_sites,
+    public_stock,
+    stage_periods,
+    usable,
+)
 from firmline.plans.warehouse import Warehouse
 from firmline.sources.figures import figures_frame
 
@@ -34,37 +43,49 @@ def declared_periods(updates: DataFrame, run_date: date) -> DataFrame:
 
 
 class VersionKeeper:
-    """Maintains a warehouse's fact, and the table `periods` from which it is derived."""
+    """Applies updates to a warehouse's fact, for the publishable establishments of a stock."""
 
     def __init__(self, warehouse: Warehouse, stock: DataFrame, run_date: date, scope: Scope = COUNTRY):
-        self.fact = warehouse.fact
-        self.periods = warehouse.side_table("periods")
-        self.sites = public_sites(stock, scope)
+        self.warehouse = warehouse
+        self.stock = public_stock(stock, scope)
+        self.sites = public_sites(self.stock)
         self.run_date = run_date
 
     def start_from(self, history: DataFrame) -> None:
-        """Write the history's periods and their versions, unless an earlier run has."""
-        if self.periods.exists():
+        """Write the history's periods and their versions, unless that has been done since the last load."""
+        if self.warehouse.periods.exists():
             return
+        self._extend_dimensions(history)
         periods = daily_periods(history, self.run_date).drop("nb_rows").join(self.sites, "siret")
         undeclared = {"declared_at": F.lit(None).cast("timestamp_ntz"), "update_id": F.lit(None).cast("long")}
         # The periods are published only after the fact, so their presence shows that both are complete.
-        self.periods.overwrite(periods.withColumns(undeclared), check=lambda rows: self.fact.overwrite(_versions(rows)))
+        self.warehouse.periods.overwrite(periods.withColumns(undeclared), check=self._replace_versions)
 
     def apply(self, updates: DataFrame, batch: int | None = None) -> None:
         """Record the updates, and replace the versions of the establishments that they touch.
 
         Neither the order of deliveries nor applying one twice affects the fact.
         """
-        declared = declared_periods(updates, self.run_date)
-        self.periods.append(greatest_per_key(declared, PERIOD_KEY, PRECEDENCE).join(self.sites, "siret"), batch=batch)
+        if not self.warehouse.periods.exists():
+            raise FileNotFoundError("updates need the periods of the loaded release; start from its history first")
+        self._extend_dimensions(updates)
+        declared = greatest_per_key(declared_periods(updates, self.run_date), PERIOD_KEY, PRECEDENCE)
+        self.warehouse.periods.append(declared.join(self.sites, "siret"), batch=batch)
         # Every load of `periods` has one row per establishment and day, so this join meets no hot key.
-        touched = self.periods.read().join(declared.select("siret").distinct(), "siret", "left_semi")
-        self.fact.replace_keys(_versions(greatest_per_key(touched, PERIOD_KEY, PRECEDENCE)), ["siret"], batch=batch)
+        touched = self.warehouse.periods.read_last_load().select("siret").distinct()
+        periods = self.warehouse.periods.read().join(touched, "siret", "left_semi")
+        self._replace_versions(greatest_per_key(periods, PERIOD_KEY, PRECEDENCE), batch)
 
+    def _replace_versions(self, periods: DataFrame, batch: int | None = None) -> None:
+        versions = build_versions(periods, "siret", "date_debut", TRACKED).select(*FACT.columns)
+        self.warehouse.fact.replace_keys(versions, ["siret"], batch=batch)
 
-def _versions(periods: DataFrame) -> DataFrame:
-    return build_versions(periods, "siret", "date_debut", TRACKED).select(*FACT.columns)
+    def _extend_dimensions(self, periods: DataFrame) -> None:
+        """If the fact is part of a star, add the codes and days that these periods may bring into it."""
+        if self.warehouse.table(DIM_DATE).exists():
+            staged = stage_periods(self.stock, usable(periods, self.run_date))
+            coded = staged.select(*attributes("code_ape", "edition"))
+            self.warehouse.load_dimensions(dimension_rows(staged, coded, self.run_date))
 
 
 def apply_deliveries(keeper: VersionKeeper, updates: DataFrame) -> DataFrame:
@@ -73,7 +94,7 @@ def apply_deliveries(keeper: VersionKeeper, updates: DataFrame) -> DataFrame:
     # One date per delivery, and deliveries are monthly.
     for (delivery,) in sorted(updates.select("delivery_date").distinct().collect()):
         keeper.apply(updates.where(F.col("delivery_date") == day_literal(delivery)))
-        counts = control_totals(keeper.fact.read()).first()
+        counts = control_totals(keeper.warehouse.fact.read()).first()
         log.info("after the delivery of %s: %s", delivery, counts.asDict())
         totals.append((delivery, *counts))
     schema = "delivery_date date, nb_versions long, nb_sirets long, nb_current long, nb_active long"

@@ -13,6 +13,7 @@ from firmline.functions.codes import band_code, band_label, commune_code, depart
 from firmline.functions.dates import day_literal
 from firmline.model.codes import CALENDAR_START, UNKNOWN_EDITION, UNKNOWN_LABEL
 from firmline.model.register import COMMUNE_LABEL
+from firmline.model.star import DIM_ACTIVITY, DIM_BAND, DIM_COMMUNE, DIM_DATE, TableSpec
 
 
 def dim_date(spark: SparkSession, last_day: date) -> DataFrame:
@@ -41,3 +42,13 @@ def dim_activity(versions: DataFrame) -> DataFrame:
     """The activity codes of versions that carry an `edition`. Retired codes are included, as the fact holds them."""
     edition = F.coalesce(F.min("edition"), F.lit(UNKNOWN_EDITION))
     return versions.select("code_ape", "edition").distinct().groupBy("code_ape").agg(edition.alias("nomenclature"))
+
+
+def dimension_rows(staged: DataFrame, versions: DataFrame, run_date: date) -> dict[TableSpec, DataFrame]:
+    """The rows of all four dimensions, for some staged periods and their versions."""
+    return {
+        DIM_DATE: dim_date(staged.sparkSession, run_date),
+        DIM_COMMUNE: dim_commune(staged),
+        DIM_ACTIVITY: dim_activity(versions),
+        DIM_BAND: dim_band(staged),
+    }

@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from datetime import date
 
 from firmline.functions.scope import COUNTRY, Scope
-from firmline.model.star import CODE_DIMENSIONS, DIM_ACTIVITY, DIM_BAND, DIM_COMMUNE, DIM_DATE, FACT
+from firmline.model.star import CODE_DIMENSIONS, FACT
 from firmline.operators.versioning import CloseOn
-from firmline.plans.dimensions import dim_activity, dim_band, dim_commune, dim_date
+from firmline.plans.dimensions import dimension_rows
 from firmline.plans.periods import stage_periods, usable, versions_from_staging
 from firmline.plans.warehouse import Warehouse
 from firmline.quality.audit import Breaches, audit_star
@@ -88,19 +88,13 @@ def historise(
     # Cached versions keep their partitioning by establishment, so the audit needs no shuffle of its own.
     versions = versions_from_staging(staged, run_date, close_on).persist()
     try:
-        incoming = {
-            DIM_DATE: dim_date(warehouse.spark, run_date),
-            DIM_COMMUNE: dim_commune(staged),
-            DIM_ACTIVITY: dim_activity(versions),
-            DIM_BAND: dim_band(staged),
-        }
-        write = warehouse.replace_dimension if replace else warehouse.merge_dimension
-        warehouse.for_each(incoming, lambda spec: write(spec, incoming[spec]))
-
+        warehouse.load_dimensions(dimension_rows(staged, versions, run_date), replace=replace)
         fact = versions.select(*FACT.columns)
         breaches = audit_star(fact, warehouse.read(CODE_DIMENSIONS), run_date)
         if gate:
             gate(breaches)
+        # Updates must now be applied to this release's periods, not to those of the release before.
+        warehouse.periods.drop()
         if replace:
             warehouse.fact.overwrite(fact)
         else:

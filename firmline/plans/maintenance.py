@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from firmline.functions.codes import activity_code, band_code, commune_code, department_of, is_public, state_code
 from firmline.functions.dates import day_literal, end_number, in_calendar
+from firmline.functions.scope import COUNTRY
 from firmline.model.register import ACTIVITY, END, START
 from firmline.model.star import FACT, TRACKED
 from firmline.operators.keyed import greatest_per_key
@@ -48,13 +49,22 @@ def repair_fact(warehouse: Warehouse, damaged: DataFrame, run_date: date) -> Non
 
 
 def purge_restricted(warehouse: Warehouse, stock: DataFrame) -> DataFrame:
-    """Erase from the fact every establishment that is no longer publishable or has left the register.
+    """Erase from the warehouse every establishment that is no longer publishable or has left the register.
 
     A refresh never removes an establishment, so this is what honours a withdrawn consent between two rebuilds.
-    Returns, per department, the rows kept and erased and the establishments erased.
+    Staging and periods are purged too, or a refresh would bring the establishment back.
+    Returns, per department, the fact's rows that were kept and erased, and the establishments erased.
     """
+
+    def publishable(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, public_stock(stock).select("siret"), ["siret"], "left_semi")
+
+    if warehouse.staging.exists():
+        warehouse.write_staging(publishable(warehouse.read_staging()), COUNTRY)
+    if warehouse.periods.exists():
+        warehouse.periods.overwrite(publishable(warehouse.periods.read()))
     before = warehouse.fact.read()
-    warehouse.fact.overwrite(lookup_join(before, public_stock(stock).select("siret"), ["siret"], "left_semi"))
+    warehouse.fact.overwrite(publishable(before))
 
     department = department_of("code_commune").alias("code_departement")
     kept = warehouse.fact.read().groupBy(department).agg(F.count("*").alias("nb_kept"))

@@ -19,13 +19,21 @@ STAGING = "staging"
 
 
 class Warehouse:
-    """Staging is partitioned by department. The fact is partitioned by `is_current` and sorted by its key."""
+    """Staging is partitioned by department. The fact is partitioned by `is_current` and sorted by its key.
+
+    `periods` exists only while the fact is kept current from a feed of updates; see `deliveries`.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
         self.staging = Table(spark, f"{root}/{STAGING}", partition_by="dept")
         self.fact = Table(spark, f"{root}/{FACT.name}", partition_by="is_current", sort_by=FACT.key)
+        self.periods = self.side_table("periods")
+
+    def tables(self) -> list[Table]:
+        """Staging, the periods and the star, whether or not they exist yet."""
+        return [self.staging, self.periods, *map(self.table, STAR)]
 
     def table(self, spec: TableSpec) -> Table:
         """One of the star's tables."""
@@ -53,7 +61,7 @@ class Warehouse:
 
     def restore(self, tables: Mapping[TableSpec, DataFrame]) -> None:
         """Replace some of the star's tables by rows from elsewhere, unchecked and with all their faults."""
-        self.for_each(tables, lambda spec: self.table(spec).overwrite(tables[spec].select(*spec.columns)))
+        self._for_each(tables, lambda spec: self.table(spec).overwrite(tables[spec].select(*spec.columns)))
 
     def replace_dimension(self, spec: TableSpec, rows: DataFrame) -> None:
         """Replace a dimension, unless the new rows repeat a key or leave a domain."""
@@ -70,6 +78,11 @@ class Warehouse:
         table.append(incoming.join(stored, key, "left_anti"), check=partial(require_sound_dimension, spec))
         return table.read().join(stored, key, "left").fillna({"is_new": True})
 
+    def load_dimensions(self, incoming: Mapping[TableSpec, DataFrame], *, replace: bool = False) -> None:
+        """Merge rows into several dimensions at once, or replace the dimensions by them."""
+        write = self.replace_dimension if replace else self.merge_dimension
+        self._for_each(incoming, lambda spec: write(spec, incoming[spec]))
+
     def extend_calendar(self, run_date: date) -> DataFrame:
         """Add the missing days up to the run date, as `merge_dimension` does."""
         return self.merge_dimension(DIM_DATE, dim_date(self.spark, run_date))
@@ -92,9 +105,8 @@ class Warehouse:
 
     def row_counts(self) -> dict[str, int]:
         """The size of each of the star's tables; 0 for one that is absent."""
-        counts = self.for_each(STAR, lambda spec: self.table(spec).count())
+        counts = self._for_each(STAR, lambda spec: self.table(spec).count())
         return {spec.name: count for spec, count in zip(STAR, counts)}
 
-    def for_each(self, specs: Iterable[TableSpec], action: Callable[[TableSpec], object]) -> list:
-        """Run an action for several tables at once."""
+    def _for_each(self, specs: Iterable[TableSpec], action: Callable[[TableSpec], object]) -> list:
         return concurrently(self.spark, *(partial(action, spec) for spec in specs))

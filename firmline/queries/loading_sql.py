@@ -103,7 +103,8 @@ MERGE_DIM_COMMUNE = f"""
 WITH {KEPT_PERIODS}
 SELECT *, false AS is_new FROM stored_communes
 UNION ALL
-SELECT code_commune, coalesce(min(upper(replace(label, 'ß', 'SS'))), 'Inconnu / Non renseigné'), code_commune[:2], true
+SELECT code_commune, coalesce(min(upper(replace(label, 'ß', 'SS'))), 'Inconnu / Non renseigné'),
+       code_commune[:2], true
 FROM loadable ANTI JOIN stored_communes USING (code_commune) GROUP BY code_commune
 """
 

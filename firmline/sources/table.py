@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmline.operators.keyed import replace_by_key
-from firmline.operators.skew import lookup_join
 from firmline.sources import files
 
 LOAD = "table_load"
@@ -61,10 +60,12 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't affect the returned rows."""
+        return self._rows(self._contents())
+
+    def read_last_load(self) -> DataFrame:
+        """The rows of the latest write."""
         contents = self._contents()
-        if contents.schema is None:
-            raise FileNotFoundError(f"no table is published at {self.path}")
-        return self._rows(contents)
+        return self._rows(_Contents(contents.schema, contents.loads[-1:]))
 
     def count(self, where: Column | None = None) -> int:
         """The number of rows, or of those that meet a condition. A missing table has none."""
@@ -84,7 +85,7 @@ class Table:
 
     def overwrite(self, rows: DataFrame, *, check: Check | None = None, batch: int | None = None) -> None:
         """Replace all rows. The new rows may be computed from the old ones."""
-        self._add(rows, _Contents(), self._next_load(), check, batch)
+        self._add(rows, _Contents(last_batch=self._contents().last_batch), self._next_load(), check, batch)
 
     def append(self, rows: DataFrame, *, check: Check | None = None, batch: int | None = None) -> None:
         """Add rows, creating the table if it is absent."""
@@ -113,6 +114,10 @@ class Table:
             contents.patch_key = list(key)
         self._add(rows, contents, load, check, batch)
 
+    def compact(self) -> None:
+        """Rewrite the table as one load, which is quicker to read than many."""
+        self.overwrite(self.read())
+
     def has_taken(self, batch: int | None) -> bool:
         """Whether this micro-batch, or a later one, has been written."""
         last_batch = None if batch is None else self._contents().last_batch
@@ -129,6 +134,8 @@ class Table:
         return [self._folder(load) for load in self._numbers(f"{LOAD}=*") if load < latest and load not in kept]
 
     def _rows(self, contents: _Contents) -> DataFrame:
+        if contents.schema is None:
+            raise FileNotFoundError(f"no table is published at {self.path}")
         schema = StructType.fromJson(contents.schema)
         if not contents.loads:
             return self.spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in schema))
@@ -138,9 +145,11 @@ class Table:
             partition = F.col(self.partition_by)
             rows = rows.where((F.col(LOAD) >= load) | partition.isNull() | ~partition.isin(values))
         if contents.patches:
-            patched = self._scan(schema, contents.patches).groupBy(contents.patch_key)
-            rows = lookup_join(rows, patched.agg(F.max(LOAD).alias("_patched_in")), contents.patch_key, "left")
-            rows = rows.where(F.col("_patched_in").isNull() | (F.col(LOAD) >= F.col("_patched_in")))
+            # A plain anti join lets a reader's filters reach the scan. If the patches are too large to broadcast,
+            # adaptive execution splits the hot keys.
+            patched = self._scan(schema, contents.patches).select(*contents.patch_key, LOAD).distinct()
+            same_key = [rows[name] == patched[name] for name in contents.patch_key]
+            rows = rows.join(patched, [*same_key, rows[LOAD] < patched[LOAD]], "left_anti")
         return rows.to(schema)
 
     def _scan(self, schema: StructType, loads: Sequence[int]) -> DataFrame:

@@ -59,4 +59,4 @@ class VersionRefresh(StreamJob):
         self.keeper.apply(rows, batch)
 
     def result(self) -> DataFrame:
-        return self.keeper.fact.read()
+        return self.keeper.warehouse.fact.read()

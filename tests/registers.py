@@ -7,12 +7,13 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from firmline.model import register as r
 from firmline.model import star
 
 TABLES = {
-    "stock": ("stock_etablissement", r.schema_of({c.name: c.dataType for c in r.STOCK_SCHEMA} | {r.USUAL_NAME: r.TEXT})),
+    "stock": ("stock_etablissement", StructType(list(r.STOCK_SCHEMA)).add(r.USUAL_NAME, r.TEXT)),
     "history": ("stock_historique", r.HISTORY_SCHEMA),
     "archive": ("stock_archive", r.ARCHIVE_SCHEMA),
     "updates": ("period_updates", r.UPDATES_SCHEMA),
@@ -120,8 +121,8 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
         return dict(zip(star.FACT.columns, (some_siret(), some_day(), pick([None, some_day()]), pick(flags), *codes)))
 
     def some_update(number):
-        delivery = date(2026, 5 + number // 200, 1)
-        return some_period(maybe(some_siret())) | dict(update_id=number, declared_at=some_moment(), delivery_date=delivery)
+        arrival = {"update_id": number, "declared_at": some_moment(), "delivery_date": date(2026, 5 + number // 200, 1)}
+        return some_period(maybe(some_siret())) | arrival
 
     def some_line(number):
         written = pick([str(some_day()), "2021-02-30", "0000-01-01", "2018-3-7", "2019", "01/02/2020", "٢٠٢٠-01-01", ""])

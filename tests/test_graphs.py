@@ -40,7 +40,8 @@ def solve_page_rank(links):
 def test_long_and_merging_chains_are_followed_to_their_end(spark, as_if_large):
     links = [*pairwise(range(70)), *((leaf, 5) for leaf in range(100, 140)), (200, 201)]
     expected = [(node, 69, 69 - node) for node in range(69)] + [(leaf, 69, 65) for leaf in range(100, 140)]
-    assert rows_of(graph.follow_chains(spark.createDataFrame(links, "node int, next int"))) == [*expected, (200, 201, 1)]
+    chains = graph.follow_chains(spark.createDataFrame(links, "node int, next int"))
+    assert rows_of(chains) == [*expected, (200, 201, 1)]
 
 
 def test_a_loop_is_reported(spark):

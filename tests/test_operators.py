@@ -69,7 +69,7 @@ def test_the_greatest_covering_interval_answers(spark, span, as_if_large):
     rng = random.Random(span)
     keys = ["hot"] * 10 + [str(number) for number in range(30)] + [None]
     intervals = [
-        (rng.choice(keys), some_day(rng, span), None if rng.random() < 0.1 else some_day(rng, span), rng.randint(0, 999))
+        (rng.choice(keys), some_day(rng, span), None if rng.random() < 0.1 else some_day(rng, span), rng.randrange(999))
         for _ in range(300)
     ]
     edges = [(key, day + timedelta(shift)) for key, *ends, _ in intervals for day in ends if day for shift in (-1, 0)]
