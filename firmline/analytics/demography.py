@@ -1,6 +1,6 @@
 """Openings, closures and changes of activity over the years.
 
-Events are found over whole histories and only then limited to the years asked for. The other way round, an old
+Events are found over whole histories and only then limited to the years asked for. Otherwise an old
 establishment's first version within those years would pass for a creation.
 """
 

@@ -12,13 +12,13 @@ from firmline.analytics import past
 from firmline.analytics.report import analysis_report
 from firmline.functions.scope import Scope
 from firmline.model.register import LOOKUPS_SCHEMA, UPDATES_SCHEMA
-from firmline.model.star import CODE_DIMENSIONS, STAR
+from firmline.model.star import FACT, STAR
 from firmline.operators.versioning import CloseOn
 from firmline.plans import extracts, load, maintenance, serving
 from firmline.plans.deliveries import VersionKeeper, apply_deliveries
 from firmline.plans.warehouse import Warehouse
 from firmline.quality import profile
-from firmline.quality.audit import IntegrityError, audit_star, refuse_breaches
+from firmline.quality.audit import IntegrityError, audit_star, refuse_breaches, report_breaches
 from firmline.queries.catalogue import named_queries
 from firmline.queries.settings import PAST_DAY
 from firmline.session import build_session
@@ -116,31 +116,32 @@ def deliver(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 @command("--warehouse", optional=["--run-date"])
-def create(spark: SparkSession, args: Namespace) -> dict[str, int]:
+def create(spark: SparkSession, args: Namespace) -> DataFrame:
     """Create the star's missing tables, and extend the calendar to the run date."""
     args.warehouse.create(args.run_date)
-    return args.warehouse.row_counts()
+    return args.warehouse.sizes()
 
 
 @command("--warehouse", optional=["--run-date"])
-def reset(spark: SparkSession, args: Namespace) -> dict[str, int]:
+def reset(spark: SparkSession, args: Namespace) -> DataFrame:
     """Drop the star's tables and create them anew."""
     args.warehouse.reset(args.run_date)
-    return args.warehouse.row_counts()
+    return args.warehouse.sizes()
 
 
 @command("--warehouse", optional=["--run-date"])
 def audit(spark: SparkSession, args: Namespace) -> str:
     """Count the breaches of the star's rules, and fail if there are any."""
-    refuse_breaches(audit_star(args.warehouse.fact.read(), args.warehouse.read(CODE_DIMENSIONS), args.run_date))
+    star = args.warehouse.read()
+    refuse_breaches(report_breaches(audit_star(star[FACT], star, args.run_date)))
     return "no rule is broken"
 
 
 @command("--warehouse", optional=["--run-date"])
-def repair(spark: SparkSession, args: Namespace) -> dict[str, int]:
+def repair(spark: SparkSession, args: Namespace) -> DataFrame:
     """Mend the fact's timelines without its sources."""
     maintenance.repair_fact(args.warehouse, args.warehouse.fact.read(), args.run_date)
-    return args.warehouse.row_counts()
+    return args.warehouse.sizes()
 
 
 @command("--stock", "--warehouse")

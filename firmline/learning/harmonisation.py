@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from firmline.functions.codes import decode, division_of
 from firmline.model.codes import ACTIVE, EDITIONS, UNKNOWN_ACTIVITY
-from firmline.model.register import ACTIVITY, EDITION
+from firmline.model.register import ACTIVITY, EDITION, END, START, STATE
 from firmline.operators.keyed import greatest_per_key
 from firmline.operators.skew import lookup_join
 from firmline.operators.versioning import close_intervals
-from firmline.plans.periods import daily_periods, public_sites
+from firmline.plans.periods import daily_periods, public_sites, usable
 from firmline.sources.scratch import materialise
 
 METHODS = ("recorded", "traced", "estimated")
@@ -34,6 +34,7 @@ def trace_codes(stock: DataFrame, history: DataFrame, run_date: date, editions:
     takes the one under which its code is most often seen. The activity is taken to stay the same for as long as
     the code changes only when the edition moves on.
     """
+    history = usable(history, run_date).select("siret", START, END, STATE, ACTIVITY, EDITION)
     rank = decode(EDITION, {edition: place for place, edition in enumerate(editions)}, "int")
     seen = history.groupBy(ACTIVITY, rank.alias("usual_rank")).count().dropna()
     usual = greatest_per_key(seen, [ACTIVITY], ["count"]).drop("count")

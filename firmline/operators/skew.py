@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 # A key is hot from this many rows on. The session setting overrides the default.
 HOT_KEY_SETTING = "spark.firmline.hotKeyRows"
-HOT_KEY_ROWS = 100_000
+HOT_KEY_ROWS = 1000
 # Only the heaviest keys get special treatment. Any other holds less than 1/200 of the rows and is joined as usual.
 MAX_HOT_KEYS = 200
 # Keys are counted on a sample in which a hot key is expected at least this often.
-_SAMPLED_PER_HOT_KEY = 100
+_SAMPLED_PER_HOT_KEY = 10
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -52,15 +52,17 @@ def salted_join(
 ) -> DataFrame:
     """Spread the rows of each hot key over all shuffle partitions, and copy its lookup row to each.
 
-    The salt is the number of the partition that a row comes from. Unlike a hash of the row it splits exact
-    copies too, and unlike a random number it is the same again when a task is retried.
+    The salt is a hash of the row and of the partition that it comes from. That splits exact copies too, and
+    unlike a random number it is the same again when a task is retried. Spark pushes no filter or projection
+    below the salt, so narrow `rows` first.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     if is_hot is None:
         return rows.join(lookup, list(key), how)
     salts = shuffle_partitions(rows)
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), "*"), F.lit(salts)).cast("int")
+    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     # Equal keys have equal fingerprints only if they have the same type.
     typed = lookup.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in key})
     copied = typed.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))

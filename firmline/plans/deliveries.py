@@ -4,10 +4,9 @@ A late period can split a version or merge two, so the versions alone are not en
 kept beside the fact, and each establishment that an update touches has its whole history built again.
 """
 
-import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmline.analytics.current import control_totals
@@ -28,9 +27,6 @@ from firmline.plans.periods import (
     usable,
 )
 from firmline.plans.warehouse import Warehouse
-from firmline.sources.figures import figures_frame
-
-log = logging.getLogger(__name__)
 
 # Of two declarations for the same period, the later one wins. The history's periods have neither value and lose.
 PRECEDENCE = ("declared_at", "update_id")
@@ -90,12 +86,13 @@ class VersionKeeper:
 
 def apply_deliveries(keeper: VersionKeeper, updates: DataFrame) -> DataFrame:
     """Apply the updates one delivery at a time, oldest first. Returns the fact's control totals after each."""
-    totals = []
+
+    def totals_after(delivery: Column) -> DataFrame:
+        return control_totals(keeper.warehouse.fact.read()).select(delivery.alias("delivery_date"), "*")
+
+    totals = totals_after(F.lit(None).cast("date")).where(F.lit(False))
     # One date per delivery, and deliveries are monthly.
-    for (delivery,) in sorted(updates.select("delivery_date").distinct().collect()):
-        keeper.apply(updates.where(F.col("delivery_date") == day_literal(delivery)))
-        counts = control_totals(keeper.warehouse.fact.read()).first()
-        log.info("after the delivery of %s: %s", delivery, counts.asDict())
-        totals.append((delivery, *counts))
-    schema = "delivery_date date, nb_versions long, nb_sirets long, nb_current long, nb_active long"
-    return figures_frame(updates.sparkSession, totals, schema)
+    for (day,) in sorted(updates.select("delivery_date").distinct().collect()):
+        keeper.apply(updates.where(F.col("delivery_date") == day_literal(day)))
+        totals = totals.union(totals_after(day_literal(day)))
+    return totals

@@ -12,11 +12,12 @@ from datetime import date
 
 from firmline.functions.scope import COUNTRY, Scope
 from firmline.model.star import CODE_DIMENSIONS, FACT
+from firmline.operators.skew import is_small
 from firmline.operators.versioning import CloseOn
 from firmline.plans.dimensions import dimension_rows
 from firmline.plans.periods import stage_periods, usable, versions_from_staging
 from firmline.plans.warehouse import Warehouse
-from firmline.quality.audit import Breaches, audit_star
+from firmline.quality.audit import Breaches, audit_star, report_breaches
 from firmline.sources.register import Sources
 
 log = logging.getLogger(__name__)
@@ -90,7 +91,7 @@ def historise(
     try:
         warehouse.load_dimensions(dimension_rows(staged, versions, run_date), replace=replace)
         fact = versions.select(*FACT.columns)
-        breaches = audit_star(fact, warehouse.read(CODE_DIMENSIONS), run_date)
+        breaches = report_breaches(audit_star(fact, warehouse.read(CODE_DIMENSIONS), run_date))
         if gate:
             gate(breaches)
         # Updates must now be applied to this release's periods, not to those of the release before.
@@ -98,7 +99,7 @@ def historise(
         if replace:
             warehouse.fact.overwrite(fact)
         else:
-            warehouse.fact.replace_keys(fact, ["siret"])
+            warehouse.fact.replace_keys(fact, ["siret"], rewrite=not is_small(fact.select("siret")))
     finally:
         versions.unpersist()
     report = Historisation(scope.name, warehouse.fact.count(), breaches, time.perf_counter() - started)

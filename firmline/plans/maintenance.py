@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from firmline.functions.codes import activity_code, band_code, commune_code, department_of, is_public, state_code
 from firmline.functions.dates import day_literal, end_number, in_calendar
 from firmline.functions.scope import COUNTRY
-from firmline.model.register import ACTIVITY, END, START
+from firmline.model.register import ACTIVITY, END, START, STATE
 from firmline.model.star import FACT, TRACKED
 from firmline.operators.keyed import greatest_per_key
 from firmline.operators.skew import lookup_join
 from firmline.operators.versioning import build_versions
 from firmline.plans.periods import daily_periods, public_stock, usable
 from firmline.plans.warehouse import Warehouse
-from firmline.quality.audit import audit_timelines, refuse_breaches
+from firmline.quality.audit import audit_timelines, refuse_breaches, report_breaches
 from firmline.sources.scratch import materialise
 from firmline.sources.table import Table
 
@@ -45,7 +45,7 @@ def repair_fact(warehouse: Warehouse, damaged: DataFrame, run_date: date) -> Non
     quarantine = warehouse.side_table("quarantined_versions")
     quarantine.replace_keys(damaged.where(~in_calendar("valid_from", run_date)), FACT.key)
     repaired = repaired_versions(damaged, run_date)
-    warehouse.fact.overwrite(repaired, check=lambda written: refuse_breaches(audit_timelines(written)))
+    warehouse.fact.overwrite(repaired, check=lambda written: refuse_breaches(report_breaches(audit_timelines(written))))
 
 
 def purge_restricted(warehouse: Warehouse, stock: DataFrame) -> DataFrame:
@@ -101,6 +101,6 @@ def revise_single_periods(periods: Table, day: date, activity: Column) -> DataFr
     chosen = materialise(single_period_establishments(originals, day).select("siret"), "single-periods")
     copies = lookup_join(usable(originals, day - timedelta(days=1)), chosen, ["siret"], "left_semi")
     periods.append(copies.withColumns({START: day_literal(day), END: F.lit(None).cast("date"), ACTIVITY: activity}))
-    revised = daily_periods(lookup_join(periods.read(), chosen, ["siret"], "left_semi"), day)
-    versions = build_versions(revised, "siret", "date_debut", TRACKED)
+    revised = lookup_join(periods.read().select("siret", START, END, STATE, ACTIVITY), chosen, ["siret"], "left_semi")
+    versions = build_versions(daily_periods(revised, day), "siret", "date_debut", TRACKED)
     return versions.select("siret", "valid_from", "valid_to", "is_current", *TRACKED)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from firmline.functions.scope import COUNTRY, DEPARTMENT_PATTERN, Scope
 from firmline.model.register import COMMUNE
 from firmline.model.star import CODE_DIMENSIONS, DIM_DATE, FACT, STAR, TableSpec
 from firmline.plans.dimensions import dim_date
-from firmline.quality.audit import require_sound_dimension
+from firmline.quality.audit import audit_keys, refuse_breaches, report_breaches
 from firmline.session import concurrently
 from firmline.sources.table import Table
 
@@ -65,7 +65,7 @@ class Warehouse:
 
     def replace_dimension(self, spec: TableSpec, rows: DataFrame) -> None:
         """Replace a dimension, unless the new rows repeat a key or leave a domain."""
-        self.table(spec).overwrite(rows.select(*spec.columns), check=partial(require_sound_dimension, spec))
+        self.table(spec).overwrite(rows.select(*spec.columns), check=partial(_require_sound_keys, spec))
 
     def merge_dimension(self, spec: TableSpec, incoming: DataFrame) -> DataFrame:
         """Add the unseen keys of `incoming` to a dimension, never changing or removing a stored row.
@@ -75,7 +75,7 @@ class Warehouse:
         table, key = self.table(spec), list(spec.key)
         table.create(spec.schema)
         stored = table.read().select(*key, F.lit(False).alias("is_new"))
-        table.append(incoming.join(stored, key, "left_anti"), check=partial(require_sound_dimension, spec))
+        table.append(incoming.join(stored, key, "left_anti"), check=partial(_require_sound_keys, spec))
         return table.read().join(stored, key, "left").fillna({"is_new": True})
 
     def load_dimensions(self, incoming: Mapping[TableSpec, DataFrame], *, replace: bool = False) -> None:
@@ -103,10 +103,14 @@ class Warehouse:
         rows = self.staging.read()
         return (rows.where(F.col("dept").isin(*scope.departments)) if scope.departments else rows).drop("dept")
 
-    def row_counts(self) -> dict[str, int]:
-        """The size of each of the star's tables; 0 for one that is absent."""
-        counts = self._for_each(STAR, lambda spec: self.table(spec).count())
-        return {spec.name: count for spec, count in zip(STAR, counts)}
+    def sizes(self) -> DataFrame:
+        """The `nb_rows` that each `table_name` of the star has now; 0 for one that is absent."""
+        sizes = (self.table(spec).size().select(F.lit(spec.name).alias("table_name"), "nb_rows") for spec in STAR)
+        return reduce(DataFrame.union, sizes)
 
-    def _for_each(self, specs: Iterable[TableSpec], action: Callable[[TableSpec], object]) -> list:
-        return concurrently(self.spark, *(partial(action, spec) for spec in specs))
+    def _for_each(self, specs: Iterable[TableSpec], action: Callable[[TableSpec], object]) -> None:
+        concurrently(self.spark, *(partial(action, spec) for spec in specs))
+
+
+def _require_sound_keys(spec: TableSpec, rows: DataFrame) -> None:
+    refuse_breaches(report_breaches(audit_keys(spec, rows)))

@@ -1,24 +1,26 @@
-"""The checks that a job runs before it publishes. They count breaches; `fact_checks` lists them."""
+"""The checks that a job runs before it publishes. They count breaches; `fact_checks` lists them.
+
+An audit has one row per `rule_name` with its `nb_breaches`, all of which are 0 for a sound table.
+"""
 
 import logging
 from collections.abc import Mapping
 from datetime import date
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmline.functions.dates import end_number, in_calendar
-from firmline.model.star import FACT, TableSpec
+from firmline.model.star import CODE_DIMENSIONS, FACT, TableSpec
 from firmline.operators.constraints import outside_domain
 from firmline.operators.keyed import count_by
 from firmline.operators.skew import lookup_join
 from firmline.quality.fact_checks import column_rules, fact_row_rules
-from firmline.session import concurrently
 
 log = logging.getLogger(__name__)
 
-# How often each rule is broken. Rules that hold are left out, so a sound table gives an empty result.
+# How often each rule is broken. Rules that hold are left out.
 Breaches = dict[str, int]
 
 
@@ -26,23 +28,31 @@ class IntegrityError(Exception):
     """Rows were about to be published that break the warehouse's rules."""
 
 
+def report_breaches(audit: DataFrame) -> Breaches:
+    """Run an audit, and log and return the rules that are broken."""
+    breaches = {rule: count for rule, count in audit.collect() if count}
+    if breaches:
+        log.warning("rules are broken: %s", breaches)
+    return breaches
+
+
 def refuse_breaches(breaches: Breaches) -> None:
     """Raise if any rule is broken."""
     if breaches:
         raise IntegrityError(f"rules are broken: {breaches}")
 
 
-def require_sound_dimension(spec: TableSpec, rows: DataFrame) -> None:
-    """Raise if the dimension repeats a key, which would double the rows of every join, or leaves a domain."""
+def audit_keys(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """Count a table's keys that are repeated, which would double the rows of every join, or that leave a domain."""
     keys = count_by(rows, spec.key, {"nb_rows": F.lit(True), "nb_outside": outside_domain(spec.domains)})
     rules = {"duplicate_key": F.col("nb_rows") > 1, "outside_domain": F.col("nb_outside") > 0}
-    refuse_breaches(_count_breaches(keys, rules, f"{spec.name}."))
+    return _count_breaches(keys, rules, f"{spec.name}.")
 
 
-def audit_timelines(fact: DataFrame) -> Breaches:
-    """Count the establishments whose versions don't form one unbroken line that ends in a current version.
+def audit_timelines(fact: DataFrame) -> DataFrame:
+    """Count the establishments whose versions don't form one unbroken line with exactly one current version.
 
-    If there is no repeated key, no bad interval and no version that overruns the next, no two versions overlap.
+    If no key is repeated, no interval is empty and no version overruns the next, then no two versions overlap.
     """
     starts = fact.groupBy(*FACT.key).agg(
         F.count("*").alias("nb_rows"),
@@ -62,26 +72,23 @@ def audit_timelines(fact: DataFrame) -> Breaches:
     return _count_breaches(establishments, {name: F.col(name) for name in faults})
 
 
-def audit_rows(fact: DataFrame, dimensions: Mapping[TableSpec, DataFrame], run_date: date) -> Breaches:
+def audit_rows(fact: DataFrame, dimensions: Mapping[TableSpec, DataFrame], run_date: date) -> DataFrame:
     """Count the fact's rows that break a rule of their own or a foreign key, in one pass."""
     rules = fact_row_rules() | {f"unknown_{day}": ~in_calendar(day, run_date) for day in ("valid_from", "valid_to")}
-    for spec, dimension in dimensions.items():
+    for spec in CODE_DIMENSIONS:
         (code,) = spec.key
-        fact = lookup_join(fact, dimension.select(code, F.lit(True).alias(f"known_{code}")), [code], "left")
+        fact = lookup_join(fact, dimensions[spec].select(code, F.lit(True).alias(f"known_{code}")), [code], "left")
         rules[f"unknown_{code}"] = F.col(code).isNotNull() & F.col(f"known_{code}").isNull()
     return _count_breaches(fact, rules)
 
 
-def audit_star(fact: DataFrame, dimensions: Mapping[TableSpec, DataFrame], run_date: date) -> Breaches:
-    """Count all breaches in a fact and its code dimensions."""
-    audits = [partial(audit_timelines, fact), partial(audit_rows, fact, dimensions, run_date)]
-    audits += [partial(_count_breaches, rows, column_rules(spec), f"{spec.name}.") for spec, rows in dimensions.items()]
-    return {rule: count for found in concurrently(fact.sparkSession, *audits) for rule, count in found.items()}
+def audit_star(fact: DataFrame, dimensions: Mapping[TableSpec, DataFrame], run_date: date) -> DataFrame:
+    """Audit a fact's timelines and rows, and the columns of its code dimensions."""
+    audits = [audit_timelines(fact), audit_rows(fact, dimensions, run_date)]
+    audits += [_count_breaches(dimensions[spec], column_rules(spec), f"{spec.name}.") for spec in CODE_DIMENSIONS]
+    return reduce(DataFrame.unionByName, audits)
 
 
-def _count_breaches(rows: DataFrame, rules: Mapping[str, Column], prefix: str = "") -> Breaches:
-    counts = count_by(rows, [], rules).first().asDict()
-    breaches = {prefix + rule: count for rule, count in counts.items() if count}
-    if breaches:
-        log.warning("rules are broken: %s", breaches)
-    return breaches
+def _count_breaches(rows: DataFrame, rules: Mapping[str, Column], prefix: str = "") -> DataFrame:
+    counts = count_by(rows, [], rules).unpivot([], list(rules), "rule_name", "nb_breaches")
+    return counts.withColumn("rule_name", F.concat(F.lit(prefix), "rule_name"))

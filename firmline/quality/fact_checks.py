@@ -54,8 +54,10 @@ def missing_references(fact: DataFrame, dimensions: Mapping[TableSpec, DataFrame
 
     The calendar has no holes, so dates are tested against its bounds rather than joined to it.
     """
-    offenders = {spec.key[0]: constraints.orphans(fact, dimensions[spec], spec.key[0]) for spec in CODE_DIMENSIONS}
-    offenders |= {column: fact.where(~in_calendar(column, run_date)) for column in ("valid_from", "valid_to")}
+    offenders = {day: fact.where(~in_calendar(day, run_date)) for day in ("valid_from", "valid_to")}
+    for spec in CODE_DIMENSIONS:
+        (code,) = spec.key
+        offenders[code] = constraints.orphans(fact.select("siret", code), dimensions[spec], code)
     labelled = (
         rows.select(F.lit(column).alias("column_name"), F.col(column).cast("string").alias("missing_value"), "siret")
         for column, rows in offenders.items()

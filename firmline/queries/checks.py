@@ -4,11 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmline.model.star import FACT
 from firmline.plans import maintenance, periods
-from firmline.quality import fact_checks, reconciliation
+from firmline.quality import audit, fact_checks, reconciliation
 from firmline.queries.settings import RUN_DATE, new_warehouse
 from firmline.sources.folder import DataFolder
 
 
+def audit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rule of the stored star, with how often it is broken."""
+    star = DataFolder(spark, data_dir).stored_star()
+    return audit.audit_star(star[FACT], star, RUN_DATE)
+
+
 def check_unique_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breaches of the primary key."""
     return fact_checks.duplicate_versions(DataFolder(spark, data_dir).fact())

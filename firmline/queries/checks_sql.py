@@ -62,6 +62,36 @@ WHERE one.id <> other.id AND greatest(one.valid_from, other.valid_from) < least(
 GROUP BY ALL
 """
 
+AUDIT_WAREHOUSE = f"""
+WITH starts AS (
+    SELECT siret, valid_from, max(coalesce(valid_to, 'infinity')) AS reach,
+           lead(valid_from) OVER (PARTITION BY siret ORDER BY valid_from) AS next_from
+    FROM stored_versions GROUP BY siret, valid_from
+),
+breaches (rule_name, times) AS (
+    SELECT unnest(['required', 'too_long', 'bad_state', 'bad_interval', 'current_flag']), 0
+    UNION ALL SELECT rule_name, nb_rows FROM ({CHECK_ROW_RULES})
+    UNION ALL SELECT 'unknown_' || unnest(['valid_from', 'valid_to', 'code_commune', 'code_ape', 'code_tranche']), 0
+    UNION ALL SELECT 'unknown_' || column_name, nb_rows FROM ({CHECK_REFERENCES})
+    UNION ALL SELECT 'duplicate_key', count(DISTINCT siret) FROM ({CHECK_UNIQUE_VERSIONS})
+    UNION ALL SELECT 'not_one_current', count(*) FROM ({CHECK_ONE_CURRENT})
+    UNION ALL SELECT 'empty_interval', count(DISTINCT siret) FROM starts WHERE reach <= valid_from
+    UNION ALL SELECT 'gap', count(DISTINCT siret) FROM starts WHERE reach < next_from
+    UNION ALL SELECT 'overlap', count(DISTINCT siret) FROM starts WHERE reach > next_from
+    UNION ALL SELECT 'dim_commune.required', count(*) FROM stored_communes
+              WHERE code_commune || libelle_commune || code_departement IS NULL
+    UNION ALL SELECT 'dim_commune.too_long', count(*) FROM stored_communes
+              WHERE length(code_commune) > 5 OR length(libelle_commune) > 100 OR length(code_departement) > 3
+    UNION ALL SELECT 'dim_activite.required', count(*) FROM stored_activities WHERE code_ape || nomenclature IS NULL
+    UNION ALL SELECT 'dim_activite.too_long', count(*) FROM stored_activities
+              WHERE length(code_ape) > 10 OR length(nomenclature) > 20
+    UNION ALL SELECT 'dim_tranche_effectifs.required', count(*) FROM stored_bands WHERE code_tranche || libelle IS NULL
+    UNION ALL SELECT 'dim_tranche_effectifs.too_long', count(*) FROM stored_bands
+              WHERE length(code_tranche) > 5 OR length(libelle) > 100
+)
+SELECT rule_name, sum(times)::BIGINT AS nb_breaches FROM breaches GROUP BY ALL
+"""
+
 REPAIR_STORED_VERSIONS = f"""
 WITH filled AS (
     SELECT siret, valid_from, valid_to AS stored_end, coalesce(code_commune, '99999') AS code_commune,

@@ -16,7 +16,6 @@ from firmline.plans.deliveries import VersionKeeper, apply_deliveries
 from firmline.plans.warehouse import STAGING, Warehouse
 from firmline.quality.audit import Breaches
 from firmline.queries.settings import HOME_DEPARTMENT, RUN_DATE, new_warehouse
-from firmline.sources.figures import figures_frame
 from firmline.sources.folder import ARCHIVE_FILE, HISTORY_FILE, STOCK_FILE, DataFolder
 from firmline.sources.register import SourcePair, open_first_complete
 
@@ -32,9 +31,8 @@ def rebuild_region_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild for one department and then, in its place, for a region. Returns the size of every table."""
     warehouse, sources = new_warehouse(spark), DataFolder(spark, data_dir).sources()
     for territory in ("2a", "ara"):
-        report = load.rebuild(warehouse, sources, RUN_DATE, Scope.of(territory))
-    sizes = {STAGING: report.acquisition.staging_rows, **warehouse.row_counts()}
-    return figures_frame(spark, sizes.items(), "table_name string, nb_rows long")
+        load.rebuild(warehouse, sources, RUN_DATE, Scope.of(territory))
+    return warehouse.sizes().union(warehouse.staging.size().select(F.lit(STAGING), "nb_rows"))
 
 
 def resume_stopped_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,14 +97,13 @@ def apply_monthly_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the star's tables before they exist, once loaded with the stored rows, and after a reset."""
     warehouse = new_warehouse(spark)
-    before = warehouse.row_counts()
+    before = warehouse.sizes().toDF("table_name", "rows_before")
     warehouse.create(RUN_DATE)
     warehouse.restore(DataFolder(spark, data_dir).stored_star())
     warehouse.create(RUN_DATE)
-    loaded = warehouse.row_counts()
+    loaded = warehouse.sizes().toDF("table_name", "rows_loaded")
     warehouse.reset(RUN_DATE)
-    sizes = [(name, before[name], loaded[name], after) for name, after in warehouse.row_counts().items()]
-    return figures_frame(spark, sizes, "table_name string, rows_before long, rows_loaded long, rows_reset long")
+    return before.join(loaded, "table_name").join(warehouse.sizes().toDF("table_name", "rows_reset"), "table_name")
 
 
 def merge_dim_commune(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmline.functions.dates import iso_text
-from firmline.model.register import ACTIVITY
+from firmline.model.register import ACTIVITY, EDITION, START, STATE
 from firmline.model.star import FACT
 from firmline.operators.versioning import CloseOn
 from firmline.plans import maintenance, periods, text_extract
 from firmline.quality import reconciliation
-from firmline.quality.audit import audit_timelines
+from firmline.quality.audit import audit_timelines, report_breaches
 from firmline.queries.settings import HOME_DEPARTMENT, RUN_DATE, new_table, new_warehouse
 from firmline.sources.folder import DataFolder
 
@@ -31,7 +31,8 @@ def validate_text_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable periods of publishable establishments, in the warehouse's vocabulary."""
     folder = DataFolder(spark, data_dir)
-    return periods.conform_periods(periods.stage_periods(folder.stock(), folder.history()), RUN_DATE)
+    history = periods.usable(folder.history(), RUN_DATE).select("siret", START, STATE, ACTIVITY, EDITION)
+    return periods.conform_periods(periods.stage_periods(folder.stock(), history), RUN_DATE)
 
 
 def account_for_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def versions_closed_on_next_period(spark: SparkSession, data_dir: str) -> DataFr
     """The fact as older loads built it. Its gaps and missing current versions are logged, and don't stop it."""
     folder, fact = DataFolder(spark, data_dir), new_warehouse(spark).fact
     versions = periods.versions_from_sources(folder.stock(), folder.history(), RUN_DATE, close_on=CloseOn.NEXT_PERIOD)
-    fact.overwrite(versions.select(*FACT.columns), check=audit_timelines)
+    fact.overwrite(versions.select(*FACT.columns), check=lambda written: report_breaches(audit_timelines(written)))
     return fact.read()
 
 

@@ -6,6 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmline.session import is_local
+
 # `spark.firmline.jdbc.url` names the database. Other settings with this prefix, such as `user`, are JDBC options.
 SETTING_PREFIX = "spark.firmline.jdbc."
 IN_PROCESS_URL = "jdbc:derby:memory:firmline;create=true"
@@ -34,6 +36,8 @@ class Database:
         }
         url = options.pop("url", IN_PROCESS_URL)
         if url == IN_PROCESS_URL:
+            if not is_local(spark):
+                raise ValueError(f"set {SETTING_PREFIX}url: executors cannot see a database inside this process")
             # Otherwise the database writes a log file into the working directory.
             spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         connections = int(options.pop("numPartitions", cls.connections))

@@ -22,7 +22,7 @@ LOAD = "table_load"
 # After this many keyed replacements the table is rewritten as one load, so that reading it stays cheap.
 MAX_PATCHES = 16
 
-Check = Callable[[DataFrame], None]
+Check = Callable[[DataFrame], object]
 
 
 @dataclass
@@ -43,9 +43,9 @@ class _Contents:
 class Table:
     """A table in the folder `path`.
 
-    Writes take two optional arguments. `check` is shown the table as it would be after the write, and stops it
-    from being published by raising. `batch` is the number of a streaming micro-batch: one that the table has
-    already taken is ignored, so a stream that repeats its last batch after a crash doubles nothing.
+    A write's `check` is shown the table as it would be afterwards, and stops it from being published by raising.
+    Its `batch` is the number of a streaming micro-batch: one that the table has already taken is ignored, so a
+    stream that repeats its last batch after a crash doubles nothing.
     """
 
     spark: SparkSession
@@ -67,11 +67,15 @@ class Table:
         contents = self._contents()
         return self._rows(_Contents(contents.schema, contents.loads[-1:]))
 
-    def count(self, where: Column | None = None) -> int:
-        """The number of rows, or of those that meet a condition. A missing table has none."""
+    def size(self, where: Column | None = None) -> DataFrame:
+        """The `nb_rows` of the table, or of those that meet a condition. A missing table has none."""
         if not self.exists():
-            return 0
-        return (self.read() if where is None else self.read().where(where)).count()
+            return self.spark.sql("SELECT 0L AS nb_rows")
+        return self.read().where(F.lit(True) if where is None else where).agg(F.count("*").alias("nb_rows"))
+
+    def count(self, where: Column | None = None) -> int:
+        """`size` as a number."""
+        return self.size(where).first().nb_rows
 
     def create(self, schema: StructType) -> None:
         """Create the table, empty, unless it exists."""
@@ -91,28 +95,28 @@ class Table:
         """Add rows, creating the table if it is absent."""
         self._add(rows, self._contents(), self._next_load(), check, batch)
 
-    def replace_partitions(
-        self, rows: DataFrame, values: Sequence[str], *, check: Check | None = None, batch: int | None = None
-    ) -> None:
+    def replace_partitions(self, rows: DataFrame, values: Sequence[str]) -> None:
         """Replace the named partitions by `rows`, emptying those that get none. All others stay untouched."""
         contents, load = self._contents(), self._next_load()
         contents.replaced_partitions.update(dict.fromkeys(values, load))
-        self._add(rows, contents, load, check, batch)
+        self._add(rows, contents, load)
 
     def replace_keys(
-        self, rows: DataFrame, key: Sequence[str], *, check: Check | None = None, batch: int | None = None
+        self, rows: DataFrame, key: Sequence[str], *, rewrite: bool = False, batch: int | None = None
     ) -> None:
         """Replace all stored rows of each key in `rows`, and keep all others. Keys must not be null.
 
-        Only `rows` are written, so the cost follows the size of the change and not that of the table.
+        Only `rows` are written, as a patch, so the cost follows the size of the change and not that of the table.
+        Readers then pay for a join to the patches' keys. With `rewrite`, the whole table is written anew instead.
         """
         contents, load = self._contents(), self._next_load()
-        if len(contents.patches) >= MAX_PATCHES or (contents.patches and contents.patch_key != list(key)):
+        patchable = not contents.patches or (len(contents.patches) < MAX_PATCHES and contents.patch_key == list(key))
+        if contents.loads and (rewrite or not patchable):
             rows, contents = replace_by_key(self._rows(contents), rows, key), _Contents(last_batch=contents.last_batch)
         elif contents.loads:
             contents.patches.append(load)
             contents.patch_key = list(key)
-        self._add(rows, contents, load, check, batch)
+        self._add(rows, contents, load, batch=batch)
 
     def compact(self) -> None:
         """Rewrite the table as one load, which is quicker to read than many."""
@@ -156,7 +160,9 @@ class Table:
         reader = self.spark.read.schema(StructType(list(schema)).add(LOAD, "integer"))
         return reader.option("basePath", self.path).parquet(*map(self._folder, loads))
 
-    def _add(self, rows: DataFrame, contents: _Contents, load: int, check: Check | None, batch: int | None) -> None:
+    def _add(
+        self, rows: DataFrame, contents: _Contents, load: int, check: Check | None = None, batch: int | None = None
+    ) -> None:
         if self.has_taken(batch):
             return
         schema = rows.schema.toNullable()

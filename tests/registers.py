@@ -125,7 +125,8 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
         return some_period(maybe(some_siret())) | arrival
 
     def some_line(number):
-        written = pick([str(some_day()), "2021-02-30", "0000-01-01", "2018-3-7", "2019", "01/02/2020", "٢٠٢٠-01-01", ""])
+        unreadable = ["2021-02-30", "0000-01-01", "2018-3-7", "2019", "01/02/2020", "٢٠٢٠-01-01", ""]
+        written = pick([str(some_day()), pick(unreadable)])
         padded = pick(["", "", " ", "\t"]) + written + pick(["", "", "  ", "T25:61", " x\ny", "x", "\n"])
         siret = pick([some_siret(), sirets[1] + "\n", "١" * 14, None])
         values = (number, siret, maybe(padded), pick(states), pick(activities), pick(communes), pick(bands))

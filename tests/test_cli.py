@@ -53,11 +53,11 @@ def test_the_stages_run_alone_and_the_warehouse_can_be_maintained(run):
     assert "fact_rows=3" in run("historise {warehouse} --run-date 2026-07-01")
     assert "|2026-04-01   |4 " in run("deliver {sources} {updates} {warehouse} --run-date 2026-07-01")
     assert "no rule is broken" in run("audit {warehouse} --run-date 2026-07-01")
-    assert f"'{FACT.name}': 4" in run("repair {warehouse}")
+    assert f"|{FACT.name}|4 " in run("repair {warehouse}")
     assert "nb_sirets_erased" in run("purge {stock} {warehouse}")
     run("compact {warehouse}")
     assert "dim_date/table_load=" in run("superseded {warehouse}")
-    assert f"'{FACT.name}': 0" in run("reset {warehouse}")
+    assert f"|{FACT.name}|0 " in run("reset {warehouse}")
 
 
 def test_extracts_and_profiles(run):

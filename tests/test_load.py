@@ -133,7 +133,7 @@ def test_a_dimension_never_gets_a_key_twice_or_a_month_out_of_range(spark, wareh
         warehouse.merge_dimension(DIM_BAND, spark.createDataFrame([("01", "one"), ("01", "un")], DIM_BAND.schema))
     with pytest.raises(IntegrityError, match="outside_domain"):
         warehouse.merge_dimension(DIM_DATE, spark.createDataFrame([(RUN_DATE, 2026, 3, 13)], DIM_DATE.schema))
-    assert not any(warehouse.row_counts().values())
+    assert warehouse.sizes().where("nb_rows > 0").isEmpty()
 
 
 def test_the_calendar_gains_only_the_missing_days(warehouse):
@@ -150,6 +150,6 @@ def test_a_reset_empties_the_star_and_nothing_else(spark, hostile, warehouse):
     warehouse.restore(hostile.stored_star())
     warehouse.side_table("notes").overwrite(spark.range(3))
     warehouse.reset(RUN_DATE)
-    assert list(warehouse.row_counts().values()) == [46_203, 0, 0, 0, 0]
+    assert dict(rows_of(warehouse.sizes())) == {spec.name: 0 for spec in STAR} | {"dim_date": 46_203}
     assert all(warehouse.table(spec).read().schema == spec.schema for spec in STAR)
     assert (warehouse.staging.count(), warehouse.side_table("notes").count()) == (staged, 3)

@@ -5,7 +5,7 @@ from firmline.model.register import START
 from firmline.model.star import DIM_ACTIVITY, FACT
 from firmline.plans import load, maintenance, text_extract
 from firmline.plans.deliveries import VersionKeeper, apply_deliveries
-from firmline.quality.audit import audit_timelines
+from firmline.quality.audit import audit_timelines, report_breaches
 from firmline.queries.settings import RUN_DATE
 from firmline.queries.streams_sql import STREAM_VERSION_REFRESH
 from tests.compare import assert_matches_sql, rows_of
@@ -19,7 +19,7 @@ def test_a_late_period_splits_a_version_and_its_correction_merges_it_again(regis
 
     def activities_after(declaration):
         keeper.apply(register(updates=[declaration]).updates())
-        assert audit_timelines(warehouse.fact.read()) == {}
+        assert report_breaches(audit_timelines(warehouse.fact.read())) == {}
         return "".join(code for _, code in rows_of(warehouse.fact.read().select("valid_from", "code_ape")))
 
     assert activities_after(update(1, "1", "2015-01-01", "Y", at="2026-03-01T12:00")) == "XYX"

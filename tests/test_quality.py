@@ -4,9 +4,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from firmline.model.register import ACTIVITY, END, NAME_COLUMNS, START, USUAL_NAME
-from firmline.model.star import CODE_DIMENSIONS
 from firmline.quality import fact_checks, profile, reconciliation
-from firmline.quality.audit import audit_star
+from firmline.quality.audit import audit_star, report_breaches
 from firmline.queries import profiling
 from firmline.queries.settings import RUN_DATE
 from tests.compare import rows_of
@@ -38,13 +37,13 @@ FAULTY = [
 
 def test_a_sound_star_passes_the_audit(register):
     folder = register(fact=SOUND, **DIMENSIONS)
-    assert audit_star(folder.fact(), {spec: folder.stored(spec) for spec in CODE_DIMENSIONS}, RUN_DATE) == {}
+    assert report_breaches(audit_star(folder.fact(), folder.stored_star(), RUN_DATE)) == {}
 
 
 def test_the_audit_counts_every_planted_fault(register):
     folder = register(fact=SOUND + FAULTY, **DIMENSIONS)
     once = "duplicate_key empty_interval gap overlap required too_long bad_state bad_interval current_flag"
-    assert audit_star(folder.fact(), {spec: folder.stored(spec) for spec in CODE_DIMENSIONS}, RUN_DATE) == {
+    assert report_breaches(audit_star(folder.fact(), folder.stored_star(), RUN_DATE)) == {
         **dict.fromkeys([*once.split(), "unknown_valid_from", "unknown_code_ape"], 1),
         "not_one_current": 2,
     }
