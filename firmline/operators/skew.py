@@ -1,15 +1,15 @@
-"""Joins that stay parallel when one key holds a large share of the rows."""
+"""Joins and layouts that stay parallel when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot from this many rows on. The session setting overrides the default.
+from firmline.functions.naming import quoted
+
+# No key with fewer rows than this is hot. The session setting overrides the default.
 HOT_KEY_SETTING = "spark.firmline.hotKeyRows"
 HOT_KEY_ROWS = 1000
-# Only the heaviest keys get special treatment. Any other holds less than 1/200 of the rows and is joined as usual.
-MAX_HOT_KEYS = 200
 # Keys are counted on a sample in which a hot key is expected at least this often.
 _SAMPLED_PER_HOT_KEY = 10
 
@@ -28,22 +28,26 @@ def is_small(rows: DataFrame) -> bool:
 def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """A test that is true for the rows' hot keys and never null, or None if there are none.
 
-    This costs one scan of the key columns. The sample only decides how keys are routed, never what a job returns.
+    A key is hot if it would fill half an average shuffle partition by itself, so there are at most two for each
+    partition. Finding them costs one scan of the key columns. The sample only decides how keys are routed, never
+    what a job returns.
     """
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / hot_rows)
-    fingerprint = F.xxhash64(*key)
-    counts = rows.select(*key).sample(fraction, seed=0).groupBy(fingerprint.alias("fingerprint")).count()
-    heaviest = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return fingerprint.isin([row.fingerprint for row in heaviest]) if heaviest else None
+    fewest = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+    fraction, most_keys = min(1.0, _SAMPLED_PER_HOT_KEY / fewest), 2 * shuffle_partitions(rows)
+    fingerprint = f"xxhash64({', '.join(map(quoted, key))})"
+    sample = rows.select(*key).sample(fraction, seed=0).select(F.expr(fingerprint).alias("fingerprint"))
+    counts = dict(sample.rollup("fingerprint").count().orderBy(F.desc("count")).take(most_keys + 1))
+    threshold = max(fewest * fraction, counts.pop(None, 0) / most_keys)
+    hot = [f"{value}L" for value, count in counts.items() if count >= threshold]
+    return F.expr(f"{fingerprint} IN ({', '.join(hot)})") if hot else None
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to `lookup`, which has at most one row per key. `how` is inner, left, left_semi or left_anti.
 
-    If either side is small, the join is left to Spark. Otherwise the hot keys of `rows` are found and salted.
+    The hot keys of `rows` are found and salted, unless `rows` are few or Spark is sure to broadcast the lookup.
     """
-    is_hot = None if is_small(lookup) or is_small(rows) else hot_key_test(rows, key)
+    is_hot = None if is_small(rows) or _is_sure_to_be_broadcast(lookup) else hot_key_test(rows, key)
     return salted_join(rows, lookup, key, is_hot, how)
 
 
@@ -67,3 +71,18 @@ def salted_join(
     typed = lookup.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in key})
     copied = typed.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(copied, [*key, "_salt"], how).drop("_salt")
+
+
+def cluster_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Sort the rows into partitions of even size that each hold one range of the columns.
+
+    Written out, they give few files whose statistics do the work of an index. The partition that a row comes from
+    is the last part of the range, so that even copies of one row can be split.
+    """
+    ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*columns, "_source")
+    return ranged.drop("_source").sortWithinPartitions(*columns)
+
+
+def _is_sure_to_be_broadcast(lookup: DataFrame) -> bool:
+    """A lookup that takes a shuffle to compute is measured again after it, and may then prove too large."""
+    return is_small(lookup) and "Exchange" not in lookup._jdf.queryExecution().executedPlan().toString()

@@ -61,7 +61,7 @@ def acquire(warehouse: Warehouse, sources: Sources, scope: Scope = COUNTRY, *, r
     Other departments stay staged, unless `replace` is set.
     """
     started = time.perf_counter()
-    warehouse.write_staging(stage_periods(sources.stock, sources.history, scope), COUNTRY if replace else scope)
+    warehouse.write_staging(stage_periods(sources.stock, sources.history, scope), scope, replace=replace)
     report = Acquisition(scope.name, sources.name, warehouse.staging.count(), time.perf_counter() - started)
     log.info("%s", report)
     return report

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from firmline.functions.codes import activity_code, band_code, commune_code, department_of, is_public, state_code
 from firmline.functions.dates import day_literal, end_number, in_calendar
-from firmline.functions.scope import COUNTRY
 from firmline.model.register import ACTIVITY, END, START, STATE
 from firmline.model.star import FACT, TRACKED
 from firmline.operators.keyed import greatest_per_key
@@ -60,7 +59,7 @@ def purge_restricted(warehouse: Warehouse, stock: DataFrame) -> DataFrame:
         return lookup_join(rows, public_stock(stock).select("siret"), ["siret"], "left_semi")
 
     if warehouse.staging.exists():
-        warehouse.write_staging(publishable(warehouse.read_staging()), COUNTRY)
+        warehouse.write_staging(publishable(warehouse.read_staging()))
     if warehouse.periods.exists():
         warehouse.periods.overwrite(publishable(warehouse.periods.read()))
     before = warehouse.fact.read()

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmline.functions.scope import COUNTRY, DEPARTMENT_PATTERN, Scope
-from firmline.model.register import COMMUNE
+from firmline.model.register import COMMUNE, START
 from firmline.model.star import CODE_DIMENSIONS, DIM_DATE, FACT, STAR, TableSpec
+from firmline.operators.skew import cluster_by
 from firmline.plans.dimensions import dim_date
 from firmline.quality.audit import audit_keys, refuse_breaches, report_breaches
 from firmline.session import concurrently
@@ -17,6 +18,9 @@ from firmline.sources.table import Table
 
 STAGING = "staging"
 
+# Left to itself, every task writes a file for every department. With more than this many, rows are sorted first.
+_MAX_FILES_PER_TASK = 16
+
 
 class Warehouse:
     """Staging is partitioned by department. The fact is partitioned by `is_current` and sorted by its key.
@@ -87,16 +91,16 @@ class Warehouse:
         """Add the missing days up to the run date, as `merge_dimension` does."""
         return self.merge_dimension(DIM_DATE, dim_date(self.spark, run_date))
 
-    def write_staging(self, periods: DataFrame, replacing: Scope) -> None:
-        """Put staged periods in place of those in the scope. Other departments' files stay as they are."""
+    def write_staging(self, periods: DataFrame, scope: Scope = COUNTRY, *, replace: bool = False) -> None:
+        """Put the scope's periods in place of those staged for it. Other departments stay, unless `replace` is set."""
         # No scope can name a malformed department, so those rows share the partition of the null communes.
-        department = F.nullif(F.regexp_extract(COMMUNE, f"^({DEPARTMENT_PATTERN})", 1), F.lit(""))
-        # Rebalancing gives each department few files, and splits a large one over many tasks.
-        rows = periods.withColumn("dept", department).hint("rebalance", "dept")
-        if replacing.departments:
-            self.staging.replace_partitions(rows, replacing.departments)
-        else:
+        rows = periods.withColumn("dept", F.nullif(F.regexp_extract(COMMUNE, f"^({DEPARTMENT_PATTERN})", 1), F.lit("")))
+        if not 0 < len(scope.departments) <= _MAX_FILES_PER_TASK:
+            rows = cluster_by(rows, ["dept", "siret", START])
+        if replace or not scope.departments:
             self.staging.overwrite(rows)
+        else:
+            self.staging.replace_partitions(rows, scope.departments)
 
     def read_staging(self, scope: Scope = COUNTRY) -> DataFrame:
         """The staged periods in scope. Only their partitions are opened."""

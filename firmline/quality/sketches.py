@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from firmline.functions.codes import activity_code, division_of, firm_of
 from firmline.functions.dates import day_literal, in_calendar
+from firmline.functions.naming import quoted
 from firmline.model.codes import PLAUSIBLE_YEARS
 from firmline.model.register import END, START
 
@@ -58,12 +59,12 @@ def frequent_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     The cut is made at 0.75%, so that the estimate's error never hides such a value.
     """
-    as_text = rows.select(*(F.col(name).cast("string") for name in columns))
-    cells = as_text.unpivot([], list(columns), "column_name", "value")
+    parts = (F.expr(f"approx_top_k_accumulate(string({quoted(name)}), {_TRACKED_VALUES})") for name in columns)
     sketches = (
-        cells.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy("column_name", "group")
-        .agg(F.count("*").alias("nb_rows"), F.expr(f"approx_top_k_accumulate(value, {_TRACKED_VALUES})").alias("part"))
+        rows.select(*columns, (F.spark_partition_id() % _MERGE_GROUPS).alias("_group"))
+        .groupBy("_group")
+        .agg(F.count("*").alias("nb_rows"), *(part.alias(name) for part, name in zip(parts, columns)))
+        .unpivot("nb_rows", list(columns), "column_name", "part")
         .groupBy("column_name")
         .agg(F.sum("nb_rows").alias("nb_rows"), F.expr(f"approx_top_k_combine(part, {_TRACKED_VALUES})").alias("whole"))
     )

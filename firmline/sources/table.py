@@ -31,6 +31,7 @@ class _Contents:
 
     schema: dict | None = None
     loads: list[int] = field(default_factory=list)
+    partition_by: str | None = None
     # The load that last replaced each partition; the partition's rows in earlier loads no longer count.
     replaced_partitions: dict[str, int] = field(default_factory=dict)
     # Loads that replace all earlier rows with the same `patch_key`.
@@ -146,7 +147,7 @@ class Table:
         rows = self._scan(schema, contents.loads)
         for load in set(contents.replaced_partitions.values()):
             values = [value for value, replaced_in in contents.replaced_partitions.items() if replaced_in == load]
-            partition = F.col(self.partition_by)
+            partition = F.col(contents.partition_by)
             rows = rows.where((F.col(LOAD) >= load) | partition.isNull() | ~partition.isin(values))
         if contents.patches:
             # A plain anti join lets a reader's filters reach the scan. If the patches are too large to broadcast,
@@ -169,7 +170,9 @@ class Table:
         stored = StructType.fromJson(contents.schema) if contents.schema else schema
         if {c.name: c.dataType for c in stored} != {c.name: c.dataType for c in schema}:
             raise ValueError(f"{self.path} holds {stored.simpleString()}, not {schema.simpleString()}")
-        layout = [self.partition_by] if self.partition_by else []
+        if not contents.loads:
+            contents.partition_by = self.partition_by
+        layout = [contents.partition_by] if contents.partition_by else []
         if self.sort_by:
             rows = rows.sortWithinPartitions(*layout, *self.sort_by)
         rows.write.options(**self.options).parquet(self._folder(load), partitionBy=layout)

@@ -11,7 +11,7 @@ from firmline.plans.deliveries import VersionKeeper
 from firmline.plans.warehouse import Warehouse
 from firmline.quality.reconciliation import screen_periods
 from firmline.session import concurrently
-from firmline.streaming.job import StreamJob
+from firmline.streaming.job import StreamJob, first_arrivals
 
 
 class StagingIngest(StreamJob):
@@ -26,7 +26,7 @@ class StagingIngest(StreamJob):
         self.staging, self.quarantine = self.table("staged_updates"), self.table("quarantined_updates")
 
     def transform(self, updates: DataFrame) -> DataFrame:
-        return updates.dropDuplicates(["update_id"])
+        return first_arrivals(updates)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         date_fault = F.when(~in_calendar(START, self.run_date).eqNullSafe(True), "bad_start")

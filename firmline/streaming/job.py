@@ -1,16 +1,34 @@
 """What all streaming jobs share.
 
-None of them sets a watermark. A declaration counts however late it arrives, and a watermark would drop it.
+None of them has a watermark on the time of declaration. An update counts however late it arrives, and a watermark
+would drop it.
 """
 
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firmline.operators.skew import shuffle_partitions
 from firmline.sources.table import Table
 
+# An interval, such as "90 days", within which every copy of an update is known to follow its first arrival.
+RESEND_HORIZON_SETTING = "spark.firmline.resendHorizon"
+
+
+def first_arrivals(updates: DataFrame) -> DataFrame:
+    """The stream without the copies of updates that it has already carried.
+
+    Every update is remembered for good, unless the session has a horizon after which it may be forgotten. That
+    horizon runs from the update's arrival, so it bounds the state and still drops no late row.
+    """
+    horizon = updates.sparkSession.conf.get(RESEND_HORIZON_SETTING, None)
+    if horizon is None:
+        return updates.dropDuplicates(["update_id"])
+    timed = updates.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", horizon)
+    return timed.dropDuplicatesWithinWatermark(["update_id"]).drop("_arrived")
+
 
 class StreamJob(ABC):
     """A stream that keeps tables under `root` current, and saves its progress there.

@@ -13,7 +13,7 @@ from firmline.operators.asof import running_at
 from firmline.operators.keyed import count_by, with_key_in
 from firmline.operators.skew import lookup_join
 from firmline.plans.periods import public_stock
-from firmline.streaming.job import StreamJob
+from firmline.streaming.job import StreamJob, first_arrivals
 
 # A period is back-dated if it starts more than this many days before it is declared.
 BACKDATED_AFTER_DAYS = 30
@@ -38,7 +38,7 @@ class DailyDeclarations(StreamJob):
 
     def transform(self, updates: DataFrame) -> DataFrame:
         declared_on = F.col("declared_at").cast("date").alias("declared_on")
-        return updates.select("update_id", "siret", declared_on, START, STATE).dropDuplicates(["update_id"])
+        return first_arrivals(updates.select("update_id", "siret", declared_on, START, STATE))
 
     def store(self, rows: DataFrame, batch: int) -> None:
         figures = {
@@ -73,7 +73,7 @@ class FilingBursts(StreamJob):
     def transform(self, updates: DataFrame) -> DataFrame:
         filings = updates.where(F.col("siret").isNotNull()).select("update_id", "siret", "declared_at")
         filing, slot = F.struct("declared_at", "update_id"), time_slot("declared_at", BURST_GAP)
-        slots = filings.dropDuplicates(["update_id"]).groupBy("siret", slot.alias("slot"))
+        slots = first_arrivals(filings).groupBy("siret", slot.alias("slot"))
         return slots.agg(F.min(filing).alias("first"), F.max(filing).alias("last"), F.count("*").alias("nb_updates"))
 
     def store(self, rows: DataFrame, batch: int) -> None:

@@ -1,8 +1,6 @@
 """Looking at a query's rows and plan, and comparing its rows with those of a SQL statement."""
 
-import io
 import math
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -33,9 +31,7 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 
 def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     """The frame's physical plan as text."""
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain(mode)
-    return printed.getvalue()
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), mode)
 
 
 def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:

@@ -27,7 +27,7 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def configured(spark):
     """A context manager that changes session settings and puts them back."""
 
@@ -48,10 +48,15 @@ def configured(spark):
     return configure
 
 
+@pytest.fixture(scope="session")
+def large_scale():
+    """Settings that make small inputs take the paths of large ones: no broadcasts, and twenty rows make a key hot."""
+    return {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_SETTING: "20"}
+
+
 @pytest.fixture
-def as_if_large(configured):
-    """Make small inputs take the paths of large ones: nothing is broadcast, and twenty rows make a key hot."""
-    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_SETTING: "20"}):
+def as_if_large(configured, large_scale):
+    with configured(large_scale):
         yield
 
 

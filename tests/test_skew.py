@@ -36,9 +36,11 @@ def test_copies_of_a_hot_row_are_joined_by_several_tasks(rows, lookup, as_if_lar
     assert sum(shares) == 2001 and max(shares) < 1000
 
 
-def test_a_small_lookup_is_broadcast_and_nothing_is_salted(rows, lookup):
-    plan = plan_of(lookup_join(rows, lookup, ["key"], "left"))
-    assert "BroadcastHashJoin" in plan and "_salt" not in plan
+def test_only_a_lookup_that_is_sure_to_be_broadcast_goes_without_salt(rows, lookup, configured):
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        plain = plan_of(lookup_join(rows, lookup.select("key"), ["key"], "left"))
+        assert "BroadcastHashJoin" in plain and "_salt" not in plain
+        assert "_salt" in plan_of(lookup_join(rows, lookup.select("key").distinct(), ["key"], "left"))
 
 
 def test_joins_that_salting_would_falsify_are_refused(rows, lookup):

@@ -11,6 +11,7 @@ from firmline.queries import streams_sql
 from firmline.queries.settings import RUN_DATE
 from firmline.sources.table import Table
 from firmline.streaming.ingest import StagingIngest, VersionRefresh
+from firmline.streaming.job import RESEND_HORIZON_SETTING
 from firmline.streaming.live import ActiveBySector, LatestState
 from firmline.streaming.monitoring import DailyDeclarations, FilingBursts, OutdatedLookups
 from firmline.streaming.replay import read_inbox, replay
@@ -102,6 +103,16 @@ def test_a_replay_takes_a_batch_per_instalment(spark, typical, root):
     assert sorted(path.name for path in Path(root).glob("progress/commits/[0-9]*")) == list("0123")
 
 
+@pytest.mark.parametrize(("horizon", "counted"), [("90 days", 1), ("1 millisecond", 2)])
+def test_a_resend_horizon_forgets_old_updates_but_drops_no_late_one(spark, configured, updates, root, horizon, counted):
+    job, first = FilingBursts(spark, root), update(1, "1", None)
+    with configured({RESEND_HORIZON_SETTING: horizon}):
+        for declaration in (first, update(2, "2", None, at="2001-01-01T00:00"), first):
+            updates.receive([declaration])
+            job.catch_up(updates.stream)
+    assert rows_of(job.result().select("siret", "nb_updates")) == [("1", counted), ("2", 1)]
+
+
 def test_a_late_declaration_joins_two_bursts(spark, updates, root):
     job = FilingBursts(spark, root)
     updates.receive([update(1, "1", None, at="2026-03-01T10:00"), update(2, "1", None, at="2026-03-01T11:00")])

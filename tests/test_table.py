@@ -84,6 +84,14 @@ def test_replacing_partitions_empties_those_without_rows_and_keeps_the_others(ta
     assert rows_of(table.read()) == [(None, 1), ("a", 2), ("b", 3), ("c", 1)]
 
 
+def test_a_table_opened_by_its_path_alone_keeps_its_partitions(spark, table, frame):
+    table.overwrite(frame(("a", 1), ("b", 1)))
+    table.replace_partitions(frame(("a", 2)), ["a"])
+    reopened = Table(spark, table.path)
+    reopened.append(frame(("c", 3)))
+    assert rows_of(reopened.read()) == [("a", 2), ("b", 1), ("c", 3)]
+
+
 def test_replacing_keys_replaces_all_their_rows_and_mixes_with_appends(table, frame):
     table.replace_keys(frame(("a", 1), ("a", 1), ("b", 1), ("b", 1)), ["key"])
     table.replace_keys(frame(("a", 2), ("c", 2)), ["key"])
