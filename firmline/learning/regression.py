@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmline.functions.codes import decode
+from firmline.sources.scratch import cached
 
 # The model's size: this many of the commonest trait values get an effect of their own. All others have none.
 _MAX_EFFECTS = 1000
@@ -52,8 +53,7 @@ def _fit(
     """
     terms = F.array(*(F.concat_ws("=", F.lit(trait), F.col(trait).cast("string")) for trait in traits))
     cells = examples.groupBy(*traits).agg(F.avg(F.col(label).cast("double")).alias("label"), F.count("*").alias("size"))
-    cells = cells.select(terms.alias("terms"), "label", "size").persist()
-    try:
+    with cached(cells.select(terms.alias("terms"), "label", "size")) as cells:
         size, total, spread = cells.agg(F.sum("size"), F.expr("sum(size * label)"), F.var_pop("label")).first()
         mean = total / size if size else 0.0
         if not spread:
@@ -62,8 +62,6 @@ def _fit(
         vocabulary = [row.term for row in uses.orderBy(F.desc("size"), "term").take(_MAX_EFFECTS)]
         encoded = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(cells)
         model = estimator.setWeightCol("size").setRegParam(_PRIOR_EXAMPLES / size).fit(encoded)
-    finally:
-        cells.unpersist()
     effects = dict(zip(vocabulary, model.coefficients.toArray().tolist()))
     known = (F.coalesce(decode(terms[place], effects, "double"), F.lit(0.0)) for place in range(len(traits)))
     return mean, sum(known, F.lit(model.intercept))

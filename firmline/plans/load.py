@@ -19,6 +19,7 @@ from firmline.plans.periods import stage_periods, usable, versions_from_staging
 from firmline.plans.warehouse import Warehouse
 from firmline.quality.audit import Breaches, audit_star, report_breaches
 from firmline.sources.register import Sources
+from firmline.sources.scratch import cached
 
 log = logging.getLogger(__name__)
 
@@ -87,8 +88,7 @@ def historise(
     started = time.perf_counter()
     staged = usable(warehouse.read_staging(scope), run_date)
     # Cached versions keep their partitioning by establishment, so the audit needs no shuffle of its own.
-    versions = versions_from_staging(staged, run_date, close_on).persist()
-    try:
+    with cached(versions_from_staging(staged, run_date, close_on)) as versions:
         warehouse.load_dimensions(dimension_rows(staged, versions, run_date), replace=replace)
         fact = versions.select(*FACT.columns)
         breaches = report_breaches(audit_star(fact, warehouse.read(CODE_DIMENSIONS), run_date))
@@ -100,8 +100,6 @@ def historise(
             warehouse.fact.overwrite(fact)
         else:
             warehouse.fact.replace_keys(fact, ["siret"], rewrite=not is_small(fact.select("siret")))
-    finally:
-        versions.unpersist()
     report = Historisation(scope.name, warehouse.fact.count(), breaches, time.perf_counter() - started)
     log.info("%s", report)
     return report

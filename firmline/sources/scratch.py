@@ -1,6 +1,8 @@
-"""Working space that all executors share and that outlives any of them."""
+"""Keeping intermediate results, in ways that survive the loss of an executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,3 +30,12 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     path = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for the length of a block. A lost partition is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -5,16 +5,20 @@ would drop it.
 """
 
 from abc import ABC, abstractmethod
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firmline.operators.skew import shuffle_partitions
+from firmline.sources.scratch import cached
 from firmline.sources.table import Table
 
 # An interval, such as "90 days", within which every copy of an update is known to follow its first arrival.
 RESEND_HORIZON_SETTING = "spark.firmline.resendHorizon"
+# A batch is shared among no more tasks than it needs at this size, since each writes a file of its own.
+ROWS_PER_TASK = 50_000
 
 
 def first_arrivals(updates: DataFrame) -> DataFrame:
@@ -59,7 +63,7 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start from the saved progress, if there is any. `trigger` is passed to `DataStreamWriter.trigger`."""
-        writer = self.transform(*streams).writeStream.outputMode("update").foreachBatch(self._store_cached)
+        writer = self.transform(*streams).writeStream.outputMode("update").foreachBatch(self._take_batch)
         writer = writer.option("checkpointLocation", f"{self.root}/progress")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -67,12 +71,14 @@ class StreamJob(ABC):
         """Process whatever has arrived since the last run, and stop."""
         self.start(*streams, availableNow=True).awaitTermination()
 
-    def _store_cached(self, rows: DataFrame, batch: int) -> None:
+    def _take_batch(self, rows: DataFrame, batch: int) -> None:
+        # A batch belongs to a session without adaptive execution. A global view hands it over to the job's own.
+        view = f"batch_{uuid4().hex}"
         # Coalescing makes Spark forget the sort order of an aggregated batch, with which it fails to cache it.
-        rows = rows.coalesce(shuffle_partitions(rows)).persist()
+        rows.coalesce(shuffle_partitions(rows)).createGlobalTempView(view)
         try:
-            # Spark's state advances only if the batch is computed in full, even when the tables have it already.
-            rows.count()
-            self.store(rows, batch)
+            with cached(self.spark.table(f"global_temp.{view}")) as rows:
+                # Counting computes the whole batch, without which Spark's state would not advance.
+                self.store(rows.coalesce(1 + rows.count() // ROWS_PER_TASK), batch)
         finally:
-            rows.unpersist()
+            self.spark.catalog.dropGlobalTempView(view)

@@ -13,6 +13,7 @@ from firmline.operators.asof import running_at
 from firmline.operators.keyed import count_by, with_key_in
 from firmline.operators.skew import lookup_join
 from firmline.plans.periods import public_stock
+from firmline.sources.scratch import cached
 from firmline.streaming.job import StreamJob, first_arrivals
 
 # A period is back-dated if it starts more than this many days before it is declared.
@@ -135,9 +136,10 @@ class OutdatedLookups(StreamJob):
         around = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot")
         earliest, latest = rows.agg(F.min("slot") - 1, F.max("slot") + 1).first()
         recent = self.journal.read().where(F.col("slot").between(earliest, latest))
-        overtaken = overtaken_lookups(with_key_in(recent, rows.select("siret", around), ["siret", "slot"]))
-        self.flagged.create(overtaken.schema)
-        self.flagged.append(overtaken.join(self.flagged.read(), "lookup_id", "left_anti"), batch=batch)
+        with cached(with_key_in(recent, rows.select("siret", around), ["siret", "slot"])) as events:
+            overtaken = overtaken_lookups(events)
+            self.flagged.create(overtaken.schema)
+            self.flagged.append(overtaken.join(self.flagged.read(), "lookup_id", "left_anti"), batch=batch)
 
     def result(self) -> DataFrame:
         return self.flagged.read()
