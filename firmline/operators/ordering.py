@@ -14,7 +14,8 @@ COPIES_PER_RUN = 10_000
 def with_previous(rows: DataFrame, key: str, day: str, values: Sequence[str]) -> DataFrame:
     """The distinct rows of `key`, `day` and `values`, each with the key's row before it as the struct `previous`.
 
-    Rows are ordered by day and then by values, nulls first. A key's first row has a null `previous`.
+    Rows are ordered by day and then by values, nulls first. Days must not be null. A key's first row has a null
+    `previous`.
 
     No window spans all rows of a key. Copies are dropped before the shuffle, and each day is ordered apart. Only
     the first row of each day then meets the other days, so that window is bounded by the calendar.

@@ -12,7 +12,6 @@ from datetime import date
 
 from firmline.functions.scope import COUNTRY, Scope
 from firmline.model.star import CODE_DIMENSIONS, FACT
-from firmline.operators.skew import is_small
 from firmline.operators.versioning import CloseOn
 from firmline.plans.dimensions import dimension_rows
 from firmline.plans.periods import stage_periods, usable, versions_from_staging
@@ -99,7 +98,7 @@ def historise(
         if replace:
             warehouse.fact.overwrite(fact)
         else:
-            warehouse.fact.replace_keys(fact, ["siret"], rewrite=not is_small(fact.select("siret")))
+            warehouse.refresh_fact(fact)
     report = Historisation(scope.name, warehouse.fact.count(), breaches, time.perf_counter() - started)
     log.info("%s", report)
     return report

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from firmline.functions.scope import COUNTRY, DEPARTMENT_PATTERN, Scope
 from firmline.model.register import COMMUNE, START
 from firmline.model.star import CODE_DIMENSIONS, DIM_DATE, FACT, STAR, TableSpec
-from firmline.operators.skew import cluster_by
+from firmline.operators.keyed import replace_by_key
+from firmline.operators.skew import cluster_by, is_small
 from firmline.plans.dimensions import dim_date
 from firmline.quality.audit import audit_keys, refuse_breaches, report_breaches
 from firmline.session import concurrently
@@ -91,6 +92,16 @@ class Warehouse:
         """Add the missing days up to the run date, as `merge_dimension` does."""
         return self.merge_dimension(DIM_DATE, dim_date(self.spark, run_date))
 
+    def refresh_fact(self, versions: DataFrame) -> None:
+        """Replace the whole history of each establishment in `versions`, and keep all others.
+
+        A small change is written by itself. A large one rewrites the fact, so that no reader has to shuffle it.
+        """
+        if is_small(versions.select("siret")) or not self.fact.exists():
+            self.fact.replace_keys(versions, ["siret"])
+        else:
+            self.fact.overwrite(replace_by_key(self.fact.read(), versions, ["siret"]))
+
     def write_staging(self, periods: DataFrame, scope: Scope = COUNTRY, *, replace: bool = False) -> None:
         """Put the scope's periods in place of those staged for it. Other departments stay, unless `replace` is set."""
         # No scope can name a malformed department, so those rows share the partition of the null communes.

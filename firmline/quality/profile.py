@@ -38,7 +38,8 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         for first in range(0, len(measures), _COLUMNS_PER_SCAN):
             columns = F.array(*measures[first : first + _COLUMNS_PER_SCAN])
             parts.append(rows.agg(F.lit(table).alias("table_name"), columns.alias("columns")))
-    return reduce(DataFrame.unionByName, parts).select("table_name", F.inline("columns"))
+    profile = reduce(DataFrame.unionByName, parts).select("table_name", F.inline("columns"))
+    return profile.select("*", "figures.*").drop("figures")
 
 
 def _measure_column(ordinal: int, name: str, data_type: str) -> Column:
@@ -48,11 +49,13 @@ def _measure_column(ordinal: int, name: str, data_type: str) -> Column:
         count_if({value} IN ('{NOT_REPORTED}', '{WITHHELD}')) AS nb_placeholder,
         max(length({value})) AS max_length"""
     on_others = "bigint(NULL) AS nb_blank, bigint(NULL) AS nb_placeholder, int(NULL) AS max_length"
-    figures = f"""struct(
-        '' AS column_name, {ordinal} AS ordinal, '' AS data_type,
-        count(*) AS nb_rows, count(*) - count({value}) AS nb_null, {on_text if data_type == "string" else on_others}
-    )"""
-    return F.expr(figures).withField("column_name", F.lit(name)).withField("data_type", F.lit(data_type))
+    figures = on_text if data_type == "string" else on_others
+    return F.struct(
+        F.lit(name).alias("column_name"),
+        F.lit(ordinal).alias("ordinal"),
+        F.lit(data_type).alias("data_type"),
+        F.expr(f"struct(count(*) AS nb_rows, count(*) - count({value}) AS nb_null, {figures}) AS figures"),
+    )
 
 
 def _absurd_dates() -> tuple[Column, Column]:

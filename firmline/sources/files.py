@@ -16,6 +16,13 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.globStatus(location) or [])
 
 
+def last_matching_name(spark: SparkSession, pattern: str) -> str | None:
+    """The last of `matching_names`, found without fetching the others."""
+    system, location = _resolve(spark, pattern)
+    matches = system.globStatus(location)
+    return matches[-1].getPath().getName() if matches else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     system, location = _resolve(spark, path)

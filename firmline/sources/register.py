@@ -81,7 +81,8 @@ def open_first_complete(spark: SparkSession, pairs: Iterable[SourcePair]) -> Sou
         try:
             sources = pair.open(spark)
         except (SourceError, PySparkException, Py4JJavaError) as error:
-            faults.append(f"{pair.name}: {str(error).splitlines()[0]}")
+            reason = str(getattr(error, "java_exception", error)).splitlines()[0]
+            faults.append(f"{pair.name}: {reason}")
             log.warning("skipping source pair %s", faults[-1])
         else:
             log.info("using source pair %s", pair.name)

@@ -1,12 +1,13 @@
 """A Parquet table that is changed by adding a folder, never by touching one.
 
 Plain Parquet has no transactions: an overwrite deletes the old rows before the new ones exist, and cannot read
-the table it replaces. So each write goes to a new folder `table_load=N`, and only afterwards does a small file in
-`_published` say which loads now make up the table. A failed write is never seen, and a DataFrame that was read
-earlier stays valid. A table has one writer at a time.
+the table it replaces. So each write is an ordinary Spark write to a new folder `table_load=N`, and only afterwards
+does a small file in `_published` say which loads now make up the table. A failed write is never seen, and a
+DataFrame that was read earlier stays valid. A table has one writer at a time.
 """
 
 import json
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -14,13 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from firmline.operators.keyed import replace_by_key
 from firmline.sources import files
 
 LOAD = "table_load"
 
-# After this many keyed replacements the table is rewritten as one load, so that reading it stays cheap.
-MAX_PATCHES = 16
+# A table that has grown to this many loads is rewritten as one, so that reading it stays cheap.
+MAX_LOADS = 100
 
 Check = Callable[[DataFrame], object]
 
@@ -39,6 +39,9 @@ class _Contents:
     patch_key: list[str] = field(default_factory=list)
     last_batch: int | None = None
 
+    def has_taken(self, batch: int | None) -> bool:
+        return batch is not None and self.last_batch is not None and batch <= self.last_batch
+
 
 @dataclass(frozen=True)
 class Table:
@@ -56,7 +59,7 @@ class Table:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def exists(self) -> bool:
-        """Whether the table has been written and not dropped since."""
+        """Whether the table has been created or written, and not dropped since."""
         return self._contents().schema is not None
 
     def read(self) -> DataFrame:
@@ -94,7 +97,7 @@ class Table:
 
     def append(self, rows: DataFrame, *, check: Check | None = None, batch: int | None = None) -> None:
         """Add rows, creating the table if it is absent."""
-        self._add(rows, self._contents(), self._next_load(), check, batch)
+        self._add(rows, self._contents_with_room(), self._next_load(), check, batch)
 
     def replace_partitions(self, rows: DataFrame, values: Sequence[str]) -> None:
         """Replace the named partitions by `rows`, emptying those that get none. All others stay untouched."""
@@ -102,19 +105,16 @@ class Table:
         contents.replaced_partitions.update(dict.fromkeys(values, load))
         self._add(rows, contents, load)
 
-    def replace_keys(
-        self, rows: DataFrame, key: Sequence[str], *, rewrite: bool = False, batch: int | None = None
-    ) -> None:
+    def replace_keys(self, rows: DataFrame, key: Sequence[str], *, batch: int | None = None) -> None:
         """Replace all stored rows of each key in `rows`, and keep all others. Keys must not be null.
 
         Only `rows` are written, as a patch, so the cost follows the size of the change and not that of the table.
-        Readers then pay for a join to the patches' keys. With `rewrite`, the whole table is written anew instead.
+        Readers pay for a join to the patches' keys.
         """
-        contents, load = self._contents(), self._next_load()
-        patchable = not contents.patches or (len(contents.patches) < MAX_PATCHES and contents.patch_key == list(key))
-        if contents.loads and (rewrite or not patchable):
-            rows, contents = replace_by_key(self._rows(contents), rows, key), _Contents(last_batch=contents.last_batch)
-        elif contents.loads:
+        if self._contents().patch_key not in ([], list(key)):
+            self.compact()
+        contents, load = self._contents_with_room(), self._next_load()
+        if contents.loads:
             contents.patches.append(load)
             contents.patch_key = list(key)
         self._add(rows, contents, load, batch=batch)
@@ -123,20 +123,15 @@ class Table:
         """Rewrite the table as one load, which is quicker to read than many."""
         self.overwrite(self.read())
 
-    def has_taken(self, batch: int | None) -> bool:
-        """Whether this micro-batch, or a later one, has been written."""
-        last_batch = None if batch is None else self._contents().last_batch
-        return last_batch is not None and batch <= last_batch
-
     def folders(self) -> list[str]:
         """The folders that hold the table's rows. After `overwrite` there is one, which any Parquet reader can open."""
         return [self._folder(load) for load in self._contents().loads]
 
     def superseded_folders(self) -> list[str]:
         """Folders left by replaced and failed loads. They can be deleted once no running job reads them."""
-        latest = max(self._numbers("_published/*.json"), default=0)
-        kept = self._contents().loads
-        return [self._folder(load) for load in self._numbers(f"{LOAD}=*") if load < latest and load not in kept]
+        latest, kept = self._last_number("_published/*.json"), self._contents().loads
+        written = map(_number_in, files.matching_names(self.spark, f"{self.path}/{LOAD}=*"))
+        return [self._folder(load) for load in written if load < latest and load not in kept]
 
     def _rows(self, contents: _Contents) -> DataFrame:
         if contents.schema is None:
@@ -164,19 +159,19 @@ class Table:
     def _add(
         self, rows: DataFrame, contents: _Contents, load: int, check: Check | None = None, batch: int | None = None
     ) -> None:
-        if self.has_taken(batch):
+        """Write the rows as a new load, and publish `contents` with that load added."""
+        if contents.has_taken(batch):
             return
         schema = rows.schema.toNullable()
         stored = StructType.fromJson(contents.schema) if contents.schema else schema
         if {c.name: c.dataType for c in stored} != {c.name: c.dataType for c in schema}:
             raise ValueError(f"{self.path} holds {stored.simpleString()}, not {schema.simpleString()}")
         if not contents.loads:
-            contents.partition_by = self.partition_by
+            contents.schema, contents.partition_by = stored.jsonValue(), self.partition_by
         layout = [contents.partition_by] if contents.partition_by else []
         if self.sort_by:
             rows = rows.sortWithinPartitions(*layout, *self.sort_by)
         rows.write.options(**self.options).parquet(self._folder(load), partitionBy=layout)
-        contents.schema = stored.jsonValue()
         contents.loads.append(load)
         contents.last_batch = contents.last_batch if batch is None else batch
         if check:
@@ -184,20 +179,29 @@ class Table:
         self._publish(load, contents)
 
     def _publish(self, load: int, contents: _Contents) -> None:
-        files.create_text(self.spark, f"{self.path}/_published/{load}.json", json.dumps(asdict(contents)))
+        files.create_text(self.spark, self._record(load), json.dumps(asdict(contents)))
 
     def _contents(self) -> _Contents:
-        published = self._numbers("_published/*.json")
-        if not published:
-            return _Contents()
-        return _Contents(**json.loads(files.read_text(self.spark, f"{self.path}/_published/{published[-1]}.json")))
+        latest = self._last_number("_published/*.json")
+        return _Contents(**json.loads(files.read_text(self.spark, self._record(latest)))) if latest else _Contents()
+
+    def _contents_with_room(self) -> _Contents:
+        if len(self._contents().loads) >= MAX_LOADS:
+            self.compact()
+        return self._contents()
 
     def _next_load(self) -> int:
-        return max([0, *self._numbers(f"{LOAD}=*"), *self._numbers("_published/*.json")]) + 1
+        return max(self._last_number(f"{LOAD}=*"), self._last_number("_published/*.json")) + 1
 
-    def _numbers(self, pattern: str) -> list[int]:
-        names = files.matching_names(self.spark, f"{self.path}/{pattern}")
-        return sorted(int(name.removeprefix(f"{LOAD}=").removesuffix(".json")) for name in names)
+    def _last_number(self, pattern: str) -> int:
+        return _number_in(files.last_matching_name(self.spark, f"{self.path}/{pattern}") or "0")
 
     def _folder(self, load: int) -> str:
-        return f"{self.path}/{LOAD}={load}"
+        return f"{self.path}/{LOAD}={load:08}"
+
+    def _record(self, load: int) -> str:
+        return f"{self.path}/_published/{load:08}.json"
+
+
+def _number_in(name: str) -> int:
+    return int(re.search("[0-9]+", name).group())

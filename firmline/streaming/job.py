@@ -5,8 +5,11 @@ would drop it.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from uuid import uuid4
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +30,13 @@ def first_arrivals(updates: DataFrame) -> DataFrame:
     Every update is remembered for good, unless the session has a horizon after which it may be forgotten. That
     horizon runs from the update's arrival, so it bounds the state and still drops no late row.
     """
+
+    def without_neighbouring_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            yield rows.take(pc.index_in(pc.unique(rows["update_id"]), rows["update_id"]))
+
+    # A stream's deduplication has no partial step, so a flood of copies would otherwise all go to one task.
+    updates = updates.mapInArrow(without_neighbouring_copies, updates.schema)
     horizon = updates.sparkSession.conf.get(RESEND_HORIZON_SETTING, None)
     if horizon is None:
         return updates.dropDuplicates(["update_id"])

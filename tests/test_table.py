@@ -102,13 +102,15 @@ def test_replacing_keys_replaces_all_their_rows_and_mixes_with_appends(table, fr
     assert rows_of(table.read()) == [("a", 2), ("a", 3), ("c", 4), ("d", 1)]
 
 
-def test_many_replacements_are_folded_into_one_load(table, frame, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_PATCHES", 2)
+def test_many_loads_are_folded_into_one(table, frame, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_LOADS", 3)
     table.overwrite(frame(("a", 0), ("b", 0)))
-    for batch in (1, 2, 3):
-        table.replace_keys(frame(("a", batch)), ["key"], batch=batch)
-    assert rows_of(table.read()) == [("a", 3), ("b", 0)]
-    assert len(table.folders()) == 1 and table.has_taken(3)
+    for value, batch in enumerate((0, 1, 1), start=1):
+        table.replace_keys(frame(("a", value)), ["key"], batch=batch)
+    assert (rows_of(table.read()), len(table.folders())) == ([("a", 2), ("b", 0)], 1)
+    for value in range(9):
+        table.append(frame(("c", value)))
+    assert (table.count(), len(table.folders())) == (11, 2)
 
 
 def test_a_batch_is_taken_once(table, frame):
