@@ -36,12 +36,11 @@ def sector_profiles(stock: DataFrame) -> DataFrame:
 def commune_typology(stock: DataFrame, types: int = 5) -> DataFrame:
     """Each commune's `cluster_id`, by k-means on the sector profiles. Large and small communes weigh the same."""
     profiles = materialise(sector_profiles(stock), "profiles")
-    # K-means fails if it is asked for more clusters than there are different points.
-    types = min(types, profiles.select("profile").distinct().count())
-    if types < 2:
+    if profiles.isEmpty():
         return profiles.select("code_commune", "nb_active", F.lit(0).alias("cluster_id"))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    starts = [KMeans(k=types, seed=seed, maxIter=100, tol=1e-9, predictionCol="cluster_id") for seed in _SEEDS]
-    models = concurrently(stock.sparkSession, *(partial(start.fit, points) for start in starts))
+    # Unlike the block solver, the row solver copes with fewer different points than clusters.
+    k_means = partial(KMeans, k=types, solver="row", maxIter=100, tol=1e-9, predictionCol="cluster_id")
+    models = concurrently(stock.sparkSession, *(partial(k_means(seed=seed).fit, points) for seed in _SEEDS))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).select("code_commune", "nb_active", "cluster_id")
