@@ -17,6 +17,7 @@ from firmline.operators.keyed import count_by
 from firmline.operators.ordering import number_rows
 from firmline.operators.ranking import top_k
 from firmline.operators.skew import lookup_join
+from firmline.sources.scratch import materialise
 
 TIMELINE_COLUMNS = ("valid_from", "valid_to", "is_current", "etat", "code_ape")
 
@@ -74,7 +75,8 @@ def changed_activity(fact: DataFrame) -> DataFrame:
 
 def activity_change_timelines(fact: DataFrame) -> DataFrame:
     """All versions of the establishments that have changed activity, numbered from the oldest in `version_no`."""
-    versions = lookup_join(fact.select("siret", *TIMELINE_COLUMNS), changed_activity(fact), ["siret"], "left_semi")
+    changed = materialise(changed_activity(fact).select("siret"), "changed")
+    versions = lookup_join(fact.select("siret", *TIMELINE_COLUMNS), changed, ["siret"], "left_semi")
     numbered = number_rows(versions, "siret", "valid_from", ["etat", "code_ape", "valid_to", "is_current"], "number")
     return numbered.select("siret", F.col("number").cast("int").alias("version_no"), *TIMELINE_COLUMNS)
 
@@ -102,10 +104,15 @@ def monthly_active_series(fact: DataFrame, first_month: date, last_month: date)
     spans = count_by(fact, span, {"active": F.col("etat") == ACTIVE})
     counted = F.when(F.col("enters") < F.col("leaves"), F.col("active")).otherwise(0)
     steps = F.stack(F.lit(2), "enters", counted, "leaves", -counted).alias("month", "change")
-    every_month = F.explode(F.sequence(F.lit(0), F.lit(months))).alias("month")
-    zeros = spans.select("code_departement").distinct().select("*", every_month, F.lit(0).alias("change"))
-    changes = spans.select("code_departement", steps).unionByName(zeros).where(F.col("month") < months)
-    monthly = changes.groupBy("code_departement", "month").agg(F.sum("change").alias("change"))
+    changes = spans.select("code_departement", steps).groupBy("code_departement", "month").sum("change")
+    # One entry per month of the series at most.
+    by_month = F.map_from_entries(F.collect_list(F.struct("month", "sum(change)"))).alias("by_month")
+    monthly = (
+        changes.groupBy("code_departement")
+        .agg(by_month)
+        .withColumn("month", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
+        .withColumn("change", F.coalesce(F.try_element_at("by_month", "month"), F.lit(0)))
+    )
     return monthly.select(
         "code_departement",
         F.add_months(origin, "month").alias("month_start"),

@@ -23,7 +23,6 @@ def analysis_report(star: Mapping[TableSpec, DataFrame], past_day: date, k: int
     """
     fact = star[FACT]
     totals = {"nb_actifs": is_active(), "total_rows": F.lit(True), "null_valid_to": F.col("valid_to").isNull()}
-    # Three sections are cut from these counts, so the fact is read once for them.
     sectors = sector_evolution(fact, past_day, star[DIM_ACTIVITY])
     sections = {
         "totals": count_by(fact, [], totals).unpivot([], list(totals), "item", "figure"),

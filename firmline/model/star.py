@@ -74,6 +74,8 @@ FACT = TableSpec(
     domains={"etat": (ACTIVE, CLOSED)},
 )
 
+FOREIGN_KEYS = ("valid_from", "valid_to", "code_commune", "code_ape", "code_tranche")
+
 # A change in one of these columns opens a new version.
 TRACKED = ("code_ape", "etat")
 

@@ -48,6 +48,7 @@ def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return counts.where(F.col("nb_rows") > 1)
 
 
-def orphans(rows: DataFrame, dimension: DataFrame, column: str) -> DataFrame:
-    """The rows whose value in `column` is no key of the dimension. A null passes."""
-    return lookup_join(rows.where(F.col(column).isNotNull()), dimension.select(column), [column], "left_anti")
+def flag_orphans(rows: DataFrame, dimension: DataFrame, column: str, flag: str) -> DataFrame:
+    """Add `flag`: whether the row's value in `column` is no key of the dimension. A null passes."""
+    joined = lookup_join(rows, dimension.select(column, F.lit(False).alias(flag)), [column], "left")
+    return joined.withColumn(flag, F.coalesce(flag, F.col(column).isNotNull()))

@@ -11,12 +11,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmline.functions.dates import end_number, in_calendar
-from firmline.model.star import CODE_DIMENSIONS, FACT, TableSpec
+from firmline.functions.dates import end_number
+from firmline.model.star import CODE_DIMENSIONS, FACT, FOREIGN_KEYS, TableSpec
 from firmline.operators.constraints import outside_domain
 from firmline.operators.keyed import count_by
-from firmline.operators.skew import lookup_join
-from firmline.quality.fact_checks import column_rules, fact_row_rules
+from firmline.quality.fact_checks import column_rules, fact_row_rules, flag_unknown_references
 
 log = logging.getLogger(__name__)
 
@@ -74,12 +73,8 @@ def audit_timelines(fact: DataFrame) -> DataFrame:
 
 def audit_rows(fact: DataFrame, dimensions: Mapping[TableSpec, DataFrame], run_date: date) -> DataFrame:
     """Count the fact's rows that break a rule of their own or a foreign key, in one pass."""
-    rules = fact_row_rules() | {f"unknown_{day}": ~in_calendar(day, run_date) for day in ("valid_from", "valid_to")}
-    for spec in CODE_DIMENSIONS:
-        (code,) = spec.key
-        fact = lookup_join(fact, dimensions[spec].select(code, F.lit(True).alias(f"known_{code}")), [code], "left")
-        rules[f"unknown_{code}"] = F.col(code).isNotNull() & F.col(f"known_{code}").isNull()
-    return _count_breaches(fact, rules)
+    references = {f"unknown_{name}": F.col(f"unknown_{name}") for name in FOREIGN_KEYS}
+    return _count_breaches(flag_unknown_references(fact, dimensions, run_date), fact_row_rules() | references)
 
 
 def audit_star(fact: DataFrame, dimensions: Mapping[TableSpec, DataFrame], run_date: date) -> DataFrame:

@@ -2,14 +2,13 @@
 
 from collections.abc import Mapping
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmline.functions.dates import NEVER, end_number, in_calendar
 from firmline.functions.validity import covers_a_day
-from firmline.model.star import CODE_DIMENSIONS, FACT, TableSpec
+from firmline.model.star import CODE_DIMENSIONS, FACT, FOREIGN_KEYS, TableSpec
 from firmline.operators import constraints
 from firmline.operators.keyed import count_by
 from firmline.operators.ordering import with_previous
@@ -49,21 +48,28 @@ def not_one_current(fact: DataFrame) -> DataFrame:
     return counts.where(F.col("nb_current") != 1)
 
 
-def missing_references(fact: DataFrame, dimensions: Mapping[TableSpec, DataFrame], run_date: date) -> DataFrame:
-    """The values of the five foreign keys that their dimension lacks, with a row count and an example.
+def flag_unknown_references(fact: DataFrame, dimensions: Mapping[TableSpec, DataFrame], run_date: date) -> DataFrame:
+    """Add `unknown_<column>` for each foreign key: whether the dimension lacks the row's value.
 
     The calendar has no holes, so dates are tested against its bounds rather than joined to it.
     """
-    offenders = {day: fact.where(~in_calendar(day, run_date)) for day in ("valid_from", "valid_to")}
     for spec in CODE_DIMENSIONS:
         (code,) = spec.key
-        offenders[code] = constraints.orphans(fact.select("siret", code), dimensions[spec], code)
-    labelled = (
-        rows.select(F.lit(column).alias("column_name"), F.col(column).cast("string").alias("missing_value"), "siret")
-        for column, rows in offenders.items()
+        fact = constraints.flag_orphans(fact, dimensions[spec], code, f"unknown_{code}")
+    return fact.withColumns({f"unknown_{day}": ~in_calendar(day, run_date) for day in ("valid_from", "valid_to")})
+
+
+def missing_references(fact: DataFrame, dimensions: Mapping[TableSpec, DataFrame], run_date: date) -> DataFrame:
+    """The values of the five foreign keys that their dimension lacks, with a row count and an example."""
+    missing = (F.when(F.col(f"unknown_{name}"), F.col(name).cast("string")).alias(name) for name in FOREIGN_KEYS)
+    return (
+        flag_unknown_references(fact, dimensions, run_date)
+        .select("siret", *missing)
+        .unpivot("siret", list(FOREIGN_KEYS), "column_name", "missing_value")
+        .where(F.col("missing_value").isNotNull())
+        .groupBy("column_name", "missing_value")
+        .agg(F.count("*").alias("nb_rows"), F.min("siret").alias("first_siret"))
     )
-    by_value = reduce(DataFrame.unionByName, labelled).groupBy("column_name", "missing_value")
-    return by_value.agg(F.count("*").alias("nb_rows"), F.min("siret").alias("first_siret"))
 
 
 def breaks_in_continuity(fact: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from firmline.model.register import START
 from firmline.plans.deliveries import VersionKeeper
 from firmline.plans.warehouse import Warehouse
 from firmline.quality.reconciliation import screen_periods
-from firmline.session import concurrently
+from firmline.sources.scratch import cached
 from firmline.streaming.job import StreamJob, first_arrivals
 
 
@@ -30,12 +30,11 @@ class StagingIngest(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         date_fault = F.when(~in_calendar(START, self.run_date).eqNullSafe(True), "bad_start")
-        screened, accepted = screen_periods(rows, self.stock, date_fault), F.col("outcome").isNull()
-        concurrently(
-            self.spark,
-            lambda: self.staging.append(screened.where(accepted).drop("outcome"), batch=batch),
-            lambda: self.quarantine.append(screened.where(~accepted).select("update_id", "outcome"), batch=batch),
-        )
+        accepted = F.col("outcome").isNull()
+        with cached(screen_periods(rows, self.stock, date_fault)) as screened:
+            rejected = screened.where(~accepted).select("update_id", "outcome")
+            self.staging.append(screened.where(accepted).drop("outcome").hint("rebalance"), batch=batch)
+            self.quarantine.append(rejected.hint("rebalance"), batch=batch)
 
     def result(self) -> DataFrame:
         """Every update's outcome, with its establishment, start, commune and band if it was accepted."""

@@ -11,6 +11,7 @@ from firmline.model.star import TRACKED
 from firmline.operators.keyed import greatest_per_key
 from firmline.plans.deliveries import PRECEDENCE, declared_periods
 from firmline.plans.periods import attributes, public_stock
+from firmline.sources.scratch import cached
 from firmline.streaming.job import StreamJob
 
 
@@ -59,16 +60,19 @@ class ActiveBySector(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         applying = rows.join(self.sites, "siret").where(F.col(START).isNull() | (F.col("date_debut") >= F.col(START)))
-        declared = applying.withColumn("declared", F.struct(*TRACKED))
+        with cached(applying.select("siret", "in_stock", F.struct(*TRACKED).alias("declared"))) as declared:
+            # The counts go first, because they need the positions from before this batch.
+            self.counts.overwrite(self._counts_after(declared), batch=batch)
+            positions = declared.select("siret", F.col("declared").alias("position"))
+            self.positions.replace_keys(positions.hint("rebalance"), ["siret"], batch=batch)
+
+    def _counts_after(self, declared: DataFrame) -> DataFrame:
         steps = F.stack(F.lit(2), F.coalesce("position", "in_stock"), F.lit(-1), "declared", F.lit(1))
         moves = declared.join(self.positions.read(), "siret", "left").select(steps.alias("at", "step"))
         changes = moves.where(F.col("at.etat") == ACTIVE).select("at.code_ape", F.lit(0), "step")
         sectors = self.counts.read().union(changes).groupBy("code_ape")
         counts = sectors.agg(F.sum("nb_before").alias("nb_before"), F.sum("nb_active").alias("nb_active"))
-        positions = declared.select("siret", F.col("declared").alias("position"))
-        # The counts go first, because they need the positions from before this batch.
-        self.counts.overwrite(counts.where(F.greatest("nb_before", "nb_active") > 0), batch=batch)
-        self.positions.replace_keys(positions, ["siret"], batch=batch)
+        return counts.where(F.greatest("nb_before", "nb_active") > 0)
 
     def result(self) -> DataFrame:
         """Per sector, the active establishments in the stock (`nb_before`) and now (`nb_active`)."""

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmline.operators.skew import hot_key_test, lookup_join
-from tests.compare import plan_of, rows_of
+from tests.compare import in_order, plan_of, rows_of
 
 
 @pytest.fixture
@@ -36,6 +36,16 @@ def test_copies_of_a_hot_row_are_joined_by_several_tasks(rows, lookup, as_if_lar
     assert sum(shares) == 2001 and max(shares) < 1000
 
 
+def test_salts_are_the_same_when_lost_shuffle_files_are_written_again(spark, rows, lookup, as_if_large, configured):
+    with configured({"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup_join(rows, lookup, ["key"], "left").rdd
+        before_the_loss = spark.sparkContext.runJob(joined, list, range(4))
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        after_the_loss = spark.sparkContext.runJob(joined, list, range(4, 8))
+    assert in_order(before_the_loss + after_the_loss) == rows_of(rows.join(lookup, "key", "left"))
+
+
 def test_only_a_lookup_that_is_sure_to_be_broadcast_goes_without_salt(rows, lookup, configured):
     with configured({"spark.sql.autoBroadcastJoinThreshold": "20k"}):
         plain = plan_of(lookup_join(rows, lookup.select("key"), ["key"], "left"))

@@ -113,6 +113,15 @@ def test_a_resend_horizon_forgets_old_updates_but_drops_no_late_one(spark, confi
     assert rows_of(job.result().select("siret", "nb_updates")) == [("1", counted), ("2", 1)]
 
 
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, updates, root):
+    job = FilingBursts(spark, root)
+    updates.receive([update(1, "1", None)] * 30_000)
+    query = job.start(updates.stream, availableNow=True)
+    query.awaitTermination()
+    dropped = sum(state.customMetrics.get("numDroppedDuplicateRows", 0) for state in query.lastProgress.stateOperators)
+    assert dropped < 10 and rows_of(job.result()) == [("1", 1, 1, 1, 0)]
+
+
 def test_a_late_declaration_joins_two_bursts(spark, updates, root):
     job = FilingBursts(spark, root)
     updates.receive([update(1, "1", None, at="2026-03-01T10:00"), update(2, "1", None, at="2026-03-01T11:00")])
