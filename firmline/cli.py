@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmline.analytics import past
 from firmline.analytics.report import analysis_report
-from firmline.functions.scope import Scope
+from firmline.functions.scope import COUNTRY, Scope
 from firmline.model.register import LOOKUPS_SCHEMA, UPDATES_SCHEMA
 from firmline.model.star import FACT, STAR
 from firmline.operators.versioning import CloseOn
@@ -51,6 +51,7 @@ STREAM_JOBS = {
 
 ARGUMENTS = {
     "scope": {"nargs": "*", "help": "department codes such as 69 or 2A, or ARA; none for the whole country"},
+    "territories": {"nargs": "*", "help": "department codes or ARA, each measured apart"},
     "siret": {"help": "the establishment's number"},
     "statement": {"help": "a Spark SQL query"},
     "table": {"help": "a table's folder, or its name with --from-database"},
@@ -67,6 +68,8 @@ ARGUMENTS = {
     "--run-date": {"type": date.fromisoformat, "default": date.today(), "help": "the last day that counts; today"},
     "--past-day": {"type": date.fromisoformat, "default": PAST_DAY, "help": "the day to compare with; %(default)s"},
     "--close-on": {"choices": list(map(str, CloseOn)), "default": CloseOn.NEXT_VERSION, "help": "where versions end"},
+    "--fraction": {"type": float, "default": 0.02, "help": "the share of each department to draw; %(default)s"},
+    "--seed": {"type": int, "default": 42, "help": "the same seed draws the same sample; %(default)s"},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "--replace": {"action": "store_true", "help": "keep nothing of earlier loads"},
     "--strict": {"action": "store_true", "help": "publish no fact that breaks a rule"},
@@ -156,6 +159,20 @@ def feasibility(spark: SparkSession, args: Namespace) -> DataFrame:
     return profile.feasibility(read_stock(spark, args.stock), read_history(spark, args.history), args.scope)
 
 
+@command("--stock", "--history", optional=["territories"])
+def volumes(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Size the source files for each territory and for the country."""
+    scopes = [*map(Scope.of, args.territories), COUNTRY]
+    return profile.volumes(read_stock(spark, args.stock), read_history(spark, args.history), scopes)
+
+
+@command("--stock", "--history", "--output", optional=["--fraction", "--seed"])
+def sample(spark: SparkSession, args: Namespace) -> SourcePair:
+    """Write a small pair of source files, without names, to develop against."""
+    stock, history = read_stock(spark, args.stock), read_history(spark, args.history)
+    return extracts.write_sample(stock, history, args.output, args.fraction, args.seed)
+
+
 @command("--warehouse", "--output", optional=["--past-day"])
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Save and print the standard analyses."""

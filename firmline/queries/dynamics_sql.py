@@ -76,7 +76,8 @@ counted AS (
     SELECT cohort, age, count(*) AS nb_at_risk, count(closed) FILTER (age = final_age) AS nb_closed
     FROM ages GROUP BY ALL
 )
-SELECT *, product(1 - nb_closed / nb_at_risk) OVER (PARTITION BY cohort ORDER BY age) AS survival FROM counted
+SELECT *, list_product(list(1 - nb_closed / nb_at_risk) OVER (PARTITION BY cohort ORDER BY age)) AS survival
+FROM counted
 """
 
 NOMENCLATURE_CROSSWALK = f"""
@@ -114,3 +115,24 @@ walks (siret, final_siret, nb_moves) AS (
 SELECT walks.*, coalesce(state = 'A', false) AS still_active FROM walks JOIN stock ON stock.siret = final_siret
 WHERE final_siret NOT IN (SELECT siret FROM relocations)
 """
+
+SHARED_ADDRESS_GROUPS = """
+WITH RECURSIVE
+premises AS (
+    SELECT DISTINCT siren,
+           [upper(replace(trim(part, ' '), 'ß', 'SS')) FOR part IN
+            [codeCommuneEtablissement, numeroVoieEtablissement, typeVoieEtablissement, libelleVoieEtablissement]
+            IF upper(trim(part, ' ')) NOT IN ('', '[ND]')] AS address
+    FROM stock_etablissement WHERE statutDiffusionEtablissement = 'O' AND siren IS NOT NULL
+),
+tenants AS (SELECT * FROM premises WHERE len(address) = 4),
+labels (siren, group_siren) USING KEY (siren) AS (
+    SELECT DISTINCT siren, siren FROM premises
+    UNION ALL
+    SELECT siren, min(offered)
+    FROM (SELECT address, min(group_siren) AS offered FROM labels JOIN tenants USING (siren) GROUP BY address)
+    JOIN tenants USING (address) JOIN recurring.labels held USING (siren)
+    WHERE offered < held.group_siren GROUP BY siren
+)
+SELECT *, count(*) OVER (PARTITION BY group_siren) AS group_size FROM labels
+"""

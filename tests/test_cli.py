@@ -62,6 +62,8 @@ def test_the_stages_run_alone_and_the_warehouse_can_be_maintained(run):
 
 def test_extracts_and_profiles(run):
     assert "nb_diffusibles" in run("feasibility 69 {sources}")
+    assert "|ARA       |1 " in run("volumes 75 ara {sources}")
+    assert "output/stock/table_load=" in run("sample {sources} {output}")
     assert run("extract-stock {stock} {output}").strip() == "2"
     assert run("extract-history 75 {sources} {output}").strip() == "1"
 
