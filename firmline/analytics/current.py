@@ -40,13 +40,13 @@ def with_labels(versions: DataFrame, dimensions: Mapping[TableSpec, DataFrame])
     return versions.withColumnRenamed("libelle", "libelle_tranche")
 
 
-def control_totals(fact: DataFrame, **further: Column) -> DataFrame:
-    """One row to compare from load to load: versions, establishments, current and active rows.
+def control_totals(fact: DataFrame, *by: Column | str, **further: Column) -> DataFrame:
+    """The figures to compare from load to load, in all or per group: versions, establishments, current and active rows.
 
     Each further named condition adds a count of the rows that meet it.
     """
     conditions = {"nb_current": F.col("is_current"), "nb_active": is_active(), **further}
-    return fact.agg(
+    return fact.groupBy(*by).agg(
         F.count("*").alias("nb_versions"),
         F.count_distinct("siret").alias("nb_sirets"),
         *(F.count_if(condition).alias(name) for name, condition in conditions.items()),

@@ -16,8 +16,7 @@ from firmline.operators.asof import covering_join
 from firmline.operators.keyed import count_by
 from firmline.operators.ordering import number_rows
 from firmline.operators.ranking import top_k
-from firmline.operators.skew import lookup_join
-from firmline.sources.scratch import materialise
+from firmline.operators.skew import route_hot_keys
 
 TIMELINE_COLUMNS = ("valid_from", "valid_to", "is_current", "etat", "code_ape")
 
@@ -75,9 +74,21 @@ def changed_activity(fact: DataFrame) -> DataFrame:
 
 def activity_change_timelines(fact: DataFrame) -> DataFrame:
     """All versions of the establishments that have changed activity, numbered from the oldest in `version_no`."""
-    changed = materialise(changed_activity(fact).select("siret"), "changed")
-    versions = lookup_join(fact.select("siret", *TIMELINE_COLUMNS), changed, ["siret"], "left_semi")
-    numbered = number_rows(versions, "siret", "valid_from", ["etat", "code_ape", "valid_to", "is_current"], "number")
+    ties = ("etat", "code_ape", "valid_to", "is_current")
+
+    def in_one_window(versions: DataFrame) -> DataFrame:
+        ordered = Window.partitionBy("siret").orderBy("valid_from", *ties)
+        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        has_changed = F.min("code_ape").over(whole) != F.max("code_ape").over(whole)
+        numbered = versions.withColumns({"number": F.row_number().over(ordered), "has_changed": has_changed})
+        return numbered.where("has_changed").drop("has_changed")
+
+    def in_pieces(versions: DataFrame) -> DataFrame:
+        # There are at most two hot establishments per shuffle partition, so their list is short.
+        changed = F.broadcast(changed_activity(versions))
+        return number_rows(versions, "siret", "valid_from", ties, "number").join(changed, "siret", "left_semi")
+
+    numbered = route_hot_keys(fact.select("siret", *TIMELINE_COLUMNS), ["siret"], ordinary=in_one_window, hot=in_pieces)
     return numbered.select("siret", F.col("number").cast("int").alias("version_no"), *TIMELINE_COLUMNS)
 
 

@@ -1,16 +1,22 @@
 """What successive monthly releases of the stock tell, which the history file doesn't.
 
-An establishment is present in a release if it is publishable there. It has one row per release at most, so the
-number of releases bounds every window here.
+An establishment is present in a release if it is publishable there. It has at most one row per release and one
+period per day, so the calendar bounds every window here.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmline.functions.codes import is_public
+from firmline.functions.dates import day_literal
 from firmline.model.register import ACTIVITY, BAND, COMMUNE, STATE
-from firmline.plans.periods import attributes
+from firmline.model.star import FACT, TRACKED
+from firmline.operators.versioning import build_versions
+from firmline.plans.periods import attributes, daily_periods, public_stock
 
+SITUATION = ("code_commune", "code_tranche")
 COMPARED = {"commune_changed": COMMUNE, "band_changed": BAND, "state_changed": STATE, "activity_changed": ACTIVITY}
 
 
@@ -46,10 +52,38 @@ def release_changes(archive: DataFrame) -> DataFrame:
 
 def versions_from_releases(archive: DataFrame) -> DataFrame:
     """Versions of commune and band. An absence ends a version, and a return opens a new one."""
-    rows = _presences(archive, F.struct(*attributes("code_commune", "code_tranche")))
+    rows = _presences(archive, F.struct(*attributes(*SITUATION)))
     values = F.col("values")
     run_end = F.when(~values.eqNullSafe(F.col("later")), F.col("later_release"))
     backwards = Window.partitionBy("siret").orderBy(F.desc("release_date"))
     runs = rows.withColumn("valid_to", F.min(run_end).over(backwards)).where(~values.eqNullSafe(F.col("earlier")))
     is_current = F.col("valid_to").isNull().alias("is_current")
     return runs.select("siret", F.col("release_date").alias("valid_from"), "valid_to", is_current, "values.*")
+
+
+def fully_dated_versions(stock: DataFrame, history: DataFrame, archive: DataFrame, run_date: date) -> DataFrame:
+    """A fact in which a move or a change of band opens a version too, as a change of activity or state does.
+
+    The usual fact stamps today's commune and band on every version. Here they are those of the latest release that
+    shows the establishment, with the stock as the release of the run date; before the first, those of the first.
+    Periods and releases are sorted into one timeline in which each fills the other's blanks, so nothing is joined.
+    """
+    today, situation = day_literal(run_date), F.struct(*attributes(*SITUATION)).alias("situation")
+    earlier = public_stock(archive).where(F.col("release_date") < today).select("siret", "release_date", situation)
+    sightings = public_stock(stock).select("siret", today.alias("date_debut"), situation).union(earlier)
+    periods = daily_periods(history, run_date).select("siret", "date_debut", F.struct(*TRACKED).alias("declared"))
+
+    timeline = Window.partitionBy("siret").orderBy("date_debut")
+    whole = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    seen_so_far = F.last("situation", ignorenulls=True).over(timeline)
+    days = periods.unionByName(sightings, allowMissingColumns=True).select(
+        "siret",
+        "date_debut",
+        F.last("declared", ignorenulls=True).over(timeline).alias("declared"),
+        F.coalesce(seen_so_far, F.first("situation", ignorenulls=True).over(whole)).alias("situation"),
+        F.bool_or(F.col("situation").isNotNull() & (F.col("date_debut") == today)).over(whole).alias("is_public"),
+        F.lag("date_debut").over(timeline).eqNullSafe(F.col("date_debut")).alias("repeats_day"),
+    )
+    known = days.where(F.col("is_public") & F.col("declared").isNotNull() & ~F.col("repeats_day"))
+    dated = known.select("siret", "date_debut", "declared.*", "situation.*")
+    return build_versions(dated, "siret", "date_debut", [*TRACKED, *SITUATION]).select(*FACT.columns)

@@ -73,10 +73,13 @@ ARGUMENTS = {
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "--replace": {"action": "store_true", "help": "keep nothing of earlier loads"},
     "--strict": {"action": "store_true", "help": "publish no fact that breaks a rule"},
+    "--max-loss": {"type": float, "help": "publish no fact whose key figures fall by more than this share"},
     "--from-database": {"action": "store_true", "help": "read from the database in spark.firmline.jdbc.url"},
     "--rows": {"type": int, "default": 100, "help": "how many rows of a result to print; %(default)s"},
 }
 
+LOAD_ARGUMENTS = ("scope", "--run-date", "--close-on", "--strict", "--max-loss")
+
 _COMMANDS: list[tuple[Command, Sequence[str], Sequence[str]]] = []
 
 
@@ -90,9 +93,7 @@ def command(*required: str, optional: Sequence[str] = ()) -> Callable[[Command],
     return register
 
 
-@command(
-    "--stock", "--history", "--warehouse", optional=["scope", "--fallback", "--run-date", "--close-on", "--strict"]
-)
+@command("--stock", "--history", "--warehouse", optional=[*LOAD_ARGUMENTS, "--fallback"])
 def rebuild(spark: SparkSession, args: Namespace) -> load.Rebuild:
     """Rebuild staging and the star from the source files."""
     return load.rebuild(args.warehouse, _sources(spark, args), args.run_date, args.scope, **_load_options(args))
@@ -104,7 +105,7 @@ def acquire(spark: SparkSession, args: Namespace) -> load.Acquisition:
     return load.acquire(args.warehouse, _sources(spark, args), args.scope, replace=args.replace)
 
 
-@command("--warehouse", optional=["scope", "--run-date", "--close-on", "--strict", "--replace"])
+@command("--warehouse", optional=[*LOAD_ARGUMENTS, "--replace"])
 def historise(spark: SparkSession, args: Namespace) -> load.Historisation:
     """Refresh the star from staging. With --replace, this finishes a rebuild that stopped."""
     return load.historise(args.warehouse, args.run_date, args.scope, replace=args.replace, **_load_options(args))
@@ -278,7 +279,8 @@ def _sources(spark: SparkSession, args: Namespace) -> Sources:
 
 
 def _load_options(args: Namespace) -> dict:
-    return {"close_on": CloseOn(args.close_on), "gate": refuse_breaches if args.strict else None}
+    gate = refuse_breaches if args.strict else None
+    return {"close_on": CloseOn(args.close_on), "gate": gate, "max_loss": args.max_loss}
 
 
 def _parser() -> ArgumentParser:

@@ -2,27 +2,26 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmline.operators.skew import lookup_join
 
 
-def greatest_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count_as: str | None = None
-) -> DataFrame:
+def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Each key's greatest row by `order`, with nulls lowest. The other columns break remaining ties.
 
-    This is an aggregate rather than a ranking window, so a hot key is reduced before the shuffle, and it also
-    works on a stream. `count_as` names an extra column that counts the key's rows.
+    Every task keeps only its own best row of a key before the shuffle, so a hot key costs one row per task. Spark
+    does that for a ranking that is cut at its first row, which is the quicker way, and for a maximum, which is the
+    only way on a stream.
     """
-    values = [name for name in rows.columns if name not in key]
     named = [item for item in order if isinstance(item, str)]
-    ranking = [item if isinstance(item, str) else item.alias(f"_rank{place}") for place, item in enumerate(order)]
-    best = F.max(F.struct(*ranking, *(name for name in values if name not in named))).alias("_best")
-    counts = [count_as] if count_as else []
-    grouped = rows.groupBy(*key).agg(best, *(F.count("*").alias(name) for name in counts))
-    return grouped.select(*(name if name in key else f"_best.{name}" for name in rows.columns), *counts)
+    ranking = [*order, *(name for name in rows.columns if name not in (*key, *named))]
+    if rows.isStreaming:
+        best = rows.groupBy(*key).agg(F.max(F.struct(*ranking)).alias("_best"))
+        return best.select(*(name if name in key else f"_best.{name}" for name in rows.columns))
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*map(F.desc, ranking)))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
 def with_key_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:

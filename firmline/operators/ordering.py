@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmline.operators.skew import hot_key_test, shuffle_partitions
+from firmline.operators.skew import route_hot_keys, shuffle_partitions
 
 # Exact copies of a row are numbered in runs of at most this many, each of which can go to a different task.
 COPIES_PER_RUN = 10_000
@@ -17,35 +17,34 @@ def with_previous(rows: DataFrame, key: str, day: str, values: Sequence[str]) ->
     Rows are ordered by day and then by values, nulls first. Days must not be null. A key's first row has a null
     `previous`.
 
-    No window spans all rows of a key. Copies are dropped before the shuffle, and each day is ordered apart. Only
-    the first row of each day then meets the other days, so that window is bounded by the calendar.
+    No window spans all rows of a hot key. Its copies are dropped before the shuffle, and each day is ordered apart.
+    Only the first row of each day then meets the other days, so that window is bounded by the calendar.
     """
     this = F.struct(day, *values)
-    same_day = Window.partitionBy(key, day).orderBy(*values)
-    whole_day = same_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    distinct = rows.select(key, day, *values).distinct()
-    days = distinct.withColumns({"previous": F.lag(this).over(same_day), "_last": F.last(this).over(whole_day)})
-    first_rows = Window.partitionBy(key, F.when(F.col("previous").isNotNull(), F.col(day))).orderBy(day)
-    return days.withColumn("previous", F.coalesce("previous", F.lag("_last").over(first_rows))).drop("_last")
+
+    def in_one_window(rows: DataFrame) -> DataFrame:
+        previous = F.lag(this).over(Window.partitionBy(key).orderBy(day, *values))
+        return rows.withColumn("previous", previous).where(~this.eqNullSafe(F.col("previous")))
+
+    def day_by_day(rows: DataFrame) -> DataFrame:
+        same_day = Window.partitionBy(key, day).orderBy(*values)
+        last = F.last(this).over(same_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        days = rows.distinct().withColumns({"previous": F.lag(this).over(same_day), "_last": last})
+        first_rows = Window.partitionBy(key, F.when(F.col("previous").isNotNull(), F.col(day))).orderBy(day)
+        return days.withColumn("previous", F.coalesce("previous", F.lag("_last").over(first_rows))).drop("_last")
+
+    return route_hot_keys(rows.select(key, day, *values), [key], ordinary=in_one_window, hot=day_by_day)
 
 
 def number_rows(rows: DataFrame, key: str, day: str, values: Sequence[str], name: str) -> DataFrame:
     """The columns `key`, `day` and `values`, with each key's rows numbered from 1 in the column `name`.
 
     Rows are ordered by day and then by values, nulls first, and copies take consecutive numbers. Keys and days
-    must not be null. Ordinary keys take a single window; hot keys are numbered without one.
-    """
-    rows = rows.select(key, day, *values)
-    number = F.row_number().over(Window.partitionBy(key).orderBy(day, *values)).cast("long")
-    is_hot = hot_key_test(rows, [key])
-    if is_hot is None:
-        return rows.withColumn(name, number)
-    ordinary = rows.where(~is_hot).withColumn(name, number)
-    return ordinary.unionByName(_number_by_offsets(rows.where(is_hot), key, day, values, name))
-
+    must not be null.
 
-def _number_by_offsets(rows: DataFrame, key: str, day: str, values: Sequence[str], name: str) -> DataFrame:
-    """Count the copies of each row, work out how many rows precede them, and then expand the copies again."""
+    This is `row_number` for keys that are too large for one window. It counts the copies of each row, works out
+    how many rows precede them, and then expands the copies again.
+    """
 
     def preceding(partition: Sequence[str], order: Sequence[str]) -> Column:
         running = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

@@ -1,6 +1,6 @@
-"""Joins and layouts that stay parallel when one key holds a large share of the rows."""
+"""Joins, windows and layouts that stay parallel when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ HOT_KEY_ROWS = 1000
 # Keys are counted on a sample in which a hot key is expected at least this often.
 _SAMPLED_PER_HOT_KEY = 10
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
@@ -42,6 +44,18 @@ def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     return F.expr(f"{fingerprint} IN ({', '.join(hot)})") if hot else None
 
 
+def route_hot_keys(rows: DataFrame, key: Sequence[str], *, ordinary: Transform, hot: Transform) -> DataFrame:
+    """Put the rows of hot keys through `hot` and all others through `ordinary`; both must give the same result.
+
+    `ordinary` may bring all rows of a key to one task, which usually takes a single shuffle. `hot` may not, and its
+    further shuffles then cost only the keys that need them. The rows are read for each, so they should be a scan.
+    """
+    is_hot = None if is_small(rows) else hot_key_test(rows, key)
+    if is_hot is None:
+        return ordinary(rows)
+    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to `lookup`, which has at most one row per key. `how` is inner, left, left_semi or left_anti.
 

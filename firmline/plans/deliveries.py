@@ -38,6 +38,10 @@ def declared_periods(updates: DataFrame, run_date: date) -> DataFrame:
     return usable(updates, run_date).select("siret", start, *PRECEDENCE, *attributes(*TRACKED))
 
 
+def _versions_of(periods: DataFrame) -> DataFrame:
+    return build_versions(periods, "siret", "date_debut", TRACKED).select(*FACT.columns)
+
+
 class VersionKeeper:
     """Applies updates to a warehouse's fact, for the publishable establishments of a stock."""
 
@@ -48,21 +52,24 @@ class VersionKeeper:
         self.run_date = run_date
 
     def start_from(self, history: DataFrame) -> None:
-        """Write the history's periods and their versions, unless that has been done since the last load."""
-        if self.warehouse.periods.exists():
+        """Write the history's periods and their versions, unless that has been done since the last load or reset."""
+        if self._has_started():
             return
         self._extend_dimensions(history)
-        periods = daily_periods(history, self.run_date).drop("nb_rows").join(self.sites, "siret")
+        periods = daily_periods(history, self.run_date).join(self.sites, "siret")
         undeclared = {"declared_at": F.lit(None).cast("timestamp_ntz"), "update_id": F.lit(None).cast("long")}
         # The periods are published only after the fact, so their presence shows that both are complete.
-        self.warehouse.periods.overwrite(periods.withColumns(undeclared), check=self._replace_versions)
+        self.warehouse.periods.drop()
+        self.warehouse.periods.overwrite(
+            periods.withColumns(undeclared), check=lambda written: self.warehouse.refresh_fact(_versions_of(written))
+        )
 
     def apply(self, updates: DataFrame, batch: int | None = None) -> None:
         """Record the updates, and replace the versions of the establishments that they touch.
 
         Neither the order of deliveries nor applying one twice affects the fact.
         """
-        if not self.warehouse.periods.exists():
+        if not self._has_started():
             raise FileNotFoundError("updates need the periods of the loaded release; start from its history first")
         self._extend_dimensions(updates)
         declared = greatest_per_key(declared_periods(updates, self.run_date), PERIOD_KEY, PRECEDENCE)
@@ -70,12 +77,12 @@ class VersionKeeper:
         # Every load of `periods` has one row per establishment and day, so this join meets no hot key.
         touched = self.warehouse.periods.read_last_load().select("siret").distinct()
         periods = self.warehouse.periods.read().join(touched, "siret", "left_semi")
-        self._replace_versions(greatest_per_key(periods, PERIOD_KEY, PRECEDENCE), batch)
-
-    def _replace_versions(self, periods: DataFrame, batch: int | None = None) -> None:
-        versions = build_versions(periods, "siret", "date_debut", TRACKED).select(*FACT.columns)
+        versions = _versions_of(greatest_per_key(periods, PERIOD_KEY, PRECEDENCE))
         self.warehouse.fact.replace_keys(versions, ["siret"], batch=batch)
 
+    def _has_started(self) -> bool:
+        return self.warehouse.periods.exists() and self.warehouse.fact.is_loaded()
+
     def _extend_dimensions(self, periods: DataFrame) -> None:
         """If the fact is part of a star, add the codes and days that these periods may bring into it."""
         if self.warehouse.table(DIM_DATE).exists():

@@ -27,7 +27,7 @@ def dim_date(spark: SparkSession, last_day: date) -> DataFrame:
 
 def dim_commune(sites: DataFrame) -> DataFrame:
     """The communes of stock rows or staged periods, with upper-case name and department."""
-    spellings = sites.select(commune_code().alias("code_commune"), COMMUNE_LABEL).distinct()
+    spellings = _distinct_first(sites.select(commune_code().alias("code_commune"), COMMUNE_LABEL))
     label = F.coalesce(F.min(F.upper(COMMUNE_LABEL)), F.lit(UNKNOWN_LABEL))
     communes = spellings.groupBy("code_commune").agg(label.alias("libelle_commune"))
     return communes.withColumn("code_departement", department_of("code_commune"))
@@ -41,7 +41,8 @@ def dim_band(sites: DataFrame) -> DataFrame:
 def dim_activity(versions: DataFrame) -> DataFrame:
     """The activity codes of versions that carry an `edition`. Retired codes are included, as the fact holds them."""
     edition = F.coalesce(F.min("edition"), F.lit(UNKNOWN_EDITION))
-    return versions.select("code_ape", "edition").distinct().groupBy("code_ape").agg(edition.alias("nomenclature"))
+    editions = _distinct_first(versions.select("code_ape", "edition"))
+    return editions.groupBy("code_ape").agg(edition.alias("nomenclature"))
 
 
 def dimension_rows(staged: DataFrame, versions: DataFrame, run_date: date) -> dict[TableSpec, DataFrame]:
@@ -52,3 +53,11 @@ def dimension_rows(staged: DataFrame, versions: DataFrame, run_date: date) -> di
         DIM_ACTIVITY: dim_activity(versions),
         DIM_BAND: dim_band(staged),
     }
+
+
+def _distinct_first(rows: DataFrame) -> DataFrame:
+    """The distinct rows, in a form that Spark keeps.
+
+    It would drop a plain `distinct` below a minimum as redundant, and then sort every row to find the smallest text.
+    """
+    return rows.groupBy(*rows.columns).count().where(F.col("count") > 0).drop("count")

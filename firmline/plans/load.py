@@ -17,6 +17,7 @@ from firmline.plans.dimensions import dimension_rows
 from firmline.plans.periods import stage_periods, usable, versions_from_staging
 from firmline.plans.warehouse import Warehouse
 from firmline.quality.audit import Breaches, audit_star, report_breaches
+from firmline.quality.key_figures import refuse_losses
 from firmline.sources.register import Sources
 from firmline.sources.scratch import cached
 
@@ -75,6 +76,7 @@ def historise(
     replace: bool = False,
     close_on: CloseOn = CloseOn.NEXT_VERSION,
     gate: Gate | None = None,
+    max_loss: float | None = None,
 ) -> Historisation:
     """Turn the staged periods in scope into versions, and load the dimensions and then the fact.
 
@@ -83,22 +85,26 @@ def historise(
     nothing but this load afterwards.
 
     The new versions are audited and breaches are reported, but no row is dropped for them. A `gate` may refuse.
+    With `max_loss`, a load whose key figures fall short of those stored for the scope by more than that share is
+    refused before it changes the star.
     """
     started = time.perf_counter()
     staged = usable(warehouse.read_staging(scope), run_date)
     # Cached versions keep their partitioning by establishment, so the audit needs no shuffle of its own.
     with cached(versions_from_staging(staged, run_date, close_on)) as versions:
-        warehouse.load_dimensions(dimension_rows(staged, versions, run_date), replace=replace)
         fact = versions.select(*FACT.columns)
-        breaches = report_breaches(audit_star(fact, warehouse.read(CODE_DIMENSIONS), run_date))
-        if gate:
-            gate(breaches)
-        # Updates must now be applied to this release's periods, not to those of the release before.
-        warehouse.periods.drop()
-        if replace:
-            warehouse.fact.overwrite(fact)
-        else:
-            warehouse.refresh_fact(fact)
+        if max_loss is not None and warehouse.fact.exists():
+            refuse_losses(warehouse.fact.read().where(scope.contains("code_commune")), fact, max_loss)
+        with warehouse.loading_dimensions(dimension_rows(staged, versions, run_date), replace=replace) as dimensions:
+            breaches = report_breaches(audit_star(fact, dimensions, run_date))
+            if gate:
+                gate(breaches)
+            # Updates must now be applied to this release's periods, not to those of the release before.
+            warehouse.periods.drop()
+            if replace:
+                warehouse.fact.overwrite(fact)
+            else:
+                warehouse.refresh_fact(fact)
     report = Historisation(scope.name, warehouse.fact.count(), breaches, time.perf_counter() - started)
     log.info("%s", report)
     return report
@@ -112,8 +118,9 @@ def rebuild(
     *,
     close_on: CloseOn = CloseOn.NEXT_VERSION,
     gate: Gate | None = None,
+    max_loss: float | None = None,
 ) -> Rebuild:
     """Replace staging and the whole star by a load of the scope."""
     acquisition = acquire(warehouse, sources, scope, replace=True)
-    historisation = historise(warehouse, run_date, scope, replace=True, close_on=close_on, gate=gate)
+    historisation = historise(warehouse, run_date, scope, replace=True, close_on=close_on, gate=gate, max_loss=max_loss)
     return Rebuild(acquisition, historisation, acquisition.seconds + historisation.seconds)

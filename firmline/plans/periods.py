@@ -103,7 +103,7 @@ def conform_periods(staging: DataFrame, run_date: date) -> DataFrame:
 
 
 def daily_periods(periods: DataFrame, run_date: date, names: Sequence[str] = TRACKED) -> DataFrame:
-    """One usable period per establishment and start day, with the named attributes and the `nb_rows` it stands for.
+    """One usable period per establishment and start day, with the named attributes.
 
     Of several, the one that ends last wins, and then the greatest by each attribute in turn.
     """
@@ -111,7 +111,7 @@ def daily_periods(periods: DataFrame, run_date: date, names: Sequence[str] = TRA
 
 
 def latest_usable_periods(periods: DataFrame, run_date: date, names: Sequence[str] = TRACKED) -> DataFrame:
-    """Each establishment's last period among `daily_periods`, found with a single aggregate."""
+    """Each establishment's last period among `daily_periods`, found with a single shuffle."""
     return _best_periods(periods, run_date, names, ("siret",))
 
 
@@ -119,7 +119,7 @@ def _best_periods(periods: DataFrame, run_date: date, names: Sequence[str], key:
     dates = [F.col(START).alias("date_debut"), end_number(END).alias("_end")]
     rows = usable(periods, run_date).select("siret", *dates, *attributes(*names))
     order = [name for name in rows.columns if name not in key]
-    return greatest_per_key(rows, key, order, count_as="nb_rows").drop("_end")
+    return greatest_per_key(rows, key, order).drop("_end")
 
 
 def latest_periods(history: DataFrame) -> DataFrame:
@@ -143,10 +143,10 @@ def versions_from_sources(
     Periods are reduced to one per day first, so the join meets no hot key and shares its shuffle with the windows.
     """
     periods = daily_periods(history, run_date, [*tracked, *carried]).join(public_sites(stock), "siret")
-    return build_versions(periods, "siret", "date_debut", tracked, close_on).drop("nb_rows")
+    return build_versions(periods, "siret", "date_debut", tracked, close_on)
 
 
 def versions_from_staging(staging: DataFrame, run_date: date, close_on: CloseOn = CloseOn.NEXT_VERSION) -> DataFrame:
     """The versions of the staged establishments: the fact's columns, and the `edition` of each activity code."""
     periods = daily_periods(staging, run_date, [*TRACKED, "edition", "code_commune", "code_tranche"])
-    return build_versions(periods, "siret", "date_debut", TRACKED, close_on).drop("nb_rows", "nb_periods")
+    return build_versions(periods, "siret", "date_debut", TRACKED, close_on).drop("nb_periods")

@@ -1,8 +1,10 @@
 """The warehouse's tables: staging, four dimensions and the fact, under one root folder."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
 from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,8 @@ from firmline.operators.skew import cluster_by, is_small
 from firmline.plans.dimensions import dim_date
 from firmline.quality.audit import audit_keys, refuse_breaches, report_breaches
 from firmline.session import concurrently
-from firmline.sources.table import Table
+from firmline.sources.scratch import materialise
+from firmline.sources.table import Check, Table
 
 STAGING = "staging"
 
@@ -66,7 +69,7 @@ class Warehouse:
 
     def restore(self, tables: Mapping[TableSpec, DataFrame]) -> None:
         """Replace some of the star's tables by rows from elsewhere, unchecked and with all their faults."""
-        self._for_each(tables, lambda spec: self.table(spec).overwrite(tables[spec].select(*spec.columns)))
+        self._for_each(tables, lambda spec, rows: self.table(spec).overwrite(rows.select(*spec.columns)))
 
     def replace_dimension(self, spec: TableSpec, rows: DataFrame) -> None:
         """Replace a dimension, unless the new rows repeat a key or leave a domain."""
@@ -77,16 +80,31 @@ class Warehouse:
 
         Returns the dimension as it then is, with `is_new` marking the added rows.
         """
-        table, key = self.table(spec), list(spec.key)
-        table.create(spec.schema)
-        stored = table.read().select(*key, F.lit(False).alias("is_new"))
-        table.append(incoming.join(stored, key, "left_anti"), check=partial(_require_sound_keys, spec))
-        return table.read().join(stored, key, "left").fillna({"is_new": True})
+        earlier = self._add_unseen(spec, incoming, check=partial(_require_sound_keys, spec))
+        known = earlier.select(*spec.key, F.lit(False).alias("is_new"))
+        return self.table(spec).read().join(known, list(spec.key), "left").fillna({"is_new": True})
 
     def load_dimensions(self, incoming: Mapping[TableSpec, DataFrame], *, replace: bool = False) -> None:
         """Merge rows into several dimensions at once, or replace the dimensions by them."""
-        write = self.replace_dimension if replace else self.merge_dimension
-        self._for_each(incoming, lambda spec: write(spec, incoming[spec]))
+        self._for_each(incoming, self.replace_dimension if replace else self.merge_dimension)
+
+    @contextmanager
+    def loading_dimensions(
+        self, incoming: Mapping[TableSpec, DataFrame], *, replace: bool = False
+    ) -> Iterator[dict[TableSpec, DataFrame]]:
+        """Load the dimensions around a block that publishes the fact, and show it what they will be afterwards.
+
+        Whichever fact readers see must find all its codes, even if the block fails. So while an earlier fact is
+        published the dimensions only gain rows, and a replacement is completed after the block.
+        """
+        if replace and self.fact.is_loaded():
+            incoming = self._for_each(incoming, lambda spec, rows: materialise(rows, spec.name))
+            self._for_each(incoming, self._add_unseen)
+            yield incoming
+            self.load_dimensions(incoming, replace=True)
+        else:
+            self.load_dimensions(incoming, replace=replace)
+            yield self.read(incoming)
 
     def extend_calendar(self, run_date: date) -> DataFrame:
         """Add the missing days up to the run date, as `merge_dimension` does."""
@@ -97,7 +115,7 @@ class Warehouse:
 
         A small change is written by itself. A large one rewrites the fact, so that no reader has to shuffle it.
         """
-        if is_small(versions.select("siret")) or not self.fact.exists():
+        if not self.fact.is_loaded() or is_small(versions.select("siret")):
             self.fact.replace_keys(versions, ["siret"])
         else:
             self.fact.overwrite(replace_by_key(self.fact.read(), versions, ["siret"]))
@@ -123,8 +141,19 @@ class Warehouse:
         sizes = (self.table(spec).size().select(F.lit(spec.name).alias("table_name"), "nb_rows") for spec in STAR)
         return reduce(DataFrame.union, sizes)
 
-    def _for_each(self, specs: Iterable[TableSpec], action: Callable[[TableSpec], object]) -> None:
-        concurrently(self.spark, *(partial(action, spec) for spec in specs))
+    def _add_unseen(self, spec: TableSpec, incoming: DataFrame, check: Check | None = None) -> DataFrame:
+        """Append the rows whose key a dimension lacks, and return the dimension as it was before."""
+        table = self.table(spec)
+        table.create(spec.schema)
+        earlier = table.read()
+        table.append(incoming.join(earlier, list(spec.key), "left_anti"), check=check)
+        return earlier
+
+    def _for_each(
+        self, tables: Mapping[TableSpec, DataFrame], action: Callable[[TableSpec, DataFrame], Any]
+    ) -> dict[TableSpec, Any]:
+        outcomes = concurrently(self.spark, *(partial(action, spec, rows) for spec, rows in tables.items()))
+        return dict(zip(tables, outcomes))
 
 
 def _require_sound_keys(spec: TableSpec, rows: DataFrame) -> None:

@@ -58,6 +58,25 @@ def _measure_column(ordinal: int, name: str, data_type: str) -> Column:
     )
 
 
+def column_variability(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per column of the named tables: their `nb_sirets`, and the `nb_varying` that have had several values in it.
+
+    This tells which columns are worth historising. Null is a value like any other. Values are compared by their
+    64-bit hash, so an establishment costs two numbers per column however many rows and however long texts it has.
+    """
+
+    def measure(table: str, rows: DataFrame) -> DataFrame:
+        names = [name for name in rows.columns if name != "siret"]
+        hashes = [F.xxhash64(quoted(name)) for name in names]
+        varies = F.array(*(F.min(value) != F.max(value) for value in hashes))
+        establishments = rows.dropna(subset=["siret"]).groupBy("siret").agg(varies.alias("varies"))
+        columns = establishments.select(F.explode(F.map_from_arrays(F.lit(names), "varies")).alias("name", "varies"))
+        column = [F.lit(table).alias("table_name"), F.col("name").alias("column_name")]
+        return count_by(columns, column, {"nb_sirets": F.lit(True), "nb_varying": F.col("varies")})
+
+    return reduce(DataFrame.unionByName, (measure(*table) for table in tables.items()))
+
+
 def _absurd_dates() -> tuple[Column, Column]:
     """Whether a period starts before the calendar, and whether it ends in the far future."""
     return F.col(START) < day_literal(CALENDAR_START), F.col(END) > day_literal(LATEST_PLAUSIBLE_END)

@@ -15,6 +15,7 @@ from firmline.operators.keyed import count_by, with_key_in, with_key_not_in, wit
 from firmline.operators.skew import lookup_join
 from firmline.operators.versioning import flag_changes
 from firmline.plans.periods import attributes, daily_periods, drop_names, loaded_stock, public_sites, usable
+from firmline.sources.scratch import materialise
 from firmline.sources.table import Table
 
 # What can become of a history row, in the order in which a load decides it.
@@ -37,13 +38,17 @@ def screen_periods(periods: DataFrame, stock: DataFrame, date_fault: Column) ->
     The reasons are `no_siret`, `not_in_stock`, `not_public`, and then whatever `date_fault` says.
     """
     sites = stock.select("siret", is_public().alias("public"), *attributes("code_commune", "code_tranche"))
-    outcome = (
+    return lookup_join(periods, sites, ["siret"], "left").withColumn("outcome", _refusal(date_fault)).drop("public")
+
+
+def _refusal(date_fault: Column) -> Column:
+    """The first reason to turn away a row whose `public` comes from an outer join to the stock."""
+    return (
         F.when(F.col("siret").isNull(), "no_siret")
         .when(F.col("public").isNull(), "not_in_stock")
         .when(~F.col("public"), "not_public")
         .otherwise(date_fault)
     )
-    return lookup_join(periods, sites, ["siret"], "left").withColumn("outcome", outcome).drop("public")
 
 
 def account_for_periods(stock: DataFrame, history: DataFrame, run_date: date, quarantine: Table) -> DataFrame:
@@ -51,6 +56,9 @@ def account_for_periods(stock: DataFrame, history: DataFrame, run_date: date, qu
 
     Unusable rows replace the content of `quarantine`, without names. Restricted rows are sound but must not be
     copied anywhere, so they are only counted.
+
+    An establishment's rows with the same kind of start share their fate, so only their count meets the stock.
+    Whole rows are joined to nothing but the list of unusable cases, which is normally short.
     """
     start = F.col(START)
     date_fault = (
@@ -58,17 +66,24 @@ def account_for_periods(stock: DataFrame, history: DataFrame, run_date: date, qu
         .when(start < day_literal(CALENDAR_START), "too_early")
         .when(start > day_literal(run_date), "future")
     )
-    periods = drop_names(history)
-    screened = screen_periods(periods, stock, date_fault).select(*periods.columns, "outcome")
-    quarantine.overwrite(screened.where(F.col("outcome") != "not_public"))
-
-    restricted = lookup_join(history.select("siret"), stock.where(~is_public()).select("siret"), ["siret"], "left_semi")
-    turned_away = quarantine.read().select("outcome").union(restricted.select(F.lit("not_public")))
+    periods = drop_names(history).withColumn("date_fault", date_fault)
+    status = stock.select("siret", is_public().alias("public"))
+    cases = periods.groupBy("siret", "date_fault").count().join(status, "siret", "left")
+    case, outcome = F.struct("siret", "date_fault"), _refusal(F.col("date_fault"))
+    verdicts = cases.groupBy(outcome.alias("outcome"), F.when(outcome != "not_public", case).alias("unusable"))
+    verdicts = materialise(verdicts.agg(F.sum("count").alias("nb_rows")), "verdicts")
+
+    unusable = verdicts.where(F.col("unusable").isNotNull()).drop("nb_rows")
+    quarantined = lookup_join(periods.withColumn("unusable", case), unusable, ["unusable"])
+    quarantine.overwrite(quarantined.drop("unusable", "date_fault"))
+
+    # Every row that gets through counts as `same_day`, and each day then moves the row that it keeps out of that.
+    screened = verdicts.select(F.coalesce("outcome", F.lit("same_day")).alias("outcome"), "nb_rows")
     days = daily_periods(history, run_date).join(public_sites(stock), "siret")
     kept = F.when(F.col("opens_version"), "version").otherwise("unchanged")
-    fates = F.create_map(kept, F.lit(1), F.lit("same_day"), F.col("nb_rows") - 1)
-    loaded = flag_changes(days, "siret", "date_debut", TRACKED).select(F.explode(fates).alias("outcome", "nb_rows"))
-    return with_zeros(turned_away.withColumn("nb_rows", F.lit(1)).unionByName(loaded), "outcome", OUTCOMES)
+    moves = F.stack(F.lit(2), kept, F.lit(1), F.lit("same_day"), F.lit(-1))
+    loaded = flag_changes(days, "siret", "date_debut", TRACKED).select(moves.alias("outcome", "nb_rows"))
+    return with_zeros(screened.unionByName(loaded), "outcome", OUTCOMES)
 
 
 def new_establishments(stock: DataFrame, history: DataFrame, fact: DataFrame, run_date: date) -> DataFrame:

@@ -126,3 +126,9 @@ def release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def versions_from_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of commune and band, recovered from the monthly releases."""
     return releases.versions_from_releases(DataFolder(spark, data_dir).archive())
+
+
+def fully_dated_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact with the commune and band of each day rather than today's, as far as the releases tell them."""
+    folder = DataFolder(spark, data_dir)
+    return releases.fully_dated_versions(folder.stock(), folder.history(), folder.archive(), RUN_DATE)

@@ -201,3 +201,29 @@ runs AS (
 SELECT siret, valid_from, release_date AS valid_to, release_date IS NULL AS is_current, code_commune, code_tranche
 FROM runs LEFT JOIN releases USING (place)
 """
+
+FULLY_DATED_VERSIONS = f"""
+WITH {KEPT_PERIODS}, {_PRESENCES},
+sightings AS (
+    SELECT siret, DATE '2026-07-01' AS seen_on, code_commune, code_tranche FROM sites
+    UNION ALL
+    SELECT siret, release_date, coalesce(commune, '99999'), coalesce(band, '99')
+    FROM present WHERE release_date < DATE '2026-07-01'
+),
+situations AS (
+    SELECT *, if(seen_on = min(seen_on) OVER (PARTITION BY siret), least(seen_on, DATE '1900-01-01'), seen_on) AS since
+    FROM sightings
+),
+moments AS (SELECT siret, first_day AS valid_from FROM kept UNION SELECT siret, seen_on FROM sightings),
+openings AS (
+    SELECT moments.siret, valid_from, situations.code_commune, code_ape, situations.code_tranche, etat,
+           [situations.code_commune, code_ape, situations.code_tranche, etat] AS tracked
+    FROM moments
+    ASOF JOIN kept ON kept.siret = moments.siret AND valid_from >= first_day
+    ASOF JOIN situations ON situations.siret = moments.siret AND valid_from >= since
+    QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY moments.siret ORDER BY valid_from)
+)
+SELECT siret, valid_from, lead(valid_from) OVER (PARTITION BY siret ORDER BY valid_from) AS valid_to,
+       valid_to IS NULL AS is_current, code_commune, code_ape, code_tranche, etat
+FROM openings
+"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmline.model.star import FACT
 from firmline.plans import maintenance, periods
-from firmline.quality import audit, fact_checks, reconciliation
+from firmline.quality import audit, fact_checks, key_figures, reconciliation
 from firmline.queries.settings import RUN_DATE, new_warehouse
 from firmline.sources.folder import DataFolder
 
@@ -65,3 +65,10 @@ def warehouse_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = DataFolder(spark, data_dir)
     rebuilt = periods.versions_from_sources(folder.stock(), folder.history(), RUN_DATE)
     return reconciliation.drift(rebuilt, folder.fact())
+
+
+def key_figure_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far a rebuild would move each department's control totals from those of the stored fact."""
+    folder = DataFolder(spark, data_dir)
+    rebuilt = periods.versions_from_sources(folder.stock(), folder.history(), RUN_DATE)
+    return key_figures.key_figure_shifts(folder.fact(), rebuilt)

@@ -144,3 +144,21 @@ SELECT siret,
        nb_rebuilt, nb_stored
 FROM sizes
 """
+
+KEY_FIGURE_SHIFTS = f"""
+WITH {VERSIONS},
+facts AS (
+    SELECT false AS rebuilt, coalesce(code_commune[:2], '99') AS code_departement, siret, is_current, etat
+    FROM stored_versions
+    UNION ALL SELECT true, code_departement, siret, is_current, etat FROM versions
+),
+counted AS (
+    SELECT 'nb_versions' AS figure, rebuilt, code_departement, siret FROM facts
+    UNION ALL SELECT DISTINCT 'nb_sirets', rebuilt, code_departement, siret FROM facts
+    UNION ALL SELECT 'nb_current', rebuilt, code_departement, siret FROM facts WHERE is_current
+    UNION ALL SELECT 'nb_active', rebuilt, code_departement, siret FROM facts WHERE is_current AND etat = 'A'
+)
+SELECT code_departement, figure, count(*) FILTER (NOT rebuilt) AS nb_before, count(*) FILTER (rebuilt) AS nb_after,
+       (nb_after - nb_before) / nullif(nb_before, 0) AS shift
+FROM counted GROUP BY code_departement, figure
+"""

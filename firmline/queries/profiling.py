@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmline.functions.dates import iso_text
 from firmline.functions.scope import COUNTRY
-from firmline.model.register import ACTIVITY, START, USUAL_NAME
+from firmline.model.register import ACTIVITY, END, START, USUAL_NAME
 from firmline.quality import profile, sketches, source_checks
 from firmline.queries.settings import HOME_DEPARTMENT, HOME_REGION, RUN_DATE
-from firmline.sources.folder import HISTORY_FILE, STOCK_FILE, DataFolder
+from firmline.sources.folder import ARCHIVE_FILE, HISTORY_FILE, STOCK_FILE, DataFolder
 
 
 def feasibility_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +29,13 @@ def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.column_profile(raw_files)
 
 
+def source_column_variability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every column of the history and of the archived releases, how many establishments it changes for."""
+    folder = DataFolder(spark, data_dir)
+    undated = {HISTORY_FILE: folder.history().drop(START, END), ARCHIVE_FILE: folder.archive().drop("release_date")}
+    return profile.column_variability(undated)
+
+
 def aberrant_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """All periods with absurd dates, which are given as text."""
     periods = profile.aberrant_periods(DataFolder(spark, data_dir).history())

@@ -20,6 +20,16 @@ SELECT '{table}' AS table_name, column_name, ordinal, kind AS data_type, (SELECT
 FROM described LEFT JOIN cells USING (column_name) GROUP BY column_name, ordinal, kind
 )"""
 
+_COLUMN_VARIABILITY = """(
+WITH written AS (
+    SELECT siret, coalesce('=' || COLUMNS(* EXCLUDE (siret, {dates}))::TEXT, 'null') FROM {table} WHERE siret IS NOT NULL
+),
+cells AS (UNPIVOT written ON COLUMNS(* EXCLUDE (siret)) INTO NAME column_name VALUE cell),
+counted AS (SELECT siret, column_name, count(DISTINCT cell) AS nb_values FROM cells GROUP BY ALL)
+SELECT '{table}' AS table_name, column_name, count(*) AS nb_sirets, count(*) FILTER (nb_values > 1) AS nb_varying
+FROM counted GROUP BY column_name
+)"""
+
 FEASIBILITY_REPORT = f"""
 WITH {SOURCES}
 SELECT count(*) FILTER (diffusion = 'O' AND commune LIKE '69%') AS nb_diffusibles,
@@ -50,6 +60,11 @@ SOURCE_COLUMN_PROFILE = " UNION ALL ".join(
     _COLUMN_PROFILE.format(table=table) for table in ("stock_etablissement", "stock_historique")
 )
 
+SOURCE_COLUMN_VARIABILITY = " UNION ALL ".join(
+    _COLUMN_VARIABILITY.format(table=table, dates=dates)
+    for table, dates in (("stock_historique", "dateDebut, dateFin"), ("stock_archive", "release_date"))
+)
+
 ABERRANT_PERIODS = f"""
 WITH {SOURCES}
 SELECT siret, first_day::TEXT AS date_debut, last_day::TEXT AS date_fin,

@@ -62,6 +62,10 @@ class Table:
         """Whether the table has been created or written, and not dropped since."""
         return self._contents().schema is not None
 
+    def is_loaded(self) -> bool:
+        """Whether anything has been written to the table since it was created."""
+        return bool(self._contents().loads)
+
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't affect the returned rows."""
         return self._rows(self._contents())

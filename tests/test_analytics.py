@@ -1,11 +1,11 @@
 """The rules of the analyses, on cases small enough to check by eye."""
 
-from firmline.analytics import current, demography, firms, past
+from firmline.analytics import current, demography, firms, past, releases
 from firmline.model.register import CREATED, START, STATE
 from firmline.model.star import DIM_COMMUNE
 from firmline.queries.settings import PAST_DAY, RUN_DATE
 from tests.compare import rows_of
-from tests.registers import day, site, version
+from tests.registers import day, period, site, version
 
 MOVED_IN_2020 = [version("1", "2020-01-01", activity="Y"), version("1", "2010-01-01", "2020-01-01")]
 
@@ -69,3 +69,25 @@ def test_a_successor_opens_within_thirty_days(register):
     moves = firms.relocations(stock, RUN_DATE).select("siret", "successor_siret", "gap_days")
     assert rows_of(moves) == [("1", "2", 30), ("2", "3", 0)]
     assert rows_of(firms.relocation_chains(stock, RUN_DATE)) == [("1", "3", 2, False), ("2", "3", 1, False)]
+
+
+def test_a_move_opens_a_version_on_the_day_of_the_release_that_shows_it(register):
+    def release(siret, on, commune, **others):
+        return site(siret, commune, **others) | {"release_date": day(on)}
+
+    folder = register(
+        stock=[site("1", "69003"), site("2", diffusion="P")],
+        history=[period("1", "2010-01-01"), period("1", "2026-03-01", "Y"), period("2", "2010-01-01")],
+        archive=[
+            release("1", "2026-01-01", "69001"),
+            release("1", "2026-02-01", "75001", diffusion="P"),
+            release("1", "2026-03-01", "69002"),
+            release("2", "2026-01-01", "69001"),
+        ],
+    )
+    versions = releases.fully_dated_versions(folder.stock(), folder.history(), folder.archive(), RUN_DATE)
+    assert rows_of(versions.select("siret", "valid_from", "valid_to", "code_commune", "code_ape")) == [
+        ("1", day("2010-01-01"), day("2026-03-01"), "69001", "X"),
+        ("1", day("2026-03-01"), RUN_DATE, "69002", "Y"),
+        ("1", RUN_DATE, None, "69003", "Y"),
+    ]

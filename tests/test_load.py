@@ -11,7 +11,7 @@ from firmline.model.star import DIM_ACTIVITY, DIM_BAND, DIM_COMMUNE, DIM_DATE, F
 from firmline.operators.versioning import CloseOn
 from firmline.plans import load
 from firmline.plans.warehouse import Warehouse
-from firmline.quality.audit import IntegrityError, refuse_breaches
+from firmline.quality.audit import IntegrityError, audit_star, refuse_breaches, report_breaches
 from firmline.queries.settings import RUN_DATE
 from tests.compare import rows_of
 from tests.registers import day, period, site
@@ -114,6 +114,35 @@ def test_a_stopped_rebuild_is_finished_from_staging(spark, hostile, warehouse, t
     assert contents(warehouse) == contents(unbroken)
 
 
+def test_a_refused_rebuild_leaves_the_earlier_fact_all_its_codes(register, warehouse):
+    def rebuild(commune, activity):
+        sources = register(stock=[site("1", commune)], history=[period("1", "2020-01-01", activity)]).sources()
+        load.rebuild(warehouse, sources, RUN_DATE, gate=refuse_breaches)
+
+    rebuild("69001", "X")
+    with pytest.raises(IntegrityError):
+        rebuild("01001", "FAR TOO LONG")
+    star = warehouse.read()
+    assert not [rule for rule in report_breaches(audit_star(star[FACT], star, RUN_DATE)) if "unknown" in rule]
+    rebuild("38001", "Y")
+    assert rows_of(warehouse.table(DIM_COMMUNE).read().select("code_commune")) == [("38001",)]
+    assert rows_of(warehouse.table(DIM_ACTIVITY).read().select("code_ape")) == [("Y",)]
+
+
+def test_a_truncated_source_is_refused_before_it_changes_the_star(register, warehouse):
+    def rebuild(size, scope):
+        stock = [site(siret, "69001" if place < 10 else "01001") for place, siret in enumerate(SIRETS)]
+        sources = register(stock=stock, history=[period(siret, "2020-01-01") for siret in SIRETS[:size]]).sources()
+        return load.rebuild(warehouse, sources, RUN_DATE, Scope.of(scope), max_loss=0.1).historisation.fact_rows
+
+    assert rebuild(21, "ARA") == 21
+    written = [warehouse.table(spec).folders() for spec in STAR]
+    with pytest.raises(IntegrityError, match="nb_sirets from 10 to 8"):
+        rebuild(8, "69")
+    assert [warehouse.table(spec).folders() for spec in STAR] == written
+    assert rebuild(9, "69") == 9
+
+
 def test_a_stored_label_stays_and_a_new_key_gets_its_smallest_real_label(register, warehouse):
     spellings = [("69001", "b"), ("69001", "z"), ("69001", None), ("69002", "a"), ("69003", None)]
     folder = register(

@@ -52,6 +52,23 @@ def test_after_a_new_load_updates_apply_to_the_new_release(register, warehouse):
         assert rows_of(warehouse.table(spec).read().select("code_ape")) == [("Y",), ("Z",)]
 
 
+def test_deliveries_after_a_reset_start_from_the_history_again(register, warehouse):
+    history = [period(siret, "2010-01-01") for siret in "12"]
+    folder = register(stock=[site("1"), site("2")], history=history, updates=[update(1, "1", "2020-01-01", "Y")])
+    keeper = VersionKeeper(warehouse, folder.stock(), RUN_DATE)
+    keeper.start_from(folder.history())
+    warehouse.reset(RUN_DATE)
+    keeper.start_from(folder.history())
+    keeper.apply(folder.updates())
+    assert rows_of(warehouse.fact.read().select("siret", "code_ape")) == [("1", "X"), ("1", "Y"), ("2", "X")]
+
+
+def test_starting_deliveries_leaves_a_large_fact_in_one_piece(hostile, warehouse, as_if_large):
+    warehouse.restore({FACT: hostile.fact()})
+    VersionKeeper(warehouse, hostile.stock(), RUN_DATE).start_from(hostile.history())
+    assert len(warehouse.fact.folders()) == 1
+
+
 def test_repairing_twice_equals_repairing_once(hostile, warehouse):
     maintenance.repair_fact(warehouse, hostile.fact(), RUN_DATE)
     once = warehouse.fact.read()

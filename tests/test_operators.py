@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmline.operators import asof, keyed, ordering, ranking, sampling
-from tests.compare import in_order, rows_of
+from tests.compare import in_order, plan_of, rows_of
 
 
 def some_day(rng, span=40):
@@ -24,12 +24,15 @@ def events():
     return rows + [rows[0]] * 60
 
 
-def test_each_distinct_row_gets_the_one_before_it(spark, events):
+@pytest.mark.parametrize("has_hot_keys", [False, True])
+def test_each_distinct_row_gets_the_one_before_it(spark, events, configured, large_scale, has_hot_keys):
     frame = spark.createDataFrame(events, "key string, day date, value string")
     distinct = in_order(set(events))
     before = [(None,) * 3, *distinct]
     expected = [(*row, *(prior[1:] if prior[0] == row[0] else (None, None))) for prior, row in zip(before, distinct)]
-    found = ordering.with_previous(frame, "key", "day", ["value"])
+    with configured(large_scale if has_hot_keys else {}):
+        found = ordering.with_previous(frame, "key", "day", ["value"])
+    assert ("Union" in plan_of(found)) == has_hot_keys
     assert rows_of(found.select(*frame.columns, "previous.*")) == expected
 
 
@@ -92,7 +95,7 @@ def test_the_greatest_covering_interval_answers(spark, span, as_if_large):
 def test_the_greatest_row_per_key_has_nulls_lowest_and_no_ties(spark):
     rows = [("a", 1, "x"), ("a", None, "z"), ("a", 1, "y"), ("b", None, None)]
     frame = spark.createDataFrame(rows, "key string, rank int, other string")
-    assert rows_of(keyed.greatest_per_key(frame, ["key"], ["rank"], "size")) == [("a", 1, "y", 3), ("b", None, None, 1)]
+    assert rows_of(keyed.greatest_per_key(frame, ["key"], ["rank"])) == [("a", 1, "y"), ("b", None, None)]
 
 
 def test_rows_are_matched_and_replaced_by_key(spark):

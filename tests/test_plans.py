@@ -7,7 +7,9 @@ import pytest
 from firmline.analytics import current, past
 from firmline.functions.scope import Scope
 from firmline.model.star import DIM_ACTIVITY, FACT
-from firmline.plans import load, periods
+from firmline.operators.skew import HOT_KEY_SETTING
+from firmline.plans import dimensions, load, periods
+from firmline.quality import fact_checks
 from firmline.queries.settings import RUN_DATE
 from tests.compare import plan_of
 
@@ -36,10 +38,23 @@ def test_scope_and_privacy_reach_the_scan_and_names_are_never_read(typical):
 def test_versions_are_reduced_per_day_before_one_shuffle_serves_the_join_and_all_windows(typical, as_if_large):
     versions = periods.versions_from_sources(typical.stock(), typical.history(), RUN_DATE)
     assert shuffle_keys(versions) == [["siret"], ["siret", "date_debut"], ["siret"]]
-    assert "partial_max" in plan_of(versions)
+    below_first_shuffle = re.split(r"hashpartitioning\(siret#\d+, date_debut", plan_of(versions))[1]
+    assert re.match(r".*\n.*WindowGroupLimit .*, 1, Partial", below_first_shuffle)
     assert "GreaterThanOrEqual(dateDebut,1900-01-01)" in " ".join(scans(versions, "PushedFilters"))
 
 
+def test_dimensions_compare_labels_only_once_the_rows_are_distinct(typical):
+    versions = typical.history().select(*periods.attributes("code_ape", "edition"))
+    assert len(shuffle_keys(dimensions.dim_commune(typical.stock()))[-1]) == 2
+    assert shuffle_keys(dimensions.dim_activity(versions))[-1] == ["code_ape", "edition"]
+
+
+@pytest.mark.parametrize("analysis", [past.activity_change_timelines, fact_checks.breaks_in_continuity])
+def test_timelines_without_a_hot_key_take_one_shuffle(typical, configured, large_scale, analysis):
+    with configured(large_scale | {HOT_KEY_SETTING: "1000000"}):
+        assert shuffle_keys(analysis(typical.fact())) == [["siret"]]
+
+
 def test_staging_salts_the_runaway_filer(typical, as_if_large):
     assert shuffle_keys(periods.stage_periods(typical.stock(), typical.history())) == [["siret", "_salt"]] * 2
 
