@@ -9,6 +9,7 @@ from firmline.functions.dates import in_calendar
 from firmline.model.codes import ACTIVE, CLOSED, WITHHELD
 from firmline.model.register import ADDRESS_COLUMNS, COMMUNE, CREATED, START, STATE
 from firmline.operators.asof import running_at
+from firmline.operators.constraints import any_of
 from firmline.operators.graph import connected_groups, follow_chains
 from firmline.operators.skew import lookup_join
 from firmline.plans.periods import public_stock
@@ -61,12 +62,14 @@ def shared_address_groups(stock: DataFrame) -> DataFrame:
     tenants gives a million links.
     """
     sites = public_stock(stock).where(F.col("siren").isNotNull())
-    parts = F.array(*(F.upper(F.trim(name)) for name in ADDRESS_COLUMNS))
-    complete = F.forall("address", lambda part: part.isNotNull() & ~part.isin("", WITHHELD))
-    tenants = sites.select("siren", parts.alias("address")).where(complete)
-    smallest = tenants.groupBy("address").agg(F.min("siren").alias("parent"), F.max("siren").alias("largest"))
+    parts = {name: F.upper(F.trim(name)) for name in ADDRESS_COLUMNS}
+    complete = sites.where(~any_of(part.isin("", WITHHELD) for part in parts.values()))
+    # The hash leads the key because Spark sorts quickly only on a key's first eight bytes.
+    address = ["address_hash", *parts]
+    tenants = complete.withColumns(parts).select("siren", F.xxhash64(*parts).alias("address_hash"), *parts)
+    smallest = tenants.groupBy(*address).agg(F.min("siren").alias("parent"), F.max("siren").alias("largest"))
     shared = smallest.where(F.col("parent") != F.col("largest")).drop("largest")
-    links = lookup_join(tenants, shared, ["address"]).select(F.col("siren").alias("node"), "parent")
+    links = lookup_join(tenants, shared, address).select(F.col("siren").alias("node"), "parent")
 
     roots = connected_groups(links).toDF("siren", "group_siren")
     sizes = roots.groupBy("group_siren").agg((F.count("*") + 1).alias("group_size"))

@@ -11,7 +11,8 @@ from firmline.functions.validity import is_active
 from firmline.model.codes import ACTIVE, PLAUSIBLE_YEARS
 from firmline.operators.keyed import count_by
 from firmline.operators.ranking import top_k_per_group
-from firmline.plans.periods import latest_usable_periods, public_sites, versions_from_sources
+from firmline.operators.versioning import close_intervals
+from firmline.plans.periods import daily_periods, latest_usable_periods, public_sites
 
 
 def leading_sectors(stock: DataFrame, history: DataFrame, run_date: date, k: int = 10) -> DataFrame:
@@ -26,9 +27,14 @@ def leading_sectors(stock: DataFrame, history: DataFrame, run_date: date, k: int
 def territory_profile(
     stock: DataFrame, history: DataFrame, run_date: date, past_day: date, since_year: int = PLAUSIBLE_YEARS[0]
 ) -> DataFrame:
-    """Per department: its establishments, those active now and on `past_day`, and recent creations and closures."""
-    previous = F.lag(F.struct("etat")).over(Window.partitionBy("siret").orderBy("valid_from"))
-    versions = versions_from_sources(stock, history, run_date).withColumn("previous", previous)
+    """Per department: its establishments, those active now and on `past_day`, and recent creations and closures.
+
+    Merging equal periods would change none of these figures, so each period stands for a version.
+    """
+    periods = daily_periods(history, run_date).join(public_sites(stock), "siret")
+    previous = F.lag(F.struct("etat")).over(Window.partitionBy("siret").orderBy("date_debut"))
+    versions = close_intervals(periods.withColumn("previous", previous), "siret", "date_debut")
+    versions = versions.withColumnRenamed("date_debut", "valid_from")
     recent = F.year("valid_from") >= since_year
     figures = {
         "nb_sirets": is_creation(),

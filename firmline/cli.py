@@ -8,16 +8,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmline.analytics import past
+from firmline.analytics import current, demography, past
 from firmline.analytics.report import analysis_report
 from firmline.functions.scope import COUNTRY, Scope
+from firmline.model.codes import PLAUSIBLE_YEARS
 from firmline.model.register import LOOKUPS_SCHEMA, UPDATES_SCHEMA
-from firmline.model.star import FACT, STAR
+from firmline.model.star import DIM_ACTIVITY, DIM_BAND, DIM_COMMUNE, FACT, STAR
 from firmline.operators.versioning import CloseOn
 from firmline.plans import extracts, load, maintenance, serving
 from firmline.plans.deliveries import VersionKeeper, apply_deliveries
 from firmline.plans.warehouse import Warehouse
-from firmline.quality import profile
+from firmline.quality import fact_checks, profile
 from firmline.quality.audit import IntegrityError, audit_star, refuse_breaches, report_breaches
 from firmline.queries.catalogue import named_queries
 from firmline.queries.settings import PAST_DAY
@@ -34,6 +35,7 @@ from firmline.sources.register import (
 )
 from firmline.sources.table import Table
 from firmline.streaming import ingest, live, monitoring
+from firmline.streaming.job import StreamJob, keep_running
 from firmline.streaming.replay import read_inbox
 
 Command = Callable[[SparkSession, Namespace], object]
@@ -49,6 +51,32 @@ STREAM_JOBS = {
     "outdated-lookups": (monitoring.OutdatedLookups, ()),
 }
 
+# Each question that a loaded warehouse can be asked, and the tables and dates that it takes after the fact.
+QUESTIONS = {
+    "totals": (current.control_totals, ()),
+    "top-sectors": (current.top_sectors, (DIM_ACTIVITY,)),
+    "top-communes": (current.top_communes, (DIM_COMMUNE,)),
+    "most-versioned": (current.most_versioned, ()),
+    "size-bands": (current.active_by_band, (DIM_BAND,)),
+    "employment": (current.employment_estimate, ()),
+    "geography": (current.geography_rollup, ()),
+    "specialisation": (current.sector_specialisation, ()),
+    "past-register": (past.versions_as_of, ("past_day",)),
+    "sector-evolution": (past.sector_evolution, ("past_day", DIM_ACTIVITY)),
+    "activity-changes": (past.activity_change_timelines, ()),
+    "creations": (demography.creations_per_year, ("years",)),
+    "closures": (demography.closures_per_year, ("years",)),
+    "net-balance": (demography.net_balance_by_sector, ("years",)),
+    "transitions": (demography.activity_transitions, ("years",)),
+    "survival": (demography.survival_curve, ("run_date", "years")),
+    "duplicate-keys": (fact_checks.duplicate_versions, ()),
+    "not-one-current": (fact_checks.not_one_current, ()),
+    "missing-references": (fact_checks.missing_references, ("star", "run_date")),
+    "broken-rows": (fact_checks.broken_row_rules, ()),
+    "gaps": (fact_checks.breaks_in_continuity, ()),
+    "overlaps": (fact_checks.overlaps, ()),
+}
+
 ARGUMENTS = {
     "scope": {"nargs": "*", "help": "department codes such as 69 or 2A, or ARA; none for the whole country"},
     "territories": {"nargs": "*", "help": "department codes or ARA, each measured apart"},
@@ -57,6 +85,7 @@ ARGUMENTS = {
     "table": {"help": "a table's folder, or its name with --from-database"},
     "name": {"help": "one of the names that the command `queries` lists"},
     "job": {"choices": STREAM_JOBS},
+    "question": {"choices": QUESTIONS, "metavar": "QUESTION", "help": "one of %(choices)s"},
     "--warehouse": {"help": "the warehouse's folder"},
     "--stock": {"help": "the stock's Parquet file, folder or glob"},
     "--history": {"help": "the history's Parquet file, folder or glob"},
@@ -70,11 +99,12 @@ ARGUMENTS = {
     "--close-on": {"choices": list(map(str, CloseOn)), "default": CloseOn.NEXT_VERSION, "help": "where versions end"},
     "--fraction": {"type": float, "default": 0.02, "help": "the share of each department to draw; %(default)s"},
     "--seed": {"type": int, "default": 42, "help": "the same seed draws the same sample; %(default)s"},
-    "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
+    "--every": {"help": "keep running on each day's date, with a batch at this interval, such as '1 minute'"},
     "--replace": {"action": "store_true", "help": "keep nothing of earlier loads"},
     "--strict": {"action": "store_true", "help": "publish no fact that breaks a rule"},
     "--max-loss": {"type": float, "help": "publish no fact whose key figures fall by more than this share"},
     "--from-database": {"action": "store_true", "help": "read from the database in spark.firmline.jdbc.url"},
+    "--split-on": {"nargs": 3, "metavar": ("COLUMN", "LOW", "HIGH"), "help": "read a database in parallel by ranges"},
     "--rows": {"type": int, "default": 100, "help": "how many rows of a result to print; %(default)s"},
 }
 
@@ -177,9 +207,17 @@ def sample(spark: SparkSession, args: Namespace) -> SourcePair:
 @command("--warehouse", "--output", optional=["--past-day"])
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Save and print the standard analyses."""
-    saved = Table(spark, args.output)
-    saved.overwrite(analysis_report(args.warehouse.read(), args.past_day))
-    return saved.read().orderBy(["section", "figure", "item"], ascending=[True, False, True])
+    saved = _saved(analysis_report(args.warehouse.read(), args.past_day), args.output)
+    return saved.orderBy(["section", "figure", "item"], ascending=[True, False, True])
+
+
+@command("question", "--warehouse", optional=["--past-day", "--run-date", "--output"])
+def ask(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run one analysis or check on the star. With --output, its whole result is saved as a table."""
+    answer, needs = QUESTIONS[args.question]
+    star, years = args.warehouse.read(), range(PLAUSIBLE_YEARS[0], args.run_date.year + 1)
+    inputs = {**star, "star": star, "past_day": args.past_day, "run_date": args.run_date, "years": years}
+    return _saved(answer(star[FACT], *(inputs[need] for need in needs)), args.output)
 
 
 @command("siret", "--warehouse")
@@ -201,10 +239,20 @@ def publish(spark: SparkSession, args: Namespace) -> DataFrame:
     return serving.publish_to_database(args.warehouse.read(STAR), Database.from_settings(spark), args.run_date)
 
 
-@command("table", "--output", optional=["--from-database"])
+@command("--warehouse", optional=["--run-date"])
+def restore(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace the star by the one in the database in spark.firmline.jdbc.url, faults included."""
+    args.warehouse.restore(serving.read_from_database(STAR, Database.from_settings(spark), args.run_date))
+    return args.warehouse.sizes()
+
+
+@command("table", "--output", optional=["--from-database", "--split-on"])
 def export(spark: SparkSession, args: Namespace) -> str:
     """Export a table as ZSTD Parquet with camel-case column names, and print where its files are."""
-    rows = Database.from_settings(spark).read(args.table) if args.from_database else Table(spark, args.table).read()
+    if args.from_database:
+        rows = Database.from_settings(spark).read(args.table, args.split_on)
+    else:
+        rows = Table(spark, args.table).read()
     return extracts.export_table(rows, args.output).folders()[0]
 
 
@@ -244,13 +292,17 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     missing = [f"--{name}" for name in (*needs, *inboxes) if getattr(args, name) is None]
     if missing:
         raise ValueError(f"{args.job} needs {' and '.join(missing)}")
-    readers = {"stock": read_stock, "history": read_history, "run_date": lambda _, day: day}
-    job = job_type(spark, args.output, *(readers[name](spark, getattr(args, name)) for name in needs))
+
+    def job_for(run_date: date) -> StreamJob:
+        readers = {"stock": read_stock, "history": read_history}
+        inputs = (readers[name](spark, getattr(args, name)) if name in readers else run_date for name in needs)
+        return job_type(spark, args.output, *inputs)
+
     streams = [read_inbox(spark, getattr(args, name), schema) for name, schema in inboxes.items()]
     if args.every:
-        job.start(*streams, processingTime=args.every).awaitTermination()
+        keep_running(job_for, streams, args.every)
     else:
-        job.catch_up(*streams)
+        job_for(args.run_date).catch_up(*streams)
 
 
 @command()
@@ -265,12 +317,16 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
     known = named_queries()
     if args.name not in known:
         raise ValueError(f"no query is named {args.name!r}")
-    result = known[args.name](spark, args.data)
-    if not args.output:
+    return _saved(known[args.name](spark, args.data), args.output)
+
+
+def _saved(result: DataFrame, folder: str | None) -> DataFrame:
+    """The result as read back from a table in the folder, or just the result if there is no folder."""
+    if folder is None:
         return result
-    saved = Table(spark, args.output)
-    saved.overwrite(result)
-    return saved.read()
+    table = Table(result.sparkSession, folder)
+    table.overwrite(result)
+    return table.read()
 
 
 def _sources(spark: SparkSession, args: Namespace) -> Sources:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from firmline.functions.dates import end_number
 from firmline.operators.keyed import with_key_in
 from firmline.operators.skew import lookup_join
+from firmline.sources.scratch import materialise
 
 Fold = Callable[[str], Column]
 
@@ -57,12 +58,13 @@ def covering_join(probes: DataFrame, intervals: DataFrame, key: str, day: str, a
     spans = with_key_in(needed, probes, [key]).select(
         key, level.alias("_level"), F.array(first, last).alias("_ends"), F.struct(*answer).alias("_answer")
     )
+    spans = materialise(spans, "spans")
     marks = spans.withColumn("_index", F.explode("_ends"))
-    # A key has at most 32 levels, so this join is linear in the probes.
+    # A key has at most 32 levels, and is asked about each day once however many probes repeat the question.
     levels = spans.groupBy(key).agg(F.bit_or(F.expr("shiftleft(1L, _level)")).alias("_levels"))
     used = F.filter(F.sequence(F.lit(0), F.lit(31)), lambda bit: F.getbit("_levels", bit) == 1)
     indexed = probes.withColumn("_index", _day_index(F.unix_date(day)))
-    asked = lookup_join(indexed.select(key, "_index"), levels, [key]).withColumn("_level", F.explode(used))
+    asked = indexed.select(key, "_index").distinct().join(levels, key).withColumn("_level", F.explode(used))
 
     block = F.expr("shiftright(_index, _level)")
     sweep = {"_block": block, "_step": F.when(block % 2 == 0, F.col("_index")).otherwise(-F.col("_index"))}

@@ -9,12 +9,12 @@ from firmline.functions.codes import department_of
 from firmline.functions.naming import rename_camel
 from firmline.functions.scope import COUNTRY, Scope
 from firmline.model.register import ACTIVITY, COMMUNE, COMMUNE_LABEL, NAME_COLUMNS
-from firmline.operators.keyed import with_key_in
 from firmline.operators.ranking import top_k
 from firmline.operators.sampling import stratified_sample
 from firmline.operators.skew import lookup_join
 from firmline.plans.periods import public_stock
 from firmline.sources.register import SourcePair
+from firmline.sources.scratch import materialise
 from firmline.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -75,10 +75,12 @@ def write_sample(stock: DataFrame, history: DataFrame, folder: str, fraction: fl
     all its periods. Name columns are emptied rather than dropped, so that the pair loads like the real one.
     """
     candidates = public_stock(stock).select("siret", department_of(COMMUNE).alias("department"))
-    drawn = stratified_sample(with_key_in(candidates, history, ["siret"]), "siret", "department", fraction, seed)
+    candidates = materialise(candidates.join(history.select("siret").distinct(), "siret", "left_semi"), "candidates")
+    # Once written, the sample has a known size, and if that is small the wide source rows are not shuffled.
+    drawn = materialise(stratified_sample(candidates, "siret", "department", fraction, seed).select("siret"), "drawn")
     sites, periods = (Table(stock.sparkSession, f"{folder}/{name}") for name in ("stock", "history"))
     sites.overwrite(_blank_names(stock).join(drawn, "siret", "left_semi"))
-    periods.overwrite(lookup_join(_blank_names(history), sites.read().select("siret"), ["siret"], "left_semi"))
+    periods.overwrite(lookup_join(_blank_names(history), drawn, ["siret"], "left_semi"))
     return SourcePair("sample", *sites.folders(), *periods.folders())
 
 

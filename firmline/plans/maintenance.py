@@ -39,10 +39,9 @@ def repaired_versions(fact: DataFrame, run_date: date) -> DataFrame:
 def repair_fact(warehouse: Warehouse, damaged: DataFrame, run_date: date) -> None:
     """Publish the repair of a damaged fact as the warehouse's fact, provided that its timelines pass the audit.
 
-    Rows that start outside the calendar go to the side table `quarantined_versions` first.
+    Rows that start outside the calendar go to the warehouse's quarantine first.
     """
-    quarantine = warehouse.side_table("quarantined_versions")
-    quarantine.replace_keys(damaged.where(~in_calendar("valid_from", run_date)), FACT.key)
+    warehouse.quarantine.replace_keys(damaged.where(~in_calendar("valid_from", run_date)), FACT.key)
     repaired = repaired_versions(damaged, run_date)
     warehouse.fact.overwrite(repaired, check=lambda written: refuse_breaches(report_breaches(audit_timelines(written))))
 
@@ -51,7 +50,7 @@ def purge_restricted(warehouse: Warehouse, stock: DataFrame) -> DataFrame:
     """Erase from the warehouse every establishment that is no longer publishable or has left the register.
 
     A refresh never removes an establishment, so this is what honours a withdrawn consent between two rebuilds.
-    Staging and periods are purged too, or a refresh would bring the establishment back.
+    Staging, periods and quarantine are purged too, so that nothing can bring the establishment back.
     Returns, per department, the fact's rows that were kept and erased, and the establishments erased.
     """
 
@@ -60,8 +59,9 @@ def purge_restricted(warehouse: Warehouse, stock: DataFrame) -> DataFrame:
 
     if warehouse.staging.exists():
         warehouse.write_staging(publishable(warehouse.read_staging()))
-    if warehouse.periods.exists():
-        warehouse.periods.overwrite(publishable(warehouse.periods.read()))
+    for table in (warehouse.periods, warehouse.quarantine):
+        if table.exists():
+            table.overwrite(publishable(table.read()))
     before = warehouse.fact.read()
     warehouse.fact.overwrite(publishable(before))
 

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmline.functions.scope import COUNTRY, DEPARTMENT_PATTERN, Scope
-from firmline.model.register import COMMUNE, START
+from firmline.model.register import COMMUNE
 from firmline.model.star import CODE_DIMENSIONS, DIM_DATE, FACT, STAR, TableSpec
 from firmline.operators.keyed import replace_by_key
-from firmline.operators.skew import cluster_by, is_small
+from firmline.operators.skew import is_small
 from firmline.plans.dimensions import dim_date
 from firmline.quality.audit import audit_keys, refuse_breaches, report_breaches
 from firmline.session import concurrently
@@ -22,14 +22,16 @@ from firmline.sources.table import Check, Table
 
 STAGING = "staging"
 
-# Left to itself, every task writes a file for every department. With more than this many, rows are sorted first.
+# Left to itself, every task writes a file for every department. With more than this many, rows are first gathered by
+# department, and adaptive execution cuts the large departments into tasks of the usual size.
 _MAX_FILES_PER_TASK = 16
 
 
 class Warehouse:
     """Staging is partitioned by department. The fact is partitioned by `is_current` and sorted by its key.
 
-    `periods` exists only while the fact is kept current from a feed of updates; see `deliveries`.
+    `periods` exists only while the fact is kept current from a feed of updates; see `deliveries`. `quarantine`
+    holds the versions that a repair has set aside.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -38,17 +40,18 @@ class Warehouse:
         self.staging = Table(spark, f"{root}/{STAGING}", partition_by="dept")
         self.fact = Table(spark, f"{root}/{FACT.name}", partition_by="is_current", sort_by=FACT.key)
         self.periods = self.side_table("periods")
+        self.quarantine = self.side_table("quarantined_versions")
 
     def tables(self) -> list[Table]:
-        """Staging, the periods and the star, whether or not they exist yet."""
-        return [self.staging, self.periods, *map(self.table, STAR)]
+        """Staging, the periods, the quarantine and the star, whether or not they exist yet."""
+        return [self.staging, self.periods, self.quarantine, *map(self.table, STAR)]
 
     def table(self, spec: TableSpec) -> Table:
         """One of the star's tables."""
         return self.fact if spec is FACT else self.side_table(spec.name)
 
     def side_table(self, name: str) -> Table:
-        """Any other table kept with the warehouse, such as a quarantine or a report."""
+        """Any other table kept with the warehouse, such as a report."""
         return Table(self.spark, f"{self.root}/{name}")
 
     def read(self, specs: Iterable[TableSpec] = (*CODE_DIMENSIONS, FACT)) -> dict[TableSpec, DataFrame]:
@@ -69,6 +72,8 @@ class Warehouse:
 
     def restore(self, tables: Mapping[TableSpec, DataFrame]) -> None:
         """Replace some of the star's tables by rows from elsewhere, unchecked and with all their faults."""
+        if FACT in tables:
+            self.periods.drop()
         self._for_each(tables, lambda spec, rows: self.table(spec).overwrite(rows.select(*spec.columns)))
 
     def replace_dimension(self, spec: TableSpec, rows: DataFrame) -> None:
@@ -125,7 +130,7 @@ class Warehouse:
         # No scope can name a malformed department, so those rows share the partition of the null communes.
         rows = periods.withColumn("dept", F.nullif(F.regexp_extract(COMMUNE, f"^({DEPARTMENT_PATTERN})", 1), F.lit("")))
         if not 0 < len(scope.departments) <= _MAX_FILES_PER_TASK:
-            rows = cluster_by(rows, ["dept", "siret", START])
+            rows = rows.hint("rebalance", "dept")
         if replace or not scope.departments:
             self.staging.overwrite(rows)
         else:

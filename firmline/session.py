@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join skips its two sorts when every partition of its smaller side has been measured and is below this size.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Loads, deliveries and micro-batches repeat more than the hundred pieces of compiled code that are kept by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide skew from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Streams remember every update that they have seen, which belongs on disk rather than on the heap.

@@ -12,6 +12,8 @@ from firmline.session import is_local
 SETTING_PREFIX = "spark.firmline.jdbc."
 IN_PROCESS_URL = "jdbc:derby:memory:firmline;create=true"
 
+Bound = date | int | str
+
 
 @dataclass(frozen=True)
 class Database:
@@ -48,7 +50,7 @@ class Database:
         options = {"batchsize": "10000", "numPartitions": str(self.connections), **self.options}
         rows.write.jdbc(self.url, table, mode="overwrite", properties=options)
 
-    def read(self, table: str, split_on: tuple[str, date | int, date | int] | None = None) -> DataFrame:
+    def read(self, table: str, split_on: tuple[str, Bound, Bound] | None = None) -> DataFrame:
         """Read a table. `split_on` is a column and its usual range, which is shared out among the connections.
 
         Rows outside that range are read too.

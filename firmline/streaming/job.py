@@ -5,7 +5,9 @@ would drop it.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from datetime import date
+from typing import NoReturn
 from uuid import uuid4
 
 import pyarrow as pa
@@ -92,3 +94,24 @@ class StreamJob(ABC):
                 self.store(rows.coalesce(1 + rows.count() // ROWS_PER_TASK), batch)
         finally:
             self.spark.catalog.dropGlobalTempView(view)
+
+
+def keep_running(
+    job_for: Callable[[date], StreamJob],
+    streams: Sequence[DataFrame],
+    interval: str,
+    today: Callable[[], date] = date.today,
+) -> NoReturn:
+    """Run a job until it fails, with a batch at every `interval`, such as "1 minute".
+
+    A job turns away periods that start after its run date, so it must not outlive that day. After midnight it is
+    stopped between two batches, and the job for the new day goes on from its saved progress.
+    """
+    while True:
+        run_date = today()
+        query = job_for(run_date).start(*streams, processingTime=interval)
+        try:
+            while not query.awaitTermination(1) and (today() == run_date or query.status["isTriggerActive"]):
+                continue
+        finally:
+            query.stop()

@@ -1,6 +1,6 @@
 import pytest
 
-from firmline.cli import main
+from firmline.cli import QUESTIONS, main
 from firmline.model.star import FACT
 from firmline.sources.folder import HISTORY_FILE, STOCK_FILE
 from firmline.sources.table import Table
@@ -41,11 +41,24 @@ def test_from_the_sources_to_the_answers(spark, run):
     assert run("timeline 1 {warehouse}").count("2021-01-01") == 2
     assert "VILLE" in run("report {warehouse} {output}")
     assert "dim_date" in run("publish {warehouse}")
-    for table in ("{fact}", f"{FACT.name} --from-database"):
+    split = "--split-on valid_from 2015-01-01 2026-01-01"
+    for table in ("{fact}", f"{FACT.name} --from-database", f"{FACT.name} --from-database {split}"):
         exported = spark.read.parquet(run(f"export {table} {{output}}").strip())
         assert "validFrom" in exported.columns and exported.count() == 2
 
 
+def test_a_star_restored_from_the_database_answers_every_question(spark, run, tmp_path):
+    run("rebuild {sources} {warehouse} --max-loss 0")
+    for line in ("publish {warehouse}", "reset {warehouse}"):
+        run(line)
+    assert f"|{FACT.name}|3 " in run("restore {warehouse}")
+    answers = {question: run(f"ask {question} {{warehouse}} --run-date 2030-01-01") for question in QUESTIONS}
+    assert "|Y " in answers["top-sectors"] and "|2030 " in answers["creations"]
+    assert answers["overlaps"].count("\n|") == 1
+    run("ask past-register {warehouse} --past-day 2015-01-01 {output}")
+    assert [row.code_ape for row in Table(spark, f"{tmp_path}/output").read().collect()] == ["X", "X"]
+
+
 def test_the_stages_run_alone_and_the_warehouse_can_be_maintained(run):
     run("create {warehouse} --run-date 2026-07-01")
     run("acquire 69 {sources} {warehouse}")

@@ -91,8 +91,9 @@ def test_a_purge_leaves_nothing_that_could_bring_an_establishment_back(register,
     folder = register(stock=[site("1"), site("2")], history=[period(siret, "2020-01-01") for siret in "12"])
     load.acquire(warehouse, folder.sources())
     VersionKeeper(warehouse, folder.stock(), RUN_DATE).start_from(folder.history())
+    warehouse.quarantine.overwrite(warehouse.fact.read())
     maintenance.purge_restricted(warehouse, folder.stock().where("siret = '1'"))
-    for table in (warehouse.staging, warehouse.periods, warehouse.fact):
+    for table in (warehouse.staging, warehouse.periods, warehouse.quarantine, warehouse.fact):
         assert rows_of(table.read().select("siret")) == [("1",)]
 
 

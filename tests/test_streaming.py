@@ -11,12 +11,12 @@ from firmline.queries import streams_sql
 from firmline.queries.settings import RUN_DATE
 from firmline.sources.table import Table
 from firmline.streaming.ingest import StagingIngest, VersionRefresh
-from firmline.streaming.job import RESEND_HORIZON_SETTING
+from firmline.streaming.job import RESEND_HORIZON_SETTING, keep_running
 from firmline.streaming.live import ActiveBySector, LatestState
 from firmline.streaming.monitoring import DailyDeclarations, FilingBursts, OutdatedLookups
 from firmline.streaming.replay import read_inbox, replay
 from tests.compare import assert_matches_sql, rows_of
-from tests.registers import lookup, period, site, update, write_rows
+from tests.registers import day, lookup, period, site, update, write_rows
 
 
 class Inbox:
@@ -113,6 +113,21 @@ def test_a_resend_horizon_forgets_old_updates_but_drops_no_late_one(spark, confi
     assert rows_of(job.result().select("siret", "nb_updates")) == [("1", counted), ("2", 1)]
 
 
+def test_a_job_that_runs_past_midnight_takes_the_new_days_periods(spark, updates, root):
+    days, latest = [RUN_DATE, day("2026-07-02"), None], LatestState(spark, root, RUN_DATE).latest
+
+    def job_for(run_date):
+        if run_date is None:
+            raise InterruptedError
+        updates.receive([update(run_date.day, str(run_date.day), str(run_date))])
+        return LatestState(spark, root, run_date)
+
+    # The clock moves on a day with every batch that is stored.
+    with pytest.raises(InterruptedError):
+        keep_running(job_for, [updates.stream], "2 seconds", today=lambda: days[len(latest.folders())])
+    assert rows_of(latest.read().select("date_debut")) == [(start,) for start in days[:2]]
+
+
 def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, updates, root):
     job = FilingBursts(spark, root)
     updates.receive([update(1, "1", None)] * 30_000)
