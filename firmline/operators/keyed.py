@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmline.operators.skew import lookup_join
+from firmline.operators.skew import is_sure_to_be_broadcast, lookup_join
 
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -26,12 +26,18 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column
 
 def with_key_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `other`."""
-    return lookup_join(rows, other.select(*key).distinct(), key, "left_semi").select(*rows.columns)
+    return lookup_join(rows, _keys_of(other, key), key, "left_semi").select(*rows.columns)
 
 
 def with_key_not_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key doesn't occur in `other`. A null key occurs nowhere."""
-    return lookup_join(rows, other.select(*key).distinct(), key, "left_anti").select(*rows.columns)
+    return lookup_join(rows, _keys_of(other, key), key, "left_anti").select(*rows.columns)
+
+
+def _keys_of(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys to match against. Repeats change no match, so they are dropped only if they might be shuffled."""
+    keys = rows.select(*key)
+    return keys if is_sure_to_be_broadcast(keys) else keys.distinct()
 
 
 def replace_by_key(existing: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:

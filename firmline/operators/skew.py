@@ -12,6 +12,8 @@ HOT_KEY_SETTING = "spark.firmline.hotKeyRows"
 HOT_KEY_ROWS = 1000
 # Keys are counted on a sample in which a hot key is expected at least this often.
 _SAMPLED_PER_HOT_KEY = 10
+# The most key hashes that are ever broadcast. Spark holds this many in about 130 MB.
+MAX_BROADCAST_KEYS = 2_000_000
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -27,6 +29,11 @@ def is_small(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def is_sure_to_be_broadcast(lookup: DataFrame) -> bool:
+    """Whether the lookup is small and takes no shuffle, after which it would be measured and might prove too large."""
+    return is_small(lookup) and "Exchange" not in lookup._jdf.queryExecution().executedPlan().toString()
+
+
 def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """A test that is true for the rows' hot keys and never null, or None if there are none.
 
@@ -59,12 +66,29 @@ def route_hot_keys(rows: DataFrame, key: Sequence[str], *, ordinary: Transform,
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to `lookup`, which has at most one row per key. `how` is inner, left, left_semi or left_anti.
 
-    The hot keys of `rows` are found and salted, unless `rows` are few or Spark is sure to broadcast the lookup.
+    If either side is small, the other is scanned but not shuffled. Otherwise the hot keys of `rows` are salted.
     """
-    is_hot = None if is_small(rows) or _is_sure_to_be_broadcast(lookup) else hot_key_test(rows, key)
+    is_hot = None
+    if not is_small(rows):
+        is_hot = None if is_sure_to_be_broadcast(lookup) else hot_key_test(rows, key)
+    elif how != "inner" and not is_small(lookup):
+        # Spark cannot broadcast the left side of these joins, but it can broadcast its keys to thin the right side.
+        lookup = lookup.join(rows.select(*key), list(key), "left_semi")
     return salted_join(rows, lookup, key, is_hot, how)
 
 
+def selective_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner `lookup_join` for a lookup that matches few of the rows, such as one department of the country.
+
+    Spark's size estimates ignore filters, so it would shuffle all the rows. Instead the lookup is counted, and up to
+    `MAX_BROADCAST_KEYS` the hashes of its keys are broadcast to drop the rows that cannot match while they are read.
+    """
+    if not (is_small(rows) or is_sure_to_be_broadcast(lookup)) and lookup.count() <= MAX_BROADCAST_KEYS:
+        hashes = _with_key_types(lookup, rows, key).select(F.xxhash64(*key).alias("_hash"))
+        rows = rows.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_hash"), "left_semi")
+    return lookup_join(rows, lookup, key)
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], is_hot: Column | None, how: str = "inner"
 ) -> DataFrame:
@@ -81,8 +105,7 @@ def salted_join(
     salts = shuffle_partitions(rows)
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), "*"), F.lit(salts)).cast("int")
     salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    # Equal keys have equal fingerprints only if they have the same type.
-    typed = lookup.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in key})
+    typed = _with_key_types(lookup, rows, key)
     copied = typed.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(copied, [*key, "_salt"], how).drop("_salt")
 
@@ -97,6 +120,6 @@ def cluster_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return ranged.drop("_source").sortWithinPartitions(*columns)
 
 
-def _is_sure_to_be_broadcast(lookup: DataFrame) -> bool:
-    """A lookup that takes a shuffle to compute is measured again after it, and may then prove too large."""
-    return is_small(lookup) and "Exchange" not in lookup._jdf.queryExecution().executedPlan().toString()
+def _with_key_types(lookup: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The lookup with its key in the types of `rows`, since equal values of different types hash differently."""
+    return lookup.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in key})

@@ -27,6 +27,7 @@ from firmline.plans.periods import (
     usable,
 )
 from firmline.plans.warehouse import Warehouse
+from firmline.sources.scratch import materialise
 
 # Of two declarations for the same period, the later one wins. The history's periods have neither value and lose.
 PRECEDENCE = ("declared_at", "update_id")
@@ -86,9 +87,10 @@ class VersionKeeper:
     def _extend_dimensions(self, periods: DataFrame) -> None:
         """If the fact is part of a star, add the codes and days that these periods may bring into it."""
         if self.warehouse.table(DIM_DATE).exists():
-            staged = stage_periods(self.stock, usable(periods, self.run_date))
-            coded = staged.select(*attributes("code_ape", "edition"))
-            self.warehouse.load_dimensions(dimension_rows(staged, coded, self.run_date))
+            declared = usable(periods, self.run_date).select("siret", *attributes("code_ape", "edition"))
+            # Three dimensions are drawn from these codes, so the join is run once.
+            codes = materialise(stage_periods(self.stock, declared).drop("siret").distinct(), "codes")
+            self.warehouse.load_dimensions(dimension_rows(codes, codes, self.run_date))
 
 
 def apply_deliveries(keeper: VersionKeeper, updates: DataFrame) -> DataFrame:

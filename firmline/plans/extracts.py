@@ -11,7 +11,7 @@ from firmline.functions.scope import COUNTRY, Scope
 from firmline.model.register import ACTIVITY, COMMUNE, COMMUNE_LABEL, NAME_COLUMNS
 from firmline.operators.ranking import top_k
 from firmline.operators.sampling import stratified_sample
-from firmline.operators.skew import lookup_join
+from firmline.operators.skew import selective_join
 from firmline.plans.periods import public_stock
 from firmline.sources.register import SourcePair
 from firmline.sources.scratch import materialise
@@ -46,7 +46,7 @@ def extract_history(stock: DataFrame, history: DataFrame, target: Table, scope:
     An empty extract is refused, and the earlier table stays.
     """
     if scope.departments:
-        history = lookup_join(history, stock.where(scope.contains(COMMUNE)).select("siret"), ["siret"], "left_semi")
+        history = selective_join(history, stock.where(scope.contains(COMMUNE)).select("siret"), ["siret"])
 
     def refuse_if_empty(written: DataFrame) -> None:
         if written.isEmpty():
@@ -76,11 +76,10 @@ def write_sample(stock: DataFrame, history: DataFrame, folder: str, fraction: fl
     """
     candidates = public_stock(stock).select("siret", department_of(COMMUNE).alias("department"))
     candidates = materialise(candidates.join(history.select("siret").distinct(), "siret", "left_semi"), "candidates")
-    # Once written, the sample has a known size, and if that is small the wide source rows are not shuffled.
     drawn = materialise(stratified_sample(candidates, "siret", "department", fraction, seed).select("siret"), "drawn")
     sites, periods = (Table(stock.sparkSession, f"{folder}/{name}") for name in ("stock", "history"))
-    sites.overwrite(_blank_names(stock).join(drawn, "siret", "left_semi"))
-    periods.overwrite(lookup_join(_blank_names(history), drawn, ["siret"], "left_semi"))
+    sites.overwrite(selective_join(_blank_names(stock), drawn, ["siret"]))
+    periods.overwrite(selective_join(_blank_names(history), drawn, ["siret"]))
     return SourcePair("sample", *sites.folders(), *periods.folders())
 
 

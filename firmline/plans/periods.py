@@ -32,7 +32,7 @@ from firmline.model.register import (
 )
 from firmline.model.star import TRACKED
 from firmline.operators.keyed import greatest_per_key
-from firmline.operators.skew import lookup_join
+from firmline.operators.skew import lookup_join, selective_join
 from firmline.operators.versioning import CloseOn, build_versions
 
 PERIOD_KEY = ("siret", "date_debut")
@@ -74,7 +74,8 @@ def drop_names(rows: DataFrame) -> DataFrame:
 def stage_periods(stock: DataFrame, history: DataFrame, scope: Scope = COUNTRY) -> DataFrame:
     """Every period of the publishable establishments in scope, without names, with today's commune and band."""
     sites = public_stock(stock, scope).select("siret", COMMUNE, COMMUNE_LABEL, BAND)
-    return lookup_join(drop_names(history), sites, ["siret"])
+    join = selective_join if scope.departments else lookup_join
+    return join(drop_names(history), sites, ["siret"])
 
 
 def usable(periods: DataFrame, run_date: date) -> DataFrame:

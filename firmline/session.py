@@ -14,10 +14,14 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Otherwise cached rows keep all their shuffle partitions, and a small fact is written as hundreds of tiny files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A join skips its two sorts when every partition of its smaller side has been measured and is below this size.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Loads, deliveries and micro-batches repeat more than the hundred pieces of compiled code that are kept by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # At the default of 4 MB, the small departments' files seem so costly that one task is left all the large ones.
+    "spark.sql.files.openCostInBytes": "256k",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide skew from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Streams remember every update that they have seen, which belongs on disk rather than on the heap.
@@ -34,6 +38,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session that differs only by these settings, so that they affect no other job."""
+    other = spark.newSession()
+    initial = other.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if initial.get(name) != value:
+            other.conf.set(name, value)
+    return other
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in a single process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -9,6 +9,7 @@ from firmline.model.codes import ACTIVE
 from firmline.model.register import START
 from firmline.model.star import TRACKED
 from firmline.operators.keyed import greatest_per_key
+from firmline.operators.skew import lookup_join
 from firmline.plans.deliveries import PRECEDENCE, declared_periods
 from firmline.plans.periods import attributes, public_stock
 from firmline.sources.scratch import cached
@@ -68,7 +69,7 @@ class ActiveBySector(StreamJob):
 
     def _counts_after(self, declared: DataFrame) -> DataFrame:
         steps = F.stack(F.lit(2), F.coalesce("position", "in_stock"), F.lit(-1), "declared", F.lit(1))
-        moves = declared.join(self.positions.read(), "siret", "left").select(steps.alias("at", "step"))
+        moves = lookup_join(declared, self.positions.read(), ["siret"], "left").select(steps.alias("at", "step"))
         changes = moves.where(F.col("at.etat") == ACTIVE).select("at.code_ape", F.lit(0), "step")
         sectors = self.counts.read().union(changes).groupBy("code_ape")
         counts = sectors.agg(F.sum("nb_before").alias("nb_before"), F.sum("nb_active").alias("nb_active"))

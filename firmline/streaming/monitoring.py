@@ -139,7 +139,8 @@ class OutdatedLookups(StreamJob):
         with cached(with_key_in(recent, rows.select("siret", around), ["siret", "slot"])) as events:
             overtaken = overtaken_lookups(events)
             self.flagged.create(overtaken.schema)
-            self.flagged.append(overtaken.join(self.flagged.read(), "lookup_id", "left_anti"), batch=batch)
+            flagged = self.flagged.read().join(events.select("lookup_id").dropna(), "lookup_id", "left_semi")
+            self.flagged.append(overtaken.join(flagged, "lookup_id", "left_anti"), batch=batch)
 
     def result(self) -> DataFrame:
         return self.flagged.read()

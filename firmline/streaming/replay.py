@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from firmline.session import concurrently
+from firmline.session import concurrently, with_settings
 from firmline.sources.files import matching_names
 from firmline.streaming.job import StreamJob
 
+# With fewer rows than this, a partition of state spends more time on its files than on its rows.
+_STATE_ROWS_PER_TASK = 5_000
+
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The stream of Parquet files that arrive in a folder or below it, oldest first."""
@@ -30,6 +33,7 @@ def replay(job: StreamJob, feeds: Sequence[tuple[DataFrame, str]], instalments:
         raise ValueError("a replay needs an instalment before its restart and one after")
     inboxes = [f"{job.root}/inbox-{place}" for place in range(len(feeds))]
     parts = [_instalments(rows, arrival, instalments) for rows, arrival in feeds]
+    session = _sized_for(job.spark, sum(rows.count() for rows, _ in feeds))
     for numbers in (range(1), range(1, instalments)):
         deliveries = [
             partial(feed[number].write.parquet, f"{inbox}/{number}")
@@ -40,11 +44,20 @@ def replay(job: StreamJob, feeds: Sequence[tuple[DataFrame, str]], instalments:
         streams = []
         for inbox, (rows, _) in zip(inboxes, feeds):
             files = sum(len(matching_names(job.spark, f"{inbox}/{number}/*.parquet")) for number in numbers)
-            streams.append(read_inbox(job.spark, inbox, rows.schema, math.ceil(files / len(numbers))))
+            streams.append(read_inbox(session, inbox, rows.schema, math.ceil(files / len(numbers))))
         job.catch_up(*streams)
     return job.result()
 
 
+def _sized_for(spark: SparkSession, rows: int) -> SparkSession:
+    """A session with no more shuffle partitions than a stream of this many rows can fill.
+
+    Adaptive execution cannot merge the partitions of a stream's state, and each costs several files per batch.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    return with_settings(spark, {setting: str(min(int(spark.conf.get(setting)), 1 + rows // _STATE_ROWS_PER_TASK))})
+
+
 def _instalments(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
     cuts = rows.approxQuantile(arrival, [number / count for number in range(1, count)], 0.01)
     number = sum(((F.col(arrival) > cut).cast("int") for cut in cuts), F.lit(0))

@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from firmline.operators.skew import hot_key_test, lookup_join
+from firmline.operators import skew
+from firmline.operators.skew import hot_key_test, lookup_join, selective_join
 from tests.compare import in_order, plan_of, rows_of
 
 
@@ -53,6 +54,23 @@ def test_only_a_lookup_that_is_sure_to_be_broadcast_goes_without_salt(rows, look
         assert "_salt" in plan_of(lookup_join(rows, lookup.select("key").distinct(), ["key"], "left"))
 
 
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+def test_a_large_lookup_is_thinned_to_the_keys_of_few_rows_before_it_is_shuffled(spark, rows, configured, how):
+    large = spark.range(0, 300_000, 3).select(F.col("id").alias("key"), F.lit("found").alias("label"))
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "200k"}):
+        joined = lookup_join(rows, large, ["key"], how)
+        assert "BroadcastHashJoin" in plan_of(joined).split("Exchange hashpartitioning")[-1]
+        assert rows_of(joined) == rows_of(rows.join(large, "key", how))
+
+
+@pytest.mark.parametrize(("most_keys", "is_broadcast"), [(2000, True), (1999, False)])
+def test_keys_are_broadcast_only_up_to_their_bound(rows, lookup, as_if_large, monkeypatch, most_keys, is_broadcast):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", most_keys)
+    joined = selective_join(rows, lookup, ["key"])
+    assert ("Broadcast" in plan_of(joined)) == is_broadcast and "_salt" in plan_of(joined)
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key"))
+
+
 def test_joins_that_salting_would_falsify_are_refused(rows, lookup):
     with pytest.raises(ValueError, match="full"):
         lookup_join(rows, lookup, ["key"], "full")

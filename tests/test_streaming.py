@@ -103,6 +103,13 @@ def test_a_replay_takes_a_batch_per_instalment(spark, typical, root):
     assert sorted(path.name for path in Path(root).glob("progress/commits/[0-9]*")) == list("0123")
 
 
+def test_a_small_replay_keeps_little_state_and_leaves_the_session_as_it_was(spark, typical, root, configured):
+    with configured({"spark.sql.shuffle.partitions": "200"}):
+        replay(LatestState(spark, root, RUN_DATE), [(typical.updates(), "update_id")])
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    assert len(list(Path(root).glob("progress/state/0/[0-9]*"))) == 1
+
+
 @pytest.mark.parametrize(("horizon", "counted"), [("90 days", 1), ("1 millisecond", 2)])
 def test_a_resend_horizon_forgets_old_updates_but_drops_no_late_one(spark, configured, updates, root, horizon, counted):
     job, first = FilingBursts(spark, root), update(1, "1", None)
