@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmline.functions.codes import activity_code
+from firmline.functions.codes import activity_code, firm_of
 from firmline.functions.dates import day_literal
 from firmline.model.codes import ACTIVE, CLOSED, PLAUSIBLE_YEARS
 from firmline.operators.graph import page_rank
@@ -58,6 +58,31 @@ def net_balance_by_sector(fact: DataFrame, years: range = PLAUSIBLE_YEARS) -> Da
     return counts.withColumn("balance", F.col("nb_creations") - F.col("nb_closures"))
 
 
+def firm_demography(fact: DataFrame, years: range = PLAUSIBLE_YEARS) -> DataFrame:
+    """The births, deaths and revivals of firms in each year, and the days on which living firms grew or shrank.
+
+    Counts of establishments overstate how many businesses start and fail, because a firm also opens and closes
+    branches. A firm lives while at least one of its establishments is active. Its openings and closures are netted
+    per day, so a move on the same day is no event, and the calendar bounds the running count of the largest firm.
+    """
+    now, before = (F.col(name).eqNullSafe(ACTIVE).cast("int") for name in ("etat", "previous.etat"))
+    steps = with_previous(fact, "siret", "valid_from", ["etat"]).where(now != before)
+    days = steps.groupBy(firm_of().alias("siren"), "valid_from").agg(F.sum(now - before).alias("change"))
+    timeline, change = Window.partitionBy("siren").orderBy("valid_from"), F.col("change")
+    counted = days.where(change != 0).withColumns(
+        {"sites": F.sum(change).over(timeline), "is_first": F.row_number().over(timeline) == 1}
+    )
+    sites = F.col("sites")
+    events = {
+        "nb_births": F.col("is_first"),
+        "nb_deaths": sites == 0,
+        "nb_revivals": (sites == change) & ~F.col("is_first"),
+        "nb_expansions": (change > 0) & (sites > change),
+        "nb_contractions": (change < 0) & (sites > 0),
+    }
+    return with_zeros(count_by(counted, [F.year("valid_from").alias("annee")], events), "annee", years)
+
+
 def _moves(fact: DataFrame, years: range) -> DataFrame:
     """One row for each time that an establishment went from one known activity to another."""
     ends = F.col("previous.code_ape").alias("from_ape"), F.col("code_ape").alias("to_ape")

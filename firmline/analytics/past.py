@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmline.functions.codes import department_of
+from firmline.functions.codes import activity_code, department_of, division_of
 from firmline.functions.dates import day_literal
 from firmline.functions.validity import is_active, valid_on
 from firmline.model.codes import ACTIVE
@@ -61,6 +61,30 @@ def sector_movers(evolution: DataFrame, k: int = 10) -> DataFrame:
     return up.unionByName(down)
 
 
+def growth_against_expectation(fact: DataFrame, day: date) -> DataFrame:
+    """A shift-share analysis: has a department grown since the day because of its sectors, or beyond them?
+
+    `expected_national` is its active establishments had they grown like the country's, and `expected_by_sector` had
+    each division grown as it did in the country. `local_factor` is the actual count over the latter, if that isn't 0.
+    """
+    cell = [
+        department_of("code_commune").alias("code_departement"),
+        division_of(activity_code("code_ape")).alias("division"),
+    ]
+    conditions = {"nb_past": is_active(day), "nb_current": is_active()}
+    cells = count_by(fact.where(is_active(day) | is_active()), cell, conditions)
+    past, current, division = F.sum("nb_past"), F.sum("nb_current"), Window.partitionBy("division")
+    grown = F.col("nb_past") * F.try_divide(current.over(division), past.over(division))
+    departments = cells.withColumn("grown", grown).groupBy("code_departement")
+    totals = departments.agg(past.alias("nb_past"), current.alias("nb_current"), F.sum("grown").alias("grown"))
+    expectations = {
+        "expected_national": F.col("nb_past") * cells.agg(F.try_divide(current, past)).scalar(),
+        "expected_by_sector": F.col("grown"),
+    }
+    expected = totals.withColumns(expectations).drop("grown").fillna(0.0, list(expectations))
+    return expected.withColumn("local_factor", F.try_divide("nb_current", "expected_by_sector"))
+
+
 def timeline(fact: DataFrame, siret: str) -> DataFrame:
     """One establishment's versions, oldest first."""
     return fact.where(F.col("siret") == siret).select("siret", *TIMELINE_COLUMNS).orderBy(*TIMELINE_COLUMNS)

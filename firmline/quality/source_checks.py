@@ -1,6 +1,6 @@
 """Does the register keep its own promises?
 
-Each check first reduces the history to one row per establishment and start day, so the calendar bounds its windows.
+Each check first reduces its rows to one per key and day, so the calendar bounds its windows.
 """
 
 from datetime import date
@@ -79,3 +79,23 @@ def stock_history_mismatches(stock: DataFrame, history: DataFrame, run_date: dat
     values = [F.col(side)[name].alias(f"{side}_{name}") for side in ("stock", "history") for name in ("etat", "ape")]
     compared = in_stock.join(in_history, "siret", "full").select("siret", fault.alias("fault"), *values)
     return compared.where(F.col("fault").isNotNull())
+
+
+def declaration_delays(updates: DataFrame, run_date: date) -> DataFrame:
+    """Per delivery: its usable updates, and the median, 90th percentile and most days from start to declaration.
+
+    This tells for how long a past day's figures keep changing. A period declared in advance has a negative delay.
+    The percentiles are exact and come from a count per number of days, so no delivery is sorted whole.
+    """
+    delay = F.datediff(F.col("declared_at").cast("date"), START).alias("days")
+    declared = usable(updates, run_date).select("update_id", "delivery_date", delay).distinct()
+    delivery = Window.partitionBy("delivery_date")
+    counts = declared.groupBy("delivery_date", "days").count()
+    ranked = counts.withColumns(
+        {"reached": F.sum("count").over(delivery.orderBy("days")), "nb_updates": F.sum("count").over(delivery)}
+    )
+    percentiles = (
+        F.min(F.when(100 * F.col("reached") >= percent * F.col("nb_updates"), F.col("days"))).alias(f"p{percent}_days")
+        for percent in (50, 90)
+    )
+    return ranked.groupBy("delivery_date", "nb_updates").agg(*percentiles, F.max("days").alias("max_days"))

@@ -103,6 +103,11 @@ def sector_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     return past.sector_movers(evolution).withColumnRenamed("nb_past", f"nb_{PAST_DAY.year}")
 
 
+def growth_against_expectation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each department's active establishments, beside those expected from its sectors on the past day."""
+    return past.growth_against_expectation(DataFolder(spark, data_dir).fact(), PAST_DAY)
+
+
 def changed_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The establishments that have had several activities, and how many."""
     return past.changed_activity(DataFolder(spark, data_dir).fact())

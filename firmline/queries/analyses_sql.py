@@ -139,6 +139,27 @@ ranked AS (
 SELECT * FROM ranked WHERE rang <= 10
 """
 
+GROWTH_AGAINST_EXPECTATION = f"""
+WITH counted AS (
+    SELECT coalesce(code_commune[:2], '99') AS code_departement, coalesce(code_ape[:2], '00') AS division,
+           {ACTIVE_IN_2020} AS was_active, {IS_ACTIVE} AS is_active
+    FROM stored_versions WHERE was_active OR is_active
+),
+rates AS (
+    SELECT division, count(*) FILTER (is_active) / nullif(count(*) FILTER (was_active), 0) AS rate
+    FROM counted GROUP BY ROLLUP (division)
+),
+cells AS (
+    SELECT code_departement, division, count(*) FILTER (was_active) AS earlier, count(*) FILTER (is_active) AS later
+    FROM counted GROUP BY ALL
+)
+SELECT code_departement, sum(earlier)::BIGINT AS nb_past, sum(later)::BIGINT AS nb_current,
+       coalesce(sum(earlier) * (SELECT rate FROM rates WHERE division IS NULL), 0) AS expected_national,
+       coalesce(sum(earlier * rate), 0) AS expected_by_sector,
+       nb_current / nullif(expected_by_sector, 0) AS local_factor
+FROM cells JOIN rates USING (division) GROUP BY code_departement
+"""
+
 CHANGED_ACTIVITY = """
 SELECT siret, count(DISTINCT code_ape) AS nb_activities FROM stored_versions GROUP BY ALL HAVING nb_activities >= 2
 """

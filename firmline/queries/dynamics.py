@@ -22,6 +22,11 @@ def net_balance_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     return demography.net_balance_by_sector(DataFolder(spark, data_dir).fact())
 
 
+def firm_demography(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The firms that began, ended, came back, grew and shrank in each plausible year."""
+    return demography.firm_demography(DataFolder(spark, data_dir).fact())
+
+
 def activity_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Between which sectors establishments move."""
     return demography.activity_transitions(DataFolder(spark, data_dir).fact())

@@ -56,6 +56,30 @@ SELECT annee, coalesce(code_ape, '00000') AS code_ape, count(*) FILTER (place =
 FROM transitions GROUP BY 1, 2 HAVING nb_creations + nb_closures > 0
 """
 
+FIRM_DEMOGRAPHY = """
+WITH states AS (
+    SELECT siret[:9] AS siren, valid_from, max(etat) AS etat,
+           lead(valid_from) OVER (PARTITION BY siret ORDER BY valid_from) AS until
+    FROM stored_versions GROUP BY siret, valid_from
+),
+sizes AS (
+    SELECT siren, moment,
+           count(*) FILTER (etat = 'A' AND valid_from <= moment AND coalesce(until > moment, true)) AS sites
+    FROM (SELECT DISTINCT siren, valid_from AS moment FROM states) JOIN states USING (siren) GROUP BY ALL
+),
+compared AS (
+    SELECT year(moment) AS annee, sites, lag(sites, 1, 0) OVER timeline AS earlier,
+           coalesce(max(sites) OVER (timeline ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS peak
+    FROM sizes WINDOW timeline AS (PARTITION BY siren ORDER BY moment)
+)
+SELECT annee::INT AS annee, count(*) FILTER (sites > 0 AND peak = 0) AS nb_births,
+       count(*) FILTER (sites = 0 AND earlier > 0) AS nb_deaths,
+       count(*) FILTER (sites > 0 AND earlier = 0 AND peak > 0) AS nb_revivals,
+       count(*) FILTER (sites > earlier AND earlier > 0) AS nb_expansions,
+       count(*) FILTER (sites < earlier AND sites > 0) AS nb_contractions
+FROM range(2015, 2027) years (annee) LEFT JOIN compared USING (annee) GROUP BY ALL
+"""
+
 ACTIVITY_TRANSITIONS = f"""
 WITH {_TRANSITIONS}
 SELECT ape_before AS from_ape, code_ape AS to_ape, count(*) AS nb_moves, count(DISTINCT siret) AS nb_sirets,

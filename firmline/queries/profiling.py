@@ -58,6 +58,11 @@ def reconcile_stock_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_checks.stock_history_mismatches(folder.stock(), folder.history(), RUN_DATE)
 
 
+def declaration_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after their start the periods of each delivery were declared."""
+    return source_checks.declaration_delays(DataFolder(spark, data_dir).updates(), RUN_DATE)
+
+
 def approx_distinct_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many establishments and firms start a period in each year."""
     return sketches.distinct_establishments(DataFolder(spark, data_dir).history())

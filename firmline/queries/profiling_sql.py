@@ -22,7 +22,8 @@ FROM described LEFT JOIN cells USING (column_name) GROUP BY column_name, ordinal
 
 _COLUMN_VARIABILITY = """(
 WITH written AS (
-    SELECT siret, coalesce('=' || COLUMNS(* EXCLUDE (siret, {dates}))::TEXT, 'null') FROM {table} WHERE siret IS NOT NULL
+    SELECT siret, coalesce('=' || COLUMNS(* EXCLUDE (siret, {dates}))::TEXT, 'null')
+    FROM {table} WHERE siret IS NOT NULL
 ),
 cells AS (UNPIVOT written ON COLUMNS(* EXCLUDE (siret)) INTO NAME column_name VALUE cell),
 counted AS (SELECT siret, column_name, count(DISTINCT cell) AS nb_values FROM cells GROUP BY ALL)
@@ -133,3 +134,14 @@ SELECT coalesce(stock.siret, latest.siret) AS siret,
        latest.state AS history_etat, latest.activity AS history_ape
 FROM stock FULL JOIN latest ON stock.siret = latest.siret WHERE fault IS NOT NULL
 """
+
+DECLARATION_DELAYS = f"""
+WITH {SOURCES},
+delays AS (
+    SELECT delivery_date, (declared_at::DATE - first_day)::INT AS delay
+    FROM updates WHERE siret IS NOT NULL AND first_day {IN_CALENDAR}
+)
+SELECT delivery_date, count(*) AS nb_updates, quantile_disc(delay, 0.5) AS p50_days,
+       quantile_disc(delay, 0.9) AS p90_days, max(delay) AS max_days
+FROM delays GROUP BY ALL
+"""

@@ -53,6 +53,23 @@ def test_an_establishment_is_created_once_and_can_close_twice(register):
     assert rows_of(closures) == [(2016, 0, 0), (2017, 2, 0), (2018, 0, 1), (2019, 1, 0)]
 
 
+def test_a_firm_lives_as_long_as_one_of_its_establishments(register):
+    timelines = {"1": {2015: "A", 2016: "F"}, "2": {2016: "A", 2019: "F"}, "3": {2017: "A", 2018: "F", 2020: "A"}}
+    rows = [
+        version(f"123456789{number}", f"{year}-01-01", state=state)
+        for number, states in timelines.items()
+        for year, state in states.items()
+    ]
+    events = demography.firm_demography(register(fact=rows).fact()).unpivot("annee", None, "event", "count")
+    assert rows_of(events.where("count > 0")) == [
+        (2015, "nb_births", 1),
+        (2017, "nb_expansions", 1),
+        (2018, "nb_contractions", 1),
+        (2019, "nb_deaths", 1),
+        (2020, "nb_revivals", 1),
+    ]
+
+
 def test_a_successor_opens_within_thirty_days(register):
     def firm_site(siret, created, closed=None):
         return site(siret, siren="firm", **{CREATED: day(created), START: day(closed), STATE: "F" if closed else "A"})
