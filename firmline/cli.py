@@ -217,7 +217,8 @@ def ask(spark: SparkSession, args: Namespace) -> DataFrame:
     answer, needs = QUESTIONS[args.question]
     star, years = args.warehouse.read(), range(PLAUSIBLE_YEARS[0], args.run_date.year + 1)
     inputs = {**star, "star": star, "past_day": args.past_day, "run_date": args.run_date, "years": years}
-    return _saved(answer(star[FACT], *(inputs[need] for need in needs)), args.output)
+    result = _saved(answer(star[FACT], *(inputs[need] for need in needs)), args.output)
+    return result.orderBy(*result.columns)
 
 
 @command("siret", "--warehouse")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firmline.operators.skew import shuffle_partitions
+from firmline.sources import files
 from firmline.sources.scratch import cached
 from firmline.sources.table import Table
 
@@ -75,9 +76,17 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start from the saved progress, if there is any. `trigger` is passed to `DataStreamWriter.trigger`."""
+        progress, marker = f"{self.root}/progress", f"{self.root}/_started"
+        has_run = bool(files.matching_names(self.spark, marker))
+        if has_run and not files.matching_names(self.spark, f"{progress}/*"):
+            # Batches would be numbered from 0 again, and the tables would pass over them as already taken.
+            raise FileNotFoundError(f"{progress} is gone; put it back, or start the job anew in another folder")
         writer = self.transform(*streams).writeStream.outputMode("update").foreachBatch(self._take_batch)
-        writer = writer.option("checkpointLocation", f"{self.root}/progress")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        writer = writer.option("checkpointLocation", progress)
+        query = (writer.trigger(**trigger) if trigger else writer).start()
+        if not has_run:
+            files.create_text(self.spark, marker, query.id)
+        return query
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process whatever has arrived since the last run, and stop."""

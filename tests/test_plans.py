@@ -1,6 +1,8 @@
 """What the physical plans must look like for the jobs to scale."""
 
 import re
+from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -70,6 +72,14 @@ def test_a_scope_opens_only_its_partitions_of_staging(hostile, warehouse):
     assert "= 69" in scans(warehouse.read_staging(Scope.of("69")), "PartitionFilters")[0]
 
 
+def test_staging_splits_a_large_department_and_gives_a_small_one_a_single_file(typical, warehouse, configured):
+    scaled_down = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k", "spark.sql.shuffle.partitions": "200"}
+    with configured(scaled_down):
+        warehouse.write_staging(periods.stage_periods(typical.stock(), typical.history().repartition(8)))
+    files = Counter(path.parent.name for path in Path(warehouse.staging.path).rglob("*.parquet"))
+    assert files["dept=69"] > 2 and files["dept=2A"] == 1
+
+
 @pytest.fixture
 def refreshed(hostile, warehouse, as_if_large):
     warehouse.restore({FACT: hostile.fact()})

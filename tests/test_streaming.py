@@ -98,6 +98,19 @@ def test_a_shuffled_feed_and_two_crashes_change_nothing(
     assert_matches_sql(result, getattr(streams_sql, statement), hostile.path)
 
 
+def test_a_job_that_has_lost_its_progress_refuses_to_start(spark, updates, root):
+    job = LatestState(spark, root, RUN_DATE)
+    updates.receive([update(1, "1", "2020-01-01")])
+    job.catch_up(updates.stream)
+    elsewhere = Path(root, "progress").rename(Path(root, "elsewhere"))
+    updates.receive([update(2, "2", "2020-01-01")])
+    with pytest.raises(FileNotFoundError, match="progress is gone"):
+        job.catch_up(updates.stream)
+    elsewhere.rename(Path(root, "progress"))
+    job.catch_up(updates.stream)
+    assert job.result().count() == 2
+
+
 def test_a_replay_takes_a_batch_per_instalment(spark, typical, root):
     replay(LatestState(spark, root, RUN_DATE), [(typical.updates(), "update_id")], instalments=4)
     assert sorted(path.name for path in Path(root).glob("progress/commits/[0-9]*")) == list("0123")
