@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from firmline.llm.arrays import let, lower_ascii, map_windows, single_bit, split_words
 from firmline.llm.frames import broadcast_if_small, look_up, without_documents
@@ -33,26 +32,28 @@ _HASHES_PER_STEP = 2**15
 
 
 def near_duplicate_groups(
-    documents: DataFrame,
-    shingle_words: int = SHINGLE_WORDS,
-    max_distance: int = MAX_DISTANCE,
-    *,
-    pivots: int = PIVOTS,
-    cell_size: int = CELL_SIZE,
+    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Each document's `doc_id`, 64-bit `fingerprint`, and `component_id`: the smallest id that it is linked to.
 
     Fingerprints link if they differ in at most `max_distance` bits, and links chain. Null and wordless texts have
     the fingerprint 0 and link like any other. Repeated rows are all returned, and other columns are ignored.
-    `pivots` and `cell_size` affect the speed only.
+    Texts are read once and never shuffled.
+    """
+    return link_fingerprints(materialise(fingerprints(documents, shingle_words), "fingerprints"), max_distance)
+
+
+def link_fingerprints(
+    prints: DataFrame, max_distance: int = MAX_DISTANCE, *, pivots: int = PIVOTS, cell_size: int = CELL_SIZE
+) -> DataFrame:
+    """Add the `component_id` to a stored table of `fingerprints`. `pivots` and `cell_size` affect the speed only.
 
-    Texts are read once and never shuffled. Copies are reduced to one fingerprint before the search.
+    Copies are reduced to one fingerprint before the search. A row without an id joins its copies but links nothing.
     """
-    prints = materialise(fingerprints(documents, shingle_words), "fingerprints")
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("rows"))
     distinct = materialise(distinct.dropna(), "fingerprints")
 
-    cells = _deal_into_cells(distinct.drop("rows"), max_distance, max(cell_size, 2**max_distance))
+    cells = deal_into_cells(distinct.drop("rows"), max_distance, max(cell_size, 2**max_distance))
     references = np.random.default_rng(0).integers(2**64, size=pivots, dtype=np.uint64)
     search = partial(_link_cells, pivots=references, max_distance=max_distance)
     links = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(search, "node long, parent long")
@@ -106,7 +107,7 @@ def _majority_bits(hashes: pa.Array) -> pa.Array:
     return pa.array(np.packbits(2 * ones > np.diff(offsets)[:, None]).view(np.int64))
 
 
-def _deal_into_cells(prints: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
+def deal_into_cells(prints: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
     """Put each fingerprint into several cells of at most `cell_size`, such that every close pair shares one.
 
     A crowded cell is split by the bits that vary within it. These get fewer with every split, so the loop ends.
