@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmline.operators.graph_tasks import iterate_ranks, link_to_smallest
+from firmline.operators.graph_tasks import link_in_parts, link_to_smallest
 from firmline.operators.skew import hot_key_test, lookup_join, salted_join, shuffle_partitions
 from firmline.sources.scratch import materialise
 
@@ -52,35 +52,29 @@ def connected_groups(links: DataFrame) -> DataFrame:
     """
     links = links.select("node", "parent").dropna()
     schema = links.schema.toNullable()
+    # The given partitions may be of any size, so they are taken in parts. Those of later passes are sized to fit.
+    links = links.mapInArrow(partial(link_in_parts, most_links=LINKS_PER_TASK), schema)
     while True:
-        links = materialise(links.mapInArrow(link_to_smallest, schema), "groups")
+        links = materialise(links, "groups")
         parents = links.groupBy("node").agg(F.min("parent").alias("up"), F.count("*").alias("nb_parents"))
         grandparents = parents.select(F.col("node").alias("parent"), "up")
         raised = lookup_join(links, grandparents, ["parent"], "left")
         unsettled = raised.where(F.col("up").isNotNull()).select("node")
         if unsettled.unionByName(parents.where(F.col("nb_parents") > 1).select("node")).isEmpty():
             return links.withColumnRenamed("parent", "root")
-        links = _share_out(raised.select("node", F.coalesce("up", "parent").alias("parent")), "node", links.count())
+        raised = raised.select("node", F.coalesce("up", "parent").alias("parent"))
+        links = _share_out(raised, "node", links.count()).mapInArrow(link_to_smallest, schema)
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-13) -> DataFrame:
     """The PageRank `score` of each `node`, over links from `source` to `target` with a positive `weight`.
 
     A node without links out shares its score among all nodes. That share is the same for every node, so it only
-    scales the solution of `rank = 1 + damping * inflow`, which is found by iteration and scaled to sum to 1.
-
-    Up to `LINKS_PER_TASK` links, which is counted first, the iteration runs inside one task. Beyond that, each
-    step is a join and an aggregate.
+    scales the solution of `rank = 1 + damping * inflow`, which is found by iteration and scaled to sum to 1. Each step
+    is a join, in which nodes with very many links are salted, and an aggregate.
     """
     links = materialise(links.select("source", "target", F.col("weight").cast("double")), "rank")
     max_steps = math.ceil(math.log(tolerance * (1 - damping)) / math.log(damping))
-    if links.count() <= LINKS_PER_TASK:
-        schema = f"node {links.schema['source'].dataType.simpleString()}, score double"
-        return links.coalesce(1).mapInArrow(partial(iterate_ranks, damping=damping, steps=max_steps), schema)
-    return _rank_by_joins(links, damping, tolerance, max_steps)
-
-
-def _rank_by_joins(links: DataFrame, damping: float, tolerance: float, max_steps: int) -> DataFrame:
     outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
     flows = materialise(lookup_join(links, outgoing, ["source"]).select("source", "target", share), "rank")

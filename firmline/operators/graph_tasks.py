@@ -26,18 +26,18 @@ def link_to_smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.record_batch({"node": nodes.take(linked), "parent": nodes.take(root[linked])})
 
 
-def iterate_ranks(batches: Iterator[pa.RecordBatch], damping: float, steps: int) -> Iterator[pa.RecordBatch]:
-    """Repeat `rank = 1 + damping * inflow` over weighted links, and scale the ranks to sum to 1."""
-    if not (batches := list(batches)):
-        return
-    links = pa.Table.from_batches(batches)
-    nodes, source, target = _number_nodes(links)
-    weight = links["weight"].to_numpy()
-    share = damping * weight / np.bincount(source, weight)[source]
-    rank = np.ones(len(nodes))
-    for _ in range(steps):
-        rank = 1 + np.bincount(target, share * rank[source], minlength=len(nodes))
-    yield pa.record_batch({"node": nodes, "score": rank / rank.sum()})
+def link_in_parts(batches: Iterator[pa.RecordBatch], most_links: int) -> Iterator[pa.RecordBatch]:
+    """`link_to_smallest` on one part of the links after another, holding no more than `most_links` at a time."""
+    part, held = [], 0
+    for batch in batches:
+        for start in range(0, len(batch), most_links):
+            links = batch.slice(start, most_links)
+            if held + len(links) > most_links:
+                yield from link_to_smallest(part)
+                part, held = [], 0
+            part.append(links)
+            held += len(links)
+    yield from link_to_smallest(part)
 
 
 def _number_nodes(links: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:

@@ -3,10 +3,11 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from firmline.model.register import ADDRESS_COLUMNS, DIFFUSION
-from firmline.operators import graph
+from firmline.operators import graph, graph_tasks
 from firmline.queries import dynamics, dynamics_sql
 from tests.compare import in_order, rows_of, run_sql, sorted_rows
 
@@ -60,9 +61,15 @@ def test_groups_are_found_when_no_task_sees_much_of_the_graph(spark, as_if_large
     assert rows_of(graph.connected_groups(frame)) == in_order(expected)
 
 
-@pytest.mark.parametrize("links_per_task", [1000, 0], ids=["in one task", "by joins"])
-def test_page_rank_solves_its_equations(spark, monkeypatch, links_per_task):
-    monkeypatch.setattr(graph, "LINKS_PER_TASK", links_per_task)
+def test_a_large_partition_is_merged_in_bounded_parts(monkeypatch):
+    sizes = []
+    monkeypatch.setattr(graph_tasks, "link_to_smallest", lambda part: sizes.append(sum(map(len, part))) or [])
+    batches = [pa.record_batch({"node": range(size), "parent": range(size)}) for size in (250, 30, 30, 60)]
+    list(graph_tasks.link_in_parts(iter(batches), most_links=100))
+    assert sizes == [100, 100, 80, 90]
+
+
+def test_page_rank_solves_its_equations(spark):
     rng = random.Random(4)
     links = [(rng.randrange(12), rng.randrange(30), rng.randint(1, 9)) for _ in range(80)]
     scores = dict(rows_of(graph.page_rank(spark.createDataFrame(links, "source int, target int, weight int"))))
