@@ -3,16 +3,15 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmline.functions.codes import decode
 from firmline.sources.scratch import cached
 
-# The model's size: this many of the commonest trait values get an effect of their own. All others have none.
-_MAX_EFFECTS = 1000
 # The weight of the ridge penalty, in examples. It keeps the effects of rare values small.
 _PRIOR_EXAMPLES = 10.0
 
@@ -32,34 +31,34 @@ def is_held_out() -> Column:
 
 def learn_probability(examples: DataFrame, traits: Sequence[str], label: str) -> Column:
     """The probability that the boolean `label` is true, as an expression over the traits. A logistic regression."""
-    estimator = GeneralizedLinearRegression(family="binomial", tol=1e-4)
-    mean, log_odds = _fit(estimator, examples, traits, label)
+    cells = examples.groupBy(*traits, F.col(label).cast("double").alias("label")).agg(F.count("*").alias("size"))
+    mean, log_odds = _fit(LogisticRegression(standardization=False, tol=1e-5), cells, traits)
     return F.lit(mean) if log_odds is None else 1 / (1 + F.exp(-log_odds))
 
 
 def learn_value(examples: DataFrame, traits: Sequence[str], label: str) -> Column:
     """The expected value of `label`, as an expression over the traits. A linear regression."""
-    mean, value = _fit(LinearRegression(solver="normal", standardization=False), examples, traits, label)
+    cells = examples.groupBy(*traits).agg(F.avg(F.col(label).cast("double")).alias("label"), F.count("*").alias("size"))
+    mean, value = _fit(LinearRegression(standardization=False), cells, traits)
     return F.lit(mean) if value is None else value
 
 
 def _fit(
-    estimator: GeneralizedLinearRegression | LinearRegression, examples: DataFrame, traits: Sequence[str], label: str
+    estimator: LogisticRegression | LinearRegression, cells: DataFrame, traits: Sequence[str]
 ) -> tuple[float, Column | None]:
     """The label's mean, and the intercept plus the effect of each trait; None if the traits explain nothing.
 
-    The examples are first reduced to one weighted row per combination of traits. These carry all that the examples
-    would, so the register is read once however many iterations the solver needs.
+    `cells` are the examples reduced to combinations of traits, each with a `label` and a `size`. They carry all that
+    the examples would, so the register is read once however many iterations the solver needs. Every value that a
+    trait has among them gets an effect of its own.
     """
     terms = F.array(*(F.concat_ws("=", F.lit(trait), F.col(trait).cast("string")) for trait in traits))
-    cells = examples.groupBy(*traits).agg(F.avg(F.col(label).cast("double")).alias("label"), F.count("*").alias("size"))
     with cached(cells.select(terms.alias("terms"), "label", "size")) as cells:
         size, total, spread = cells.agg(F.sum("size"), F.expr("sum(size * label)"), F.var_pop("label")).first()
         mean = total / size if size else 0.0
         if not spread:
             return mean, None
-        uses = cells.select(F.explode("terms").alias("term"), "size").groupBy("term").agg(F.sum("size").alias("size"))
-        vocabulary = [row.term for row in uses.orderBy(F.desc("size"), "term").take(_MAX_EFFECTS)]
+        vocabulary = sorted(term for (term,) in cells.select(F.explode("terms")).distinct().collect())
         encoded = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(cells)
         model = estimator.setWeightCol("size").setRegParam(_PRIOR_EXAMPLES / size).fit(encoded)
     effects = dict(zip(vocabulary, model.coefficients.toArray().tolist()))

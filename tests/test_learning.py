@@ -1,5 +1,6 @@
 """The models, measured on data that they did not learn from."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,7 @@ from firmline.learning.closure import closure_risk
 from firmline.learning.forecast import forecast_creations
 from firmline.learning.harmonisation import harmonised_sector_series, trace_codes
 from firmline.learning.headcount import impute_headcount
-from firmline.learning.regression import is_held_out
+from firmline.learning.regression import is_held_out, learn_probability, learn_value
 from firmline.learning.typology import commune_typology
 from firmline.model.register import BAND, CREATED, START
 from firmline.queries.settings import PAST_DAY, RUN_DATE
@@ -190,3 +191,29 @@ def test_estimated_codes_come_close_to_hidden_recodings(large):
     errors.subtract(truth.values())
     misplaced = sum(map(abs, errors.values())) / 2
     assert misplaced < 0.25 * len(truth)
+
+
+def test_estimated_codes_come_close_to_a_planted_recoding(register):
+    """Each establishment is given its true current code. Half of them close before they are recoded."""
+    rng, history, truth = random.Random(1), [], Counter()
+    successors = {"10.1": ["A1"] * 7 + ["A2"] * 3, "20.1": ["A2", "B1"], "A1": "PPPQ", "A2": "QR", "B1": "S"}
+    for number in range(4000):
+        old = rng.choice(["10.1", "20.1"])
+        between = rng.choice(successors[old])
+        truth[newest := rng.choice(successors[between])] += 1
+        closing = [("1992-01-01", old, "F", None, "NAP")]
+        recodings = [("1993-01-01", between, "A", None, "NAF1993"), ("2008-01-01", newest)]
+        steps = [("1985-01-01", old, "A", None, "NAP"), *(closing if number % 2 else recodings)]
+        history += [period(str(number), *step) for step in steps]
+    folder = register(stock=[site(str(number)) for number in range(4000)], history=history)
+    series = harmonised_sector_series(folder.stock(), folder.history(), RUN_DATE).where("annee = 1990").collect()
+    assert sum(row.nb_estimated for row in series) == pytest.approx(2000)
+    assert {row.code_ape for row in series} == set(truth)
+    assert sum(abs(row.nb_active - truth[row.code_ape]) for row in series) / 2 < 0.05 * 2000
+
+
+@pytest.mark.parametrize("learn", [learn_probability, learn_value])
+def test_the_rarest_of_thousands_of_values_still_gets_an_effect(spark, learn):
+    examples = spark.range(100_010).selectExpr("id div 20 AS trait", "id >= 100000 AS outcome")
+    estimates = dict(rows_of(examples.select("trait", learn(examples, ["trait"], "outcome")).distinct()))
+    assert estimates.pop(5000) > 2 * max(estimates.values())
