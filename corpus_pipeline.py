@@ -2,18 +2,27 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder, which also holds
 `labels` and `benchmark`. Its result is written as Parquet and read again, so a lost executor costs part of one stage.
+
+To write the sequences with their token ids: `spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER`.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmline.llm.decontamination import drop_contaminated
+from firmline.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from firmline.llm.quality_classifier import drop_low_quality
-from firmline.llm.queries import fit_quality_model, packing_layout, read_table
+from firmline.llm.queries import END_ID, fit_quality_model, packing_layout, read_table
 from firmline.llm.secret_scan import redact_secrets
 from firmline.llm.simhash import drop_near_duplicates
+from firmline.session import build_session
 from firmline.sources.scratch import materialise
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects: null and wordless texts too, and everything if nothing is labelled."""
@@ -54,7 +63,25 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`, and return the last one's result."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Write the sequences that `run` lays out to a new folder, with their ids and padded with the end token."""
+    pieces = cut_pieces(_apply(STAGES[:-1], spark, sf_dir), END_ID)
+    assemble_sequences(pack_pieces(pieces), pad_id=END_ID).write.parquet(output)
+
+
+def _apply(stages: Sequence[tuple[str, Stage]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = materialise(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("data", help="the folder that holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    arguments = parser.parse_args()
+    write_sequences(build_session(), arguments.data, arguments.output)

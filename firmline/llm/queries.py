@@ -123,7 +123,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed. The model learns from the addresses that `URL_RULES` decide, and judges the rest."""
+    """Whether each page is allowed. The model learns from those that `URL_RULES` decide, and judges the rest."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     judged = judge_urls(pages, URL_RULES, fit_url_model(apply_url_rules(pages, URL_RULES)))
     return judged.select("page_id", "host", "path", "rule", "verdict", F.round("risk", 6).alias("risk"))

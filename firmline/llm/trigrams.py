@@ -23,7 +23,7 @@ ANY_TEXT: Query = frozenset({frozenset()})
 # Beyond this many alternatives a query is weakened, which lets more candidates through and loses none.
 _MAX_ALTERNATIVES = 64
 # What Java, which runs the patterns, reads differently from Python: nested classes, \v, octals and two flags.
-_JAVA_DIALECT = re.compile(r"\[\^?\]?(?:\\.|[^\]\\])*\[|&&|\\[v0]|\(\?[a-z-]*[ux]|\(\?[a-z-]*i\)[*+?{]")
+_JAVA_DIALECT = re.compile(r"\[\^?\]?(?:\\.|[^\]\\])*\[|&&|\\[v0]|\(\?[a-z-]*[ux]")
 _CHUNK_BYTES = 4096
 
 

@@ -1,7 +1,12 @@
 import pytest
+from hypothesis import HealthCheck, settings
 
 from firmline.llm.frames import BROADCAST_SETTING
 
+# Spark shares the machine with these tests, so the time that an example takes says nothing about it.
+settings.register_profile("untimed", deadline=None, suppress_health_check=[HealthCheck.too_slow], derandomize=True)
+settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def sample(data_root):

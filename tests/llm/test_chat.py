@@ -14,7 +14,8 @@ from tests.compare import in_order, rows_of
 from tests.llm.texts import ODD_TEXTS, prose, read_rows, with_extras
 
 TURNS = "conv_id long, turn long, role string, text string"
-TRICKY = st.lists(st.sampled_from(["<turn>", "</turn>", "<says>", "<", "\\", "\\3c;", "\n", "#", "😀", "a"])).map("".join)
+FRAGMENTS = ["<turn>", "</turn>", "<says>", "<", "\\", "\\3c;", "\n", "#", "😀", "a"]
+TRICKY = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 def looping(body):
@@ -54,15 +55,17 @@ def test_no_control_string_starts_inside_an_escaped_text(text):
 
 def test_constants_are_folded_away():
     source = "{{ upper(name) + '!' }} {% if size > 2 and not quiet %}big{% else %}small{% endif %}"
-    template = ChatTemplate(source + looping("{{ name if quiet else message.role }}"), (), {"name": "x", "size": 3, "quiet": 0})
-    role = Node("write", True, (Node("name", "message.role"),))
-    assert template.tree.children == (Node("text", "X! big"), Node("loop", children=(Node("sequence", children=(role,)),)))
+    source += looping("{{ name if quiet else message.role }}")
+    template = ChatTemplate(source, constants={"name": "x", "size": 3, "quiet": 0})
+    body = Node("sequence", children=(Node("write", True, (Node("name", "message.role"),)),))
+    assert template.tree.children == (Node("text", "X! big"), Node("loop", children=(body,)))
 
 
 def test_a_template_can_choose_and_count_and_be_rendered_in_parts():
     body = (
         "{{ loop.index }}{% if loop.first %}^{% elif message.role in ('a', 'b') %}~{% else %}={% endif %}"
-        "{% generation %}{{ title(trim(message.content)) or '-' }}{% generation %}.{% endgeneration %}{% endgeneration %}"
+        "{% generation %}{{ title(trim(message.content)) or '-' }}"
+        "{% generation %}.{% endgeneration %}{% endgeneration %}"
         "{{ '' if loop.last else ',' }}"
     )
     template, messages = ChatTemplate(f"[{looping(body)}]"), [("a", " hi "), ("b", ""), ("c", "yo")]

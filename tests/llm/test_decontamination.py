@@ -24,7 +24,8 @@ def hits_by_hand(documents, items):
             owners[words[at : at + 13]].add(item_id)
     sizes = set(map(len, owners))
     for doc_id, words in ((doc_id, words_of(text)) for doc_id, text in documents):
-        spans = [(at, at + size) for size in sizes for at in range(len(words) - size + 1) if words[at : at + size] in owners]
+        spans = [(at, at + size) for size in sizes for at in range(len(words) - size + 1)]
+        spans = [(start, end) for start, end in spans if words[start:end] in owners]
         positions = sorted({position for span in spans for position in range(*span)})
         yield doc_id, len(words), positions, sorted({item for start, end in spans for item in owners[words[start:end]]})
 
@@ -38,8 +39,8 @@ def assert_equals_brute_force(found, documents, items):
 
 
 def test_the_report_equals_brute_force(spark, sample):
-    documents, items = read_rows(sample, "documents", "doc_id", "text"), read_rows(sample, "benchmark", "item_id", "text")
-    expected = []
+    documents = read_rows(sample, "documents", "doc_id", "text")
+    items, expected = read_rows(sample, "benchmark", "item_id", "text"), []
     for doc_id, n_words, hit, found in hits_by_hand(documents, items):
         digest = sha256(",".join(sorted(map(str, found))).encode()).hexdigest()
         expected.append((doc_id, n_words, len(hit), len(found), digest, 20 * len(hit) >= max(n_words, 1)))
@@ -55,8 +56,9 @@ def test_no_passage_is_missed_where_hashes_tie_and_repeat(spark, corpus, either_
         return " ".join(rng.choices(["a", "B,", "é"], [12, 4, 1], k=size))
 
     items = [(number, babble(size)) for number, size in enumerate([*item_sizes] * 2)]
-    documents = [(number, f"{babble(number % 9)} {rng.choice(items)[1]} {babble(number % 40)}") for number in range(150)]
-    assert_equals_brute_force(find_contamination(corpus(documents), spark.createDataFrame(items, ITEMS)), documents, items)
+    documents = [(n, f"{babble(n % 9)} {rng.choice(items)[1]} {babble(n % 40)}") for n in range(150)]
+    found = find_contamination(corpus(documents), spark.createDataFrame(items, ITEMS))
+    assert_equals_brute_force(found, documents, items)
 
 
 def test_odd_rows_on_both_sides(spark, corpus):

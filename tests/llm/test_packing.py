@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from firmline.llm import queries
 from firmline.llm.packing import CostModel, assemble_sequences, balance, cut_pieces, pack_pieces
 from tests.compare import rows_of
-from tests.llm.test_tokens import plain_ids
-from tests.llm.texts import ODD_TEXTS, prose, read_rows, with_extras
+from tests.llm.texts import ODD_TEXTS, plain_ids, prose, read_rows, with_extras
 
 
 def sequence_fills(pieces, capacity):

@@ -1,10 +1,14 @@
+from collections import Counter
+from functools import partial
+from itertools import pairwise
+
 import pytest
 
 import corpus_pipeline
+from corpus_pipeline import STAGES
 from firmline.llm.queries import read_table
-from firmline.sources.scratch import materialise
-from tests.llm.test_tokens import plain_ids
-from tests.llm.texts import prose, with_extras
+from tests.compare import rows_of
+from tests.llm.texts import plain_ids, prose, with_extras
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Made up for the test; it opens nothing.
@@ -26,10 +30,11 @@ def folder(spark, tmp_path_factory):
     """A corpus of 120 labelled documents, of which every fourth is junk, followed by the planted ones."""
     path = str(tmp_path_factory.mktemp("corpus"))
     labelled = [prose(seed, 200) if seed % 4 else prose(seed, 200).replace(" ", " ### ") for seed in range(120)]
-    rows = [(number, text, None, None, text and len(text) or None) for number, text in enumerate([*labelled, *PLANTED.values()])]
+    rows = [(number, text, None, None, None) for number, text in enumerate([*labelled, *PLANTED.values()])]
+    labels = [(number, int(number % 4 > 0)) for number in range(120)]
     tables = {
-        "documents": with_extras(spark.createDataFrame([*rows, rows[1]], DOCUMENTS), "score component_id secrets start"),
-        "labels": spark.createDataFrame([(number, int(number % 4 > 0)) for number in range(120)], "doc_id long, quality int"),
+        "documents": with_extras(spark.createDataFrame([*rows, rows[1]], DOCUMENTS), "score root secrets start"),
+        "labels": spark.createDataFrame(labels, "doc_id long, quality int"),
         "benchmark": spark.createDataFrame([(1, prose(2000, 40))], "item_id long, text string"),
     }
     for name, table in tables.items():
@@ -37,27 +42,35 @@ def folder(spark, tmp_path_factory):
     return path
 
 
-def test_each_stage_acts_on_its_own_cases_and_on_nothing_else(spark, folder):
-    docs, names = read_table(spark, folder, "documents"), dict(enumerate(PLANTED, 120))
-    before, changed = docs.collect(), {}
-    for name, stage in corpus_pipeline.STAGES[:-1]:
-        result = materialise(stage(spark, docs, folder), name)
-        assert result.dtypes == docs.dtypes
-        after = result.collect()
-        changed[name] = {names.get(row.doc_id, row.doc_id) for row in before if before.count(row) != after.count(row)}
-        docs, before = result, after
-    assert changed == {
-        "quality_classifier": {*range(0, 120, 4), "junk", "null", "empty"},
-        "near_dedup": {1, "copy", "near copy"},
-        "decontamination": {"quoting"},
-        "secret_scan": {"leaking"},
-    }
-    assert all(row.n_chars == len(row.text) and "made-up" not in row.text for row in after)
+def test_each_stage_acts_on_its_own_cases_and_on_nothing_else(spark, folder, monkeypatch):
+    inputs, names = [], dict(enumerate(PLANTED, 120))
+
+    def watched(stage, session, docs, data_dir):
+        assert docs.dtypes == read_table(spark, folder, "documents").dtypes
+        inputs.append(Counter(docs.collect()))
+        return stage(session, docs, data_dir)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(watched, stage)) for name, stage in STAGES])
     packed = corpus_pipeline.run(spark, folder).groupBy("doc_id").sum("length")
-    assert dict(packed.collect()) == {row.doc_id: len(plain_ids(row.text)) + 1 for row in after}
+    assert [{names.get(row.doc_id, row.doc_id) for row in before - after} for before, after in pairwise(inputs)] == [
+        {*range(0, 120, 4), "junk", "null", "empty"},
+        {1, "copy", "near copy"},
+        {"quoting"},
+        {"leaking"},
+    ]
+    assert inputs[-1].total() == 92 and all(len(row.text) == row.n_chars for row in inputs[-1])
+    assert not any("made-up" in row.text for row in inputs[-1])
+    assert dict(packed.collect()) == {row.doc_id: len(plain_ids(row.text)) + 1 for row in inputs[-1]}
+
+
+def test_the_written_sequences_are_those_of_the_layout(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", STAGES[-1:])
+    corpus_pipeline.write_sequences(spark, folder, f"{tmp_path}/sequences")
+    written = spark.read.parquet(f"{tmp_path}/sequences").select("sequence_id", "n_tokens")
+    assert rows_of(written) == rows_of(corpus_pipeline.run(spark, folder).groupBy("sequence_id").sum("length"))
 
 
-@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+@pytest.mark.parametrize(("name", "stage"), STAGES)
 def test_each_stage_takes_no_rows_and_null_rows(spark, folder, name, stage):
     assert stage(spark, spark.createDataFrame([], DOCUMENTS), folder).isEmpty()
     left = stage(spark, spark.createDataFrame([(None,) * 5] * 2, DOCUMENTS), folder).count()

@@ -29,7 +29,8 @@ def test_held_out_documents_are_classified_well(spark, sample):
 
 def test_held_out_labels_have_no_effect_on_the_model(spark, sample, tmp_path):
     flipped = F.when(queries.is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
-    queries.read_table(spark, sample, "labels").withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = queries.read_table(spark, sample, "labels")
+    labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     documents = queries.read_table(spark, sample, "documents")
     first, second = (queries.fit_quality_model(documents, folder) for folder in (sample, str(tmp_path)))
     assert np.array_equal(first.labels, second.labels) and np.allclose(first.vectors, second.vectors)
@@ -38,8 +39,8 @@ def test_held_out_labels_have_no_effect_on_the_model(spark, sample, tmp_path):
 def test_blocked_scores_equal_a_search_one_document_at_a_time(corpus, model):
     texts = [f"{prose(seed, seed % 50)} {junk(seed, 25)}" for seed in range(600)]
     assert model.vectors.shape == (60, 16)
-    for doc_id, score in classify_quality(corpus(enumerate(texts)).coalesce(1), model).select("doc_id", "score").collect():
-        vector = term_vector(texts[doc_id].encode()) @ model.projection
+    for _, text, score, _ in classify_quality(corpus(enumerate(texts)).coalesce(1), model).collect():
+        vector = term_vector(text.encode()) @ model.projection
         votes = sorted(zip(model.vectors @ vector / np.linalg.norm(vector), model.labels), reverse=True)[:30]
         weighted = [(cosine**8, label) for cosine, label in votes if cosine > 0]
         assert score == pytest.approx(sum(w * label for w, label in weighted) / sum(w for w, _ in weighted), abs=1e-6)
@@ -67,4 +68,5 @@ def test_tied_neighbours_all_vote_and_unusable_labels_are_left_out(spark, corpus
 def test_empty_tables(spark, corpus, model):
     assert classify_quality(corpus([]), model).isEmpty()
     untaught = fit_neighbour_model(corpus([]), spark.createDataFrame([], LABELS))
-    assert rows_of(classify_quality(corpus([(1, "word"), (2, None)]), untaught)) == [(1, "word", 0.5, 0), (2, None, 0, 0)]
+    scored = classify_quality(corpus([(1, "word"), (2, None)]), untaught)
+    assert rows_of(scored) == [(1, "word", 0.5, 0), (2, None, 0, 0)]

@@ -47,7 +47,8 @@ def test_the_binomial_quantile_is_exact(spark):
 
     sizes = [0, 1, 89, 90, 500, 20_000]
     trials = spark.createDataFrame([(size,) for size in sizes], "n long")
-    assert rows_of(trials.select("n", binomial_quantile(F.col("n"), 0.05, 0.01))) == [(n, by_fractions(n)) for n in sizes]
+    quantiles = trials.select("n", binomial_quantile(F.col("n"), 0.05, 0.01))
+    assert rows_of(quantiles) == [(n, by_fractions(n)) for n in sizes]
 
 
 def test_cutoffs_keep_their_promise_in_every_stratum_however_tempting_stricter_ones_are(spark):

@@ -61,7 +61,7 @@ def test_the_manifest_balances_bytes_and_keeps_copies_together(spark, sample):
 
 def test_a_tree_of_blocks_offsets_heavy_groups_and_isolates_a_hot_one(spark, without_broadcasts):
     group = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 20 == 1, -2).otherwise(F.col("id"))
-    rows = spark.range(30_000).select(F.col("id").alias("doc_id"), group.alias("key"), F.pmod(F.hash("id"), 900).alias("n"))
+    rows = spark.range(30_000).withColumns({"doc_id": F.col("id"), "key": group, "n": F.pmod(F.hash("id"), 900)})
     sharded = assign_shards(rows, 8, size=F.col("n"), group="key", block_size=128).toPandas()
     hot, *others = sorted(sharded.groupby("shard").n.sum(), reverse=True)
     assert hot == sharded[sharded.key == -1].n.sum() and max(others) < 1.002 * min(others)

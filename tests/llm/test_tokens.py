@@ -1,44 +1,30 @@
 import math
-import os
 from collections import Counter
 from fractions import Fraction
-from functools import cache
-from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
 from firmline.llm import queries
 from firmline.llm.token_counts import length_histogram, length_quantiles, totals, truncated_totals
-from firmline.llm.tokenizer import DEFAULT_FILE, Encoder
+from firmline.llm.tokenizer import DEFAULT_FILE
 from tests.compare import rows_of
-from tests.llm.texts import ODD_TEXTS, prose, read_rows, with_extras
+from tests.llm.texts import ODD_TEXTS, encoder, plain_ids, prose, read_rows, with_extras
 
 
-@cache
-def loaded(name):
-    definition = Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
-    return Tokenizer.from_str(definition), Encoder(definition)
-
-
-def plain_ids(text, name=DEFAULT_FILE):
-    return loaded(name)[0].encode(text or "", add_special_tokens=False).ids
-
-
-@settings(deadline=None, max_examples=500)
+@settings(max_examples=500)
 @given(st.lists(st.sampled_from([" ", "  ", "\n", "'s", "'LL", "the", "12", "\x1c", "\x85"]) | st.text(max_size=3)))
 def test_any_text_gets_the_ids_of_its_tokenizer(pieces):
     text = "".join(pieces)
-    assert loaded(DEFAULT_FILE)[1].encode(text).tolist() == plain_ids(text)
+    assert encoder(DEFAULT_FILE).encode(text).tolist() == plain_ids(text)
 
 
 @pytest.mark.parametrize("name", [DEFAULT_FILE, "word_bpe_49k.json"])
 def test_odd_and_very_long_texts_get_the_ids_of_their_tokenizer(name):
     long_texts = [prose(1, 30_000).replace(". ", ".  \n\n "), "a" + " " * 1_100_000 + "b"]
     for text in [*ODD_TEXTS, "before <|endoftext|> after", *long_texts]:
-        assert loaded(name)[1].encode(text).tolist() == plain_ids(text, name)
+        assert encoder(name).encode(text).tolist() == plain_ids(text, name)
 
 
 def test_the_report_equals_a_count_by_hand(spark, sample):
@@ -63,9 +49,9 @@ def test_the_histogram_answers_for_any_limit_and_share(corpus):
     histogram = length_histogram(with_extras(corpus((1, text) for text in texts), "length n_documents"))
     lengths, limits = sorted(len(plain_ids(text)) for text in texts), [0, 1, 17, 2048, 10**12]
     assert rows_of(totals(histogram)) == [(100, sum(lengths))]
+    kept = {limit: sum(min(length, limit) for length in lengths) for limit in limits}
     assert rows_of(truncated_totals(histogram, limits)) == [
-        (limit, sum(min(n, limit) for n in lengths), sum(max(n - limit, 0) for n in lengths), sum(n > limit for n in lengths))
-        for limit in limits
+        (limit, kept[limit], sum(lengths) - kept[limit], sum(length > limit for length in lengths)) for limit in limits
     ]
     shares = ["0", "0.07", "0.5", "0.97", "0.975", "1"]
     assert rows_of(length_quantiles(histogram, list(map(float, shares)))) == [

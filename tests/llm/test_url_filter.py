@@ -62,8 +62,9 @@ def test_the_model_judges_unseen_hosts_and_paths(spark, model):
 
 def test_a_rule_overrules_the_model_and_odd_rows_get_verdicts(spark, model):
     urls = ["http://bigcasino.test/", "http://bigcasino.other/", *CASES, None, "http://a.test/" + "long/" * 20_000]
-    pages = with_extras(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), "risk features row host")
-    verdicts = [row[1] for row in rows_of(judge_urls(pages, [UrlRule(ALLOW, "test")], model).select("page_id", "verdict"))]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    judged = judge_urls(with_extras(pages, "risk features row host"), [UrlRule(ALLOW, "test")], model)
+    verdicts = [verdict for _, verdict in rows_of(judged.select("page_id", "verdict"))]
     assert verdicts[:2] == [ALLOW, BLOCK] and len(verdicts) == len(urls) and set(verdicts) == {ALLOW, BLOCK}
 
 
@@ -79,7 +80,7 @@ def test_no_pages_give_no_verdicts(spark, model):
 
 
 def test_the_report_judges_every_page_and_its_model_agrees_with_the_rules(spark, sample):
-    verdicts = queries.url_verdicts(spark, sample)
-    assert verdicts.where(F.col("verdict").isin(ALLOW, BLOCK)).count() == queries.read_table(spark, sample, "pages").count()
+    verdicts, pages = queries.url_verdicts(spark, sample), queries.read_table(spark, sample, "pages")
+    assert verdicts.where(F.col("verdict").isin(ALLOW, BLOCK)).count() == pages.count()
     agrees = ((F.col("risk") > 0.5) == (F.col("verdict") == BLOCK)).cast("int")
     assert verdicts.where("rule IS NOT NULL").agg(F.avg(agrees)).first()[0] > 0.98

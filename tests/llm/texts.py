@@ -1,12 +1,18 @@
 """Texts for the tests. All are made up, and some are odd on purpose."""
 
+import os
 import random
 import re
 import string
+from functools import cache
+from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+
+from firmline.llm.tokenizer import DEFAULT_FILE, Encoder
 
 ODD_TEXTS = [None, "", " \t\n\v\f\r", "one", "Two Words", "ÉCOLE İ K ß", "a\u00a0b\u2028c\x85d\x00e", "😀 😀 𝒳 \ufeff"]
 
@@ -29,6 +35,16 @@ def lower_ascii(text: str | None) -> str:
     return (text or "").translate(_LOWER_ASCII)
 
 
+@cache
+def encoder(name: str, build=Encoder):
+    return build(Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8"))
+
+
+def plain_ids(text: str | None, name: str = DEFAULT_FILE) -> list[int]:
+    """The ids that `tokenizers` itself gives."""
+    return encoder(name, Tokenizer.from_str).encode(text or "", add_special_tokens=False).ids
+
+
 def read_rows(folder: str, table: str, *columns: str) -> list[tuple]:
     return list(zip(*pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pydict().values()))
 
