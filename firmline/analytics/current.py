@@ -61,8 +61,13 @@ def top_sectors(fact: DataFrame, activities: DataFrame, k: int = 10) -> DataFram
 
 def top_communes(fact: DataFrame, communes: DataFrame, k: int = 10, by_code: bool = False) -> DataFrame:
     """The commune names with the most active establishments. Namesakes count as one, unless `by_code` is set."""
+    return rank_communes(count_active(fact, "code_commune"), communes, k, by_code)
+
+
+def rank_communes(counts: DataFrame, communes: DataFrame, k: int = 10, by_code: bool = False) -> DataFrame:
+    """`top_communes`, from the `nb_etablissements` of each `code_commune`."""
     identity = ["libelle_commune", "code_commune"] if by_code else ["libelle_commune"]
-    named = communes.join(count_active(fact, "code_commune"), "code_commune").groupBy(*identity)
+    named = communes.join(counts, "code_commune").groupBy(*identity)
     totals = named.agg(F.sum("nb_etablissements").alias("nb_etablissements"), F.count("*").alias("nb_communes"))
     return top_k(totals, [F.desc("nb_etablissements"), *identity], k)
 

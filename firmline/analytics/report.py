@@ -7,27 +7,33 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmline.analytics.current import most_versioned, top_communes
-from firmline.analytics.past import sector_evolution
+from firmline.analytics.current import most_versioned, rank_communes
 from firmline.functions.validity import is_active
 from firmline.model.star import DIM_ACTIVITY, DIM_COMMUNE, FACT, TableSpec
-from firmline.operators.keyed import count_by
 from firmline.operators.ranking import top_k
+from firmline.sources.scratch import materialise
 
 
 def analysis_report(star: Mapping[TableSpec, DataFrame], past_day: date, k: int = 10) -> DataFrame:
     """A `figure` per `section` and `item`.
 
     The sections are the totals, then the `k` leading sectors and communes, the sectors' greatest gains and losses
-    since `past_day`, and the establishments with the most versions.
+    since `past_day`, and the establishments with the most versions. The fact is read twice: once for the last
+    section, and once for counts by sector and by commune that serve all others.
     """
     fact = star[FACT]
     totals = {"nb_actifs": is_active(), "total_rows": F.lit(True), "null_valid_to": F.col("valid_to").isNull()}
-    sectors = sector_evolution(fact, past_day, star[DIM_ACTIVITY])
+    figures = (F.count_if(test).alias(name) for name, test in {**totals, "nb_past": is_active(past_day)}.items())
+    cells = fact.groupingSets([["code_ape"], ["code_commune"]], "code_ape", "code_commune")
+    cells = materialise(cells.agg((F.grouping("code_ape") == 0).alias("is_sector"), *figures), "report")
+    sums = cells.where("is_sector").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in totals))
+    active = cells.where(F.col("nb_actifs") > 0).withColumn("evolution", F.col("nb_actifs") - F.col("nb_past"))
+    sectors = active.join(star[DIM_ACTIVITY], "code_ape", "left_semi")
+    communes = rank_communes(active.withColumnRenamed("nb_actifs", "nb_etablissements"), star[DIM_COMMUNE], k)
     sections = {
-        "totals": count_by(fact, [], totals).unpivot([], list(totals), "item", "figure"),
-        "sectors": top_k(sectors, [F.desc("nb_current"), "code_ape"], k).select("code_ape", "nb_current"),
-        "communes": top_communes(fact, star[DIM_COMMUNE], k).select("libelle_commune", "nb_etablissements"),
+        "totals": sums.unpivot([], list(totals), "item", "figure"),
+        "sectors": top_k(sectors, [F.desc("nb_actifs"), "code_ape"], k).select("code_ape", "nb_actifs"),
+        "communes": communes.select("libelle_commune", "nb_etablissements"),
         "gains": top_k(sectors, [F.desc("evolution"), "code_ape"], k).select("code_ape", "evolution"),
         "losses": top_k(sectors, ["evolution", "code_ape"], k).select("code_ape", "evolution"),
         "versions": most_versioned(fact, k).select("siret", "nb_versions"),

@@ -32,7 +32,7 @@ from firmline.model.register import (
 )
 from firmline.model.star import TRACKED
 from firmline.operators.keyed import greatest_per_key
-from firmline.operators.skew import lookup_join, selective_join
+from firmline.operators.skew import lookup_join, route_hot_keys, selective_join
 from firmline.operators.versioning import CloseOn, build_versions
 
 PERIOD_KEY = ("siret", "date_debut")
@@ -108,19 +108,31 @@ def daily_periods(periods: DataFrame, run_date: date, names: Sequence[str] = TRA
 
     Of several, the one that ends last wins, and then the greatest by each attribute in turn.
     """
-    return _best_periods(periods, run_date, names, PERIOD_KEY)
+    return _best(_candidates(periods, run_date, names), PERIOD_KEY).drop("_end")
+
+
+def daily_timelines(periods: DataFrame, run_date: date, names: Sequence[str] = TRACKED) -> DataFrame:
+    """`daily_periods`, partitioned by establishment for the windows and joins that follow. `periods` should be a scan.
+
+    Only hot establishments are reduced by day beforehand. All others take a single shuffle and a single sort.
+    """
+    rows = _candidates(periods, run_date, names)
+    thinned = route_hot_keys(rows, ["siret"], ordinary=lambda some: some, hot=lambda some: _best(some, PERIOD_KEY))
+    return _best(thinned.repartition("siret"), PERIOD_KEY).drop("_end")
 
 
 def latest_usable_periods(periods: DataFrame, run_date: date, names: Sequence[str] = TRACKED) -> DataFrame:
     """Each establishment's last period among `daily_periods`, found with a single shuffle."""
-    return _best_periods(periods, run_date, names, ("siret",))
+    return _best(_candidates(periods, run_date, names), ["siret"]).drop("_end")
 
 
-def _best_periods(periods: DataFrame, run_date: date, names: Sequence[str], key: Sequence[str]) -> DataFrame:
+def _candidates(periods: DataFrame, run_date: date, names: Sequence[str]) -> DataFrame:
     dates = [F.col(START).alias("date_debut"), end_number(END).alias("_end")]
-    rows = usable(periods, run_date).select("siret", *dates, *attributes(*names))
-    order = [name for name in rows.columns if name not in key]
-    return greatest_per_key(rows, key, order).drop("_end")
+    return usable(periods, run_date).select("siret", *dates, *attributes(*names))
+
+
+def _best(candidates: DataFrame, key: Sequence[str]) -> DataFrame:
+    return greatest_per_key(candidates, key, [name for name in candidates.columns if name not in key])
 
 
 def latest_periods(history: DataFrame) -> DataFrame:
@@ -143,11 +155,11 @@ def versions_from_sources(
     A change in a `tracked` attribute opens a version; `carried` attributes are taken from its first period.
     Periods are reduced to one per day first, so the join meets no hot key and shares its shuffle with the windows.
     """
-    periods = daily_periods(history, run_date, [*tracked, *carried]).join(public_sites(stock), "siret")
+    periods = daily_timelines(history, run_date, [*tracked, *carried]).join(public_sites(stock), "siret")
     return build_versions(periods, "siret", "date_debut", tracked, close_on)
 
 
 def versions_from_staging(staging: DataFrame, run_date: date, close_on: CloseOn = CloseOn.NEXT_VERSION) -> DataFrame:
     """The versions of the staged establishments: the fact's columns, and the `edition` of each activity code."""
-    periods = daily_periods(staging, run_date, [*TRACKED, "edition", "code_commune", "code_tranche"])
+    periods = daily_timelines(staging, run_date, [*TRACKED, "edition", "code_commune", "code_tranche"])
     return build_versions(periods, "siret", "date_debut", TRACKED, close_on).drop("nb_periods")
