@@ -1,13 +1,14 @@
-"""Ties between establishments: a firm's moves from site to site, and firms that share an address."""
+"""Ties between establishments: a firm's head office, its moves from site to site, and shared addresses."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmline.functions.codes import department_of
 from firmline.functions.dates import in_calendar
 from firmline.model.codes import ACTIVE, CLOSED, WITHHELD
-from firmline.model.register import ADDRESS_COLUMNS, COMMUNE, CREATED, START, STATE
+from firmline.model.register import ADDRESS_COLUMNS, COMMUNE, CREATED, HEAD_OFFICE, START, STATE
 from firmline.operators.asof import running_at
 from firmline.operators.constraints import any_of
 from firmline.operators.graph import connected_groups, follow_chains
@@ -16,6 +17,28 @@ from firmline.plans.periods import public_stock
 
 # A closure is taken for a move if the firm opens another site within this many days.
 MAX_GAP_DAYS = 30
+NO_HEAD_OFFICE = "none"
+
+
+def head_office_dependence(stock: DataFrame) -> DataFrame:
+    """Each department's publishable, active establishments by the department of their firm's head office.
+
+    Per `code_departement` and `head_departement`, it gives `nb_active`, their `nb_firms` and their `share` of the
+    department. A head office counts whatever its state, and of several the one with the smallest number. Sites are
+    counted per firm and department first, so the largest firm brings one row per department to its window.
+    """
+    department = department_of(COMMUNE).alias("code_departement")
+    cells = public_stock(stock).groupBy("siren", department)
+    cells = cells.agg(
+        F.count_if(F.col(STATE) == ACTIVE).alias("nb_active"),
+        F.min(F.when(F.col(HEAD_OFFICE) & F.col("siren").isNotNull(), F.col("siret"))).alias("head_siret"),
+    )
+    same_firm, same_department = Window.partitionBy("siren"), Window.partitionBy("code_departement")
+    seat = F.coalesce(F.min_by("code_departement", "head_siret").over(same_firm), F.lit(NO_HEAD_OFFICE))
+    placed = cells.withColumn("head_departement", seat).where(F.col("nb_active") > 0)
+    pairs = placed.groupBy("code_departement", "head_departement")
+    pairs = pairs.agg(F.sum("nb_active").alias("nb_active"), F.count("siren").alias("nb_firms"))
+    return pairs.withColumn("share", F.col("nb_active") / F.sum("nb_active").over(same_department))
 
 
 def relocations(stock: DataFrame, run_date: date, max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:

@@ -17,12 +17,14 @@ from firmline.model.star import DIM_ACTIVITY, DIM_BAND, DIM_COMMUNE, FACT, STAR
 from firmline.operators.versioning import CloseOn
 from firmline.plans import extracts, load, maintenance, serving
 from firmline.plans.deliveries import VersionKeeper, apply_deliveries
+from firmline.plans.revisions import RevisionLog, log_deliveries
 from firmline.plans.warehouse import Warehouse
 from firmline.quality import fact_checks, profile
-from firmline.quality.audit import IntegrityError, audit_star, refuse_breaches, report_breaches
+from firmline.quality.audit import Breaches, IntegrityError, audit_star, refuse_breaches, report_breaches
 from firmline.queries.catalogue import named_queries
 from firmline.queries.settings import PAST_DAY
 from firmline.session import build_session
+from firmline.sources import files
 from firmline.sources.database import Database
 from firmline.sources.register import (
     SourceError,
@@ -82,7 +84,8 @@ ARGUMENTS = {
     "territories": {"nargs": "*", "help": "department codes or ARA, each measured apart"},
     "siret": {"help": "the establishment's number"},
     "statement": {"help": "a Spark SQL query"},
-    "table": {"help": "a table's folder, or its name with --from-database"},
+    "table": {"help": "a table's folder, any Parquet file or folder, or a table's name with --from-database"},
+    "namespace": {"help": "the catalog's database in which the star is named"},
     "name": {"help": "one of the names that the command `queries` lists"},
     "job": {"choices": STREAM_JOBS},
     "question": {"choices": QUESTIONS, "metavar": "QUESTION", "help": "one of %(choices)s"},
@@ -104,7 +107,7 @@ ARGUMENTS = {
     "--strict": {"action": "store_true", "help": "publish no fact that breaks a rule"},
     "--max-loss": {"type": float, "help": "publish no fact whose key figures fall by more than this share"},
     "--from-database": {"action": "store_true", "help": "read from the database in spark.firmline.jdbc.url"},
-    "--split-on": {"nargs": 3, "metavar": ("COLUMN", "LOW", "HIGH"), "help": "read a database in parallel by ranges"},
+    "--split-on": {"metavar": "COLUMN", "help": "read a database in parallel, by ranges of a date or number"},
     "--rows": {"type": int, "default": 100, "help": "how many rows of a result to print; %(default)s"},
 }
 
@@ -149,6 +152,14 @@ def deliver(spark: SparkSession, args: Namespace) -> DataFrame:
     return apply_deliveries(keeper, read_source(spark, args.updates, UPDATES_SCHEMA))
 
 
+@command("--stock", "--history", "--updates", "--output")
+def log_revisions(spark: SparkSession, args: Namespace) -> str:
+    """Extend a log of when each version entered and left the fact, by the deliveries that it lacks."""
+    log, updates = RevisionLog(spark, args.output), read_source(spark, args.updates, UPDATES_SCHEMA)
+    log_deliveries(log, read_stock(spark, args.stock), read_history(spark, args.history), updates)
+    return f"the last load logged is that of {log.last_load()}"
+
+
 @command("--warehouse", optional=["--run-date"])
 def create(spark: SparkSession, args: Namespace) -> DataFrame:
     """Create the star's missing tables, and extend the calendar to the run date."""
@@ -166,8 +177,7 @@ def reset(spark: SparkSession, args: Namespace) -> DataFrame:
 @command("--warehouse", optional=["--run-date"])
 def audit(spark: SparkSession, args: Namespace) -> str:
     """Count the breaches of the star's rules, and fail if there are any."""
-    star = args.warehouse.read()
-    refuse_breaches(report_breaches(audit_star(star[FACT], star, args.run_date)))
+    refuse_breaches(_breaches(args))
     return "no rule is broken"
 
 
@@ -179,9 +189,12 @@ def repair(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 @command("--stock", "--warehouse")
-def purge(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Erase from the warehouse the establishments that may no longer be published."""
-    return maintenance.purge_restricted(args.warehouse, read_stock(spark, args.stock)).orderBy("code_departement")
+def purge(spark: SparkSession, args: Namespace) -> str:
+    """Erase the establishments that may no longer be published, and list the folders that still hold their rows."""
+    stock = read_stock(spark, args.stock)
+    maintenance.purge_restricted(args.warehouse, stock).orderBy("code_departement").show(args.rows, truncate=False)
+    folders = maintenance.folders_with_erased_rows(args.warehouse, stock)
+    return "\n".join(["to complete the erasure, remove:", *folders]) if folders else "no erased row is left on disk"
 
 
 @command("--stock", "--history", optional=["scope"])
@@ -230,31 +243,44 @@ def timeline(spark: SparkSession, args: Namespace) -> DataFrame:
 @command("statement", "--warehouse")
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run SQL on the star's tables and views."""
-    serving.publish_views(args.warehouse)
+    serving.name_for_session(args.warehouse)
     return spark.sql(args.statement)
 
 
-@command("--warehouse", optional=["--run-date"])
+@command("namespace", "--warehouse")
+def serve(spark: SparkSession, args: Namespace) -> str:
+    """Name the star and its views in the catalog from now on, and print the folders that the names stand for."""
+    args.warehouse.serve_as(args.namespace)
+    return "\n".join(folder for spec in STAR for folder in args.warehouse.served_copy(spec).folders())
+
+
+@command("--warehouse")
 def publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy the star into the database in spark.firmline.jdbc.url."""
-    return serving.publish_to_database(args.warehouse.read(STAR), Database.from_settings(spark), args.run_date)
+    return serving.publish_to_database(args.warehouse.read(STAR), Database.from_settings(spark))
 
 
 @command("--warehouse", optional=["--run-date"])
 def restore(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Replace the star by the one in the database in spark.firmline.jdbc.url, faults included."""
-    args.warehouse.restore(serving.read_from_database(STAR, Database.from_settings(spark), args.run_date))
+    """Replace the star by the one in the database in spark.firmline.jdbc.url, and report its faults."""
+    args.warehouse.restore(serving.read_from_database(STAR, Database.from_settings(spark)))
+    _breaches(args)
     return args.warehouse.sizes()
 
 
 @command("table", "--output", optional=["--from-database", "--split-on"])
 def export(spark: SparkSession, args: Namespace) -> str:
-    """Export a table as ZSTD Parquet with camel-case column names, and print where its files are."""
+    """Export a table as ZSTD Parquet with camel-case column names, in place of an earlier export."""
     if args.from_database:
         rows = Database.from_settings(spark).read(args.table, args.split_on)
+    elif not files.matching_names(spark, args.table):
+        raise FileNotFoundError(f"there is nothing at {args.table}")
+    elif f"{files.qualified(spark, args.output)}/".startswith(f"{files.qualified(spark, args.table)}/"):
+        raise ValueError(f"{args.output} lies within the table that is exported")
     else:
-        rows = Table(spark, args.table).read()
-    return extracts.export_table(rows, args.output).folders()[0]
+        table = Table(spark, args.table)
+        rows = table.read() if table.exists() else spark.read.parquet(args.table)
+    return f"{extracts.export_table(rows, args.output).count()} rows exported"
 
 
 @command("--stock", "--output", optional=["scope"])
@@ -272,10 +298,9 @@ def extract_history(spark: SparkSession, args: Namespace) -> int:
 
 @command("--warehouse")
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite each table that has several loads as one."""
+    """Gather the rows that appends have left in many folders."""
     for table in args.warehouse.tables():
-        if len(table.folders()) > 1:
-            table.compact()
+        table.compact()
 
 
 @command("--warehouse")
@@ -330,6 +355,11 @@ def _saved(result: DataFrame, folder: str | None) -> DataFrame:
     return table.read()
 
 
+def _breaches(args: Namespace) -> Breaches:
+    star = args.warehouse.read(STAR)
+    return report_breaches(audit_star(star[FACT], star, args.run_date))
+
+
 def _sources(spark: SparkSession, args: Namespace) -> Sources:
     fallback = [SourcePair("fallback", *args.fallback)] if args.fallback else []
     return open_first_complete(spark, [SourcePair("primary", args.stock, args.history), *fallback])

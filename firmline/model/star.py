@@ -83,3 +83,8 @@ TRACKED = ("code_ape", "etat")
 CODE_DIMENSIONS = (DIM_COMMUNE, DIM_ACTIVITY, DIM_BAND)
 DIMENSIONS = (DIM_DATE, *CODE_DIMENSIONS)
 STAR = (*DIMENSIONS, FACT)
+
+CURRENT_VIEW = "v_etablissement_courant"
+ACTIVE_VIEW = "v_etablissement_actif"
+# The views of the fact, each with the condition on its rows.
+VIEWS = {CURRENT_VIEW: "is_current", ACTIVE_VIEW: f"is_current AND etat = '{ACTIVE}'"}

@@ -7,8 +7,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmline.operators.skew import lookup_join
-
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether one of the conditions holds; false if there are none."""
@@ -49,6 +47,9 @@ def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def flag_orphans(rows: DataFrame, dimension: DataFrame, column: str, flag: str) -> DataFrame:
-    """Add `flag`: whether the row's value in `column` is no key of the dimension. A null passes."""
-    joined = lookup_join(rows, dimension.select(column, F.lit(False).alias(flag)), [column], "left")
+    """Add `flag`: whether the row's value in `column` is no key of the dimension. A null passes.
+
+    A key that the dimension repeats doubles no row. Spark broadcasts the keys, or else splits the hot ones itself.
+    """
+    joined = rows.join(dimension.select(column, F.lit(False).alias(flag)).distinct(), column, "left")
     return joined.withColumn(flag, F.coalesce(flag, F.col(column).isNotNull()))

@@ -1,10 +1,12 @@
 """Keeping the fact current between two releases, from a feed of new, back-dated and corrected periods.
 
 A late period can split a version or merge two, so the versions alone are not enough to apply it. The periods are
-kept beside the fact, and each establishment that an update touches has its whole history built again.
+kept beside the fact, and each establishment that an update touches has its whole history built again. A period that
+starts after the run date is kept too, marked `is_pending`, and enters the fact once a run reaches its day.
 """
 
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,35 +14,49 @@ from pyspark.sql import functions as F
 from firmline.analytics.current import control_totals
 from firmline.functions.dates import day_literal
 from firmline.functions.scope import COUNTRY, Scope
-from firmline.model.register import START
+from firmline.model.register import BAND, COMMUNE, COMMUNE_LABEL, START
 from firmline.model.star import DIM_DATE, FACT, TRACKED
-from firmline.operators.keyed import greatest_per_key
+from firmline.operators.keyed import greatest_per_key, with_key_in
 from firmline.operators.versioning import build_versions
 from firmline.plans.dimensions import dimension_rows
-from firmline.plans.periods import (
-    PERIOD_KEY,
-    attributes,
-    daily_periods,
-    public_sites,
-    public_stock,
-    stage_periods,
-    usable,
-)
+from firmline.plans.periods import PERIOD_KEY, attributes, daily_periods, public_stock, usable
 from firmline.plans.warehouse import Warehouse
-from firmline.sources.scratch import materialise
+from firmline.sources.scratch import cached, materialise, scratch_folder
+from firmline.sources.table import Table, bucketed
 
 # Of two declarations for the same period, the later one wins. The history's periods have neither value and lose.
 PRECEDENCE = ("declared_at", "update_id")
 
+_SITE_COLUMNS = (COMMUNE, COMMUNE_LABEL, BAND)
 
-def declared_periods(updates: DataFrame, run_date: date) -> DataFrame:
-    """The usable updates in the warehouse's vocabulary. This works on a stream too."""
+
+def declared_periods(updates: DataFrame, run_date: date, *others: Column | str) -> DataFrame:
+    """The usable updates in the warehouse's vocabulary, with any other columns. This works on a stream too."""
     start = F.col(START).alias("date_debut")
-    return usable(updates, run_date).select("siret", start, *PRECEDENCE, *attributes(*TRACKED))
+    return usable(updates, run_date).select("siret", start, *PRECEDENCE, *attributes(*TRACKED), *others)
+
+
+def released_periods(history: DataFrame) -> DataFrame:
+    """One period of a release per establishment and day, future days included, as if declared before any update."""
+    undeclared = {"declared_at": F.lit(None).cast("timestamp_ntz"), "update_id": F.lit(None).cast("long")}
+    return daily_periods(history, date.max, [*TRACKED, "edition"]).withColumns(undeclared)
+
 
+def delivery_days(updates: DataFrame) -> list[date]:
+    """The days of the deliveries, oldest first. Deliveries are monthly, so there are few."""
+    return sorted(day for (day,) in updates.select("delivery_date").distinct().collect())
 
-def _versions_of(periods: DataFrame) -> DataFrame:
-    return build_versions(periods, "siret", "date_debut", TRACKED).select(*FACT.columns)
+
+def rebase_periods(warehouse: Warehouse, staged: DataFrame, recomputed: DataFrame, run_date: date) -> None:
+    """Make later updates to the `recomputed` establishments apply to their `staged` periods.
+
+    The release takes the place of what had been applied to them, but not of updates that are still pending. All other
+    establishments keep their periods and updates.
+    """
+    released = _marking_pending(released_periods(staged), run_date)
+    ahead = warehouse.periods.read().where("is_pending AND update_id IS NOT NULL")
+    periods = greatest_per_key(with_key_in(released.unionByName(ahead), recomputed, ["siret"]), PERIOD_KEY, PRECEDENCE)
+    warehouse.periods.replace_keys(materialise(periods, "periods"), ["siret"])
 
 
 class VersionKeeper:
@@ -48,49 +64,64 @@ class VersionKeeper:
 
     def __init__(self, warehouse: Warehouse, stock: DataFrame, run_date: date, scope: Scope = COUNTRY):
         self.warehouse = warehouse
-        self.stock = public_stock(stock, scope)
-        self.sites = public_sites(self.stock)
+        self.stock = public_stock(stock, scope).select("siret", *_SITE_COLUMNS)
         self.run_date = run_date
 
     def start_from(self, history: DataFrame) -> None:
-        """Write the history's periods and their versions, unless that has been done since the last load or reset."""
+        """Write the history's periods and their versions.
+
+        If that has been done since the last rebuild or reset, apply the pending periods whose day has come instead.
+        """
         if self._has_started():
-            return
-        self._extend_dimensions(history)
-        periods = daily_periods(history, self.run_date).join(self.sites, "siret")
-        undeclared = {"declared_at": F.lit(None).cast("timestamp_ntz"), "update_id": F.lit(None).cast("long")}
-        # The periods are published only after the fact, so their presence shows that both are complete.
-        self.warehouse.periods.drop()
-        self.warehouse.periods.overwrite(
-            periods.withColumns(undeclared), check=lambda written: self.warehouse.refresh_fact(_versions_of(written))
-        )
-
-    def apply(self, updates: DataFrame, batch: int | None = None) -> None:
+            pending = self.warehouse.periods.read().where("is_pending").drop("is_pending")
+            self._take(pending.where(F.col("date_debut") <= day_literal(self.run_date)))
+        else:
+            self.warehouse.periods.drop()
+            self._store(released_periods(history).join(self.stock, "siret"))
+
+    def apply(self, updates: DataFrame) -> None:
         """Record the updates, and replace the versions of the establishments that they touch.
 
         Neither the order of deliveries nor applying one twice affects the fact.
         """
         if not self._has_started():
             raise FileNotFoundError("updates need the periods of the loaded release; start from its history first")
-        self._extend_dimensions(updates)
-        declared = greatest_per_key(declared_periods(updates, self.run_date), PERIOD_KEY, PRECEDENCE)
-        self.warehouse.periods.append(declared.join(self.sites, "siret"), batch=batch)
-        # Every load of `periods` has one row per establishment and day, so this join meets no hot key.
-        touched = self.warehouse.periods.read_last_load().select("siret").distinct()
-        periods = self.warehouse.periods.read().join(touched, "siret", "left_semi")
-        versions = _versions_of(greatest_per_key(periods, PERIOD_KEY, PRECEDENCE))
-        self.warehouse.fact.replace_keys(versions, ["siret"], batch=batch)
+        declared = declared_periods(updates, date.max, *attributes("edition"))
+        self._take(greatest_per_key(declared, PERIOD_KEY, PRECEDENCE))
 
     def _has_started(self) -> bool:
-        return self.warehouse.periods.exists() and self.warehouse.fact.is_loaded()
-
-    def _extend_dimensions(self, periods: DataFrame) -> None:
-        """If the fact is part of a star, add the codes and days that these periods may bring into it."""
+        return self.warehouse.periods.is_loaded() and self.warehouse.fact.is_loaded()
+
+    @cached_property
+    def _sites(self) -> Table:
+        """The stock in buckets, so that a small batch opens only those of its own establishments."""
+        spark = self.warehouse.spark
+        sites = Table(spark, scratch_folder(spark, "sites"), **bucketed(spark, "siret"))
+        sites.overwrite(self.stock)
+        return sites
+
+    def _take(self, incoming: DataFrame) -> None:
+        """Merge periods into the stored ones. Both have one row per establishment and day, so no key is hot."""
+        with cached(incoming):
+            if buckets := self.warehouse.periods.partitions_of(incoming):
+                touched = incoming.select("siret").distinct()
+                stored = self.warehouse.periods.read(buckets).drop("is_pending").join(touched, "siret", "left_semi")
+                sites = self._sites.read(self._sites.partitions_of(incoming)).join(touched, "siret", "left_semi")
+                self._store(greatest_per_key(stored.unionByName(incoming), PERIOD_KEY, PRECEDENCE).join(sites, "siret"))
+
+    def _store(self, periods: DataFrame) -> None:
+        """Publish the whole histories of some establishments, with their sites' columns.
+
+        The periods go last. Until then they show the work as still to do, so a run that stops can be repeated.
+        """
+        periods = materialise(_marking_pending(periods, self.run_date), "periods")
+        due = periods.where(~F.col("is_pending"))
         if self.warehouse.table(DIM_DATE).exists():
-            declared = usable(periods, self.run_date).select("siret", *attributes("code_ape", "edition"))
-            # Three dimensions are drawn from these codes, so the join is run once.
-            codes = materialise(stage_periods(self.stock, declared).drop("siret").distinct(), "codes")
-            self.warehouse.load_dimensions(dimension_rows(codes, codes, self.run_date))
+            self.warehouse.load_dimensions(dimension_rows(due, due, self.run_date))
+        coded = due.select(*PERIOD_KEY, *TRACKED, *attributes("code_commune", "code_tranche"))
+        with cached(build_versions(coded, "siret", "date_debut", TRACKED).select(*FACT.columns)) as versions:
+            self.warehouse.refresh_fact(versions)
+        self.warehouse.periods.replace_keys(periods.drop(*_SITE_COLUMNS), ["siret"])
 
 
 def apply_deliveries(keeper: VersionKeeper, updates: DataFrame) -> DataFrame:
@@ -100,8 +131,11 @@ def apply_deliveries(keeper: VersionKeeper, updates: DataFrame) -> DataFrame:
         return control_totals(keeper.warehouse.fact.read()).select(delivery.alias("delivery_date"), "*")
 
     totals = totals_after(F.lit(None).cast("date")).where(F.lit(False))
-    # One date per delivery, and deliveries are monthly.
-    for (day,) in sorted(updates.select("delivery_date").distinct().collect()):
+    for day in delivery_days(updates):
         keeper.apply(updates.where(F.col("delivery_date") == day_literal(day)))
         totals = totals.union(totals_after(day_literal(day)))
     return totals
+
+
+def _marking_pending(periods: DataFrame, run_date: date) -> DataFrame:
+    return periods.withColumn("is_pending", F.col("date_debut") > day_literal(run_date))

@@ -1,6 +1,7 @@
 """Copies of the sources and of the warehouse, for use elsewhere."""
 
 import logging
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from firmline.operators.ranking import top_k
 from firmline.operators.sampling import stratified_sample
 from firmline.operators.skew import selective_join
 from firmline.plans.periods import public_stock
+from firmline.sources import files
 from firmline.sources.register import SourcePair
 from firmline.sources.scratch import materialise
 from firmline.sources.table import Table
@@ -20,18 +22,29 @@ from firmline.sources.table import Table
 log = logging.getLogger(__name__)
 
 EXPORT_OPTIONS = {"compression": "zstd", "parquet.block.row.count.limit": "100000"}
+_EXPORT_PREFIX = "export-"
 
 
 class EmptyExtract(Exception):
     """An extract has no rows, which points to a wrong scope or a broken source."""
 
 
-def export_table(rows: DataFrame, folder: str) -> Table:
-    """Export any table as ZSTD Parquet with camel-case column names, in place of an earlier export."""
-    export = Table(rows.sparkSession, folder, options=EXPORT_OPTIONS)
-    export.overwrite(rename_camel(rows))
-    log.info("exported to %s", *export.folders())
-    return export
+def export_table(rows: DataFrame, folder: str) -> DataFrame:
+    """Export any table as plain ZSTD Parquet files with camel-case column names, and return it as read back.
+
+    The folder must be new or hold only an earlier export. Once the new files are complete, that export is set aside
+    under `_superseded`, which Parquet readers skip. So a failed write leaves it in place, and nothing is deleted.
+    """
+    spark, renamed, run = rows.sparkSession, rename_camel(rows), uuid4().hex
+    earlier = files.matching_names(spark, f"{folder}/[^._]*")
+    if foreign := [name for name in earlier if not name.startswith(_EXPORT_PREFIX)]:
+        raise ValueError(f"{folder} holds {foreign[0]}, which is not part of an export")
+    renamed.write.options(**EXPORT_OPTIONS).parquet(f"{folder}/_incoming/{run}")
+    for name in earlier:
+        files.move(spark, f"{folder}/{name}", f"{folder}/_superseded/{run}/{name}")
+    for name in files.matching_names(spark, f"{folder}/_incoming/{run}/*.parquet"):
+        files.move(spark, f"{folder}/_incoming/{run}/{name}", f"{folder}/{_EXPORT_PREFIX}{name}")
+    return spark.read.schema(renamed.schema).parquet(folder)
 
 
 def extract_stock(stock: DataFrame, target: Table, scope: Scope = COUNTRY) -> int:

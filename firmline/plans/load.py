@@ -13,10 +13,11 @@ from datetime import date
 from firmline.functions.scope import COUNTRY, Scope
 from firmline.model.star import FACT
 from firmline.operators.versioning import CloseOn
+from firmline.plans.deliveries import rebase_periods
 from firmline.plans.dimensions import dimension_rows
 from firmline.plans.periods import stage_periods, usable, versions_from_staging
 from firmline.plans.warehouse import Warehouse
-from firmline.quality.audit import Breaches, audit_star, report_breaches
+from firmline.quality.audit import Breaches, audit_load, report_breaches
 from firmline.quality.key_figures import refuse_losses
 from firmline.sources.register import Sources
 from firmline.sources.scratch import cached
@@ -81,8 +82,8 @@ def historise(
     """Turn the staged periods in scope into versions, and load the dimensions and then the fact.
 
     By default this is a refresh. Dimensions gain the unseen codes, each staged establishment has its whole
-    history replaced, and all others stay, even those that have left the register. With `replace`, the star holds
-    nothing but this load afterwards.
+    history replaced, and all others stay with their updates, even those that have left the register. With
+    `replace`, the star holds nothing but this load afterwards.
 
     The new versions are audited and breaches are reported, but no row is dropped for them. A `gate` may refuse.
     With `max_loss`, a load whose key figures fall short of those stored for the scope by more than that share is
@@ -96,11 +97,14 @@ def historise(
         if max_loss is not None and warehouse.fact.exists():
             refuse_losses(warehouse.fact.read().where(scope.contains("code_commune")), fact, max_loss)
         with warehouse.loading_dimensions(dimension_rows(staged, versions, run_date), replace=replace) as dimensions:
-            breaches = report_breaches(audit_star(fact, dimensions, run_date))
+            breaches = report_breaches(audit_load(fact, dimensions, run_date))
             if gate:
                 gate(breaches)
             # Updates must now be applied to this release's periods, not to those of the release before.
-            warehouse.periods.drop()
+            if replace or not warehouse.fact.is_loaded():
+                warehouse.periods.drop()
+            elif warehouse.periods.is_loaded():
+                rebase_periods(warehouse, warehouse.read_staging(scope), fact, run_date)
             if replace:
                 warehouse.fact.overwrite(fact)
             else:

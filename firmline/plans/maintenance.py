@@ -1,5 +1,6 @@
 """Jobs that mend or amend what is already stored."""
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,8 @@ from firmline.quality.audit import audit_timelines, refuse_breaches, report_brea
 from firmline.sources.scratch import materialise
 from firmline.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 
 def repaired_versions(fact: DataFrame, run_date: date) -> DataFrame:
     """The fact's rows historised again, so that each establishment has contiguous versions and one is current.
@@ -50,7 +53,9 @@ def purge_restricted(warehouse: Warehouse, stock: DataFrame) -> DataFrame:
     """Erase from the warehouse every establishment that is no longer publishable or has left the register.
 
     A refresh never removes an establishment, so this is what honours a withdrawn consent between two rebuilds.
-    Staging, periods and quarantine are purged too, so that nothing can bring the establishment back.
+    Staging, periods and quarantine are purged too, so that nothing can bring the establishment back. No file is
+    deleted: the erasure is complete once the `folders_with_erased_rows` have been removed.
+
     Returns, per department, the fact's rows that were kept and erased, and the establishments erased.
     """
 
@@ -64,6 +69,7 @@ def purge_restricted(warehouse: Warehouse, stock: DataFrame) -> DataFrame:
             table.overwrite(publishable(table.read()))
     before = warehouse.fact.read()
     warehouse.fact.overwrite(publishable(before))
+    log.warning("erased rows stay readable in the superseded folders of %s until those are removed", warehouse.root)
 
     department = department_of("code_commune").alias("code_departement")
     kept = warehouse.fact.read().groupBy(department).agg(F.count("*").alias("nb_kept"))
@@ -84,6 +90,18 @@ def purge_restricted(warehouse: Warehouse, stock: DataFrame) -> DataFrame:
     return counts.groupBy("code_departement").agg(*(F.sum(name).alias(name) for name in counts.columns[1:])).fillna(0)
 
 
+def folders_with_erased_rows(warehouse: Warehouse, stock: DataFrame) -> list[str]:
+    """The warehouse's superseded folders that still hold rows of establishments that may not be published."""
+    reader = warehouse.spark.read.schema("siret string").option("recursiveFileLookup", True)
+    public = materialise(public_stock(stock).select("siret"), "public")
+
+    def holds_erased_rows(folder: str) -> bool:
+        return not reader.parquet(folder).dropna().distinct().join(public, "siret", "left_anti").isEmpty()
+
+    tables = (warehouse.staging, warehouse.periods, warehouse.quarantine, warehouse.fact, warehouse.served_copy(FACT))
+    return [folder for table in tables for folder in table.superseded_folders() if holds_erased_rows(folder)]
+
+
 def single_period_establishments(periods: DataFrame, before: date) -> DataFrame:
     """The establishments with exactly one usable period that starts before the day, and its `date_initiale`."""
     earlier = usable(periods, before - timedelta(days=1))

@@ -11,16 +11,20 @@ from pyspark.sql import functions as F
 
 from firmline.functions.scope import COUNTRY, DEPARTMENT_PATTERN, Scope
 from firmline.model.register import COMMUNE
-from firmline.model.star import CODE_DIMENSIONS, DIM_DATE, FACT, STAR, TableSpec
-from firmline.operators.keyed import replace_by_key
-from firmline.operators.skew import is_small
+from firmline.model.star import CODE_DIMENSIONS, DIM_DATE, FACT, STAR, VIEWS, TableSpec
+from firmline.operators.skew import cluster_by
 from firmline.plans.dimensions import dim_date
 from firmline.quality.audit import audit_keys, refuse_breaches, report_breaches
 from firmline.session import concurrently
+from firmline.sources import files
+from firmline.sources.catalog import Namespace
 from firmline.sources.scratch import materialise
-from firmline.sources.table import Check, Table
+from firmline.sources.table import Check, Table, bucketed
 
 STAGING = "staging"
+SERVED = "served"
+
+_FACT_ORDER = ("is_current", *FACT.key)
 
 # Left to itself, every task writes a file for every department. With more than this many, rows are first gathered by
 # department, and adaptive execution cuts the large departments into tasks of the usual size.
@@ -28,7 +32,7 @@ _MAX_FILES_PER_TASK = 16
 
 
 class Warehouse:
-    """Staging is partitioned by department. The fact is partitioned by `is_current` and sorted by its key.
+    """Staging and the fact are partitioned by department. The fact is sorted by `is_current` and its key.
 
     `periods` exists only while the fact is kept current from a feed of updates; see `deliveries`. `quarantine`
     holds the versions that a repair has set aside.
@@ -38,17 +42,18 @@ class Warehouse:
         self.spark = spark
         self.root = root
         self.staging = Table(spark, f"{root}/{STAGING}", partition_by="dept")
-        self.fact = Table(spark, f"{root}/{FACT.name}", partition_by="is_current", sort_by=FACT.key)
-        self.periods = self.side_table("periods")
+        self.fact = self.table(FACT)
+        self.periods = Table(spark, f"{root}/periods", sort_by=["siret"], **bucketed(spark, "siret"))
         self.quarantine = self.side_table("quarantined_versions")
 
     def tables(self) -> list[Table]:
-        """Staging, the periods, the quarantine and the star, whether or not they exist yet."""
-        return [self.staging, self.periods, self.quarantine, *map(self.table, STAR)]
+        """Staging, the periods, the quarantine, the star and its served copy, whether or not they exist yet."""
+        return [self.staging, self.periods, self.quarantine, *map(self.table, STAR), *map(self.served_copy, STAR)]
 
     def table(self, spec: TableSpec) -> Table:
         """One of the star's tables."""
-        return self.fact if spec is FACT else self.side_table(spec.name)
+        layout = ("dept", _department_rule("code_commune"), _FACT_ORDER) if spec is FACT else ()
+        return Table(self.spark, f"{self.root}/{spec.name}", *layout, on_publish=partial(self._serve, spec))
 
     def side_table(self, name: str) -> Table:
         """Any other table kept with the warehouse, such as a report."""
@@ -118,17 +123,13 @@ class Warehouse:
     def refresh_fact(self, versions: DataFrame) -> None:
         """Replace the whole history of each establishment in `versions`, and keep all others.
 
-        A small change is written by itself. A large one rewrites the fact, so that no reader has to shuffle it.
+        Only the departments that these establishments are in, or were in, are written again.
         """
-        if not self.fact.is_loaded() or is_small(versions.select("siret")):
-            self.fact.replace_keys(versions, ["siret"])
-        else:
-            self.fact.overwrite(replace_by_key(self.fact.read(), versions, ["siret"]))
+        self.fact.replace_keys(versions, ["siret"], can_move=True)
 
     def write_staging(self, periods: DataFrame, scope: Scope = COUNTRY, *, replace: bool = False) -> None:
         """Put the scope's periods in place of those staged for it. Other departments stay, unless `replace` is set."""
-        # No scope can name a malformed department, so those rows share the partition of the null communes.
-        rows = periods.withColumn("dept", F.nullif(F.regexp_extract(COMMUNE, f"^({DEPARTMENT_PATTERN})", 1), F.lit("")))
+        rows = periods.withColumn("dept", F.expr(_department_rule(COMMUNE)))
         if not 0 < len(scope.departments) <= _MAX_FILES_PER_TASK:
             rows = rows.hint("rebalance", "dept")
         if replace or not scope.departments:
@@ -146,6 +147,39 @@ class Warehouse:
         sizes = (self.table(spec).size().select(F.lit(spec.name).alias("table_name"), "nb_rows") for spec in STAR)
         return reduce(DataFrame.union, sizes)
 
+    def serve_as(self, namespace: str) -> None:
+        """Name the star's tables and the views of the fact in the session's catalog, and keep them current.
+
+        The warehouse remembers the namespace, so whichever job changes a table later also repoints its name. A name
+        stands for one folder of plain Parquet with exactly the table's rows, so each change writes a copy.
+        """
+        marker = f"{self.root}/{SERVED}/{Namespace(self.spark, namespace).name}.namespace"
+        concurrently(self.spark, *(partial(self._serve, spec, namespace) for spec in STAR))
+        if not files.matching_names(self.spark, marker):
+            files.create_text(self.spark, marker, "")
+
+    def served_copy(self, spec: TableSpec) -> Table:
+        """The copy of one of the star's tables that its names stand for."""
+        return self.side_table(f"{SERVED}/{spec.name}")
+
+    def _serve(self, spec: TableSpec, *new_namespaces: str) -> None:
+        """Write a table anew for its readers, if it has any, and point their names to it. An absent one is empty."""
+        markers = files.matching_names(self.spark, f"{self.root}/{SERVED}/*.namespace")
+        names = {*new_namespaces, *(marker.removesuffix(".namespace") for marker in markers)}
+        if not names:
+            return
+        table, copy = self.table(spec), self.served_copy(spec)
+        rows = table.read() if table.exists() else self.spark.createDataFrame([], spec.schema)
+        # Each file of the fact holds one range, so a search for current rows or an establishment skips most.
+        copy.overwrite(cluster_by(rows, _FACT_ORDER) if spec is FACT else rows)
+        (folder,) = copy.folders()
+        for name in names:
+            namespace = Namespace(self.spark, name)
+            namespace.create(f"{self.root}/{SERVED}/{name}.db")
+            namespace.point_table(spec.name, folder, spec.schema)
+            for view, condition in VIEWS.items() if spec is FACT else ():
+                namespace.point_view(view, folder, condition)
+
     def _add_unseen(self, spec: TableSpec, incoming: DataFrame, check: Check | None = None) -> DataFrame:
         """Append the rows whose key a dimension lacks, and return the dimension as it was before."""
         table = self.table(spec)
@@ -161,5 +195,10 @@ class Warehouse:
         return dict(zip(tables, outcomes))
 
 
+def _department_rule(commune: str) -> str:
+    """No scope can name a malformed department, so those rows share the partition of the null communes."""
+    return f"nullif(regexp_extract({commune}, '^({DEPARTMENT_PATTERN})'), '')"
+
+
 def _require_sound_keys(spec: TableSpec, rows: DataFrame) -> None:
     refuse_breaches(report_breaches(audit_keys(spec, rows)))

@@ -8,14 +8,15 @@ from collections.abc import Mapping
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmline.functions.dates import end_number
-from firmline.model.star import CODE_DIMENSIONS, FACT, FOREIGN_KEYS, TableSpec
-from firmline.operators.constraints import outside_domain
+from firmline.functions.dates import day_literal
+from firmline.model.codes import CALENDAR_START
+from firmline.model.star import CODE_DIMENSIONS, DIM_DATE, DIMENSIONS, FOREIGN_KEYS, TableSpec
+from firmline.operators.constraints import any_of, outside_domain
 from firmline.operators.keyed import count_by
-from firmline.quality.fact_checks import column_rules, fact_row_rules, flag_unknown_references
+from firmline.quality.fact_checks import column_rules, fact_row_rules, flag_unknown_references, start_days
 
 log = logging.getLogger(__name__)
 
@@ -49,25 +50,15 @@ def audit_keys(spec: TableSpec, rows: DataFrame) -> DataFrame:
 
 
 def audit_timelines(fact: DataFrame) -> DataFrame:
-    """Count the establishments whose versions don't form one unbroken line with exactly one current version.
-
-    If no key is repeated, no interval is empty and no version overruns the next, then no two versions overlap.
-    """
-    starts = fact.groupBy(*FACT.key).agg(
-        F.count("*").alias("nb_rows"),
-        F.count_if("is_current").alias("nb_current"),
-        F.max(end_number("valid_to")).alias("end"),
-    )
-    start, end = F.unix_date("valid_from"), F.col("end")
-    starts = starts.withColumn("next", F.lead(start).over(Window.partitionBy("siret").orderBy("valid_from")))
+    """Count the establishments whose versions don't form one unbroken line with exactly one current version."""
     faults = {
         "duplicate_key": F.max("nb_rows") > 1,
         "not_one_current": F.sum("nb_current") != 1,
-        "empty_interval": F.bool_or(end <= start),
-        "gap": F.bool_or(end < F.col("next")),
-        "overlap": F.bool_or(end > F.col("next")),
+        "empty_interval": F.bool_or(F.col("nb_covering") < F.col("nb_rows")),
+        "gap": F.bool_or(F.col("end") < F.col("next")),
+        "overlap": F.bool_or("starts_doubled"),
     }
-    establishments = starts.groupBy("siret").agg(*(fault.alias(name) for name, fault in faults.items()))
+    establishments = start_days(fact).groupBy("siret").agg(*(fault.alias(name) for name, fault in faults.items()))
     return _count_breaches(establishments, {name: F.col(name) for name in faults})
 
 
@@ -77,13 +68,40 @@ def audit_rows(fact: DataFrame, dimensions: Mapping[TableSpec, DataFrame], run_d
     return _count_breaches(flag_unknown_references(fact, dimensions, run_date), fact_row_rules() | references)
 
 
+def audit_calendar(calendar: DataFrame) -> DataFrame:
+    """Count the calendar's rows whose year, quarter or month isn't their day's, and the days it skips."""
+    day, first = F.col("date_id"), day_literal(CALENDAR_START)
+    parts = {"annee": F.year, "trimestre": F.quarter, "mois": F.month}
+    expected_days = F.greatest(F.datediff(F.max(day), first) + 1, F.lit(0))
+    counts = calendar.agg(
+        F.count_if(any_of(F.col(name) != part(day) for name, part in parts.items())).alias("wrong_part"),
+        (expected_days - F.count_distinct(F.when(day >= first, day))).alias("missing_day"),
+    )
+    return _as_audit(counts, f"{DIM_DATE.name}.")
+
+
+def audit_load(fact: DataFrame, dimensions: Mapping[TableSpec, DataFrame], run_date: date) -> DataFrame:
+    """What is left to audit in a load, which has just filled the calendar and checked the keys of its dimensions."""
+    codes = {spec: dimensions[spec] for spec in CODE_DIMENSIONS}
+    columns = (_count_breaches(rows, column_rules(spec), f"{spec.name}.") for spec, rows in codes.items())
+    return reduce(DataFrame.unionByName, [audit_timelines(fact), audit_rows(fact, codes, run_date), *columns])
+
+
 def audit_star(fact: DataFrame, dimensions: Mapping[TableSpec, DataFrame], run_date: date) -> DataFrame:
-    """Audit a fact's timelines and rows, and the columns of its code dimensions."""
+    """Audit a fact's timelines and rows, and the keys and columns of its dimensions. The calendar may be left out."""
     audits = [audit_timelines(fact), audit_rows(fact, dimensions, run_date)]
-    audits += [_count_breaches(dimensions[spec], column_rules(spec), f"{spec.name}.") for spec in CODE_DIMENSIONS]
+    for spec in (spec for spec in DIMENSIONS if spec in dimensions):
+        rows = dimensions[spec]
+        audits += [audit_keys(spec, rows), _count_breaches(rows, column_rules(spec), f"{spec.name}.")]
+    if DIM_DATE in dimensions:
+        audits.append(audit_calendar(dimensions[DIM_DATE]))
     return reduce(DataFrame.unionByName, audits)
 
 
 def _count_breaches(rows: DataFrame, rules: Mapping[str, Column], prefix: str = "") -> DataFrame:
-    counts = count_by(rows, [], rules).unpivot([], list(rules), "rule_name", "nb_breaches")
-    return counts.withColumn("rule_name", F.concat(F.lit(prefix), "rule_name"))
+    return _as_audit(count_by(rows, [], rules), prefix)
+
+
+def _as_audit(counts: DataFrame, prefix: str) -> DataFrame:
+    audit = counts.unpivot([], counts.columns, "rule_name", "nb_breaches")
+    return audit.withColumn("rule_name", F.concat(F.lit(prefix), "rule_name"))

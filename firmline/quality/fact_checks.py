@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from firmline.functions.dates import NEVER, end_number, in_calendar
 from firmline.functions.validity import covers_a_day
-from firmline.model.star import CODE_DIMENSIONS, FACT, FOREIGN_KEYS, TableSpec
+from firmline.model.star import CODE_DIMENSIONS, DIM_DATE, FACT, FOREIGN_KEYS, TableSpec
 from firmline.operators import constraints
 from firmline.operators.keyed import count_by
 from firmline.operators.ordering import with_previous
@@ -51,12 +51,18 @@ def not_one_current(fact: DataFrame) -> DataFrame:
 def flag_unknown_references(fact: DataFrame, dimensions: Mapping[TableSpec, DataFrame], run_date: date) -> DataFrame:
     """Add `unknown_<column>` for each foreign key: whether the dimension lacks the row's value.
 
-    The calendar has no holes, so dates are tested against its bounds rather than joined to it.
+    If no calendar is given, it is taken to have every day up to the run date.
     """
     for spec in CODE_DIMENSIONS:
         (code,) = spec.key
         fact = constraints.flag_orphans(fact, dimensions[spec], code, f"unknown_{code}")
-    return fact.withColumns({f"unknown_{day}": ~in_calendar(day, run_date) for day in ("valid_from", "valid_to")})
+    for day in ("valid_from", "valid_to"):
+        if DIM_DATE in dimensions:
+            calendar = dimensions[DIM_DATE].withColumnRenamed("date_id", day)
+            fact = constraints.flag_orphans(fact, calendar, day, f"unknown_{day}")
+        else:
+            fact = fact.withColumn(f"unknown_{day}", ~in_calendar(day, run_date))
+    return fact
 
 
 def missing_references(fact: DataFrame, dimensions: Mapping[TableSpec, DataFrame], run_date: date) -> DataFrame:
@@ -89,24 +95,33 @@ def breaks_in_continuity(fact: DataFrame) -> DataFrame:
     return breaks.withColumns({"fault": fault, "nb_days": F.abs(excess)})
 
 
+def start_days(fact: DataFrame) -> DataFrame:
+    """The fact reduced to one row per establishment and start day, which the calendar bounds.
+
+    Each has its `nb_rows` and `nb_current`, their latest `end` and the `next` start as day numbers, and
+    `starts_doubled`: whether two rows are valid on that day, one of which starts on it.
+    """
+    starts = fact.groupBy(*FACT.key).agg(
+        F.count("*").alias("nb_rows"),
+        F.count_if("is_current").alias("nb_current"),
+        F.count_if(covers_a_day()).alias("nb_covering"),
+        F.max(end_number("valid_to")).alias("end"),
+    )
+    timeline, start = Window.partitionBy("siret").orderBy("valid_from"), F.unix_date("valid_from")
+    is_reached = F.max("end").over(timeline.rowsBetween(Window.unboundedPreceding, -1)) > start
+    doubled = F.col("nb_covering") > F.when(is_reached, 0).otherwise(1)
+    return starts.withColumns({"next": F.lead(start).over(timeline), "starts_doubled": doubled})
+
+
 def overlaps(fact: DataFrame) -> DataFrame:
     """The establishments with two rows valid on one day: how many rows are involved, and the first such day.
 
     Rows that start together all overlap. Any other overlaps if an earlier row reaches past its start or if it
     reaches past the next start, so one pass over the start days is enough and no rows are paired.
     """
-    starts = fact.where(covers_a_day()).groupBy(*FACT.key)
-    starts = starts.agg(F.count("*").alias("nb_rows"), F.max(end_number("valid_to")).alias("end"))
-    timeline, start = Window.partitionBy("siret").orderBy("valid_from"), F.unix_date("valid_from")
-    reached = F.max("end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    flagged = starts.withColumns(
-        {
-            "starts_doubled": (F.col("nb_rows") > 1) | (reached > start),
-            "runs_into_next": F.col("end") > F.lead(start).over(timeline),
-        }
-    )
     return (
-        flagged.where(F.col("starts_doubled") | F.col("runs_into_next"))
+        start_days(fact.where(covers_a_day()))
+        .where(F.col("starts_doubled") | (F.col("end") > F.col("next")))
         .groupBy("siret")
         .agg(
             F.sum("nb_rows").alias("nb_overlapping"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmline.model.star import FACT
+from firmline.model.star import FACT, STAR
 from firmline.plans import maintenance, periods
 from firmline.quality import audit, fact_checks, key_figures, reconciliation
 from firmline.queries.settings import RUN_DATE, new_warehouse
@@ -11,7 +11,7 @@ from firmline.sources.folder import DataFolder
 
 def audit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rule of the stored star, with how often it is broken."""
-    star = DataFolder(spark, data_dir).stored_star()
+    star = {spec: DataFolder(spark, data_dir).stored(spec) for spec in STAR}
     return audit.audit_star(star[FACT], star, RUN_DATE)
 
 

@@ -62,6 +62,11 @@ WHERE one.id <> other.id AND greatest(one.valid_from, other.valid_from) < least(
 GROUP BY ALL
 """
 
+
+def _repeated(key: str, table: str) -> str:
+    return f"count(*) FROM (SELECT {key} FROM {table} GROUP BY ALL HAVING count(*) > 1)"
+
+
 AUDIT_WAREHOUSE = f"""
 WITH starts AS (
     SELECT siret, valid_from, max(coalesce(valid_to, 'infinity')) AS reach,
@@ -72,12 +77,29 @@ breaches (rule_name, times) AS (
     SELECT unnest(['required', 'too_long', 'bad_state', 'bad_interval', 'current_flag']), 0
     UNION ALL SELECT rule_name, nb_rows FROM ({CHECK_ROW_RULES})
     UNION ALL SELECT 'unknown_' || unnest(['valid_from', 'valid_to', 'code_commune', 'code_ape', 'code_tranche']), 0
-    UNION ALL SELECT 'unknown_' || column_name, nb_rows FROM ({CHECK_REFERENCES})
+    UNION ALL SELECT 'unknown_' || column_name, nb_rows FROM ({CHECK_REFERENCES}) WHERE column_name LIKE 'code%'
+    UNION ALL SELECT 'unknown_valid_from', count(*) FROM stored_versions ANTI JOIN stored_dates ON valid_from = date_id
+    UNION ALL SELECT 'unknown_valid_to', count(valid_to)
+              FROM stored_versions ANTI JOIN stored_dates ON valid_to = date_id
     UNION ALL SELECT 'duplicate_key', count(DISTINCT siret) FROM ({CHECK_UNIQUE_VERSIONS})
     UNION ALL SELECT 'not_one_current', count(*) FROM ({CHECK_ONE_CURRENT})
-    UNION ALL SELECT 'empty_interval', count(DISTINCT siret) FROM starts WHERE reach <= valid_from
+    UNION ALL SELECT 'empty_interval', count(DISTINCT siret) FROM stored_versions WHERE valid_to <= valid_from
     UNION ALL SELECT 'gap', count(DISTINCT siret) FROM starts WHERE reach < next_from
-    UNION ALL SELECT 'overlap', count(DISTINCT siret) FROM starts WHERE reach > next_from
+    UNION ALL SELECT 'overlap', count(*) FROM ({CHECK_NO_OVERLAP})
+    UNION ALL SELECT 'dim_date.duplicate_key', {_repeated("date_id", "stored_dates")}
+    UNION ALL SELECT 'dim_commune.duplicate_key', {_repeated("code_commune", "stored_communes")}
+    UNION ALL SELECT 'dim_activite.duplicate_key', {_repeated("code_ape", "stored_activities")}
+    UNION ALL SELECT 'dim_tranche_effectifs.duplicate_key', {_repeated("code_tranche", "stored_bands")}
+    UNION ALL SELECT unnest(['dim_commune', 'dim_activite', 'dim_tranche_effectifs']) || '.outside_domain', 0
+    UNION ALL SELECT 'dim_date.too_long', 0
+    UNION ALL SELECT 'dim_date.required', count(*) FROM stored_dates
+              WHERE annee IS NULL OR trimestre IS NULL OR mois IS NULL
+    UNION ALL SELECT 'dim_date.outside_domain', count(DISTINCT date_id) FROM stored_dates
+              WHERE trimestre NOT BETWEEN 1 AND 4 OR mois NOT BETWEEN 1 AND 12
+    UNION ALL SELECT 'dim_date.wrong_part', count(*) FROM stored_dates
+              WHERE annee <> year(date_id) OR trimestre <> quarter(date_id) OR mois <> month(date_id)
+    UNION ALL SELECT 'dim_date.missing_day', coalesce(max(date_id) - DATE '1899-12-31', 0) - count(DISTINCT date_id)
+              FROM stored_dates WHERE date_id >= DATE '1900-01-01'
     UNION ALL SELECT 'dim_commune.required', count(*) FROM stored_communes
               WHERE code_commune || libelle_commune || code_departement IS NULL
     UNION ALL SELECT 'dim_commune.too_long', count(*) FROM stored_communes

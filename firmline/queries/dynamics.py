@@ -52,6 +52,11 @@ def activity_code_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return nomenclature.code_families(DataFolder(spark, data_dir).history(), RUN_DATE)
 
 
+def head_office_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each department's active establishments depend on head offices elsewhere, and where those are."""
+    return firms.head_office_dependence(DataFolder(spark, data_dir).stock())
+
+
 def firm_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closures that were really moves, each with the site that followed."""
     return firms.relocations(DataFolder(spark, data_dir).stock(), RUN_DATE)

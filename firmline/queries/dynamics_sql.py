@@ -160,3 +160,15 @@ labels (siren, group_siren) USING KEY (siren) AS (
 )
 SELECT *, count(*) OVER (PARTITION BY group_siren) AS group_size FROM labels
 """
+
+HEAD_OFFICE_DEPENDENCE = """
+WITH sites AS (
+    SELECT siret, siren, etablissementSiege AS is_head, etatAdministratifEtablissement AS state,
+           coalesce(codeCommuneEtablissement[:2], '99') AS code_departement
+    FROM stock_etablissement WHERE statutDiffusionEtablissement = 'O'
+),
+heads AS (SELECT siren, arg_min(code_departement, siret) AS seat FROM sites WHERE is_head GROUP BY siren)
+SELECT code_departement, coalesce(seat, 'none') AS head_departement, count(*) AS nb_active,
+       count(DISTINCT siren) AS nb_firms, count(*) / sum(count(*)) OVER (PARTITION BY code_departement) AS share
+FROM sites LEFT JOIN heads USING (siren) WHERE state = 'A' GROUP BY code_departement, head_departement
+"""

@@ -13,11 +13,13 @@ from firmline.model.register import COMMUNE, END, START
 from firmline.model.star import DIM_ACTIVITY, DIM_BAND, DIM_COMMUNE, TableSpec
 from firmline.plans import dimensions, load, periods
 from firmline.plans.deliveries import VersionKeeper, apply_deliveries
+from firmline.plans.revisions import RevisionLog, log_deliveries
 from firmline.plans.warehouse import STAGING, Warehouse
 from firmline.quality.audit import Breaches
 from firmline.queries.settings import HOME_DEPARTMENT, RUN_DATE, new_warehouse
 from firmline.sources.folder import ARCHIVE_FILE, HISTORY_FILE, STOCK_FILE, DataFolder
 from firmline.sources.register import SourcePair, open_first_complete
+from firmline.sources.scratch import scratch_folder
 
 
 def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +96,13 @@ def apply_monthly_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_deliveries(keeper, folder.updates())
 
 
+def fact_revision_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a load on each delivery's day, and return when each version entered and left the fact."""
+    folder, log = DataFolder(spark, data_dir), RevisionLog(spark, scratch_folder(spark, "revisions"))
+    log_deliveries(log, folder.stock(), folder.history(), folder.updates())
+    return log.table.read()
+
+
 def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the star's tables before they exist, once loaded with the stored rows, and after a reset."""
     warehouse = new_warehouse(spark)

@@ -91,6 +91,39 @@ SELECT delivered AS delivery_date, count(*) FILTER (opens) AS nb_versions, count
 FROM deliveries LEFT JOIN marked USING (delivered) GROUP BY ALL
 """
 
+FACT_REVISION_LOG = f"""
+WITH {SOURCES},
+loads AS (
+    SELECT loaded, row_number() OVER (ORDER BY loaded) AS number, lead(loaded) OVER (ORDER BY loaded) AS next_load
+    FROM (SELECT DISTINCT delivery_date AS loaded FROM period_updates)
+),
+declared AS (
+    SELECT *
+    FROM (SELECT siret, first_day, last_day, code_ape, etat FROM history UNION ALL BY NAME FROM updates) periods
+    SEMI JOIN sites USING (siret)
+),
+winning AS (
+    SELECT * FROM loads JOIN declared
+    ON coalesce(delivery_date, '-infinity') <= loaded AND first_day BETWEEN DATE '1900-01-01' AND loaded
+    QUALIFY row_number() OVER (
+        PARTITION BY loaded, siret, first_day
+        ORDER BY declared_at DESC NULLS LAST, update_id DESC, last_day DESC NULLS FIRST, code_ape DESC, etat DESC
+    ) = 1
+),
+changes AS (
+    SELECT * FROM winning WINDOW timeline AS (PARTITION BY loaded, siret ORDER BY first_day)
+    QUALIFY [code_ape, etat] IS DISTINCT FROM lag([code_ape, etat]) OVER timeline
+),
+facts AS (SELECT *, lead(first_day) OVER (PARTITION BY loaded, siret ORDER BY first_day) AS valid_to FROM changes),
+runs AS (
+    SELECT *, number - row_number() OVER same_version AS run
+    FROM facts WINDOW same_version AS (PARTITION BY siret, first_day, valid_to, code_ape, etat ORDER BY number)
+)
+SELECT siret, first_day AS valid_from, valid_to, code_ape, etat, min(loaded) AS known_from,
+       if(count(next_load) = count(*), max(next_load), NULL) AS known_to
+FROM runs GROUP BY siret, first_day, valid_to, code_ape, etat, run
+"""
+
 RESET_WAREHOUSE = f"""
 SELECT 'dim_date' AS table_name, 0::BIGINT AS rows_before, {_CALENDAR_DAYS} AS rows_loaded, rows_loaded AS rows_reset
 UNION ALL SELECT 'dim_commune', 0, count(*), 0 FROM stored_communes

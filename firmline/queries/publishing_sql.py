@@ -1,6 +1,7 @@
 """What the queries of `publishing` return, in DuckDB SQL."""
 
 from firmline.queries.analyses_sql import MOST_VERSIONED, SECTOR_EVOLUTION, TOP_COMMUNES, TOP_SECTORS
+from firmline.queries.loading_sql import REFRESH_WAREHOUSE
 from firmline.queries.shared_sql import IS_ACTIVE, SOURCES
 
 EXPORT_CAMEL_CASE = """
@@ -66,3 +67,20 @@ UNION ALL (SELECT 'gains', code_ape, evolution FROM ({SECTOR_EVOLUTION}) ORDER B
 UNION ALL (SELECT 'losses', code_ape, evolution FROM ({SECTOR_EVOLUTION}) ORDER BY evolution, code_ape LIMIT 10)
 UNION ALL SELECT 'versions', siret, nb_versions FROM ({MOST_VERSIONED})
 """
+
+SERVE_WAREHOUSE_BY_NAME = f"""
+WITH refreshed AS MATERIALIZED ({REFRESH_WAREHOUSE}),
+facts AS (
+    SELECT 'published' AS stage, siret, is_current, etat FROM stored_versions
+    UNION ALL SELECT 'refreshed', siret, is_current, etat FROM refreshed
+    UNION ALL SELECT 'purged', siret, is_current, etat FROM refreshed
+              WHERE siret IN (SELECT siret FROM stock_etablissement WHERE statutDiffusionEtablissement = 'O')
+    UNION ALL SELECT unnest(['published', 'refreshed', 'purged']), NULL, true, 'A'
+),
+served AS (
+    SELECT stage, 'fait_etablissement_version' AS object_name, siret FROM facts
+    UNION ALL SELECT stage, 'v_etablissement_courant', siret FROM facts WHERE is_current
+    UNION ALL SELECT stage, 'v_etablissement_actif', siret FROM facts WHERE {IS_ACTIVE}
+)
+SELECT stage, object_name, count(siret) AS nb_rows, count(DISTINCT siret) AS nb_sirets FROM served GROUP BY ALL
+"""

@@ -1,6 +1,7 @@
 """The standard settings of the named queries."""
 
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -26,3 +27,8 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
 def new_table(spark: SparkSession, name: str) -> Table:
     """An absent table in the shared working folder."""
     return Table(spark, scratch_folder(spark, name))
+
+
+def new_namespace() -> str:
+    """A name that nothing in the catalog has."""
+    return f"firmline_{uuid4().hex}"

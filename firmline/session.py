@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # At the default of 4 MB, the small departments' files seem so costly that one task is left all the large ones.
     "spark.sql.files.openCostInBytes": "256k",
+    # A table has a folder for each of a hundred departments, which the default of 32 would start a job to list.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide skew from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Streams remember every update that they have seen, which belongs on disk rather than on the heap.

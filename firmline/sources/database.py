@@ -2,9 +2,11 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import date
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firmline.session import is_local
 
@@ -12,8 +14,6 @@ from firmline.session import is_local
 SETTING_PREFIX = "spark.firmline.jdbc."
 IN_PROCESS_URL = "jdbc:derby:memory:firmline;create=true"
 
-Bound = date | int | str
-
 
 @dataclass(frozen=True)
 class Database:
@@ -50,13 +50,21 @@ class Database:
         options = {"batchsize": "10000", "numPartitions": str(self.connections), **self.options}
         rows.write.jdbc(self.url, table, mode="overwrite", properties=options)
 
-    def read(self, table: str, split_on: tuple[str, Bound, Bound] | None = None) -> DataFrame:
-        """Read a table. `split_on` is a column and its usual range, which is shared out among the connections.
+    def read(self, table: str, split_on: str | None = None, like: DataFrame | None = None) -> DataFrame:
+        """Read a table. With `split_on`, a date or number column, each connection reads a range of equally many rows.
 
-        Rows outside that range are read too.
+        The ranges are cut at the column's quantiles in `like`, or else in the table, which takes a pass over it.
         """
         options = {"url": self.url, "dbtable": table, "fetchsize": "10000", **self.options}
-        if split_on:
-            column, low, high = split_on
-            options.update(partitionColumn=column, lowerBound=low, upperBound=high, numPartitions=self.connections)
-        return self.spark.read.format("jdbc").options(**options).load()
+        rows = self.spark.read.format("jdbc").options(**options).load()
+        if split_on is None or self.connections < 2:
+            return rows
+        column, shares = F.col(split_on), [number / self.connections for number in range(1, self.connections)]
+        quantiles = F.array_distinct(F.percentile_approx(column, shares)).cast("array<string>")
+        found = (rows if like is None else like).agg(quantiles).first()[0]
+        if not found:
+            return rows
+        cuts = [F.lit(value).cast(rows.schema[split_on].dataType) for value in found]
+        inner = [(column > low) & (column <= high) for low, high in pairwise(cuts)]
+        ranges = [column.isNull() | (column <= cuts[0]), *inner, column > cuts[-1]]
+        return reduce(DataFrame.union, map(rows.where, ranges))

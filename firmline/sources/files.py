@@ -10,6 +10,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its scheme, so that it means the same from anywhere."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The names of the files and folders that match a glob pattern, sorted."""
     system, location = _resolve(spark, pattern)
@@ -44,3 +50,12 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file another name on the same file system, never in place of another."""
+    (system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    if not system.exists(new.getParent()):
+        system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise FileExistsError(target)

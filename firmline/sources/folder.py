@@ -12,6 +12,7 @@ HISTORY_FILE = "stock_historique"
 ARCHIVE_FILE = "stock_archive"
 
 STORED_FILES = {
+    star.DIM_DATE: "stored_dates",
     star.DIM_COMMUNE: "stored_communes",
     star.DIM_ACTIVITY: "stored_activities",
     star.DIM_BAND: "stored_bands",
@@ -52,12 +53,12 @@ class DataFolder:
         return read_source(self.spark, self.location("activity_lookups"), register.LOOKUPS_SCHEMA)
 
     def stored(self, spec: star.TableSpec) -> DataFrame:
-        """The stored copy of a code dimension or of the fact."""
+        """The stored copy of a dimension or of the fact."""
         return read_source(self.spark, self.location(STORED_FILES[spec]), spec.schema).select(*spec.columns)
 
     def fact(self) -> DataFrame:
         return self.stored(star.FACT)
 
     def stored_star(self) -> dict[star.TableSpec, DataFrame]:
-        """The three stored dimensions and the stored fact."""
-        return {spec: self.stored(spec) for spec in STORED_FILES}
+        """The three stored code dimensions and the stored fact."""
+        return {spec: self.stored(spec) for spec in (*star.CODE_DIMENSIONS, star.FACT)}

@@ -1,28 +1,40 @@
-"""A Parquet table that is changed by adding a folder, never by touching one.
+"""A Parquet table that is written first and published afterwards.
 
 Plain Parquet has no transactions: an overwrite deletes the old rows before the new ones exist, and cannot read
 the table it replaces. So each write is an ordinary Spark write to a new folder `table_load=N`, and only afterwards
-does a small file in `_published` say which loads now make up the table. A failed write is never seen, and a
-DataFrame that was read earlier stays valid. A table has one writer at a time.
+does a small file in `_published` list the folders that now make up the table. Reading is a plain scan of those. A
+failed write is never seen, and a DataFrame that was read earlier stays valid. A table has one writer at a time.
 """
 
 import json
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from firmline.operators.keyed import replace_by_key, with_key_in
 from firmline.sources import files
 
 LOAD = "table_load"
+# The number of partitions of a table that is changed by establishment. The session setting overrides the default.
+BUCKETS_SETTING = "spark.firmline.tableBuckets"
+BUCKETS = 16
 
-# A table that has grown to this many loads is rewritten as one, so that reading it stays cheap.
-MAX_LOADS = 100
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Check = Callable[[DataFrame], object]
+# Partitions are named by their value as text. An unpartitioned table is the one partition None.
+Partitions = Collection[str | None]
+
+
+def bucketed(spark: SparkSession, column: str) -> dict[str, str]:
+    """The arguments of a `Table` that is partitioned by a hash of the column."""
+    buckets = int(spark.conf.get(BUCKETS_SETTING, str(BUCKETS)))
+    return {"partition_by": "bucket", "partition_rule": f"pmod(xxhash64({column}), {buckets})"}
 
 
 @dataclass
@@ -30,23 +42,20 @@ class _Contents:
     """What a table consists of. A table without a schema doesn't exist."""
 
     schema: dict | None = None
-    loads: list[int] = field(default_factory=list)
+    is_loaded: bool = False
+    folders: list[str] = field(default_factory=list)
     partition_by: str | None = None
-    # The load that last replaced each partition; the partition's rows in earlier loads no longer count.
-    replaced_partitions: dict[str, int] = field(default_factory=dict)
-    # Loads that replace all earlier rows with the same `patch_key`.
-    patches: list[int] = field(default_factory=list)
-    patch_key: list[str] = field(default_factory=list)
+    partition_rule: str | None = None
     last_batch: int | None = None
 
-    def has_taken(self, batch: int | None) -> bool:
-        return batch is not None and self.last_batch is not None and batch <= self.last_batch
-
 
 @dataclass(frozen=True)
 class Table:
     """A table in the folder `path`.
 
+    It is partitioned by its column `partition_by`, or, under that name, by the SQL expression `partition_rule`. That
+    is fixed until the next `overwrite`. `on_publish` is called after every change.
+
     A write's `check` is shown the table as it would be afterwards, and stops it from being published by raising.
     Its `batch` is the number of a streaming micro-batch: one that the table has already taken is ignored, so a
     stream that repeats its last batch after a crash doubles nothing.
@@ -55,8 +64,9 @@ class Table:
     spark: SparkSession
     path: str
     partition_by: str | None = None
+    partition_rule: str | None = None
     sort_by: Sequence[str] = ()
-    options: Mapping[str, str] = field(default_factory=dict)
+    on_publish: Callable[[], object] | None = None
 
     def exists(self) -> bool:
         """Whether the table has been created or written, and not dropped since."""
@@ -64,16 +74,22 @@ class Table:
 
     def is_loaded(self) -> bool:
         """Whether anything has been written to the table since it was created."""
-        return bool(self._contents().loads)
+        return self._contents().is_loaded
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes don't affect the returned rows."""
-        return self._rows(self._contents())
+    def last_batch(self) -> int | None:
+        """The number of the last batch that the table took."""
+        return self._contents().last_batch
 
-    def read_last_load(self) -> DataFrame:
-        """The rows of the latest write."""
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
+        """The table, or only some partitions, as it is now. Later writes don't affect the returned rows."""
         contents = self._contents()
-        return self._rows(_Contents(contents.schema, contents.loads[-1:]))
+        if partitions is not None:
+            contents.folders = [folder for folder in contents.folders if _partition_of(folder) in partitions]
+        return self._rows(contents)
+
+    def partitions_of(self, rows: DataFrame) -> set[str | None]:
+        """The partitions in which these rows belong."""
+        return {value for (value,) in rows.select(self._partition()).distinct().collect()}
 
     def size(self, where: Column | None = None) -> DataFrame:
         """The `nb_rows` of the table, or of those that meet a condition. A missing table has none."""
@@ -97,102 +113,109 @@ class Table:
 
     def overwrite(self, rows: DataFrame, *, check: Check | None = None, batch: int | None = None) -> None:
         """Replace all rows. The new rows may be computed from the old ones."""
-        self._add(rows, _Contents(last_batch=self._contents().last_batch), self._next_load(), check, batch)
+        self._add(rows, self._laid_out(_Contents(last_batch=self.last_batch())), check, batch)
 
     def append(self, rows: DataFrame, *, check: Check | None = None, batch: int | None = None) -> None:
-        """Add rows, creating the table if it is absent."""
-        self._add(rows, self._contents_with_room(), self._next_load(), check, batch)
+        """Add rows, creating the table if it is absent. Nothing that is stored is read or written again."""
+        self._add(rows, self._contents(), check, batch)
 
-    def replace_partitions(self, rows: DataFrame, values: Sequence[str]) -> None:
-        """Replace the named partitions by `rows`, emptying those that get none. All others stay untouched."""
-        contents, load = self._contents(), self._next_load()
-        contents.replaced_partitions.update(dict.fromkeys(values, load))
-        self._add(rows, contents, load)
+    def replace_partitions(self, rows: DataFrame, partitions: Partitions, *, batch: int | None = None) -> None:
+        """Empty the named partitions and add `rows`. The files of all others stay untouched."""
+        contents = self._contents()
+        contents.folders = [folder for folder in contents.folders if _partition_of(folder) not in partitions]
+        self._add(rows, contents, batch=batch)
 
-    def replace_keys(self, rows: DataFrame, key: Sequence[str], *, batch: int | None = None) -> None:
-        """Replace all stored rows of each key in `rows`, and keep all others. Keys must not be null.
+    def replace_keys(
+        self, rows: DataFrame, key: Sequence[str], *, can_move: bool = False, batch: int | None = None
+    ) -> None:
+        """Replace all stored rows of each key in `rows`, by rewriting only the partitions concerned.
 
-        Only `rows` are written, as a patch, so the cost follows the size of the change and not that of the table.
-        Readers pay for a join to the patches' keys.
+        Unless a key decides its partition it `can_move`, and a scan of the stored keys finds where it was. `rows` are
+        read several times, so they should be cached or written.
         """
-        if self._contents().patch_key not in ([], list(key)):
-            self.compact()
-        contents, load = self._contents_with_room(), self._next_load()
-        if contents.loads:
-            contents.patches.append(load)
-            contents.patch_key = list(key)
-        self._add(rows, contents, load, batch=batch)
+        self.create(rows.schema)
+        touched = rows.select(*key, self._partition())
+        if can_move:
+            touched = touched.union(with_key_in(self.read().select(*key, self._partition()), rows, key))
+        partitions = {value for (value,) in touched.drop(*key).distinct().collect()}
+        self.replace_partitions(replace_by_key(self.read(partitions), rows, key), partitions, batch=batch)
 
     def compact(self) -> None:
-        """Rewrite the table as one load, which is quicker to read than many."""
-        self.overwrite(self.read())
+        """Rewrite each partition that appends have left in several folders as one, which is quicker to open."""
+        held = sorted(map(_partition_of, self._contents().folders), key=str)
+        if scattered := {one for one, following in zip(held, held[1:]) if one == following}:
+            self.replace_partitions(self.read(scattered), scattered)
 
     def folders(self) -> list[str]:
-        """The folders that hold the table's rows. After `overwrite` there is one, which any Parquet reader can open."""
-        return [self._folder(load) for load in self._contents().loads]
+        """The folders that hold exactly the table's rows, as plain Parquet."""
+        return [f"{self.path}/{folder}" for folder in self._contents().folders]
 
     def superseded_folders(self) -> list[str]:
         """Folders left by replaced and failed loads. They can be deleted once no running job reads them."""
-        latest, kept = self._last_number("_published/*.json"), self._contents().loads
-        written = map(_number_in, files.matching_names(self.spark, f"{self.path}/{LOAD}=*"))
-        return [self._folder(load) for load in written if load < latest and load not in kept]
+        latest, kept, superseded = self._last_number("_published/*.json"), set(self._contents().folders), []
+        in_use = {folder.partition("/")[0] for folder in kept}
+        for load in files.matching_names(self.spark, f"{self.path}/{LOAD}=*"):
+            if _number_in(load) < latest and load not in kept:
+                superseded += sorted(set(self._partition_folders(load)) - kept) if load in in_use else [load]
+        return [f"{self.path}/{folder}" for folder in superseded]
 
     def _rows(self, contents: _Contents) -> DataFrame:
         if contents.schema is None:
             raise FileNotFoundError(f"no table is published at {self.path}")
         schema = StructType.fromJson(contents.schema)
-        if not contents.loads:
+        if not contents.folders:
             return self.spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in schema))
-        rows = self._scan(schema, contents.loads)
-        for load in set(contents.replaced_partitions.values()):
-            values = [value for value, replaced_in in contents.replaced_partitions.items() if replaced_in == load]
-            partition = F.col(contents.partition_by)
-            rows = rows.where((F.col(LOAD) >= load) | partition.isNull() | ~partition.isin(values))
-        if contents.patches:
-            # A plain anti join lets a reader's filters reach the scan. If the patches are too large to broadcast,
-            # adaptive execution splits the hot keys.
-            patched = self._scan(schema, contents.patches).select(*contents.patch_key, LOAD).distinct()
-            same_key = [rows[name] == patched[name] for name in contents.patch_key]
-            rows = rows.join(patched, [*same_key, rows[LOAD] < patched[LOAD]], "left_anti")
-        return rows.to(schema)
-
-    def _scan(self, schema: StructType, loads: Sequence[int]) -> DataFrame:
-        reader = self.spark.read.schema(StructType(list(schema)).add(LOAD, "integer"))
-        return reader.option("basePath", self.path).parquet(*map(self._folder, loads))
-
-    def _add(
-        self, rows: DataFrame, contents: _Contents, load: int, check: Check | None = None, batch: int | None = None
-    ) -> None:
-        """Write the rows as a new load, and publish `contents` with that load added."""
-        if contents.has_taken(batch):
+        reader = self.spark.read.schema(schema)
+        if contents.partition_by in schema.names:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in contents.folders)).to(schema)
+
+    def _add(self, rows: DataFrame, contents: _Contents, check: Check | None = None, batch: int | None = None) -> None:
+        """Write the rows as a new load, and publish `contents` with its folders added."""
+        if batch is not None and contents.last_batch is not None and batch <= contents.last_batch:
             return
         schema = rows.schema.toNullable()
         stored = StructType.fromJson(contents.schema) if contents.schema else schema
         if {c.name: c.dataType for c in stored} != {c.name: c.dataType for c in schema}:
             raise ValueError(f"{self.path} holds {stored.simpleString()}, not {schema.simpleString()}")
-        if not contents.loads:
-            contents.schema, contents.partition_by = stored.jsonValue(), self.partition_by
         layout = [contents.partition_by] if contents.partition_by else []
+        if contents.partition_rule:
+            # Adaptive execution cuts the large partitions into tasks of the usual size.
+            rows = rows.withColumn(contents.partition_by, F.expr(contents.partition_rule)).hint("rebalance", *layout)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*layout, *self.sort_by)
-        rows.write.options(**self.options).parquet(self._folder(load), partitionBy=layout)
-        contents.loads.append(load)
+        number = self._next_load()
+        load = f"{LOAD}={number:08}"
+        rows.write.parquet(f"{self.path}/{load}", partitionBy=layout)
+        contents.schema, contents.is_loaded = stored.jsonValue(), True
+        contents.folders += self._partition_folders(load) if layout else [load]
         contents.last_batch = contents.last_batch if batch is None else batch
         if check:
             check(self._rows(contents))
-        self._publish(load, contents)
+        self._publish(number, contents)
 
     def _publish(self, load: int, contents: _Contents) -> None:
         files.create_text(self.spark, self._record(load), json.dumps(asdict(contents)))
+        if self.on_publish:
+            self.on_publish()
 
     def _contents(self) -> _Contents:
         latest = self._last_number("_published/*.json")
-        return _Contents(**json.loads(files.read_text(self.spark, self._record(latest)))) if latest else _Contents()
+        recorded = json.loads(files.read_text(self.spark, self._record(latest))) if latest else {}
+        return self._laid_out(_Contents(**recorded))
+
+    def _laid_out(self, contents: _Contents) -> _Contents:
+        if not contents.is_loaded:
+            contents.partition_by, contents.partition_rule = self.partition_by, self.partition_rule
+        return contents
+
+    def _partition(self) -> Column:
+        contents = self._contents()
+        value = F.expr(contents.partition_rule or contents.partition_by or "NULL").cast("string")
+        return F.nullif(value, F.lit("")).alias("_partition")
 
-    def _contents_with_room(self) -> _Contents:
-        if len(self._contents().loads) >= MAX_LOADS:
-            self.compact()
-        return self._contents()
+    def _partition_folders(self, load: str) -> list[str]:
+        return [f"{load}/{name}" for name in files.matching_names(self.spark, f"{self.path}/{load}/*=*")]
 
     def _next_load(self) -> int:
         return max(self._last_number(f"{LOAD}=*"), self._last_number("_published/*.json")) + 1
@@ -200,12 +223,14 @@ class Table:
     def _last_number(self, pattern: str) -> int:
         return _number_in(files.last_matching_name(self.spark, f"{self.path}/{pattern}") or "0")
 
-    def _folder(self, load: int) -> str:
-        return f"{self.path}/{LOAD}={load:08}"
-
     def _record(self, load: int) -> str:
         return f"{self.path}/_published/{load:08}.json"
 
 
+def _partition_of(folder: str) -> str | None:
+    value = folder.partition("/")[2].partition("=")[2]
+    return None if value in ("", _NULL_PARTITION) else unquote(value)
+
+
 def _number_in(name: str) -> int:
     return int(re.search("[0-9]+", name).group())

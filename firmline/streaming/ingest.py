@@ -55,7 +55,7 @@ class VersionRefresh(StreamJob):
         return updates
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.keeper.apply(rows, batch)
+        self.keeper.apply(rows)
 
     def result(self) -> DataFrame:
         return self.keeper.warehouse.fact.read()

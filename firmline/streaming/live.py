@@ -13,6 +13,7 @@ from firmline.operators.skew import lookup_join
 from firmline.plans.deliveries import PRECEDENCE, declared_periods
 from firmline.plans.periods import attributes, public_stock
 from firmline.sources.scratch import cached
+from firmline.sources.table import bucketed
 from firmline.streaming.job import StreamJob
 
 
@@ -27,7 +28,7 @@ class LatestState(StreamJob):
     def __init__(self, spark: SparkSession, root: str, run_date: date):
         super().__init__(spark, root)
         self.run_date = run_date
-        self.latest = self.table("latest_state")
+        self.latest = self.table("latest_state", **bucketed(spark, "siret"))
 
     def transform(self, updates: DataFrame) -> DataFrame:
         return latest_declarations(updates, self.run_date)
@@ -50,7 +51,8 @@ class ActiveBySector(StreamJob):
         super().__init__(spark, root)
         self.run_date = run_date
         self.sites = public_stock(stock).select("siret", START, F.struct(*attributes(*TRACKED)).alias("in_stock"))
-        self.counts, self.positions = self.table("active_by_sector"), self.table("positions")
+        self.counts = self.table("active_by_sector")
+        self.positions = self.table("positions", **bucketed(spark, "siret"))
         self.positions.create(self.sites.select("siret", F.col("in_stock").alias("position")).schema)
         if not self.counts.exists():
             sectors = self.sites.select("in_stock.*").where(F.col("etat") == ACTIVE).groupBy("code_ape")
@@ -65,11 +67,12 @@ class ActiveBySector(StreamJob):
             # The counts go first, because they need the positions from before this batch.
             self.counts.overwrite(self._counts_after(declared), batch=batch)
             positions = declared.select("siret", F.col("declared").alias("position"))
-            self.positions.replace_keys(positions.hint("rebalance"), ["siret"], batch=batch)
+            self.positions.replace_keys(positions, ["siret"], batch=batch)
 
     def _counts_after(self, declared: DataFrame) -> DataFrame:
         steps = F.stack(F.lit(2), F.coalesce("position", "in_stock"), F.lit(-1), "declared", F.lit(1))
-        moves = lookup_join(declared, self.positions.read(), ["siret"], "left").select(steps.alias("at", "step"))
+        positions = self.positions.read(self.positions.partitions_of(declared))
+        moves = lookup_join(declared, positions, ["siret"], "left").select(steps.alias("at", "step"))
         changes = moves.where(F.col("at.etat") == ACTIVE).select("at.code_ape", F.lit(0), "step")
         sectors = self.counts.read().union(changes).groupBy("code_ape")
         counts = sectors.agg(F.sum("nb_before").alias("nb_before"), F.sum("nb_active").alias("nb_active"))

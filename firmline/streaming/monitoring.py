@@ -35,7 +35,7 @@ class DailyDeclarations(StreamJob):
     def __init__(self, spark: SparkSession, root: str, stock: DataFrame):
         super().__init__(spark, root)
         self.sites = public_stock(stock).select("siret", department_of(COMMUNE).alias("code_departement"))
-        self.counts = self.table("daily_declarations")
+        self.counts = self.table("daily_declarations", partition_by="month", partition_rule="trunc(declared_on, 'MM')")
 
     def transform(self, updates: DataFrame) -> DataFrame:
         declared_on = F.col("declared_at").cast("date").alias("declared_on")
@@ -49,9 +49,10 @@ class DailyDeclarations(StreamJob):
         }
         added = count_by(rows, ["siret", "declared_on"], figures).join(self.sites, "siret").select(*self.KEY, *figures)
         self.counts.create(added.schema)
-        earlier = with_key_in(self.counts.read(), rows, ["declared_on"])
+        earlier = with_key_in(self.counts.read(self.counts.partitions_of(rows)), rows, ["declared_on"])
         days = earlier.unionByName(added).groupBy(*self.KEY).agg(*(F.sum(name).alias(name) for name in figures))
-        self.counts.replace_keys(days, self.KEY, batch=batch)
+        with cached(days):
+            self.counts.replace_keys(days, self.KEY, batch=batch)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -69,7 +70,8 @@ class FilingBursts(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.slots = self.table("filing_slots")
+        week = f"slot div {timedelta(weeks=1) // BURST_GAP}"
+        self.slots = self.table("filing_slots", partition_by="week", partition_rule=week)
 
     def transform(self, updates: DataFrame) -> DataFrame:
         filings = updates.where(F.col("siret").isNotNull()).select("update_id", "siret", "declared_at")
@@ -111,7 +113,8 @@ def overtaken_lookups(events: DataFrame) -> DataFrame:
     soon_enough = F.col("first") - moment <= F.lit(ANSWER_LIFETIME)
     overtaken = F.when(F.col("ahead") == 0, F.col("last") > moment).otherwise(soon_enough)
     matched = lookup_join(probes, extremes.dropna(), ["siret", "slot", "day"])
-    return matched.where(overtaken).select("lookup_id", "siret").distinct()
+    own_slot = (F.col("slot") - F.col("ahead")).alias("slot")
+    return matched.where(overtaken).select("lookup_id", "siret", own_slot).distinct()
 
 
 class OutdatedLookups(StreamJob):
@@ -123,7 +126,8 @@ class OutdatedLookups(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.journal, self.flagged = self.table("journal", sort_by=["slot"]), self.table("outdated_lookups")
+        self.journal = self.table("journal", partition_by="slot")
+        self.flagged = self.table("outdated_lookups", partition_by="slot")
 
     def transform(self, lookups: DataFrame, updates: DataFrame) -> DataFrame:
         requests = lookups.select("siret", "asked_at", "as_of", "lookup_id").toDF("siret", "moment", "day", "lookup_id")
@@ -134,13 +138,12 @@ class OutdatedLookups(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         self.journal.append(rows, batch=batch)
         around = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot")
-        earliest, latest = rows.agg(F.min("slot") - 1, F.max("slot") + 1).first()
-        recent = self.journal.read().where(F.col("slot").between(earliest, latest))
-        with cached(with_key_in(recent, rows.select("siret", around), ["siret", "slot"])) as events:
+        slots = self.journal.partitions_of(rows.select(around))
+        with cached(with_key_in(self.journal.read(slots), rows.select("siret", around), ["siret", "slot"])) as events:
             overtaken = overtaken_lookups(events)
             self.flagged.create(overtaken.schema)
-            flagged = self.flagged.read().join(events.select("lookup_id").dropna(), "lookup_id", "left_semi")
+            flagged = self.flagged.read(slots).join(events.select("lookup_id").dropna(), "lookup_id", "left_semi")
             self.flagged.append(overtaken.join(flagged, "lookup_id", "left_anti"), batch=batch)
 
     def result(self) -> DataFrame:
-        return self.flagged.read()
+        return self.flagged.read().drop("slot")

@@ -20,6 +20,7 @@ TABLES = {
     "lines": ("text_extract", r.TEXT_EXTRACT_SCHEMA),
     "lookups": ("activity_lookups", r.LOOKUPS_SCHEMA),
     "fact": ("stored_versions", star.FACT.schema),
+    "dates": ("stored_dates", star.DIM_DATE.schema),
     "communes": ("stored_communes", star.DIM_COMMUNE.schema),
     "activities": ("stored_activities", star.DIM_ACTIVITY.schema),
     "bands": ("stored_bands", star.DIM_BAND.schema),
@@ -32,7 +33,7 @@ def write_rows(path: Path, table: str, rows: list[dict]) -> None:
 
 
 def write_register(folder: Path, parts: int = 1, **tables: list[dict]) -> str:
-    """Write all ten tables, each as `parts` files. Those without rows are empty."""
+    """Write all tables, each as `parts` files. Those without rows are empty."""
     for table, (name, _) in TABLES.items():
         for part in range(parts):
             write_rows(folder / f"{name}.parquet" / f"{part}.parquet", table, tables.get(table, [])[part::parts])
@@ -67,6 +68,11 @@ def version(siret, start, end=None, activity="X", state="A", **others) -> dict:
     return dict(zip(star.FACT.columns, values)) | others
 
 
+def calendar_day(text, **others) -> dict:
+    when = day(text)
+    return dict(zip(star.DIM_DATE.columns, (when, when.year, (when.month + 2) // 3, when.month))) | others
+
+
 def hostile_tables(seed: int) -> dict[str, list[dict]]:
     """A register that keeps the keys' promises and nothing else.
 
@@ -152,6 +158,10 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
         "lines": [some_line(number) for number in range(600)],
         "lookups": [some_lookup(number) for number in range(400)],
         "fact": with_copies([some_version() for _ in range(700)]),
+        "dates": [
+            *map(calendar_day, ["1899-12-31", "1900-01-01", "2015-01-01", "2020-01-01", "2020-01-01"]),
+            *(calendar_day("2020-01-02", mois=month) for month in (2, 13, None)),
+        ],
         "communes": [dict(zip(star.DIM_COMMUNE.columns, (code, "ÉLAN", "69"))) for code in ("69001", "69002", "00000")],
         "activities": [{"code_ape": code, "nomenclature": "NAP"} for code in ("10.1B", "20.2A", "", "55.5Z")],
         "bands": [{"code_tranche": code, "libelle": "ancien"} for code in ("NN", "01")],

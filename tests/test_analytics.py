@@ -1,7 +1,7 @@
 """The rules of the analyses, on cases small enough to check by eye."""
 
 from firmline.analytics import current, demography, firms, past, releases
-from firmline.model.register import CREATED, START, STATE
+from firmline.model.register import CREATED, HEAD_OFFICE, START, STATE
 from firmline.model.star import DIM_COMMUNE
 from firmline.queries.settings import PAST_DAY, RUN_DATE
 from tests.compare import rows_of
@@ -108,3 +108,33 @@ def test_a_move_opens_a_version_on_the_day_of_the_release_that_shows_it(register
         ("1", day("2026-03-01"), RUN_DATE, "69002", "Y"),
         ("1", RUN_DATE, None, "69003", "Y"),
     ]
+
+
+def test_an_activity_that_comes_back_counts_once_and_an_unknown_one_not_at_all(register):
+    timelines = {"1": ["X", "Y", "X"], "2": ["X", "X"], "3": ["X", None], "4": ["X", "Y", "Z"]}
+    steps = [(siret, *step) for siret, codes in timelines.items() for step in enumerate(codes, 2010)]
+    fact = [version(siret, f"{year}-01-01", None, code) for siret, year, code in steps]
+    assert rows_of(past.changed_activity(register(fact=fact).fact())) == [("1", 2), ("4", 3)]
+
+
+def test_growth_is_set_against_the_countrys_and_against_that_of_the_departments_sectors(register):
+    # Division 10 triples from 2 to 6, all of it in department 01. Division 20 stays at 2. The country doubles.
+    old = [("01001", "10.1A"), ("69001", "10.2B"), ("69001", "20.1A"), ("69001", "20.1A")]
+    starts = [("2010-01-01", *row) for row in old] + [("2022-01-01", "01001", "10.1A")] * 4
+    fact = [version(str(n), start, None, code, code_commune=commune) for n, (start, commune, code) in enumerate(starts)]
+    assert rows_of(past.growth_against_expectation(register(fact=fact).fact(), PAST_DAY)) == [
+        ("01", 1, 5, 2.0, 3.0, 5 / 3),
+        ("69", 3, 3, 6.0, 5.0, 0.6),
+    ]
+
+
+def test_sites_depend_on_their_firms_first_publishable_head_office_even_a_closed_one(register):
+    def office(siret, commune, is_head, state="A", siren="firm", diffusion="O"):
+        return site(siret, commune, diffusion=diffusion, siren=siren, **{HEAD_OFFICE: is_head, STATE: state})
+
+    heads = [office("0", "13001", True, diffusion="P"), office("1", "75001", True, "F"), office("2", "69001", True)]
+    others = [office("3", "69001", None), office("4", "69001", True, siren=None), office("5", "69001", None, siren="b")]
+    assert rows_of(firms.head_office_dependence(register(stock=heads + others).stock())) == [
+        ("69", "75", 2, 1, 0.5),
+        ("69", "none", 2, 1, 0.5),
+    ]

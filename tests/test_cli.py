@@ -34,17 +34,20 @@ def run(spark, configured, folder, tmp_path, capsys):
         yield run_command
 
 
-def test_from_the_sources_to_the_answers(spark, run):
+def test_from_the_sources_to_the_answers(spark, run, tmp_path):
     assert "staging_rows=2" in run("rebuild ara {sources} {warehouse} --strict")
     assert "no rule is broken" in run("audit {warehouse}")
     assert "|Y " in run("sql TABLE\tv_etablissement_actif {warehouse}")
     assert run("timeline 1 {warehouse}").count("2021-01-01") == 2
     assert "VILLE" in run("report {warehouse} {output}")
     assert "dim_date" in run("publish {warehouse}")
-    split = "--split-on valid_from 2015-01-01 2026-01-01"
-    for table in ("{fact}", f"{FACT.name} --from-database", f"{FACT.name} --from-database {split}"):
-        exported = spark.read.parquet(run(f"export {table} {{output}}").strip())
+    assert f"served/{FACT.name}/table_load=" in run("serve command_line {warehouse}")
+    assert spark.newSession().table("command_line.v_etablissement_actif").count() == 1
+    for table in ("{fact}", f"{FACT.name} --from-database", f"{FACT.name} --from-database --split-on valid_from"):
+        assert "2 rows" in run(f"export {table} {{output}}-export")
+        exported = spark.read.parquet(f"{tmp_path}/output-export")
         assert "validFrom" in exported.columns and exported.count() == 2
+    assert "3 rows" in run("export {data}/stock_historique.parquet/0.parquet {output}-export")
 
 
 def test_a_star_restored_from_the_database_answers_every_question(spark, run, tmp_path):
@@ -67,7 +70,8 @@ def test_the_stages_run_alone_and_the_warehouse_can_be_maintained(run):
     assert "|2026-04-01   |4 " in run("deliver {sources} {updates} {warehouse} --run-date 2026-07-01")
     assert "no rule is broken" in run("audit {warehouse} --run-date 2026-07-01")
     assert f"|{FACT.name}|4 " in run("repair {warehouse}")
-    assert "nb_sirets_erased" in run("purge {stock} {warehouse}")
+    purged = run("purge {stock} {warehouse}")
+    assert "nb_sirets_erased" in purged and "no erased row is left on disk" in purged
     run("compact {warehouse}")
     assert "dim_date/table_load=" in run("superseded {warehouse}")
     assert f"|{FACT.name}|0 " in run("reset {warehouse}")
@@ -81,6 +85,10 @@ def test_extracts_and_profiles(run):
     assert run("extract-history 75 {sources} {output}").strip() == "1"
 
 
+def test_revisions_are_logged(run):
+    assert "2026-04-01" in run("log-revisions {sources} {updates} {output}")
+
+
 def test_a_stream_catches_up(spark, run, tmp_path):
     run("stream latest-state {updates} {output}")
     assert Table(spark, f"{tmp_path}/output/latest_state").count() == 1
@@ -100,6 +108,8 @@ def test_named_queries_are_listed_and_run(spark, run, tmp_path):
         ("historise {warehouse}", "no table is published"),
         ("extract-history 13 {sources} {output}", "has no periods"),
         ("stream daily-declarations {updates} {output}", "needs --stock"),
+        ("export {data}/absent {output}", "there is nothing at"),
+        ("export {data} --output {data}/inside", "lies within"),
         ("query nothing --data {data}", "no query is named"),
     ],
 )

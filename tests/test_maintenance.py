@@ -1,11 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from firmline.functions.scope import Scope
 from firmline.model.register import START
-from firmline.model.star import DIM_ACTIVITY, FACT
+from firmline.model.star import DIM_ACTIVITY, FACT, STAR
 from firmline.plans import load, maintenance, text_extract
 from firmline.plans.deliveries import VersionKeeper, apply_deliveries
-from firmline.quality.audit import audit_timelines, report_breaches
+from firmline.plans.revisions import RevisionLog, log_deliveries
+from firmline.quality.audit import audit_star, audit_timelines, report_breaches
 from firmline.queries.settings import RUN_DATE
 from firmline.queries.streams_sql import STREAM_VERSION_REFRESH
 from tests.compare import assert_matches_sql, rows_of
@@ -63,10 +65,71 @@ def test_deliveries_after_a_reset_start_from_the_history_again(register, warehou
     assert rows_of(warehouse.fact.read().select("siret", "code_ape")) == [("1", "X"), ("1", "Y"), ("2", "X")]
 
 
-def test_starting_deliveries_leaves_a_large_fact_in_one_piece(hostile, warehouse, as_if_large):
-    warehouse.restore({FACT: hostile.fact()})
-    VersionKeeper(warehouse, hostile.stock(), RUN_DATE).start_from(hostile.history())
-    assert len(warehouse.fact.folders()) == 1
+def test_a_refresh_or_a_small_batch_rewrites_only_the_departments_that_it_concerns(spark, register, warehouse):
+    def rewritten_by(action):
+        before = set(warehouse.fact.folders())
+        action()
+        return sorted(folder[-2:] for folder in before - set(warehouse.fact.folders()))
+
+    communes = {"1": "01001", "2": "38001", "3": "69001", "4": "75001"}
+    stored = [version(siret, "2000-01-01", code_commune=commune) for siret, commune in communes.items()]
+    history = [period(siret, "2010-01-01") for siret in communes]
+    stock = [site(siret, commune) for siret, commune in (communes | {"2": "69002"}).items()]
+    folder = register(stock=stock, history=history, fact=stored, updates=[update(1, "4", "2020-01-01", "Y")])
+    warehouse.restore({FACT: folder.fact()})
+    load.acquire(warehouse, folder.sources(), Scope.of("69"))
+    assert rewritten_by(lambda: load.historise(warehouse, RUN_DATE, Scope.of("69"))) == ["38", "69"]
+    on_disk = spark.read.parquet(*warehouse.fact.folders()).select("siret", "code_commune")
+    assert rows_of(on_disk) == [("1", "01001"), ("2", "69002"), ("3", "69001"), ("4", "75001")]
+    keeper = VersionKeeper(warehouse, folder.stock(), RUN_DATE)
+    keeper.start_from(folder.history())
+    buckets = set(warehouse.periods.folders())
+    assert rewritten_by(lambda: keeper.apply(folder.updates())) == ["75"]
+    assert len(buckets - set(warehouse.periods.folders())) == 1 < len(buckets)
+
+
+def test_a_period_declared_ahead_appears_on_its_day_even_after_a_refresh(register, warehouse):
+    def activities_on(run_date):
+        VersionKeeper(warehouse, folder.stock(), day(run_date)).start_from(folder.history())
+        return "".join(code for _, code in rows_of(warehouse.fact.read().select("valid_from", "code_ape")))
+
+    history = [period("1", "2010-01-01"), period("1", "2026-08-01", "Z")]
+    folder = register(stock=[site("1")], history=history, updates=[update(1, "1", "2026-07-02", "Y")])
+    assert activities_on("2026-07-01") == "X"
+    VersionKeeper(warehouse, folder.stock(), RUN_DATE).apply(folder.updates())
+    load.acquire(warehouse, folder.sources())
+    load.historise(warehouse, RUN_DATE)
+    assert list(map(activities_on, ["2026-07-01", "2026-07-02", "2026-09-09"])) == ["X", "XY", "XYZ"]
+    star = warehouse.read(STAR)
+    assert report_breaches(audit_star(star[FACT], star, day("2026-09-09"))) == {}
+
+
+def test_the_revision_log_tells_what_each_load_showed(spark, register, tmp_path):
+    updates = [
+        update(1, "1", "2015-01-01", "Y", delivery="2026-02-01"),
+        update(2, "2", "2026-02-15", delivery="2026-02-01"),
+        update(3, "1", "2015-01-01", "X", at="2026-03-02T00:00", delivery="2026-03-01"),
+        update(4, "1", "2015-01-01", "Y", at="2026-03-03T00:00", delivery="2026-04-01"),
+    ]
+    folder = register(stock=[site("1"), site("2")], history=[period("1", "2010-01-01")], updates=updates)
+    log = RevisionLog(spark, str(tmp_path))
+    log_deliveries(log, folder.stock(), folder.history(), folder.updates().where("update_id < 4"))
+    ended = [path for path in log.table.folders() if path.endswith("2026-03-01")]
+    log_deliveries(log, folder.stock(), folder.history(), folder.updates())
+    log.record(log.as_known_on(day("2026-04-01")), day("2026-04-01"))
+    brief = log.table.read().select("siret", "code_ape", F.year("valid_to"), F.month("known_from"), F.month("known_to"))
+    assert rows_of(brief) == [
+        ("1", "X", None, 3, 4),
+        ("1", "X", 2015, 2, 3),
+        ("1", "X", 2015, 4, None),
+        ("1", "Y", None, 2, 3),
+        ("1", "Y", None, 4, None),
+        ("2", "X", None, 3, None),
+    ]
+    assert ended and set(ended) <= set(log.table.folders())
+    assert rows_of(log.as_known_on(day("2026-03-31")).select("siret", "code_ape")) == [("1", "X"), ("2", "X")]
+    with pytest.raises(ValueError, match="too late"):
+        log.record(log.as_known_on(day("2026-02-01")), day("2026-02-01"))
 
 
 def test_repairing_twice_equals_repairing_once(hostile, warehouse):
@@ -85,6 +148,8 @@ def test_a_purge_erases_restricted_and_vanished_establishments_once(register, wa
     assert rows_of(maintenance.purge_restricted(warehouse, folder.stock())) == [("69", 2, 3, 1, 3)]
     assert rows_of(warehouse.fact.read()) == rows_of(folder.fact().where("siret = '1'"))
     assert rows_of(maintenance.purge_restricted(warehouse, folder.stock())) == [("69", 2, 0, 0, 0)]
+    restored, _ = warehouse.fact.superseded_folders()
+    assert maintenance.folders_with_erased_rows(warehouse, folder.stock()) == [restored]
 
 
 def test_a_purge_leaves_nothing_that_could_bring_an_establishment_back(register, warehouse):
@@ -99,7 +164,7 @@ def test_a_purge_leaves_nothing_that_could_bring_an_establishment_back(register,
 
 def test_a_revision_keeps_the_originals_and_spares_repeated_periods(register, warehouse):
     history = register(history=[period("1", "2020-01-01", state="F"), *[period("2", "2020-01-01")] * 2]).history()
-    periods = warehouse.side_table("periods")
+    periods = warehouse.side_table("revised")
     periods.overwrite(history)
     assert rows_of(maintenance.revise_single_periods(periods, RUN_DATE, F.lit("Y"))) == [
         ("1", day("2020-01-01"), RUN_DATE, False, "X", "F"),

@@ -6,13 +6,13 @@ from pathlib import Path
 
 import pytest
 
-from firmline.analytics import current, past
+from firmline.analytics import current, past, report
 from firmline.functions.scope import Scope
 from firmline.model.star import DIM_ACTIVITY, FACT
 from firmline.operators.skew import HOT_KEY_SETTING
 from firmline.plans import dimensions, load, periods
 from firmline.quality import fact_checks
-from firmline.queries.settings import RUN_DATE
+from firmline.queries.settings import PAST_DAY, RUN_DATE
 from tests.compare import plan_of
 
 
@@ -37,7 +37,14 @@ def test_scope_and_privacy_reach_the_scan_and_names_are_never_read(typical):
     assert sorted(schema.count(":") for schema in scans(staged, "ReadSchema")) == [5, 14]
 
 
-def test_versions_are_reduced_per_day_before_one_shuffle_serves_the_join_and_all_windows(typical, as_if_large):
+def test_versions_without_a_hot_key_take_one_shuffle_and_one_sort(typical, configured, large_scale, warehouse):
+    load.acquire(warehouse, typical.sources(), Scope.of("69"))
+    with configured(large_scale | {HOT_KEY_SETTING: "1000000"}):
+        versions = periods.versions_from_staging(warehouse.read_staging(), RUN_DATE)
+        assert shuffle_keys(versions) == [["siret"]] and plan_of(versions).count("- Sort ") == 1
+
+
+def test_a_hot_key_is_reduced_per_day_before_one_shuffle_serves_the_join_and_all_windows(typical, as_if_large):
     versions = periods.versions_from_sources(typical.stock(), typical.history(), RUN_DATE)
     assert shuffle_keys(versions) == [["siret"], ["siret", "date_debut"], ["siret"]]
     below_first_shuffle = re.split(r"hashpartitioning\(siret#\d+, date_debut", plan_of(versions))[1]
@@ -80,24 +87,15 @@ def test_staging_splits_a_large_department_and_gives_a_small_one_a_single_file(t
     assert files["dept=69"] > 2 and files["dept=2A"] == 1
 
 
-@pytest.fixture
-def refreshed(hostile, warehouse, as_if_large):
+def test_a_refreshed_fact_is_one_scan_that_filters_reach(hostile, warehouse, as_if_large):
     warehouse.restore({FACT: hostile.fact()})
-    warehouse.fact.replace_keys(hostile.fact().where("siret = '12'"), ["siret"])
-    return warehouse.fact.read()
+    warehouse.refresh_fact(hostile.fact().where("siret = '12'"))
+    refreshed = warehouse.fact.read()
+    assert not re.search("Join|Exchange", plan_of(refreshed))
+    assert "EqualTo(is_current,true)" in scans(current.current_versions(refreshed), "PushedFilters")[0]
+    assert "EqualTo(siret,12)" in scans(past.timeline(refreshed, "12"), "PushedFilters")[0]
 
 
-def test_a_large_refreshed_fact_is_pruned(refreshed):
-    assert "is_current" in scans(current.current_versions(refreshed), "PartitionFilters")[0]
-    assert all("EqualTo(siret,12)" in pushed for pushed in scans(past.timeline(refreshed, "12"), "PushedFilters"))
-
-
-def test_reading_a_large_refreshed_fact_splits_its_hot_key(refreshed, configured):
-    scaled_down = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with configured(scaled_down):
-        refreshed.toArrow()
-        assert "skew=true" in plan_of(refreshed)
+def test_the_report_reads_the_fact_once_more_after_counting_it(typical):
+    sections = report.analysis_report(typical.stored_star(), PAST_DAY)
+    assert sum("stored_versions" in location for location in scans(sections, "Location")) == 1

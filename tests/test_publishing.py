@@ -1,6 +1,7 @@
 import math
 from collections import Counter
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,27 +9,38 @@ from pyspark.sql import functions as F
 
 from firmline.functions.scope import Scope
 from firmline.model.register import NAME_COLUMNS, USUAL_NAME
-from firmline.model.star import DIM_DATE, FACT
-from firmline.plans import extracts, serving
+from firmline.model.star import ACTIVE_VIEW, CURRENT_VIEW, DIM_DATE, FACT
+from firmline.plans import extracts, load, maintenance, serving
 from firmline.plans.dimensions import dim_date
+from firmline.plans.warehouse import Warehouse
 from firmline.quality.audit import IntegrityError
 from firmline.queries import publishing
-from firmline.queries.settings import RUN_DATE
+from firmline.queries.settings import RUN_DATE, new_namespace
 from firmline.queries.shared_sql import SOURCES
 from firmline.sources.database import Database
-from tests.compare import rows_of, run_sql, sorted_rows
-from tests.registers import day
+from tests.compare import plan_of, rows_of, run_sql, sorted_rows
+from tests.registers import day, period, site, version
 
 
-def test_an_export_is_compressed_in_bounded_row_groups_and_replaces_the_last(spark, tmp_path):
+def test_an_export_is_plain_parquet_in_bounded_row_groups_and_replaces_the_last(spark, tmp_path):
     extracts.export_table(spark.range(5), str(tmp_path))
     export = extracts.export_table(spark.range(250_000, numPartitions=1).toDF("row_NUMBER"), str(tmp_path))
-    (folder,) = export.folders()
-    (metadata,) = [pq.read_metadata(path) for path in Path(folder).glob("*.parquet")]
+    (metadata,) = [pq.read_metadata(path) for path in tmp_path.glob("*.parquet")]
     groups = [metadata.row_group(place) for place in range(metadata.num_row_groups)]
     assert [group.num_rows for group in groups] == [100_000, 100_000, 50_000]
     assert {group.column(0).compression for group in groups} == {"ZSTD"}
-    assert (export.read().columns, export.count()) == (["rowNumber"], 250_000)
+    assert (export.columns, export.count()) == (["rowNumber"], 250_000)
+    assert pq.read_table(tmp_path).to_pydict() == {"rowNumber": list(range(250_000))}
+
+
+def test_an_export_that_fails_or_finds_other_files_leaves_the_folder_as_it_was(spark, tmp_path):
+    extracts.export_table(spark.range(5), str(tmp_path))
+    with pytest.raises(Exception, match="lost"):
+        extracts.export_table(spark.range(9).select(F.raise_error(F.lit("lost")).cast("int").alias("n")), str(tmp_path))
+    assert pq.read_table(tmp_path).num_rows == 5
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(ValueError, match="notes.txt"):
+        extracts.export_table(spark.range(9), str(tmp_path))
 
 
 def test_a_stock_extract_keeps_all_columns_and_replaces_the_last(typical, warehouse):
@@ -64,27 +76,65 @@ def test_a_sample_loads_like_the_sources_and_holds_no_name(spark, hostile, tmp_p
     assert rows_of(sample.stock.select(USUAL_NAME).distinct()) == [(None,)]
 
 
-def test_the_views_show_current_and_active_rows(spark, hostile, warehouse):
-    warehouse.restore({FACT: serving.clustered(hostile.fact())})
-    serving.publish_views(warehouse)
-    rows = rows_of(hostile.fact())
-    assert rows_of(spark.table(FACT.name)) == rows
-    assert rows_of(spark.table(serving.CURRENT_VIEW)) == [row for row in rows if row[3]]
-    assert rows_of(spark.table(serving.ACTIVE_VIEW)) == [row for row in rows if row[3] and row[7] == "A"]
+def test_another_session_reads_the_star_by_name_through_a_refresh_and_a_purge(spark, register, warehouse):
+    def assert_served(everyone, current, active):
+        views = [rows_of(reader.table(f"{namespace}.{view}").select("siret")) for view in (CURRENT_VIEW, ACTIVE_VIEW)]
+        assert views == [list(zip(current)), list(zip(active))]
+        reader.catalog.refreshTable(fact)
+        assert rows_of(reader.table(fact).select("siret")) == list(zip(everyone))
+        location = reader.sql(f"DESCRIBE EXTENDED {fact}").where("col_name = 'Location'").first().data_type
+        assert sorted_rows(pq.read_table(urlparse(location).path)) == rows_of(warehouse.fact.read())
+
+    stored = [version("1", "2000-01-01"), version("2", "2000-01-01"), version("3", "2000-01-01", "2001-01-01")]
+    history = [period("1", "2000-01-01"), period("1", "2020-01-01", "Y", "F"), period("4", "2000-01-01")]
+    folder = register(stock=[site(siret) for siret in "134"], history=history, fact=stored)
+    reader, namespace = spark.newSession(), new_namespace()
+    fact = f"{namespace}.{FACT.name}"
+    Warehouse(spark.newSession(), warehouse.root).serve_as(namespace)
+    assert_served("", "", "")
+    warehouse.restore(folder.stored_star())
+    assert_served("123", "12", "12")
+    load.acquire(warehouse, folder.sources())
+    load.historise(warehouse, RUN_DATE)
+    assert_served("11234", "124", "24")
+    assert rows_of(reader.table(f"{namespace}.dim_activite").select("code_ape")) == [("X",), ("Y",)]
+    maintenance.purge_restricted(warehouse, folder.stock())
+    with pytest.raises(Exception, match="lost"):
+        warehouse.fact.overwrite(folder.fact().withColumn("etat", F.raise_error(F.lit("lost")).cast("string")))
+    assert_served("1134", "14", "4")
+
+
+def test_a_table_that_the_catalog_manages_is_not_taken_over(spark, warehouse):
+    namespace = new_namespace()
+    spark.sql(f"CREATE DATABASE {namespace}")
+    spark.range(3).write.saveAsTable(f"{namespace}.dim_date")
+    with pytest.raises(ValueError, match="dim_date"):
+        warehouse.serve_as(namespace)
+    assert spark.table(f"{namespace}.dim_date").count() == 3
+
+
+def test_the_files_of_the_served_fact_hold_separate_ranges(typical, warehouse, configured):
+    warehouse.restore({FACT: typical.fact().dropna(subset=["is_current"])})
+    with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        warehouse.serve_as(new_namespace())
+    paths = sorted(Path(*warehouse.served_copy(FACT).folders()).glob("*.parquet"))
+    keys = [key for path in paths for key in sorted_rows(pq.ParquetFile(path).read().select(["is_current", "siret"]))]
+    assert len(paths) > 4 and keys == sorted(keys)
 
 
-def test_the_files_of_a_clustered_fact_hold_separate_ranges(typical, warehouse, configured):
-    with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        warehouse.restore({FACT: serving.clustered(typical.fact())})
-    current = Path(warehouse.fact.folders()[0]).glob("is_current=true/*.parquet")
-    files = sorted(pq.ParquetFile(path).read()["siret"].to_pylist() for path in current)
-    sirets = [siret for file in files for siret in file]
-    assert len(files) > 4 and sirets == sorted(sirets)
+def test_every_connection_reads_about_its_share_of_the_fact(spark, typical):
+    database, fact = Database.from_settings(spark), typical.fact()
+    database.overwrite(FACT.name, fact)
+    for sent in (fact, None):
+        copy = serving.read_from_database([FACT], database, sent)[FACT]
+        shares = [size for _, size in rows_of(copy.groupBy(F.spark_partition_id()).count())]
+        assert len(shares) == database.connections and max(shares) < 2 * sum(shares) / len(shares)
+        assert sum(shares) == fact.count() and plan_of(copy, "formatted").count("*GreaterThan(valid_from") == 7
 
 
 def test_publishing_again_replaces_the_tables_in_the_database(spark, hostile):
     star = hostile.stored_star() | {DIM_DATE: dim_date(spark, day("1900-01-10"))}
-    first, second = (rows_of(serving.publish_to_database(star, Database.from_settings(spark), RUN_DATE)) for _ in "12")
+    first, second = (rows_of(serving.publish_to_database(star, Database.from_settings(spark))) for _ in "12")
     assert first == second and ("dim_date", 10, 10, 0, 0) in first
 
 
@@ -94,4 +144,4 @@ def test_a_database_that_alters_text_is_found_out(spark, hostile):
             super().overwrite(table, rows.withColumn(rows.columns[0], F.rtrim(rows.columns[0])))
 
     with pytest.raises(IntegrityError):
-        serving.publish_to_database({FACT: hostile.fact()}, Trimming.from_settings(spark), RUN_DATE)
+        serving.publish_to_database({FACT: hostile.fact()}, Trimming.from_settings(spark))

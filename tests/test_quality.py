@@ -3,13 +3,15 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from firmline.functions.scope import Scope
 from firmline.model.register import ACTIVITY, END, NAME_COLUMNS, START, USUAL_NAME
-from firmline.quality import fact_checks, profile, reconciliation
+from firmline.model.star import STAR
+from firmline.quality import fact_checks, key_figures, profile, reconciliation, source_checks
 from firmline.quality.audit import audit_star, report_breaches
 from firmline.queries import profiling
 from firmline.queries.settings import RUN_DATE
 from tests.compare import rows_of
-from tests.registers import day, version
+from tests.registers import calendar_day, day, period, site, update, version
 
 DIMENSIONS = {
     "communes": [{"code_commune": "69001", "libelle_commune": "VILLE", "code_departement": "69"}],
@@ -42,10 +44,25 @@ def test_a_sound_star_passes_the_audit(register):
 
 def test_the_audit_counts_every_planted_fault(register):
     folder = register(fact=SOUND + FAULTY, **DIMENSIONS)
-    once = "duplicate_key empty_interval gap overlap required too_long bad_state bad_interval current_flag"
+    once = "duplicate_key empty_interval gap required too_long bad_state bad_interval current_flag"
     assert report_breaches(audit_star(folder.fact(), folder.stored_star(), RUN_DATE)) == {
         **dict.fromkeys([*once.split(), "unknown_valid_from", "unknown_code_ape"], 1),
         "not_one_current": 2,
+        "overlap": 2,
+    }
+
+
+def test_the_audit_finds_faults_in_every_dimension_and_doubles_no_row_of_the_fact(register):
+    dates = [*map(calendar_day, ["1900-01-01", "1900-01-01"]), calendar_day("1900-01-04", mois=13)]
+    doubled = {name: rows * 2 for name, rows in DIMENSIONS.items()}
+    folder = register(fact=[version("1", "1900-01-01", state="X"), version("2", "1900-01-02")], dates=dates, **doubled)
+    assert report_breaches(audit_star(folder.fact(), {spec: folder.stored(spec) for spec in STAR}, RUN_DATE)) == {
+        **{f"{spec.name}.duplicate_key": 1 for spec in STAR[:-1]},
+        "dim_date.outside_domain": 1,
+        "dim_date.wrong_part": 1,
+        "dim_date.missing_day": 2,
+        "unknown_valid_from": 1,
+        "bad_state": 1,
     }
 
 
@@ -131,3 +148,42 @@ class TestSketches:
         assert {cell for cell, count in exact.items() if count >= 0.01 * size} <= set(found)
         for cell, estimate in found.items():
             assert exact[cell] >= 0.005 * size and abs(estimate - exact[cell]) <= 0.001 * size
+
+
+def test_delays_are_counted_once_per_update_and_may_be_negative(register):
+    # Declared on 1 March, so these come 28, 10, 1, 0 and -4 days after their start.
+    starts = ["2026-02-01", "2026-02-19", "2026-02-28", "2026-03-01", "2026-03-05", None, "1899-01-01"]
+    updates = [update(number, "1", start) for number, start in enumerate(starts)]
+    feed = register(updates=[*updates, *updates[:1] * 9, update(9, "1", "2026-02-22", delivery="2026-05-01")]).updates()
+    assert rows_of(source_checks.declaration_delays(feed, RUN_DATE)) == [
+        (day("2026-04-01"), 5, 1, 28, 28),
+        (day("2026-05-01"), 1, 7, 7, 7),
+    ]
+
+
+def test_a_column_varies_if_an_establishment_has_had_two_values_null_included(spark):
+    rows = [("1", "a", 1), ("1", "a", None), ("2", "", 0), ("2", None, 2), ("3", "b", 3), (None, "c", 4)]
+    table = spark.createDataFrame(rows, "siret string, name string, size int")
+    assert rows_of(profile.column_variability({"t": table})) == [("t", "name", 3, 1), ("t", "size", 3, 2)]
+
+
+def test_a_refresh_replaces_the_rows_of_loadable_establishments_wherever_they_were(register):
+    stock = [site("moved in"), site("moved out", "01001"), site("restricted", diffusion="P"), site("future")]
+    history = [period(row["siret"], "2030-01-01" if row["siret"] == "future" else "2020-01-01") for row in stock]
+    fact = [version(row["siret"], "2010-01-01", code_commune="01001" if row is stock[0] else "69001") for row in stock]
+    folder = register(stock=stock, history=history, fact=fact * 2)
+    found = reconciliation.replaced_versions(folder.stock(), folder.history(), folder.fact(), RUN_DATE, Scope.of("69"))
+    assert rows_of(found.select("siret", "code_commune")) == [("moved in", "01001")] * 2
+
+
+def test_key_figures_shift_by_a_share_of_their_earlier_value(register):
+    before = register(fact=[version(siret, "2010-01-01") for siret in "1234"]).fact()
+    after = register(fact=[*SOUND, version("1", "2010-01-01"), version("5", "2010-01-01", code_commune="01001")]).fact()
+    shifts = rows_of(key_figures.key_figure_shifts(before, after))
+    assert {row[2:] for row in shifts if row[0] == "01"} == {(0, 1, None)}
+    assert [row[1:] for row in shifts if row[0] == "69"] == [
+        ("nb_active", 4, 1, -0.75),
+        ("nb_current", 4, 2, -0.5),
+        ("nb_sirets", 4, 2, -0.5),
+        ("nb_versions", 4, 3, -0.25),
+    ]

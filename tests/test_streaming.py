@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from firmline.functions.scope import Scope
 from firmline.model.register import LOOKUPS_SCHEMA, UPDATES_SCHEMA
+from firmline.plans import load
 from firmline.queries import streams_sql
 from firmline.queries.settings import RUN_DATE
 from firmline.sources.table import Table
@@ -98,6 +100,23 @@ def test_a_shuffled_feed_and_two_crashes_change_nothing(
     assert_matches_sql(result, getattr(streams_sql, statement), hostile.path)
 
 
+def test_an_update_survives_the_refresh_of_another_department_and_a_restart(spark, register, updates, warehouse):
+    def activities_after_a_run():
+        job = VersionRefresh(spark, warehouse.root, folder.stock(), folder.history(), RUN_DATE)
+        job.catch_up(updates.stream)
+        return ["".join(row) for row in rows_of(job.result().select("siret", "code_ape"))]
+
+    stock = [site("1", "01001"), site("2", "69001")]
+    folder = register(stock=stock, history=[period(siret, "2010-01-01") for siret in "12"])
+    updates.receive([update(1, "1", "2020-01-01", "Y")])
+    assert activities_after_a_run() == ["1X", "1Y", "2X"]
+    folder = register(stock=stock, history=[period("1", "2010-01-01"), period("2", "2010-01-01", "R")])
+    load.acquire(warehouse, folder.sources(), Scope.of("69"))
+    load.historise(warehouse, RUN_DATE, Scope.of("69"))
+    updates.receive([update(number, siret, "2022-01-01", "Z") for number, siret in enumerate("12", 2)])
+    assert activities_after_a_run() == ["1X", "1Y", "1Z", "2R", "2Z"]
+
+
 def test_a_job_that_has_lost_its_progress_refuses_to_start(spark, updates, root):
     job = LatestState(spark, root, RUN_DATE)
     updates.receive([update(1, "1", "2020-01-01")])
@@ -144,7 +163,7 @@ def test_a_job_that_runs_past_midnight_takes_the_new_days_periods(spark, updates
 
     # The clock moves on a day with every batch that is stored.
     with pytest.raises(InterruptedError):
-        keep_running(job_for, [updates.stream], "2 seconds", today=lambda: days[len(latest.folders())])
+        keep_running(job_for, [updates.stream], "2 seconds", today=lambda: days[latest.count()])
     assert rows_of(latest.read().select("date_debut")) == [(start,) for start in days[:2]]
 
 

@@ -3,9 +3,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from firmline.sources import table as table_module
-from firmline.sources.table import Table
-from tests.compare import rows_of
+from firmline.sources.table import BUCKETS_SETTING, Table, bucketed
+from tests.compare import plan_of, rows_of
 
 
 @pytest.fixture
@@ -98,19 +97,37 @@ def test_replacing_keys_replaces_all_their_rows_and_mixes_with_appends(table, fr
     table.append(frame(("a", 3), ("c", 3)))
     table.replace_keys(frame(("c", 4)), ["key"])
     assert rows_of(table.read()) == [("a", 2), ("a", 3), ("b", 1), ("b", 1), ("c", 4)]
-    table.replace_keys(frame(("d", 1)), ["value"])
+    table.replace_keys(frame(("d", 1)), ["value"], can_move=True)
     assert rows_of(table.read()) == [("a", 2), ("a", 3), ("c", 4), ("d", 1)]
 
 
-def test_many_loads_are_folded_into_one(table, frame, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_LOADS", 3)
+def test_replacing_keys_rewrites_only_their_buckets_and_readers_need_no_join(spark, tmp_path, frame, configured):
+    Table(spark, str(tmp_path), **bucketed(spark, "key")).overwrite(frame(*((str(key), 0) for key in range(99))))
+    with configured({BUCKETS_SETTING: "3"}):
+        table = Table(spark, str(tmp_path), **bucketed(spark, "key"))
+    before = set(table.folders())
+    table.replace_keys(frame(("7", 1)), ["key"])
+    assert len(before) == 16 and table.superseded_folders() == list(before - set(table.folders()))
+    assert len(before & set(table.folders())) == 15 and "Join" not in plan_of(table.read())
+    assert dict(rows_of(table.read())) == {str(key): int(key == 7) for key in range(99)}
+
+
+def test_partitions_are_found_whatever_their_value(table, frame):
+    keys = [None, "a/b=c", "50%", "x y"]
+    table.overwrite(frame(*((key, 1) for key in keys)))
+    table.replace_keys(frame(*((key, 2) for key in keys)), ["value"])
+    table.replace_partitions(frame(), keys[:3])
+    assert rows_of(table.read()) == [("x y", 1), ("x y", 2)]
+
+
+def test_appends_rewrite_nothing_until_the_table_is_compacted(table, frame):
     table.overwrite(frame(("a", 0), ("b", 0)))
-    for value, batch in enumerate((0, 1, 1), start=1):
-        table.replace_keys(frame(("a", value)), ["key"], batch=batch)
-    assert (rows_of(table.read()), len(table.folders())) == ([("a", 2), ("b", 0)], 1)
-    for value in range(9):
-        table.append(frame(("c", value)))
-    assert (table.count(), len(table.folders())) == (11, 2)
+    for value in range(1, 4):
+        table.append(frame(("b", value)))
+    first, rows = table.folders(), rows_of(table.read())
+    assert len(first) == 5 and table.superseded_folders() == []
+    table.compact()
+    assert len(table.folders()) == 2 and table.folders()[0] == first[0] and rows_of(table.read()) == rows
 
 
 def test_a_batch_is_taken_once(table, frame):
@@ -121,6 +138,6 @@ def test_a_batch_is_taken_once(table, frame):
 
 def test_superseded_folders_are_listed_and_left_in_place(table, frame):
     table.overwrite(frame(("a", 1)))
-    first = table.folders()
+    (first,) = map(Path, table.folders())
     table.overwrite(frame(("a", 2)))
-    assert table.superseded_folders() == first and Path(first[0]).is_dir()
+    assert table.superseded_folders() == [str(first.parent)] and first.is_dir()
