@@ -90,6 +90,7 @@ def test_another_session_reads_the_star_by_name_through_a_refresh_and_a_purge(sp
     folder = register(stock=[site(siret) for siret in "134"], history=history, fact=stored)
     reader, namespace = spark.newSession(), new_namespace()
     fact = f"{namespace}.{FACT.name}"
+    warehouse.fact.create(FACT.schema)
     Warehouse(spark.newSession(), warehouse.root).serve_as(namespace)
     assert_served("", "", "")
     warehouse.restore(folder.stored_star())
