@@ -94,7 +94,7 @@ def fit_neighbour_model(
 ) -> NeighbourModel:
     """Learn from the texts of the documents that `labels` marks with a `quality` of 0 or 1.
 
-    At most `max_examples` are used, chosen by a hash of their ids. That bounds what the driver holds (4 kB each) and
+    At most `max_examples` are used, chosen by a hash of their ids. That bounds what is collected (4 kB each) and
     the broadcast (0.5 kB each). A repeated document counts once, and as 0 if its labels disagree. Null labels, labels
     without a document and wordless texts are left out.
     """

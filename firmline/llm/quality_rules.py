@@ -101,9 +101,9 @@ def calibrate(signals: DataFrame, labels: DataFrame, risk: Risk = Risk()) -> Dat
     All looser cutoffs are certified along with it, so each rule is free to take the one that misjudges the fewest
     holdouts, the loosest of equals. A rule that would do no good gets no cutoff.
     """
-    marks = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
+    marks = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     scored = signals.where(~_fails_base_rules()).select("doc_id", "stratum", *(_share(rule) for rule in RULES))
-    holdouts = scored.join(marks, "doc_id").groupBy(*scored.columns).agg(F.min("quality").alias("quality"))
+    holdouts = scored.distinct().join(marks, "doc_id")
     histogram = holdouts.unpivot(["stratum", "quality"], list(RULES), "rule", "share")
     histogram = histogram.groupBy("stratum", "rule", "share").agg(
         F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad")

@@ -54,8 +54,8 @@ def link_fingerprints(
     distinct = materialise(distinct.dropna(), "fingerprints")
 
     cells = deal_into_cells(distinct.drop("rows"), max_distance, max(cell_size, 2**max_distance))
-    references = np.random.default_rng(0).integers(2**64, size=pivots, dtype=np.uint64)
-    search = partial(_link_cells, pivots=references, max_distance=max_distance)
+    pivot_prints = np.random.default_rng(0).integers(2**64, size=pivots, dtype=np.uint64)
+    search = partial(_link_cells, pivots=pivot_prints, max_distance=max_distance)
     links = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(search, "node long, parent long")
 
     shared = distinct.join(connected_groups(links), "node", "left").where("rows > 1 OR root IS NOT NULL")

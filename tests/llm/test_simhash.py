@@ -57,8 +57,8 @@ def test_odd_and_very_long_texts_have_defined_fingerprints(corpus):
 @pytest.mark.parametrize(("pivots", "max_distance"), [(1, 3), (16, 3), (16, 0), (5, 7)])
 def test_the_pivot_table_discards_no_close_pair(pivots, max_distance):
     prints, cells = clustered_prints(300), np.arange(300) % 2
-    references = np.random.default_rng(2).integers(2**64, size=pivots, dtype=np.uint64)
-    batches = simhash.close_pairs(cells, np.array(prints, np.uint64), references, max_distance)
+    pivot_prints = np.random.default_rng(2).integers(2**64, size=pivots, dtype=np.uint64)
+    batches = simhash.close_pairs(cells, np.array(prints, np.uint64), pivot_prints, max_distance)
     assert sorted(tuple(sorted(pair)) for batch in batches for pair in zip(*batch)) == [
         (one, other)
         for one, other in combinations(range(300), 2)
