@@ -88,7 +88,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-13)
             inflow = inflow.select(F.col("target").alias("node"), (F.col("share") * F.col("rank")).alias("rank"))
             ranks = base.unionByName(inflow).groupBy("node").agg(F.sum("rank").alias("rank"))
         ranks = materialise(ranks, "rank")
-        earlier_total, total = total, ranks.agg(F.sum("rank")).first()[0]
+        earlier_total, total = total, ranks.agg(F.sum("rank")).first()[0] or 0.0
         # No rank ever falls, so the growth of their total is the sum of all changes.
         if total - earlier_total <= tolerance * total:
             break
