@@ -16,7 +16,7 @@ from firmline.llm.decontamination import drop_contaminated
 from firmline.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from firmline.llm.quality_classifier import drop_low_quality
 from firmline.llm.queries import END_ID, fit_quality_model, packing_layout, read_table
-from firmline.llm.secret_scan import redact_secrets
+from firmline.llm.secret_scan import PLACEHOLDER, redact_secrets
 from firmline.llm.simhash import drop_near_duplicates
 from firmline.session import build_session
 from firmline.sources.scratch import materialise
@@ -40,11 +40,13 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def scrub_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder and keep every row. `n_chars`, if there, is set to the text's new length."""
+    """Replace secrets by a placeholder and keep every row. A redacted row's `n_chars`, if any, is its new length."""
     redacted = redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return redacted
-    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    is_redacted = F.col("text").contains(PLACEHOLDER)
+    return redacted.withColumn("n_chars", F.when(is_redacted, length).otherwise(F.col("n_chars")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

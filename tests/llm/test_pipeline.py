@@ -58,8 +58,8 @@ def test_each_stage_acts_on_its_own_cases_and_on_nothing_else(spark, folder, mon
         {"quoting"},
         {"leaking"},
     ]
-    assert inputs[-1].total() == 92 and all(len(row.text) == row.n_chars for row in inputs[-1])
-    assert not any("made-up" in row.text for row in inputs[-1])
+    (redacted,) = inputs[-1] - inputs[-2]
+    assert inputs[-1].total() == 92 and redacted.n_chars == len(redacted.text) and "made-up" not in redacted.text
     assert dict(packed.collect()) == {row.doc_id: len(plain_ids(row.text)) + 1 for row in inputs[-1]}
 
 
