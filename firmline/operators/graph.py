@@ -15,8 +15,9 @@ from firmline.sources.scratch import materialise
 
 # The number of links that one task is given to hold in memory.
 LINKS_PER_TASK = 2_000_000
-# PageRank's steps between two checks for convergence.
+# PageRank's steps between two checks for convergence, and its passes between two extrapolations.
 _STEPS_PER_PASS = 8
+_PASSES_PER_LEAP = 3
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -81,17 +82,23 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-13)
     nodes = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     base = materialise(nodes.withColumn("rank", F.lit(1.0)), "rank")
     is_hub = hot_key_test(flows, ["source"])
-    ranks, total = base, 0.0
-    for _ in range(0, max_steps, _STEPS_PER_PASS):
+    ranks, change = base, math.inf
+    for number in range(1, 2 * math.ceil(max_steps / _STEPS_PER_PASS) + 1):
+        earlier, earlier_change = ranks.withColumnRenamed("rank", "earlier"), change
         for _ in range(_STEPS_PER_PASS):
             inflow = salted_join(flows, ranks.withColumnRenamed("node", "source"), ["source"], is_hub)
             inflow = inflow.select(F.col("target").alias("node"), (F.col("share") * F.col("rank")).alias("rank"))
             ranks = base.unionByName(inflow).groupBy("node").agg(F.sum("rank").alias("rank"))
-        ranks = materialise(ranks, "rank")
-        earlier_total, total = total, ranks.agg(F.sum("rank")).first()[0] or 0.0
-        # No rank ever falls, so the growth of their total is the sum of all changes.
-        if total - earlier_total <= tolerance * total:
+        ranks, gain = materialise(ranks.join(earlier, "node"), "rank"), F.col("rank") - F.col("earlier")
+        change, total = ranks.agg(F.sum(F.abs(gain)).alias("change"), F.sum("rank").alias("total")).fillna(0).first()
+        if change <= tolerance * total:
             break
+        if number % _PASSES_PER_LEAP == 0:
+            # The gains shrink by a nearly constant ratio, so the rest of their geometric series is added at once.
+            # The bounds on the ratio keep such a pass from ending further off than it began.
+            ratio = min(change / earlier_change, damping**_STEPS_PER_PASS, (1 - damping**_STEPS_PER_PASS) / 2)
+            ranks = ranks.withColumn("rank", F.col("rank") + gain * (ratio / (1 - ratio)))
+        ranks = ranks.drop("earlier")
     return ranks.select("node", (F.col("rank") / total).alias("score"))
 
 
