@@ -75,6 +75,6 @@ def test_the_database_comes_from_the_settings(spark, configured):
 def test_every_value_survives_the_database(spark, hostile):
     database = Database.from_settings(spark)
     database.overwrite("there_and_back", hostile.fact())
-    copy = database.read("there_and_back", split_on=("valid_to", day("2015-01-01"), day("2026-01-01")))
+    copy = database.read("there_and_back", split_on="valid_to")
     assert copy.rdd.getNumPartitions() == database.connections
     assert rows_of(copy) == rows_of(hostile.fact())
