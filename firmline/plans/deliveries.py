@@ -21,6 +21,7 @@ from firmline.operators.versioning import build_versions
 from firmline.plans.dimensions import dimension_rows
 from firmline.plans.periods import PERIOD_KEY, attributes, daily_periods, public_stock, usable
 from firmline.plans.warehouse import Warehouse
+from firmline.session import concurrently
 from firmline.sources.scratch import cached, materialise, scratch_folder
 from firmline.sources.table import Table, bucketed
 
@@ -112,16 +113,25 @@ class VersionKeeper:
     def _store(self, periods: DataFrame) -> None:
         """Publish the whole histories of some establishments, with their sites' columns.
 
-        The periods go last. Until then they show the work as still to do, so a run that stops can be repeated.
+        All tables are written at once, and published in turn: the dimensions, the fact and last the periods. Until
+        then these show the work as still to do, so a run that stops can be repeated.
         """
         periods = materialise(_marking_pending(periods, self.run_date), "periods")
         due = periods.where(~F.col("is_pending"))
-        if self.warehouse.table(DIM_DATE).exists():
-            self.warehouse.load_dimensions(dimension_rows(due, due, self.run_date))
         coded = due.select(*PERIOD_KEY, *TRACKED, *attributes("code_commune", "code_tranche"))
         with cached(build_versions(coded, "siret", "date_debut", TRACKED).select(*FACT.columns)) as versions:
-            self.warehouse.refresh_fact(versions)
-        self.warehouse.periods.replace_keys(periods.drop(*_SITE_COLUMNS), ["siret"])
+            publish_fact, publish_periods, _ = concurrently(
+                self.warehouse.spark,
+                lambda: self.warehouse.draft_fact(versions),
+                lambda: self.warehouse.periods.draft_keys(periods.drop(*_SITE_COLUMNS), ["siret"]),
+                lambda: self._extend_dimensions(due),
+            )
+        publish_fact()
+        publish_periods()
+
+    def _extend_dimensions(self, periods: DataFrame) -> None:
+        if self.warehouse.table(DIM_DATE).exists():
+            self.warehouse.load_dimensions(dimension_rows(periods, periods, self.run_date))
 
 
 def apply_deliveries(keeper: VersionKeeper, updates: DataFrame) -> DataFrame:

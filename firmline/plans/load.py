@@ -19,6 +19,7 @@ from firmline.plans.periods import stage_periods, usable, versions_from_staging
 from firmline.plans.warehouse import Warehouse
 from firmline.quality.audit import Breaches, audit_load, report_breaches
 from firmline.quality.key_figures import refuse_losses
+from firmline.session import meanwhile
 from firmline.sources.register import Sources
 from firmline.sources.scratch import cached
 
@@ -96,19 +97,21 @@ def historise(
         fact = versions.select(*FACT.columns)
         if max_loss is not None and warehouse.fact.exists():
             refuse_losses(warehouse.fact.read().where(scope.contains("code_commune")), fact, max_loss)
-        with warehouse.loading_dimensions(dimension_rows(staged, versions, run_date), replace=replace) as dimensions:
+        # The dimensions' many small jobs would leave the cluster idle, so the fact is written beside them.
+        with (
+            meanwhile(warehouse.spark, lambda: warehouse.draft_fact(fact, replace=replace)) as draft,
+            warehouse.loading_dimensions(dimension_rows(staged, versions, run_date), replace=replace) as dimensions,
+        ):
             breaches = report_breaches(audit_load(fact, dimensions, run_date))
             if gate:
                 gate(breaches)
+            publish_fact = draft.result()
             # Updates must now be applied to this release's periods, not to those of the release before.
             if replace or not warehouse.fact.is_loaded():
                 warehouse.periods.drop()
             elif warehouse.periods.is_loaded():
                 rebase_periods(warehouse, warehouse.read_staging(scope), fact, run_date)
-            if replace:
-                warehouse.fact.overwrite(fact)
-            else:
-                warehouse.refresh_fact(fact)
+            publish_fact()
     report = Historisation(scope.name, warehouse.fact.count(), breaches, time.perf_counter() - started)
     log.info("%s", report)
     return report

@@ -19,7 +19,7 @@ from firmline.session import concurrently
 from firmline.sources import files
 from firmline.sources.catalog import Namespace
 from firmline.sources.scratch import materialise
-from firmline.sources.table import Check, Table, bucketed
+from firmline.sources.table import Check, Publish, Table, bucketed
 
 STAGING = "staging"
 SERVED = "served"
@@ -125,7 +125,13 @@ class Warehouse:
 
         Only the departments that these establishments are in, or were in, are written again.
         """
-        self.fact.replace_keys(versions, ["siret"], can_move=True)
+        self.draft_fact(versions)()
+
+    def draft_fact(self, versions: DataFrame, *, replace: bool = False) -> Publish:
+        """Write what `refresh_fact` would, or with `replace` a fact of these versions alone, without publishing it."""
+        if replace:
+            return self.fact.draft_overwrite(versions)
+        return self.fact.draft_keys(versions, ["siret"], can_move=True)
 
     def write_staging(self, periods: DataFrame, scope: Scope = COUNTRY, *, replace: bool = False) -> None:
         """Put the scope's periods in place of those staged for it. Other departments stay, unless `replace` is set."""

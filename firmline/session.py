@@ -1,7 +1,8 @@
 """The Spark session that the jobs are tuned for, and running independent actions side by side."""
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -63,3 +64,10 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], Any]) -> Iterator[Future]:
+    """Run a Spark action beside a block, which must ask for its result. The block doesn't end before the action."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        yield pool.submit(inheritable_thread_target(spark)(action))

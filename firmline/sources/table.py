@@ -10,6 +10,7 @@ import json
 import re
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,8 @@ BUCKETS = 16
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Check = Callable[[DataFrame], object]
+# Makes a draft, which has been written but which no reader sees yet, the table's content.
+Publish = Callable[[], None]
 # Partitions are named by their value as text. An unpartitioned table is the one partition None.
 Partitions = Collection[str | None]
 
@@ -59,6 +62,9 @@ class Table:
     A write's `check` is shown the table as it would be afterwards, and stops it from being published by raising.
     Its `batch` is the number of a streaming micro-batch: one that the table has already taken is ignored, so a
     stream that repeats its last batch after a crash doubles nothing.
+
+    The `draft_` methods write without publishing, so that several tables can be written at once and still appear in
+    a fixed order. A draft that is never published is a failed write.
     """
 
     spark: SparkSession
@@ -113,17 +119,19 @@ class Table:
 
     def overwrite(self, rows: DataFrame, *, check: Check | None = None, batch: int | None = None) -> None:
         """Replace all rows. The new rows may be computed from the old ones."""
-        self._add(rows, self._laid_out(_Contents(last_batch=self.last_batch())), check, batch)
+        self.draft_overwrite(rows, check=check, batch=batch)()
+
+    def draft_overwrite(self, rows: DataFrame, *, check: Check | None = None, batch: int | None = None) -> Publish:
+        """Write what `overwrite` would, and return the step that publishes it."""
+        return self._draft(rows, self._laid_out(_Contents(last_batch=self.last_batch())), check, batch)
 
     def append(self, rows: DataFrame, *, check: Check | None = None, batch: int | None = None) -> None:
         """Add rows, creating the table if it is absent. Nothing that is stored is read or written again."""
-        self._add(rows, self._contents(), check, batch)
+        self._draft(rows, self._contents(), check, batch)()
 
     def replace_partitions(self, rows: DataFrame, partitions: Partitions, *, batch: int | None = None) -> None:
         """Empty the named partitions and add `rows`. The files of all others stay untouched."""
-        contents = self._contents()
-        contents.folders = [folder for folder in contents.folders if _partition_of(folder) not in partitions]
-        self._add(rows, contents, batch=batch)
+        self._draft(rows, self._without(partitions), batch=batch)()
 
     def replace_keys(
         self, rows: DataFrame, key: Sequence[str], *, can_move: bool = False, batch: int | None = None
@@ -133,12 +141,19 @@ class Table:
         Unless a key decides its partition it `can_move`, and a scan of the stored keys finds where it was. `rows` are
         read several times, so they should be cached or written.
         """
-        self.create(rows.schema)
+        self.draft_keys(rows, key, can_move=can_move, batch=batch)()
+
+    def draft_keys(
+        self, rows: DataFrame, key: Sequence[str], *, can_move: bool = False, batch: int | None = None
+    ) -> Publish:
+        """Write what `replace_keys` would, and return the step that publishes it."""
+        if not (contents := self._contents()).folders:
+            return self._draft(rows, contents, batch=batch)
         touched = rows.select(*key, self._partition())
         if can_move:
             touched = touched.union(with_key_in(self.read().select(*key, self._partition()), rows, key))
         partitions = {value for (value,) in touched.drop(*key).distinct().collect()}
-        self.replace_partitions(replace_by_key(self.read(partitions), rows, key), partitions, batch=batch)
+        return self._draft(replace_by_key(self.read(partitions), rows, key), self._without(partitions), batch=batch)
 
     def compact(self) -> None:
         """Rewrite each partition that appends have left in several folders as one, which is quicker to open."""
@@ -170,10 +185,17 @@ class Table:
             reader = reader.option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in contents.folders)).to(schema)
 
-    def _add(self, rows: DataFrame, contents: _Contents, check: Check | None = None, batch: int | None = None) -> None:
-        """Write the rows as a new load, and publish `contents` with its folders added."""
+    def _without(self, partitions: Partitions) -> _Contents:
+        contents = self._contents()
+        contents.folders = [folder for folder in contents.folders if _partition_of(folder) not in partitions]
+        return contents
+
+    def _draft(
+        self, rows: DataFrame, contents: _Contents, check: Check | None = None, batch: int | None = None
+    ) -> Publish:
+        """Write the rows as a new load. The returned step publishes `contents` with its folders added."""
         if batch is not None and contents.last_batch is not None and batch <= contents.last_batch:
-            return
+            return lambda: None
         schema = rows.schema.toNullable()
         stored = StructType.fromJson(contents.schema) if contents.schema else schema
         if {c.name: c.dataType for c in stored} != {c.name: c.dataType for c in schema}:
@@ -192,9 +214,11 @@ class Table:
         contents.last_batch = contents.last_batch if batch is None else batch
         if check:
             check(self._rows(contents))
-        self._publish(number, contents)
+        return partial(self._publish, number, contents)
 
     def _publish(self, load: int, contents: _Contents) -> None:
+        if load < self._last_number("_published/*.json"):
+            raise FileExistsError(f"{self.path} has changed since load {load} was written")
         files.create_text(self.spark, self._record(load), json.dumps(asdict(contents)))
         if self.on_publish:
             self.on_publish()

@@ -141,3 +141,21 @@ def test_superseded_folders_are_listed_and_left_in_place(table, frame):
     (first,) = map(Path, table.folders())
     table.overwrite(frame(("a", 2)))
     assert table.superseded_folders() == [str(first.parent)] and first.is_dir()
+
+
+def test_a_draft_is_seen_only_once_it_is_published(table, frame):
+    publish = table.draft_keys(frame(("a", 1), ("b", 2)), ["key"])
+    assert not table.exists()
+    publish()
+    publish = table.draft_keys(frame(("a", 3)), ["key"])
+    assert rows_of(table.read()) == [("a", 1), ("b", 2)]
+    publish()
+    assert rows_of(table.read()) == [("a", 3), ("b", 2)]
+
+
+def test_a_draft_that_another_write_has_overtaken_is_refused(table, frame):
+    publish = table.draft_overwrite(frame(("a", 1)))
+    table.overwrite(frame(("b", 2)))
+    with pytest.raises(FileExistsError, match="has changed"):
+        publish()
+    assert rows_of(table.read()) == [("b", 2)] and len(table.superseded_folders()) == 1
