@@ -2,6 +2,7 @@
 
 import string
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +33,27 @@ def map_windows(values: Column, width: Column | int, function: Callable[[Column,
     return F.transform(starts, lambda _, position: function(F.slice(values, position + 1, width), position))
 
 
+def fold_windows(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Every run of `width` neighbours reduced by `combine`. Its two inputs may overlap, so a sum won't do.
+
+    Each pass combines two shorter runs into one up to twice as long, so no array is built for any window.
+    """
+
+    def widen(runs: Column, step: int) -> Column:
+        count = F.greatest(F.size(runs) - step, F.lit(0))
+        return F.zip_with(F.slice(runs, 1, count), F.slice(runs, step + 1, count), lambda one, two: combine(one, two))
+
+    reach = 1
+    while step := min(reach, width - reach):
+        values, reach = let(values, partial(widen, step=step)), reach + step
+    return values
+
+
+def hash_windows(words: Column, width: int) -> Column:
+    """A 64-bit hash of every run of `width` words."""
+    return fold_windows(words, width, F.xxhash64) if width > 1 else F.transform(words, lambda word: F.xxhash64(word))
+
+
 def array_sum(values: Column) -> Column:
     """The sum of an array of integers; 0 for an empty one."""
     return F.aggregate(values, F.lit(0).cast("long"), lambda total, value: total + value)

@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmline.llm.arrays import let, lower_ascii, map_windows, split_words
+from firmline.llm.arrays import fold_windows, hash_windows, let, lower_ascii, map_windows, split_words
 from firmline.llm.frames import broadcast_if_small, without_documents
 from firmline.sources.scratch import materialise
 
@@ -79,16 +79,14 @@ def drop_contaminated(
 
 
 def winnow(words: Column, guarantee: int) -> Column:
-    """Marks that any two texts have in common if they share `guarantee` consecutive words. Bind `words` first."""
+    """Marks that any two texts have in common if they share `guarantee` consecutive words."""
     gram_words = guarantee // 2 + 1
 
     def mark(gram: Column, position: Column) -> Column:
-        return F.xxhash64(gram).bitwiseAND(~_POSITION_MASK).bitwiseOR(position.cast("long"))
+        return gram.bitwiseAND(~_POSITION_MASK).bitwiseOR(position.cast("long"))
 
-    def minima(marks: Column) -> Column:
-        return F.array_distinct(map_windows(marks, guarantee - gram_words + 1, lambda window, _: F.array_min(window)))
-
-    return let(map_windows(words, gram_words, mark), minima)
+    marks = F.transform(hash_windows(words, gram_words), mark)
+    return F.array_distinct(fold_windows(marks, guarantee - gram_words + 1, F.least))
 
 
 def _words(text: str) -> Column:
