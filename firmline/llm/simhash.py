@@ -10,13 +10,15 @@ bits are dealt into `max_distance + 1` masks, two close fingerprints agree on al
 
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from firmline.llm.arrays import let, lower_ascii, map_windows, single_bit, split_words
+from firmline.llm.arrays import single_bit
 from firmline.llm.frames import broadcast_if_small, look_up, without_documents
 from firmline.operators.graph import connected_groups
 from firmline.operators.graph_tasks import link_to_smallest
@@ -25,6 +27,8 @@ from firmline.sources.scratch import materialise
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 PIVOTS = 16
+# The seed of Spark's `xxhash64`, so that a fingerprint can also be worked out in SQL.
+HASH_SEED = 42
 # A cell with more fingerprints than this is split again, so no task searches an unbounded group.
 CELL_SIZE = 1024
 
@@ -85,26 +89,28 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     A to Z count as lower case. A text of fewer words than a shingle is one shingle.
     """
 
-    def shingle_hashes(words: Column) -> Column:
-        width = F.least(F.size(words), F.lit(shingle_words))
-        return map_windows(words, width, lambda shingle, _: F.xxhash64(F.concat_ws(" ", shingle)))
-
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": _majority_bits(batch["hashes"])})
+            prints = (_majority_bits(_shingle_hashes(text.as_py() or b"", shingle_words)) for text in batch["text"])
+            yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": np.fromiter(prints, np.int64)})
+
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+    return texts.mapInArrow(vote, "doc_id long, fingerprint long")
+
 
-    hashes = let(split_words(lower_ascii(F.col("text"))), shingle_hashes).alias("hashes")
-    return documents.select(F.col("doc_id").cast("long"), hashes).mapInArrow(vote, "doc_id long, fingerprint long")
+def _shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
+    """On bytes, `lower` and `split` know only ASCII letters and white space, which is what is wanted."""
+    words = text.lower().split()
+    shingles = map(b" ".join, zip(*(words[start:] for start in range(min(len(words), shingle_words)))))
+    return np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
 
 
-def _majority_bits(hashes: pa.Array) -> pa.Array:
-    octets, offsets = hashes.values.to_numpy().view(np.uint8).reshape(-1, 8), hashes.offsets.to_numpy()
-    ones = np.zeros((len(hashes), 64), np.int64)
-    for row, (start, end) in enumerate(zip(offsets, offsets[1:])):
-        for at in range(start, end, _HASHES_PER_STEP):
-            bits = np.unpackbits(octets[at : min(at + _HASHES_PER_STEP, end)]).reshape(-1, 64)
-            ones[row] += bits.sum(axis=0, dtype=np.uint16)
-    return pa.array(np.packbits(2 * ones > np.diff(offsets)[:, None]).view(np.int64))
+def _majority_bits(hashes: np.ndarray) -> np.int64:
+    ones = np.zeros(64, np.int64)
+    for start in range(0, len(hashes), _HASHES_PER_STEP):
+        bits = np.unpackbits(hashes[start : start + _HASHES_PER_STEP].view(np.uint8))
+        ones += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+    return np.packbits(2 * ones > len(hashes)).view(np.int64)[0]
 
 
 def deal_into_cells(prints: DataFrame, max_distance: int, cell_size: int) -> DataFrame:

@@ -87,3 +87,8 @@ def test_one_row_of_each_group_stays(corpus, either_join):
 
 def test_no_documents_give_no_groups(corpus):
     assert simhash.near_duplicate_groups(corpus([])).isEmpty()
+
+
+def test_the_fingerprint_of_a_single_shingle_is_its_hash_in_spark(corpus):
+    documents = corpus(enumerate(["one", "two words", "a whole shingle", "é 😀 ß"]))
+    assert rows_of(simhash.fingerprints(documents)) == rows_of(documents.select("doc_id", F.xxhash64("text")))
