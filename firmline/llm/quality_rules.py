@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmline.llm.arrays import WHITE_SPACE, array_sum, let, map_windows, split_words
+from firmline.llm.arrays import WHITE_SPACE, array_sum, hash_windows, let, map_windows, split_words
 from firmline.llm.frames import broadcast_if_small, floor_div
 from firmline.sources.scratch import materialise
 
@@ -178,7 +178,7 @@ def _repeated_words(words: Column) -> Column:
         return F.struct(F.concat_ws(" ", window).alias("words"), start.alias("start"))
 
     # Most texts repeat nothing, which their hashes prove without building or sorting any string.
-    hashes = map_windows(words, REPEAT_WINDOW, lambda window, _: F.xxhash64(window))
+    hashes = hash_windows(words, REPEAT_WINDOW)
     may_repeat = F.size(F.array_distinct(hashes)) < F.size(words) - REPEAT_WINDOW + 1
     ordered = F.sort_array(map_windows(words, REPEAT_WINDOW, spelt_out))
     return F.when(may_repeat, let(let(ordered, starts_of_repeats), covered)).otherwise(0)
