@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmline.llm.arrays import single_bit
 from firmline.operators.skew import hot_key_test, salted_join
 from firmline.sources.scratch import materialise
 
@@ -33,9 +34,20 @@ def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
 
 def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose `doc_id` is not in `unwanted`. Texts are shuffled only if those ids are too many to send."""
-    ids = broadcast_if_small(materialise(unwanted.select("doc_id"), "unwanted"))
-    return documents.join(ids, documents["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")
+    """The documents whose `doc_id` is not in `unwanted`. Null ids count as equal.
+
+    Texts are shuffled only if the ids are too many to send, so these are packed as bits, 64 consecutive ones to a row.
+    """
+
+    def place(rows: DataFrame) -> tuple[Column, Column]:
+        doc_id = rows["doc_id"].cast("long")
+        return F.shiftright(doc_id, 6), single_bit(F.zeroifnull(doc_id).bitwiseAND(63))
+
+    block, bit = place(unwanted)
+    packed = materialise(unwanted.groupBy(block.alias("block")).agg(F.bit_or(bit).alias("bits")), "unwanted")
+    block, bit = place(documents)
+    is_unwanted = block.eqNullSafe(packed["block"]) & (packed["bits"].bitwiseAND(bit) != 0)
+    return documents.join(broadcast_if_small(packed), is_unwanted, "left_anti")
 
 
 def with_running_sums(

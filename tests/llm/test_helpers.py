@@ -1,16 +1,15 @@
-from itertools import accumulate
-
 from pyspark.sql import functions as F
 
-from firmline.llm.arrays import prefix_sums
-from firmline.llm.frames import BROADCAST_SETTING, fits_broadcast, floor_div, look_up, with_running_sums
+from firmline.llm.frames import (
+    BROADCAST_SETTING,
+    fits_broadcast,
+    floor_div,
+    look_up,
+    with_running_sums,
+    without_documents,
+)
 from tests.compare import plan_of, rows_of
-
-
-def test_prefix_sums_of_every_small_size(spark):
-    arrays = spark.createDataFrame([(list(range(1, size + 1)),) for size in range(35)], "values array<int>")
-    for values, sums in arrays.select("values", prefix_sums(F.col("values"))).collect():
-        assert sums == list(accumulate(values))
+from tests.llm.texts import with_extras
 
 
 def test_running_sums_cross_blocks_and_put_null_blocks_last(spark):
@@ -36,3 +35,19 @@ def test_a_lookup_that_is_too_large_to_broadcast_salts_the_hot_key(spark, withou
     joined = look_up(rows, spark.range(2).selectExpr("id AS key", "id + 7 AS value"), "key")
     assert "_salt" in plan_of(joined)
     assert rows_of(joined.groupBy("value").count()) == [(None, 1999), (7, 1000), (8, 1)]
+
+
+def test_only_the_unwanted_ids_are_dropped(corpus, either_join):
+    ids = [None, -(2**63), -65, -64, -1, 0, 1, 63, 64, 2**63 - 1]
+    documents = with_extras(corpus((doc_id, "text") for doc_id in ids), "block bits")
+    for half in (0, 1):
+        kept = without_documents(documents, corpus((doc_id, None) for doc_id in 2 * ids[half::2]))
+        assert rows_of(kept) == [(doc_id, "text", "extra", "extra") for doc_id in ids[1 - half :: 2]]
+
+
+def test_ids_too_many_to_broadcast_one_by_one_are_dropped_without_a_shuffle(spark, configured, large_scale):
+    documents = spark.range(6400).toDF("doc_id")
+    unwanted = documents.where("doc_id % 2 = 0")
+    with configured(large_scale | {BROADCAST_SETTING: "10000"}):
+        kept = without_documents(documents, unwanted)
+        assert not fits_broadcast(unwanted) and "hashpartitioning" not in plan_of(kept) and kept.count() == 3200
