@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmline.operators.skew import is_sure_to_be_broadcast, lookup_join
+from firmline.operators.skew import is_small, lookup_join
 
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -37,7 +37,7 @@ def with_key_not_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> Da
 def _keys_of(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys to match against. Repeats change no match, so they are dropped only if they might be shuffled."""
     keys = rows.select(*key)
-    return keys if is_sure_to_be_broadcast(keys) else keys.distinct()
+    return keys if is_small(keys) else keys.distinct()
 
 
 def replace_by_key(existing: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -29,11 +29,6 @@ def is_small(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def is_sure_to_be_broadcast(lookup: DataFrame) -> bool:
-    """Whether the lookup is small and takes no shuffle, after which it would be measured and might prove too large."""
-    return is_small(lookup) and "Exchange" not in lookup._jdf.queryExecution().executedPlan().toString()
-
-
 def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """A test that is true for the rows' hot keys and never null, or None if there are none.
 
@@ -69,9 +64,12 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     If either side is small, the other is scanned but not shuffled. Otherwise the hot keys of `rows` are salted.
     """
     is_hot = None
-    if not is_small(rows):
-        is_hot = None if is_sure_to_be_broadcast(lookup) else hot_key_test(rows, key)
-    elif how != "inner" and not is_small(lookup):
+    if is_small(lookup):
+        # Without the hint, adaptive execution might still choose a shuffle, which would then have no salt.
+        lookup = F.broadcast(lookup)
+    elif not is_small(rows):
+        is_hot = hot_key_test(rows, key)
+    elif how != "inner":
         # Spark cannot broadcast the left side of these joins, but it can broadcast its keys to thin the right side.
         lookup = lookup.join(rows.select(*key), list(key), "left_semi")
     return salted_join(rows, lookup, key, is_hot, how)
@@ -83,7 +81,7 @@ def selective_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> Da
     Spark's size estimates ignore filters, so it would shuffle all the rows. Instead the lookup is counted, and up to
     `MAX_BROADCAST_KEYS` the hashes of its keys are broadcast to drop the rows that cannot match while they are read.
     """
-    if not (is_small(rows) or is_sure_to_be_broadcast(lookup)) and lookup.count() <= MAX_BROADCAST_KEYS:
+    if not (is_small(rows) or is_small(lookup)) and lookup.count() <= MAX_BROADCAST_KEYS:
         hashes = _with_key_types(lookup, rows, key).select(F.xxhash64(*key).alias("_hash"))
         rows = rows.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_hash"), "left_semi")
     return lookup_join(rows, lookup, key)

@@ -51,7 +51,17 @@ def test_only_a_lookup_that_is_sure_to_be_broadcast_goes_without_salt(rows, look
     with configured({"spark.sql.autoBroadcastJoinThreshold": "20k"}):
         plain = plan_of(lookup_join(rows, lookup.select("key"), ["key"], "left"))
         assert "BroadcastHashJoin" in plain and "_salt" not in plain
-        assert "_salt" in plan_of(lookup_join(rows, lookup.select("key").distinct(), ["key"], "left"))
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        assert "_salt" in plan_of(lookup_join(rows, lookup.select("key"), ["key"], "left"))
+
+
+def test_a_join_without_salt_is_not_turned_into_a_shuffle_while_it_runs(rows, lookup, configured):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "20k", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    with configured(settings):
+        joined = lookup_join(rows, lookup.select("key").distinct(), ["key"], "left_semi")
+        assert in_order(joined.collect()) == rows_of(rows.join(lookup, "key", "left_semi"))
+        executed = plan_of(joined).split("Initial Plan")[0]
+    assert "isFinalPlan=true" in executed and "BroadcastHashJoin" in executed and "_salt" not in executed
 
 
 @pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
