@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmline.llm.arrays import fold_windows, hash_windows, let, lower_ascii, map_windows, split_words
-from firmline.llm.frames import broadcast_if_small, without_documents
+from firmline.llm.frames import fits_broadcast, flag_possible_matches, look_up, without_documents
 from firmline.sources.scratch import materialise
 
 PASSAGE_WORDS = 13
@@ -43,7 +43,7 @@ def find_contamination(
     passages = materialise(_passages(benchmark, passage_words), "passages")
     extended = materialise(_extended_hits(documents, passages, passage_words), "hits")
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + 16 * (F.size("passage") + F.size("item_ids"))
-    hits = extended.join(broadcast_if_small(passages, row_bytes), "passage")
+    hits = look_up(extended.where("passage IS NOT NULL"), passages, "passage", "inner", row_bytes)
     hits = hits.select("doc_id", "n_words", F.struct("start", F.size("passage").alias("size")).alias("hit"), "item_ids")
     everyone = extended.where("is_first").select("doc_id", "n_words")
 
@@ -146,12 +146,24 @@ def _extended_hits(documents: DataFrame, passages: DataFrame, passage_words: int
         F.slice("words", position - before + 1, most_lead + passage_words).alias("around"),
     )
     fits = F.col("lead") <= F.col("before")
-    hits = prints.join(broadcast_if_small(anchors), "fingerprint", "left").where(fits | F.col("is_first"))
+    hits = _with_anchors(prints, anchors).where(fits | F.col("is_first"))
     passage = F.when(fits, F.slice("around", F.col("before") - F.col("lead") + 1, F.col("size")))
     start = F.col("position") - F.col("lead")
     return hits.select("doc_id", "n_words", "is_first", start.alias("start"), passage.alias("passage"))
 
 
+def _with_anchors(prints: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Left join the documents' fingerprints to the benchmark's. Those without a match may go, unless `is_first`.
+
+    With their words, all fingerprints are many times the size of the corpus. So if the benchmark's are too many to
+    broadcast, only those that pass a filter of bounded size are shuffled, and a much-quoted one is salted.
+    """
+    if fits_broadcast(anchors):
+        return prints.join(F.broadcast(anchors), "fingerprint", "left")
+    likely = flag_possible_matches(prints, anchors, "fingerprint", "may_match").where("may_match OR is_first")
+    return look_up(materialise(likely.drop("may_match"), "fingerprints"), anchors, "fingerprint")
+
+
 def _sorted_union(arrays: Column) -> Column:
     return F.sort_array(F.array_distinct(F.flatten(arrays)))
 

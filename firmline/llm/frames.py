@@ -1,6 +1,7 @@
 """Joins and running sums that the corpus operators share."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,12 +14,14 @@ from firmline.sources.scratch import materialise
 BROADCAST_SETTING = "spark.firmline.broadcastBytes"
 BROADCAST_BYTES = 64 * 2**20
 
+_ROW_OVERHEAD_BYTES = 48
+_FILTER_BITS_PER_KEY = 3
+
 
 def fits_broadcast(table: DataFrame, variable_bytes: Column | int = 0) -> bool:
     """Measure a written table against the broadcast bound. `variable_bytes` sizes a row's strings and arrays."""
-    row_bytes = F.lit(48 + 8 * len(table.columns)) + variable_bytes
-    bound = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= bound
+    row_bytes = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.columns)) + variable_bytes
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= _broadcast_bound(table)
 
 
 def broadcast_if_small(table: DataFrame, variable_bytes: Column | int = 0) -> DataFrame:
@@ -26,11 +29,28 @@ def broadcast_if_small(table: DataFrame, variable_bytes: Column | int = 0) -> Da
     return F.broadcast(table) if fits_broadcast(table, variable_bytes) else table
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Left join to a written table of fixed-width rows, one per key. Unless it is broadcast, hot keys are salted."""
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, "left")
-    return salted_join(rows, table, [key], hot_key_test(rows, [key]), "left")
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", variable_bytes: Column | int = 0
+) -> DataFrame:
+    """Join to a written table that has few rows per key. Unless it `fits_broadcast`, hot keys are salted."""
+    if fits_broadcast(table, variable_bytes):
+        return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, [key], hot_key_test(rows, [key]), how)
+
+
+def flag_possible_matches(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add `flag`, which is true for all rows whose key the table has, and for few others. The rows are not shuffled.
+
+    The keys go into a Bloom filter of as many 64-bit words as the broadcast bound allows, however large the table is.
+    At the default bound, about one in twenty of the other rows is flagged if the table has ten million keys.
+    """
+    hashed, words = F.xxhash64(key), max(_broadcast_bound(table) // (_ROW_OVERHEAD_BYTES + 16), 1)
+    positions = (F.shiftright(hashed, 6 * number).bitwiseAND(63) for number in range(_FILTER_BITS_PER_KEY))
+    bits = reduce(Column.bitwiseOR, map(single_bit, positions))
+    word = F.pmod(F.shiftright(hashed, 6 * _FILTER_BITS_PER_KEY), words)
+    bloom = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
+    return probed.withColumn(flag, F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)).drop("_word", "_bits")
 
 
 def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -81,3 +101,7 @@ def with_running_sums(
 def floor_div(dividend: Column, divisor: Column | int) -> Column:
     """Exact integer division, rounded down, by a positive divisor."""
     return F.call_function("div", dividend - F.pmod(dividend, F.lit(divisor)), F.lit(divisor))
+
+
+def _broadcast_bound(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))

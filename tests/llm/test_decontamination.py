@@ -6,9 +6,11 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from firmline.llm import queries
+from firmline.llm import decontamination, queries
 from firmline.llm.decontamination import drop_contaminated, find_contamination, winnow
-from tests.compare import rows_of
+from firmline.llm.frames import BROADCAST_SETTING
+from firmline.sources.scratch import materialise
+from tests.compare import plan_of, rows_of
 from tests.llm.texts import ODD_TEXTS, lower_ascii, prose, read_rows, with_extras
 
 ITEMS = "item_id long, text string"
@@ -61,6 +63,27 @@ def test_no_passage_is_missed_where_hashes_tie_and_repeat(spark, corpus, either_
     assert_equals_brute_force(found, documents, items)
 
 
+def test_a_large_benchmark_shuffles_few_fingerprints_and_salts_a_much_quoted_passage(
+    spark, corpus, configured, large_scale, monkeypatch
+):
+    items = [(number, prose(1000 + number, 100)) for number in range(40)]
+    quoted = " ".join(items[0][1].split()[:13])
+    documents = [(number, f"{prose(number, 200)} {'' if number % 3 else quoted}") for number in range(300)]
+    plans, written = {}, {}
+
+    def watched(rows, purpose):
+        plans[purpose], written[purpose] = plan_of(rows), materialise(rows, purpose)
+        return written[purpose]
+
+    monkeypatch.setattr(decontamination, "materialise", watched)
+    with configured(large_scale | {BROADCAST_SETTING: "20000"}):
+        found = find_contamination(corpus(documents), spark.createDataFrame(items, ITEMS))
+        assert "_salt" in plans["hits"] and "_salt" in plan_of(found)
+        assert_equals_brute_force(found, documents, items)
+    # The documents have about 15,000 fingerprints in all.
+    assert written["fingerprints"].count() < 1000
+
+
 def test_odd_rows_on_both_sides(spark, corpus):
     items = [*enumerate([*ODD_TEXTS, prose(1, 40)]), (4, "Two Words"), (20, "two-words")]
     documents = [*enumerate([*ODD_TEXTS, f"{prose(2, 100_000)} {prose(1, 20)}", "école i̇ k ß"]), (4, "Two Words")]

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 from firmline.llm.frames import (
     BROADCAST_SETTING,
     fits_broadcast,
+    flag_possible_matches,
     floor_div,
     look_up,
     with_running_sums,
@@ -37,6 +38,16 @@ def test_a_lookup_that_is_too_large_to_broadcast_salts_the_hot_key(spark, withou
     assert rows_of(joined.groupBy("value").count()) == [(None, 1999), (7, 1000), (8, 1)]
 
 
+def test_a_table_too_large_to_broadcast_still_rules_out_most_other_keys(spark, configured):
+    table = spark.range(0, 20_000, 10)
+    with configured({BROADCAST_SETTING: "32000"}):
+        flagged = flag_possible_matches(spark.range(20_000), table, "id", "may_match")
+        assert not fits_broadcast(table)
+    counts = flagged.groupBy(F.col("id") % 10 == 0).agg(F.count("*"), F.count_if("may_match"))
+    (_, others, let_through), members = rows_of(counts)
+    assert members == (True, 2000, 2000) and others == 18_000 and let_through < 360
+
+
 def test_only_the_unwanted_ids_are_dropped(corpus, either_join):
     ids = [None, -(2**63), -65, -64, -1, 0, 1, 63, 64, 2**63 - 1]
     documents = with_extras(corpus((doc_id, "text") for doc_id in ids), "block bits")
