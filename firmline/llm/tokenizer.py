@@ -15,8 +15,8 @@ from tokenizers import Tokenizer
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# How a byte-level tokenizer splits a text before it merges.
-_BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How a byte-level tokenizer splits a text before it merges. Possessive repeats give the same pieces sooner.
+_BYTE_LEVEL_PATTERN = r"""'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
 # No piece of that pattern runs on from a visible character into white space, so a text may be cut there.
 _PIECE_END = re.compile(r"(?<=\S)[ \n]")
 _SEGMENT_CHARS = 2**16
@@ -31,7 +31,7 @@ def broadcast_tokenizer(spark: SparkSession, path: str | None = None) -> Broadca
 class Encoder:
     """Gives the ids that `tokenizers` gives, without added special tokens, truncation or padding.
 
-    A plain byte-level BPE vocabulary is run by `tiktoken`, which finds the same ids four times as fast.
+    A plain byte-level BPE vocabulary is run by `tiktoken`, which finds the same ids several times as fast.
     """
 
     def __init__(self, definition: str):
@@ -44,15 +44,15 @@ class Encoder:
         """The ids as unsigned 32-bit integers. A null text has none."""
         if not text:
             return np.zeros(0, np.uint32)
-        if self._byte_level is None or any(token in text for token in self._added_tokens):
+        if self._byte_level is None:
             return self._encode_generally(text)
         return np.concatenate([self._encode_segment(segment) for segment in _segments(text)])
 
     def _encode_segment(self, segment: str) -> np.ndarray:
-        # A run of a million spaces would overflow the stack of tiktoken's pattern matcher.
-        if len(segment) > 4 * _SEGMENT_CHARS:
+        # tiktoken knows no added tokens, and a run of a million spaces would overflow its pattern matcher's stack.
+        if len(segment) > 4 * _SEGMENT_CHARS or any(token in segment for token in self._added_tokens):
             return self._encode_generally(segment)
-        return self._byte_level.encode_to_numpy(segment, disallowed_special=())
+        return np.array(self._byte_level.encode_ordinary(segment), np.uint32)
 
     def _encode_generally(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
@@ -78,6 +78,8 @@ def _byte_level_encoding(settings: dict) -> tiktoken.Encoding | None:
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
     extras = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
     extras += [settings["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
+    # An added token that holds or swallows white space could lie across the cut between two segments.
+    extras += [token["rstrip"] or _PIECE_END.search(token["content"]) for token in settings["added_tokens"]]
     if (model.get("type", "BPE"), splitter.get("type")) != ("BPE", "ByteLevel") or any(extras):
         return None
     # Such files spell printable bytes as themselves, and all others in order as the characters from 256 up.

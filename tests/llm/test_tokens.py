@@ -1,4 +1,5 @@
 import math
+import sys
 from collections import Counter
 from fractions import Fraction
 
@@ -27,6 +28,17 @@ def test_odd_and_very_long_texts_get_the_ids_of_their_tokenizer(name):
         assert encoder(name).encode(text).tolist() == plain_ids(text, name)
 
 
+def test_texts_are_split_as_the_tokenizer_splits_them_at_every_kind_of_white_space():
+    for space in filter(str.isspace, map(chr, range(sys.maxunicode + 1))):
+        text = "a_b__c _ d!_?_'s 1_\n_e_ ".replace("_", space)
+        assert encoder(DEFAULT_FILE).encode(text).tolist() == plain_ids(text)
+
+
+def test_added_tokens_in_a_long_text_get_their_ids_on_both_sides_of_a_cut():
+    text = prose(1, 12_000) + " <|endoftext|> " * 6_000 + prose(2, 24_000)
+    assert encoder(DEFAULT_FILE).encode(text).tolist() == plain_ids(text)
+
+
 def test_the_report_equals_a_count_by_hand(spark, sample):
     lengths = [len(plain_ids(text)) for (text,) in read_rows(sample, "documents", "text")]
     assert rows_of(queries.token_lengths(spark, sample)) == [
