@@ -5,6 +5,8 @@ Each takes a session and a folder that holds the tables it needs as `<name>.parq
 so that two runs can be compared at a glance.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from firmline.llm.decontamination import find_contamination
 from firmline.llm.packing import cut_pieces, pack_pieces
 from firmline.llm.quality_classifier import NeighbourModel, classify_quality, fit_neighbour_model
 from firmline.llm.quality_rules import apply_quality_rules
-from firmline.llm.secret_scan import BASE_RULES, scan_secrets
+from firmline.llm.secret_scan import BASE_RULES, FORMAT_RULES, scan_secrets
 from firmline.llm.sharding import assign_shards, document_bytes
 from firmline.llm.simhash import near_duplicate_groups
 from firmline.llm.token_counts import length_histogram
@@ -100,7 +102,10 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as `kind:start:end`, with counts and a digest of those that the base rules found."""
+    """Each document's secrets as `kind:start:end`, with counts and a digest of those that the base rules found.
+
+    A base rule's span is its whole match, so that of an assignment starts at the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
@@ -109,7 +114,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span["end"])))
 
     kinds = [rule.kind for rule in BASE_RULES]
-    return scan_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+    rules = [*(replace(rule, whole_match=True) for rule in BASE_RULES), *FORMAT_RULES]
+    return scan_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"), rules).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

@@ -25,12 +25,14 @@ class Rule:
 
     Matches are taken from the left without overlap. The secret is the match's `group`, which must end where the match
     does; use a lookahead for what follows. A secret under `min_length` is dropped, and its match not searched again.
+    The span is that of the secret, or with `whole_match` that of the match, such as an assignment with its name.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # Assignments to telling names, cloud access key ids, and long hexadecimal strings.
@@ -102,11 +104,17 @@ def _spans(text: Column, number: int, rule: Rule) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(matches))
         ends = prefix_sums(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
         secrets = F.regexp_extract_all(text, F.lit(rule.pattern), rule.group) if rule.group else matches
-        spans = F.zip_with(ends, secrets, span)
-        return F.when(F.size(matches) > 0, F.filter(spans, lambda one: one["end"] - one.start >= rule.min_length))
+        if rule.whole_match:
+            spans = F.zip_with(F.zip_with(ends, matches, span), secrets, if_long_enough)
+        else:
+            spans = F.zip_with(ends, secrets, lambda end, secret: if_long_enough(span(end, secret), secret))
+        return F.when(F.size(matches) > 0, F.filter(spans, lambda one: one.isNotNull()))
 
-    def span(end: Column, secret: Column) -> Column:
-        start = end - F.length(secret)
+    def if_long_enough(found: Column, secret: Column) -> Column:
+        return F.when(F.length(secret) >= rule.min_length, found)
+
+    def span(end: Column, covered: Column) -> Column:
+        start = end - F.length(covered)
         fields = {"start": start, "rule": F.lit(number), "end": end, "kind": F.lit(rule.kind)}
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
