@@ -24,9 +24,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for the rows is within the session's broadcast threshold."""
+    """Whether the rows, and the whole inputs that they come from, are within the session's broadcast threshold.
+
+    Spark's own estimate scales a file's compressed size by the share of its columns that are kept. For the key of a
+    wide table, that is about a hundredth of the memory that a broadcast takes.
+    """
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= threshold and _input_bytes(rows) <= threshold
 
 
 def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
@@ -61,15 +66,18 @@ def route_hot_keys(rows: DataFrame, key: Sequence[str], *, ordinary: Transform,
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to `lookup`, which has at most one row per key. `how` is inner, left, left_semi or left_anti.
 
-    If either side is small, the other is scanned but not shuffled. Otherwise the hot keys of `rows` are salted.
+    If either side is small, the other is scanned but not shuffled. Otherwise the hot keys of `rows` are salted, and
+    both sides are sorted and merged, which can spill to disk.
     """
     is_hot = None
     if is_small(lookup):
         # Without the hint, adaptive execution might still choose a shuffle, which would then have no salt.
         lookup = F.broadcast(lookup)
     elif not is_small(rows):
-        is_hot = hot_key_test(rows, key)
-    elif how != "inner":
+        is_hot, lookup = hot_key_test(rows, key), lookup.hint("merge")
+    elif how == "inner":
+        rows = F.broadcast(rows)
+    else:
         # Spark cannot broadcast the left side of these joins, but it can broadcast its keys to thin the right side.
         lookup = lookup.join(rows.select(*key), list(key), "left_semi")
     return salted_join(rows, lookup, key, is_hot, how)
@@ -118,6 +126,12 @@ def cluster_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return ranged.drop("_source").sortWithinPartitions(*columns)
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    """The stored size of all that the rows come from, whichever columns are read."""
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(inputs.apply(number).stats().sizeInBytes() for number in range(inputs.size()))
+
+
 def _with_key_types(lookup: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The lookup with its key in the types of `rows`, since equal values of different types hash differently."""
     return lookup.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in key})

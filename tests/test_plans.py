@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from firmline.analytics import current, past
 from firmline.functions.scope import Scope
@@ -12,7 +13,9 @@ from firmline.model.star import DIM_ACTIVITY, FACT
 from firmline.operators.skew import HOT_KEY_SETTING
 from firmline.plans import dimensions, load, periods
 from firmline.quality import fact_checks
+from firmline.queries.catalogue import named_queries
 from firmline.queries.settings import RUN_DATE
+from firmline.sources.folder import STOCK_FILE
 from tests.compare import plan_of
 
 
@@ -87,3 +90,25 @@ def test_a_refreshed_fact_is_one_scan_that_filters_reach(hostile, warehouse, as_
     assert not re.search("Join|Exchange", plan_of(refreshed))
     assert "EqualTo(is_current,true)" in scans(current.current_versions(refreshed), "PushedFilters")[0]
     assert "EqualTo(siret,12)" in scans(past.timeline(refreshed, "12"), "PushedFilters")[0]
+
+
+STOCK_JOINS = [
+    "relocation_chains",
+]
+
+
+@pytest.mark.parametrize("name", STOCK_JOINS)
+def test_a_large_stock_is_not_broadcast_however_few_of_its_columns_are_read(typical, configured, monkeypatch, name):
+    plans, write = [], DataFrameWriter.parquet
+
+    def write_and_keep_plan(writer, *args, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_keep_plan)
+    fifth_of_the_stock = Path(typical.location(STOCK_FILE)).stat().st_size // 5
+    with configured({"spark.sql.autoBroadcastJoinThreshold": str(fifth_of_the_stock)}):
+        plans.append(plan_of(named_queries()[name](typical.spark, typical.path)))
+    stock_scan, everything = rf".*FileScan.*{STOCK_FILE}", "\n".join(plans)
+    assert re.search(stock_scan, everything)
+    assert not re.search(rf"BroadcastExchange.*\n(?:.*- (?:Project|Filter|Generate) .*\n)*{stock_scan}", everything)
