@@ -19,7 +19,7 @@ from firmline.functions.codes import decode, division_of
 from firmline.model.codes import ACTIVE, EDITIONS, UNKNOWN_ACTIVITY
 from firmline.model.register import ACTIVITY, EDITION, END, START, STATE
 from firmline.operators.keyed import greatest_per_key
-from firmline.operators.skew import lookup_join
+from firmline.operators.skew import lookup_join, sized_join
 from firmline.operators.versioning import close_intervals
 from firmline.plans.periods import daily_periods, public_sites, usable
 from firmline.sources.scratch import materialise
@@ -40,7 +40,8 @@ def trace_codes(stock: DataFrame, history: DataFrame, run_date: date, editions:
     usual = greatest_per_key(seen, [ACTIVITY], ["count"]).drop("count")
     ranked = lookup_join(history, materialise(usual, "editions"), [ACTIVITY], "left")
     ranked = ranked.withColumn(EDITION, F.when(F.col(ACTIVITY).isNotNull(), F.coalesce(rank, "usual_rank")))
-    periods = daily_periods(ranked, run_date, ["code_ape", "etat", "edition"]).join(public_sites(stock), "siret")
+    days = daily_periods(ranked, run_date, ["code_ape", "etat", "edition"])
+    periods = sized_join(days, public_sites(stock), ["siret"])
 
     timeline = Window.partitionBy("siret").orderBy("date_debut")
     code = F.when(F.col("edition").isNotNull(), F.struct(F.col("edition").alias("rank"), "code_ape"))

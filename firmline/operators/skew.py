@@ -14,6 +14,8 @@ HOT_KEY_ROWS = 1000
 _SAMPLED_PER_HOT_KEY = 10
 # The most key hashes that are ever broadcast. Spark holds this many in about 130 MB.
 MAX_BROADCAST_KEYS = 2_000_000
+# The stored input that one task of a `sized_join` is given. Each sort of its rows takes several times as much memory.
+INPUT_BYTES_PER_TASK = 12 * 2**20
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -63,6 +65,24 @@ def route_hot_keys(rows: DataFrame, key: Sequence[str], *, ordinary: Transform,
     return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
 
+def sized_join(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join two tables without hot keys that may both be large. `how` is inner, left, left_semi or left_anti.
+
+    A side is broadcast only if it `is_small`. Otherwise both are sorted and merged, which can spill to disk. Their
+    partitions then grow in number with the input, up to the session's shuffle partitions. Adaptive execution would
+    merge them by their compressed size, blind to the sorts that the join and later windows hold at the same time.
+    """
+    if is_small(other):
+        return rows.join(F.broadcast(other), list(key), how)
+    if how == "inner" and is_small(rows):
+        return F.broadcast(rows).join(other, list(key))
+    needed = (_input_bytes(rows) + _input_bytes(other)) // INPUT_BYTES_PER_TASK
+    tasks = min(max(needed, rows.sparkSession.sparkContext.defaultParallelism), shuffle_partitions(rows))
+    # Spark overrides the size of a shuffle that lies directly below a join, so a projection is put between them.
+    shared_out = other.repartition(tasks, *key).withMetadata(key[0], {"partitions": tasks})
+    return rows.join(shared_out.hint("merge"), list(key), how)
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to `lookup`, which has at most one row per key. `how` is inner, left, left_semi or left_anti.
 

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmline.operators import skew
-from firmline.operators.skew import hot_key_test, lookup_join, selective_join
+from firmline.operators.skew import hot_key_test, lookup_join, selective_join, sized_join
 from tests.compare import in_order, plan_of, rows_of
 
 
@@ -84,3 +84,14 @@ def test_keys_are_broadcast_only_up_to_their_bound(rows, lookup, as_if_large, mo
 def test_joins_that_salting_would_falsify_are_refused(rows, lookup):
     with pytest.raises(ValueError, match="full"):
         lookup_join(rows, lookup, ["key"], "full")
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_large_join_gets_tasks_in_proportion_to_its_input(spark, configured, large_scale, monkeypatch, how):
+    tasks = spark.sparkContext.defaultParallelism + 3
+    even, thirds = (spark.range(0, step * 100 * tasks, step) for step in (2, 3))
+    monkeypatch.setattr(skew, "INPUT_BYTES_PER_TASK", 2 * 100 * 8)
+    with configured(large_scale | {"spark.sql.shuffle.partitions": str(2 * tasks)}):
+        joined = sized_join(even, thirds, ["id"], how)
+        assert joined.rdd.getNumPartitions() == tasks and "SortMergeJoin" in plan_of(joined)
+        assert rows_of(joined) == rows_of(even.join(thirds, "id", how))
