@@ -32,7 +32,7 @@ from firmline.model.register import (
 )
 from firmline.model.star import TRACKED
 from firmline.operators.keyed import greatest_per_key
-from firmline.operators.skew import lookup_join, selective_join
+from firmline.operators.skew import lookup_join, selective_join, sized_join
 from firmline.operators.versioning import CloseOn, build_versions
 
 PERIOD_KEY = ("siret", "date_debut")
@@ -85,7 +85,8 @@ def usable(periods: DataFrame, run_date: date) -> DataFrame:
 
 def loaded_stock(stock: DataFrame, history: DataFrame, run_date: date, scope: Scope = COUNTRY) -> DataFrame:
     """The stock rows that a load of the scope gives at least one version."""
-    return public_stock(stock, scope).join(usable(history, run_date).select("siret").distinct(), "siret", "left_semi")
+    with_periods = usable(history, run_date).select("siret").distinct()
+    return sized_join(public_stock(stock, scope), with_periods, ["siret"], "left_semi")
 
 
 def conform_periods(staging: DataFrame, run_date: date) -> DataFrame:
@@ -143,7 +144,7 @@ def versions_from_sources(
     A change in a `tracked` attribute opens a version; `carried` attributes are taken from its first period.
     Periods are reduced to one per day first, so the join meets no hot key and shares its shuffle with the windows.
     """
-    periods = daily_periods(history, run_date, [*tracked, *carried]).join(public_sites(stock), "siret")
+    periods = sized_join(daily_periods(history, run_date, [*tracked, *carried]), public_sites(stock), ["siret"])
     return build_versions(periods, "siret", "date_debut", tracked, close_on)
 
 

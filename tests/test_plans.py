@@ -95,6 +95,7 @@ def test_a_refreshed_fact_is_one_scan_that_filters_reach(hostile, warehouse, as_
 STOCK_JOINS = [
     "relocation_chains",
     "harmonised_sector_series",
+    "merge_dim_activite",
 ]
 
 
