@@ -11,6 +11,7 @@ from firmline.functions.validity import is_active
 from firmline.model.codes import ACTIVE, PLAUSIBLE_YEARS
 from firmline.operators.keyed import count_by
 from firmline.operators.ranking import top_k_per_group
+from firmline.operators.skew import sized_join
 from firmline.operators.versioning import close_intervals
 from firmline.plans.periods import daily_periods, latest_usable_periods, public_sites
 
@@ -18,7 +19,7 @@ from firmline.plans.periods import daily_periods, latest_usable_periods, public_
 def leading_sectors(stock: DataFrame, history: DataFrame, run_date: date, k: int = 10) -> DataFrame:
     """Each department's sectors with the most active establishments. Only each one's latest period is needed."""
     latest = latest_usable_periods(history, run_date)
-    active = latest.where(F.col("etat") == ACTIVE).join(public_sites(stock), "siret")
+    active = sized_join(latest.where(F.col("etat") == ACTIVE), public_sites(stock), ["siret"])
     sectors = active.groupBy(department_of("code_commune").alias("code_departement"), "code_ape")
     counts = sectors.agg(F.count("*").alias("nb_etablissements"))
     return top_k_per_group(counts, "code_departement", [F.desc("nb_etablissements"), "code_ape"], k)
@@ -31,7 +32,7 @@ def territory_profile(
 
     Merging equal periods would change none of these figures, so each period stands for a version.
     """
-    periods = daily_periods(history, run_date).join(public_sites(stock), "siret")
+    periods = sized_join(daily_periods(history, run_date), public_sites(stock), ["siret"])
     previous = F.lag(F.struct("etat")).over(Window.partitionBy("siret").orderBy("date_debut"))
     versions = close_intervals(periods.withColumn("previous", previous), "siret", "date_debut")
     versions = versions.withColumnRenamed("date_debut", "valid_from")

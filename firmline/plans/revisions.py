@@ -9,6 +9,7 @@ from firmline.functions.dates import day_literal
 from firmline.model.register import DAY, schema_of
 from firmline.model.star import FACT, TRACKED
 from firmline.operators.keyed import greatest_per_key, with_key_in, with_key_not_in
+from firmline.operators.skew import sized_join
 from firmline.operators.versioning import build_versions
 from firmline.plans.deliveries import PRECEDENCE, declared_periods, delivery_days, released_periods
 from firmline.plans.periods import PERIOD_KEY, public_stock
@@ -65,7 +66,7 @@ def log_deliveries(log: RevisionLog, stock: DataFrame, history: DataFrame, updat
     declared = declared_periods(updates, date.max, "delivery_date")
     declared = greatest_per_key(declared, [*PERIOD_KEY, "delivery_date"], PRECEDENCE)
     periods = released_periods(history).drop("edition").unionByName(declared, allowMissingColumns=True)
-    periods = periods.join(public_stock(stock), "siret", "left_semi")
+    periods = sized_join(periods, public_stock(stock).select("siret"), ["siret"], "left_semi")
     periods = materialise(periods.withColumn("effective", F.greatest("date_debut", "delivery_date")), "periods")
     for day in delivery_days(updates):
         previous = log.last_load() or date.min

@@ -96,6 +96,9 @@ STOCK_JOINS = [
     "relocation_chains",
     "harmonised_sector_series",
     "merge_dim_activite",
+    "versions_tracking_employer",
+    "territory_profile",
+    "leading_sectors_from_sources",
 ]
 
 
