@@ -99,6 +99,7 @@ STOCK_JOINS = [
     "versions_tracking_employer",
     "territory_profile",
     "leading_sectors_from_sources",
+    "warehouse_drift",
 ]
 
 
