@@ -11,7 +11,7 @@ from firmline.functions.dates import day_literal, end_number, in_calendar
 from firmline.model.register import ACTIVITY, END, START, STATE
 from firmline.model.star import FACT, TRACKED
 from firmline.operators.keyed import greatest_per_key
-from firmline.operators.skew import lookup_join
+from firmline.operators.skew import lookup_join, sized_join
 from firmline.operators.versioning import build_versions
 from firmline.plans.periods import daily_periods, public_stock, usable
 from firmline.plans.warehouse import Warehouse
@@ -75,9 +75,7 @@ def purge_restricted(warehouse: Warehouse, stock: DataFrame) -> DataFrame:
     kept = warehouse.fact.read().groupBy(department).agg(F.count("*").alias("nb_kept"))
     status = stock.select("siret", is_public().alias("public"))
     erased = (
-        before.groupBy("siret", department)
-        .count()
-        .join(status, "siret", "left")
+        sized_join(before.groupBy("siret", department).count(), status, ["siret"], "left")
         .where(~F.col("public").eqNullSafe(True))
         .select(
             "code_departement",

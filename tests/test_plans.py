@@ -100,6 +100,7 @@ STOCK_JOINS = [
     "territory_profile",
     "leading_sectors_from_sources",
     "warehouse_drift",
+    "purge_restricted",
 ]
 
 
