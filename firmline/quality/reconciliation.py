@@ -12,7 +12,7 @@ from firmline.model.codes import CALENDAR_START
 from firmline.model.register import START
 from firmline.model.star import TRACKED
 from firmline.operators.keyed import count_by, with_key_in, with_key_not_in, with_zeros
-from firmline.operators.skew import lookup_join
+from firmline.operators.skew import lookup_join, sized_join
 from firmline.operators.versioning import flag_changes
 from firmline.plans.periods import attributes, daily_periods, drop_names, loaded_stock, public_sites, usable
 from firmline.sources.scratch import materialise
@@ -68,7 +68,7 @@ def account_for_periods(stock: DataFrame, history: DataFrame, run_date: date, qu
     )
     periods = drop_names(history).withColumn("date_fault", date_fault)
     status = stock.select("siret", is_public().alias("public"))
-    cases = periods.groupBy("siret", "date_fault").count().join(status, "siret", "left")
+    cases = sized_join(periods.groupBy("siret", "date_fault").count(), status, ["siret"], "left")
     case, outcome = F.struct("siret", "date_fault"), _refusal(F.col("date_fault"))
     verdicts = cases.groupBy(outcome.alias("outcome"), F.when(outcome != "not_public", case).alias("unusable"))
     verdicts = materialise(verdicts.agg(F.sum("count").alias("nb_rows")), "verdicts")
@@ -79,7 +79,7 @@ def account_for_periods(stock: DataFrame, history: DataFrame, run_date: date, qu
 
     # Every row that gets through counts as `same_day`, and each day then moves the row that it keeps out of that.
     screened = verdicts.select(F.coalesce("outcome", F.lit("same_day")).alias("outcome"), "nb_rows")
-    days = daily_periods(history, run_date).join(public_sites(stock), "siret")
+    days = sized_join(daily_periods(history, run_date), public_sites(stock), ["siret"])
     kept = F.when(F.col("opens_version"), "version").otherwise("unchanged")
     moves = F.stack(F.lit(2), kept, F.lit(1), F.lit("same_day"), F.lit(-1))
     loaded = flag_changes(days, "siret", "date_debut", TRACKED).select(moves.alias("outcome", "nb_rows"))
@@ -93,7 +93,7 @@ def new_establishments(stock: DataFrame, history: DataFrame, fact: DataFrame, ru
         F.min(START).alias("first_start"), F.max(START).alias("last_start"), F.count_distinct(START).alias("nb_periods")
     )
     unseen = with_key_not_in(public_sites(stock).select("siret", "code_commune"), fact, ["siret"])
-    return unseen.join(spans, "siret")
+    return sized_join(unseen, spans, ["siret"])
 
 
 def replaced_versions(stock: DataFrame, history: DataFrame, fact: DataFrame, run_date: date, scope: Scope) -> DataFrame:

@@ -9,7 +9,7 @@ from firmline.model.codes import ACTIVE
 from firmline.model.register import START
 from firmline.model.star import TRACKED
 from firmline.operators.keyed import greatest_per_key
-from firmline.operators.skew import lookup_join
+from firmline.operators.skew import lookup_join, sized_join
 from firmline.plans.deliveries import PRECEDENCE, declared_periods
 from firmline.plans.periods import attributes, public_stock
 from firmline.sources.scratch import cached
@@ -62,7 +62,8 @@ class ActiveBySector(StreamJob):
         return latest_declarations(updates, self.run_date)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        applying = rows.join(self.sites, "siret").where(F.col(START).isNull() | (F.col("date_debut") >= F.col(START)))
+        located = sized_join(rows, self.sites, ["siret"])
+        applying = located.where(F.col(START).isNull() | (F.col("date_debut") >= F.col(START)))
         with cached(applying.select("siret", "in_stock", F.struct(*TRACKED).alias("declared"))) as declared:
             # The counts go first, because they need the positions from before this batch.
             self.counts.overwrite(self._counts_after(declared), batch=batch)

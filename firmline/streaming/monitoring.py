@@ -11,7 +11,7 @@ from firmline.model.codes import CALENDAR_START, CLOSED
 from firmline.model.register import COMMUNE, START, STATE
 from firmline.operators.asof import running_at
 from firmline.operators.keyed import count_by, with_key_in
-from firmline.operators.skew import lookup_join
+from firmline.operators.skew import lookup_join, sized_join
 from firmline.plans.periods import public_stock
 from firmline.sources.scratch import cached
 from firmline.streaming.job import StreamJob, first_arrivals
@@ -47,7 +47,8 @@ class DailyDeclarations(StreamJob):
             "nb_closed": F.col(STATE) == CLOSED,
             "nb_backdated": F.datediff("declared_on", START) > BACKDATED_AFTER_DAYS,
         }
-        added = count_by(rows, ["siret", "declared_on"], figures).join(self.sites, "siret").select(*self.KEY, *figures)
+        per_site = count_by(rows, ["siret", "declared_on"], figures)
+        added = sized_join(per_site, self.sites, ["siret"]).select(*self.KEY, *figures)
         self.counts.create(added.schema)
         earlier = with_key_in(self.counts.read(self.counts.partitions_of(rows)), rows, ["declared_on"])
         days = earlier.unionByName(added).groupBy(*self.KEY).agg(*(F.sum(name).alias(name) for name in figures))

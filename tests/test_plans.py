@@ -101,6 +101,7 @@ STOCK_JOINS = [
     "leading_sectors_from_sources",
     "warehouse_drift",
     "purge_restricted",
+    "account_for_periods",
 ]
 
 
