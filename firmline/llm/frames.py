@@ -1,13 +1,12 @@
 """Joins and running sums that the corpus operators share."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmline.llm.arrays import single_bit
-from firmline.operators.skew import hot_key_test, salted_join
+from firmline.operators.skew import flag_by_filter, hot_key_test, salted_join
 from firmline.sources.scratch import materialise
 
 # The largest table that is broadcast, in bytes. The session setting overrides the default.
@@ -15,7 +14,6 @@ BROADCAST_SETTING = "spark.firmline.broadcastBytes"
 BROADCAST_BYTES = 64 * 2**20
 
 _ROW_OVERHEAD_BYTES = 48
-_FILTER_BITS_PER_KEY = 3
 
 
 def fits_broadcast(table: DataFrame, variable_bytes: Column | int = 0) -> bool:
@@ -44,13 +42,7 @@ def flag_possible_matches(rows: DataFrame, table: DataFrame, key: str, flag: str
     The keys go into a Bloom filter of as many 64-bit words as the broadcast bound allows, however large the table is.
     At the default bound, about one in twenty of the other rows is flagged if the table has ten million keys.
     """
-    hashed, words = F.xxhash64(key), max(_broadcast_bound(table) // (_ROW_OVERHEAD_BYTES + 16), 1)
-    positions = (F.shiftright(hashed, 6 * number).bitwiseAND(63) for number in range(_FILTER_BITS_PER_KEY))
-    bits = reduce(Column.bitwiseOR, map(single_bit, positions))
-    word = F.pmod(F.shiftright(hashed, 6 * _FILTER_BITS_PER_KEY), words)
-    bloom = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    probed = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
-    return probed.withColumn(flag, F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)).drop("_word", "_bits")
+    return flag_by_filter(rows, table, [key], flag, max(_broadcast_bound(table) // (_ROW_OVERHEAD_BYTES + 16), 1))
 
 
 def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmline.operators.skew import is_small, lookup_join
+from firmline.operators.skew import MAX_BROADCAST_KEYS, flag_by_filter, is_small, lookup_join
 
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -40,11 +40,34 @@ def _keys_of(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return keys if is_small(keys) else keys.distinct()
 
 
+def sift_by_key(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Split the rows, without a shuffle, into those whose key may occur in `other` and those whose key surely doesn't.
+
+    Only the first then need an exact join. Small rows are not worth splitting: they all come first, and None second.
+    """
+    if is_small(rows):
+        return rows, None
+    flagged = flag_by_filter(rows, other, key, "_may_match")
+    return flagged.where("_may_match").drop("_may_match"), flagged.where("NOT _may_match").drop("_may_match")
+
+
 def replace_by_key(existing: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """All of `incoming`, and the existing rows of all other keys."""
     return with_key_not_in(existing, incoming, key).unionByName(incoming)
 
 
+def replace_apart(existing: DataFrame, incoming: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """`replace_by_key` in two parts. The second, if there is one, holds existing rows that have not been shuffled.
+
+    The incoming keys are counted. Up to `MAX_BROADCAST_KEYS` they are broadcast, and beyond that the rows are sifted.
+    """
+    keys = incoming.select(*key).distinct()
+    if not is_small(existing) and keys.count() <= MAX_BROADCAST_KEYS:
+        return existing.limit(0).unionByName(incoming), existing.join(F.broadcast(keys), list(key), "left_anti")
+    candidates, untouched = sift_by_key(existing, incoming, key)
+    return replace_by_key(candidates, incoming, key), untouched
+
+
 def count_by(rows: DataFrame, key: Sequence[Column | str], conditions: Mapping[str, Column]) -> DataFrame:
     """Per key, a column for each named condition that counts the rows meeting it."""
     return rows.groupBy(*key).agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items()))

@@ -1,6 +1,7 @@
 """Joins, windows and layouts that stay parallel when one key holds a large share of the rows."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ _SAMPLED_PER_HOT_KEY = 10
 MAX_BROADCAST_KEYS = 2_000_000
 # The stored input that one task of a `sized_join` is given. Each sort of its rows takes several times as much memory.
 INPUT_BYTES_PER_TASK = 12 * 2**20
+# A Bloom filter of this many 64-bit words flags about one in twenty of the other rows when it holds ten million keys.
+FILTER_WORDS = 2**20
+_FILTER_BITS_PER_KEY = 3
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -115,6 +119,23 @@ def selective_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> Da
     return lookup_join(rows, lookup, key)
 
 
+def flag_by_filter(
+    rows: DataFrame, other: DataFrame, key: Sequence[str], flag: str, words: int = FILTER_WORDS
+) -> DataFrame:
+    """Add `flag`, which is true for all rows whose key `other` has, and for few others. The rows are not shuffled.
+
+    The keys are broadcast as a Bloom filter of at most `words` 64-bit words, however many they are.
+    """
+    shared = rows.select(*key).union(other.select(*key)).schema
+    hashed = F.xxhash64(*(F.col(name).cast(field.dataType) for name, field in zip(key, shared)))
+    positions = (F.shiftright(hashed, 6 * number).bitwiseAND(63).cast("int") for number in range(_FILTER_BITS_PER_KEY))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), at) for at in positions))
+    word = F.pmod(F.shiftright(hashed, 6 * _FILTER_BITS_PER_KEY), words)
+    bloom = other.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
+    return probed.withColumn(flag, F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)).drop("_word", "_bits")
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], is_hot: Column | None, how: str = "inner"
 ) -> DataFrame:

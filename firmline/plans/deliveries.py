@@ -5,6 +5,7 @@ kept beside the fact, and each establishment that an update touches has its whol
 starts after the run date is kept too, marked `is_pending`, and enters the fact once a run reaches its day.
 """
 
+from contextlib import nullcontext
 from datetime import date
 from functools import cached_property
 
@@ -16,7 +17,8 @@ from firmline.functions.dates import day_literal
 from firmline.functions.scope import COUNTRY, Scope
 from firmline.model.register import BAND, COMMUNE, COMMUNE_LABEL, START
 from firmline.model.star import DIM_DATE, FACT, TRACKED
-from firmline.operators.keyed import greatest_per_key, with_key_in
+from firmline.operators.keyed import greatest_per_key, sift_by_key, with_key_in
+from firmline.operators.skew import sized_join
 from firmline.operators.versioning import build_versions
 from firmline.plans.dimensions import dimension_rows
 from firmline.plans.periods import PERIOD_KEY, attributes, daily_periods, public_stock, usable
@@ -78,7 +80,7 @@ class VersionKeeper:
             self._take(pending.where(F.col("date_debut") <= day_literal(self.run_date)))
         else:
             self.warehouse.periods.drop()
-            self._store(released_periods(history).join(self.stock, "siret"))
+            self._store(sized_join(released_periods(history), self.stock, ["siret"]))
 
     def apply(self, updates: DataFrame) -> None:
         """Record the updates, and replace the versions of the establishments that they touch.
@@ -106,9 +108,11 @@ class VersionKeeper:
         with cached(incoming):
             if buckets := self.warehouse.periods.partitions_of(incoming):
                 touched = incoming.select("siret").distinct()
-                stored = self.warehouse.periods.read(buckets).drop("is_pending").join(touched, "siret", "left_semi")
-                sites = self._sites.read(self._sites.partitions_of(incoming)).join(touched, "siret", "left_semi")
-                self._store(greatest_per_key(stored.unionByName(incoming), PERIOD_KEY, PRECEDENCE).join(sites, "siret"))
+                stored, _ = sift_by_key(self.warehouse.periods.read(buckets).drop("is_pending"), incoming, ["siret"])
+                sites, _ = sift_by_key(self._sites.read(self._sites.partitions_of(incoming)), incoming, ["siret"])
+                merged = greatest_per_key(stored.unionByName(incoming), PERIOD_KEY, PRECEDENCE)
+                # Only touched sites are joined, which drops the periods of others that the sifting let through.
+                self._store(sized_join(merged, sized_join(sites, touched, ["siret"], "left_semi"), ["siret"]))
 
     def _store(self, periods: DataFrame) -> None:
         """Publish the whole histories of some establishments, with their sites' columns.
@@ -119,7 +123,9 @@ class VersionKeeper:
         periods = materialise(_marking_pending(periods, self.run_date), "periods")
         due = periods.where(~F.col("is_pending"))
         coded = due.select(*PERIOD_KEY, *TRACKED, *attributes("code_commune", "code_tranche"))
-        with cached(build_versions(coded, "siret", "date_debut", TRACKED).select(*FACT.columns)) as versions:
+        # A first load reads its versions only once.
+        held = cached if self.warehouse.fact.is_loaded() else nullcontext
+        with held(build_versions(coded, "siret", "date_debut", TRACKED).select(*FACT.columns)) as versions:
             publish_fact, publish_periods, _ = concurrently(
                 self.warehouse.spark,
                 lambda: self.warehouse.draft_fact(versions),

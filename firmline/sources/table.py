@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from firmline.operators.keyed import replace_by_key, with_key_in
+from firmline.operators.keyed import replace_apart, replace_by_key, sift_by_key, with_key_in
 from firmline.sources import files
 
 LOAD = "table_load"
@@ -25,6 +25,8 @@ LOAD = "table_load"
 BUCKETS_SETTING = "spark.firmline.tableBuckets"
 BUCKETS = 16
 
+# Replacing keys adds a file to each partition. Beyond this many on average, all rows are gathered by partition again.
+_MAX_FILES_PER_PARTITION = 16
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Check = Callable[[DataFrame], object]
@@ -149,11 +151,16 @@ class Table:
         """Write what `replace_keys` would, and return the step that publishes it."""
         if not (contents := self._contents()).folders:
             return self._draft(rows, contents, batch=batch)
-        touched = rows.select(*key, self._partition())
-        if can_move:
-            touched = touched.union(with_key_in(self.read().select(*key, self._partition()), rows, key))
-        partitions = {value for (value,) in touched.drop(*key).distinct().collect()}
-        return self._draft(replace_by_key(self.read(partitions), rows, key), self._without(partitions), batch=batch)
+        partitions = self.partitions_of(rows)
+        if can_move and (elsewhere := set(map(_partition_of, contents.folders)) - partitions):
+            candidates, _ = sift_by_key(self.read(elsewhere).select(*key, self._partition()), rows, key)
+            partitions |= {value for (value,) in with_key_in(candidates, rows, key).drop(*key).distinct().collect()}
+        stored = self.read(partitions)
+        if contents.partition_rule and len(stored.inputFiles()) <= _MAX_FILES_PER_PARTITION * len(partitions):
+            replaced, untouched = replace_apart(stored, rows, key)
+        else:
+            replaced, untouched = replace_by_key(stored, rows, key), None
+        return self._draft(replaced, self._without(partitions), batch=batch, untouched=untouched)
 
     def compact(self) -> None:
         """Rewrite each partition that appends have left in several folders as one, which is quicker to open."""
@@ -191,9 +198,17 @@ class Table:
         return contents
 
     def _draft(
-        self, rows: DataFrame, contents: _Contents, check: Check | None = None, batch: int | None = None
+        self,
+        rows: DataFrame,
+        contents: _Contents,
+        check: Check | None = None,
+        batch: int | None = None,
+        untouched: DataFrame | None = None,
     ) -> Publish:
-        """Write the rows as a new load. The returned step publishes `contents` with its folders added."""
+        """Write the rows as a new load. The returned step publishes `contents` with its folders added.
+
+        `untouched` are stored rows that go into the load too. They are read by partition, so they need no shuffle.
+        """
         if batch is not None and contents.last_batch is not None and batch <= contents.last_batch:
             return lambda: None
         schema = rows.schema.toNullable()
@@ -204,6 +219,8 @@ class Table:
         if contents.partition_rule:
             # Adaptive execution cuts the large partitions into tasks of the usual size.
             rows = rows.withColumn(contents.partition_by, F.expr(contents.partition_rule)).hint("rebalance", *layout)
+        if untouched is not None:
+            rows = rows.unionByName(untouched.withColumn(contents.partition_by, F.expr(contents.partition_rule)))
         if self.sort_by:
             rows = rows.sortWithinPartitions(*layout, *self.sort_by)
         number = self._next_load()

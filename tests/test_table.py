@@ -3,6 +3,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from firmline.operators import keyed
+from firmline.sources import table as tables
 from firmline.sources.table import BUCKETS_SETTING, Table, bucketed
 from tests.compare import plan_of, rows_of
 
@@ -112,6 +114,33 @@ def test_replacing_keys_rewrites_only_their_buckets_and_readers_need_no_join(spa
     assert dict(rows_of(table.read())) == {str(key): int(key == 7) for key in range(99)}
 
 
+@pytest.mark.parametrize("most_keys", [0, 100])
+def test_replacing_keys_shuffles_only_the_rows_concerned(spark, tmp_path, frame, as_if_large, monkeypatch, most_keys):
+    gathered, hint = [], type(frame()).hint
+
+    def count_and_hint(rows, name, *columns):
+        gathered.append(rows.count() if name == "rebalance" else 0)
+        return hint(rows, name, *columns)
+
+    table = Table(spark, str(tmp_path), **bucketed(spark, "key"))
+    table.overwrite(frame((None, 0), ("7", 0), ("999", 0), *((str(key), 0) for key in range(1000))))
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", most_keys)
+    monkeypatch.setattr(type(frame()), "hint", count_and_hint)
+    table.replace_keys(frame((None, 1), *((str(key), 1) for key in range(50))), ["key"])
+    others = sorted([("999", 0), *((str(key), int(key < 50)) for key in range(1000))])
+    assert rows_of(table.read()) == [(None, 0), (None, 1), *others] and 51 <= sum(gathered) < 60
+
+
+def test_replacing_keys_again_and_again_leaves_few_files(spark, tmp_path, frame, as_if_large, monkeypatch):
+    monkeypatch.setattr(tables, "_MAX_FILES_PER_PARTITION", 2)
+    table = Table(spark, str(tmp_path), partition_by="sign", partition_rule="value >= 0")
+    for value in range(4):
+        table.replace_keys(frame((str(value), value)), ["key"])
+    assert rows_of(table.read()) == [(str(value), value) for value in range(4)] and len(table.read().inputFiles()) == 1
+    table.replace_keys(frame(("0", -1)), ["key"], can_move=True)
+    assert rows_of(table.read()) == [("0", -1), ("1", 1), ("2", 2), ("3", 3)]
+
+
 def test_partitions_are_found_whatever_their_value(table, frame):
     keys = [None, "a/b=c", "50%", "x y"]
     table.overwrite(frame(*((key, 1) for key in keys)))
