@@ -15,8 +15,10 @@ HOT_KEY_ROWS = 1000
 _SAMPLED_PER_HOT_KEY = 10
 # The most key hashes that are ever broadcast. Spark holds this many in about 130 MB.
 MAX_BROADCAST_KEYS = 2_000_000
-# The stored input that one task of a `sized_join` is given. Each sort of its rows takes several times as much memory.
+# The stored input that `sized_tasks` gives one task. Each sort or grouping of its rows takes several times as much.
 INPUT_BYTES_PER_TASK = 12 * 2**20
+# Spark tracks a block for each pair of tasks in a shuffle, so only the session's setting can ask for more than these.
+MAX_SIZED_TASKS = 10_000
 # A Bloom filter of this many 64-bit words flags about one in twenty of the other rows when it holds ten million keys.
 FILTER_WORDS = 2**20
 _FILTER_BITS_PER_KEY = 3
@@ -57,31 +59,46 @@ def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     return F.expr(f"{fingerprint} IN ({', '.join(hot)})") if hot else None
 
 
-def route_hot_keys(rows: DataFrame, key: Sequence[str], *, ordinary: Transform, hot: Transform) -> DataFrame:
+def route_hot_keys(
+    rows: DataFrame, key: Sequence[str], *, ordinary: Transform, hot: Transform, hot_in: DataFrame | None = None
+) -> DataFrame:
     """Put the rows of hot keys through `hot` and all others through `ordinary`; both must give the same result.
 
     `ordinary` may bring all rows of a key to one task, which usually takes a single shuffle. `hot` may not, and its
-    further shuffles then cost only the keys that need them. The rows are read for each, so they should be a scan.
+    further shuffles then cost only the keys that need them. The rows are read for each, so they should be a scan,
+    or let a filter on the key through to one. If only a part of them can have hot keys, give that part as `hot_in`.
     """
-    is_hot = None if is_small(rows) else hot_key_test(rows, key)
+    searched = rows if hot_in is None else hot_in
+    is_hot = None if is_small(searched) else hot_key_test(searched, key)
     if is_hot is None:
         return ordinary(rows)
     return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
 
+def sized_tasks(*inputs: DataFrame) -> int:
+    """The number of tasks among which to share out the rows, so that each one's share doesn't grow with the input.
+
+    Only the size of files can raise it above the session's shuffle partitions. That of other inputs, such as a
+    micro-batch or a cached join, is a guess that may be far too high.
+    """
+    needed = sum(map(_input_bytes, inputs)) // INPUT_BYTES_PER_TASK
+    for_files = sum(_input_bytes(rows, only_files=True) for rows in inputs) // INPUT_BYTES_PER_TASK
+    most = max(shuffle_partitions(inputs[0]), min(for_files, MAX_SIZED_TASKS))
+    return min(max(needed, inputs[0].sparkSession.sparkContext.defaultParallelism), most)
+
+
 def sized_join(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join two tables without hot keys that may both be large. `how` is inner, left, left_semi or left_anti.
 
     A side is broadcast only if it `is_small`. Otherwise both are sorted and merged, which can spill to disk. Their
-    partitions then grow in number with the input, up to the session's shuffle partitions. Adaptive execution would
-    merge them by their compressed size, blind to the sorts that the join and later windows hold at the same time.
+    partitions then grow in number with the input, by `sized_tasks`. Adaptive execution would merge them by their
+    compressed size, blind to the sorts that the join and later windows hold at the same time.
     """
     if is_small(other):
         return rows.join(F.broadcast(other), list(key), how)
     if how == "inner" and is_small(rows):
         return F.broadcast(rows).join(other, list(key))
-    needed = (_input_bytes(rows) + _input_bytes(other)) // INPUT_BYTES_PER_TASK
-    tasks = min(max(needed, rows.sparkSession.sparkContext.defaultParallelism), shuffle_partitions(rows))
+    tasks = sized_tasks(rows, other)
     # Spark overrides the size of a shuffle that lies directly below a join, so a projection is put between them.
     shared_out = other.repartition(tasks, *key).withMetadata(key[0], {"partitions": tasks})
     return rows.join(shared_out.hint("merge"), list(key), how)
@@ -167,10 +184,14 @@ def cluster_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return ranged.drop("_source").sortWithinPartitions(*columns)
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def _input_bytes(rows: DataFrame, only_files: bool = False) -> int:
     """The stored size of all that the rows come from, whichever columns are read."""
-    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(inputs.apply(number).stats().sizeInBytes() for number in range(inputs.size()))
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    inputs = [leaves.apply(number) for number in range(leaves.size())]
+    if only_files:
+        tables = [leaf for leaf in inputs if leaf.nodeName() == "LogicalRelation"]
+        inputs = [table for table in tables if table.relation().getClass().getSimpleName() == "HadoopFsRelation"]
+    return sum(leaf.stats().sizeInBytes() for leaf in inputs)
 
 
 def _with_key_types(lookup: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:

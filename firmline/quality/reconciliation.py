@@ -12,7 +12,7 @@ from firmline.model.codes import CALENDAR_START
 from firmline.model.register import START
 from firmline.model.star import TRACKED
 from firmline.operators.keyed import count_by, with_key_in, with_key_not_in, with_zeros
-from firmline.operators.skew import lookup_join, sized_join
+from firmline.operators.skew import lookup_join, route_hot_keys, sized_join, sized_tasks
 from firmline.operators.versioning import flag_changes
 from firmline.plans.periods import attributes, daily_periods, drop_names, loaded_stock, public_sites, usable
 from firmline.sources.scratch import materialise
@@ -105,15 +105,26 @@ def drift(rebuilt: DataFrame, stored: DataFrame) -> DataFrame:
     """Per establishment, whether two facts hold the `same` versions or `different` ones, or only one has any.
 
     Commune and band are left out of the comparison, as they follow today's stock rather than the history.
+
+    Nearly every row is a group of its own, so a task holds all that it is sent. Establishments are therefore shared
+    out among `sized_tasks`, in one shuffle. Those that are hot in `stored` are instead counted before any shuffle, and
+    spread by version. A rebuilt fact has at most one version a day, so it is not searched for them.
     """
     version = ["siret", "valid_from", "valid_to", *TRACKED]
     both = rebuilt.select(*version, F.lit(True).alias("new")).union(stored.select(*version, F.lit(False)))
-    versions = count_by(both, version, {"nb_rebuilt": F.col("new"), "nb_stored": ~F.col("new")})
-    establishments = versions.groupBy("siret").agg(
-        F.bool_and(F.least("nb_rebuilt", "nb_stored") > 0).alias("all_shared"),
-        F.sum("nb_rebuilt").alias("nb_rebuilt"),
-        F.sum("nb_stored").alias("nb_stored"),
-    )
+
+    def compare(rows: DataFrame) -> DataFrame:
+        versions = count_by(rows, version, {"nb_rebuilt": F.col("new"), "nb_stored": ~F.col("new")})
+        return versions.groupBy("siret").agg(
+            F.bool_and(F.least("nb_rebuilt", "nb_stored") > 0).alias("all_shared"),
+            F.sum("nb_rebuilt").alias("nb_rebuilt"),
+            F.sum("nb_stored").alias("nb_stored"),
+        )
+
+    def in_one_shuffle(rows: DataFrame) -> DataFrame:
+        return compare(rows.repartition(sized_tasks(rows), "siret"))
+
+    establishments = route_hot_keys(both, ["siret"], ordinary=in_one_shuffle, hot=compare, hot_in=stored)
     verdict = (
         F.when(F.col("nb_stored") == 0, "only_rebuilt")
         .when(F.col("nb_rebuilt") == 0, "only_stored")

@@ -10,13 +10,15 @@ from pyspark.sql import DataFrameWriter
 from firmline.analytics import current, past
 from firmline.functions.scope import Scope
 from firmline.model.star import DIM_ACTIVITY, FACT
+from firmline.operators import skew
 from firmline.operators.skew import HOT_KEY_SETTING
 from firmline.plans import dimensions, load, periods
-from firmline.quality import fact_checks
+from firmline.quality import fact_checks, reconciliation
 from firmline.queries.catalogue import named_queries
 from firmline.queries.settings import RUN_DATE
-from firmline.sources.folder import STOCK_FILE
-from tests.compare import plan_of
+from firmline.sources.folder import HISTORY_FILE, STOCK_FILE, STORED_FILES
+from tests.compare import plan_of, rows_of
+from tests.registers import period, site, version
 
 
 @pytest.fixture(autouse=True)
@@ -120,3 +122,34 @@ def test_a_large_stock_is_not_broadcast_however_few_of_its_columns_are_read(typi
     stock_scan, everything = rf".*FileScan.*{STOCK_FILE}", "\n".join(plans)
     assert re.search(stock_scan, everything)
     assert not re.search(rf"BroadcastExchange.*\n(?:.*- (?:Project|Filter|Generate) .*\n)*{stock_scan}", everything)
+
+
+@pytest.mark.parametrize("tasks", [12, 24])
+def test_facts_are_compared_in_as_many_tasks_as_their_size_needs(register, as_if_large, monkeypatch, tasks):
+    folder = register(
+        stock=[site(siret) for siret in "123"],
+        history=[period(siret, "2010-01-01") for siret in "123"],
+        fact=[version("1", "2010-01-01"), version("2", "2011-01-01"), version("4", "2010-01-01")],
+    )
+    tables = [Path(folder.location(name)) for name in (STOCK_FILE, HISTORY_FILE, STORED_FILES[FACT])]
+    size = sum(path.stat().st_size for table in tables for path in table.iterdir())
+    monkeypatch.setattr(skew, "INPUT_BYTES_PER_TASK", size // tasks)
+    drift = named_queries()["warehouse_drift"](folder.spark, folder.path)
+    assert drift.rdd.getNumPartitions() == tasks
+    assert "Aggregate" not in plan_of(drift).split("Initial Plan")[-1].split("Exchange", 1)[1]
+    assert rows_of(drift) == [
+        ("1", "same", 1, 1),
+        ("2", "different", 1, 1),
+        ("3", "only_rebuilt", 1, 0),
+        ("4", "only_stored", 0, 1),
+    ]
+
+
+def test_only_a_hot_establishment_is_compared_version_by_version(register, as_if_large):
+    once = [version("1", "2010-01-01"), version("2", "2010-01-01", activity=None)]
+    yearly = [version("3", f"{year}-01-01") for year in range(1900, 2000)]
+    rebuilt = register(fact=once + yearly[1:]).fact()
+    stored = register(fact=once + once[:1] * 99 + yearly).fact()
+    drift = reconciliation.drift(rebuilt, stored)
+    assert shuffle_keys(drift) == [["siret"], ["siret"], ["siret", "valid_from", "valid_to", "code_ape", "etat"]]
+    assert rows_of(drift) == [("1", "same", 1, 100), ("2", "same", 1, 1), ("3", "different", 99, 100)]

@@ -95,3 +95,18 @@ def test_a_large_join_gets_tasks_in_proportion_to_its_input(spark, configured, l
         joined = sized_join(even, thirds, ["id"], how)
         assert joined.rdd.getNumPartitions() == tasks and "SortMergeJoin" in plan_of(joined)
         assert rows_of(joined) == rows_of(even.join(thirds, "id", how))
+
+
+def test_only_the_size_of_files_gives_a_join_more_tasks_than_the_session(spark, as_if_large, monkeypatch, tmp_path):
+    spark.range(1000).write.parquet(str(tmp_path / "ids"))
+    stored = spark.read.parquet(str(tmp_path / "ids"))
+    tasks = 3 * skew.shuffle_partitions(stored)
+    size = sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
+    monkeypatch.setattr(skew, "INPUT_BYTES_PER_TASK", 2 * size // tasks)
+    assert sized_join(stored, stored, ["id"]).rdd.getNumPartitions() == tasks
+
+    monkeypatch.setattr(skew, "MAX_SIZED_TASKS", tasks - 1)
+    assert sized_join(stored, stored, ["id"]).rdd.getNumPartitions() == tasks - 1
+
+    unmeasured = spark.createDataFrame(spark.sparkContext.parallelize([(1,)], 1), "id long")
+    assert sized_join(unmeasured, unmeasured, ["id"]).rdd.getNumPartitions() == skew.shuffle_partitions(unmeasured)
