Copy a large table's untouched rows without sorting them

Symptom: apply_monthly_updates spills, because each delivery sorts the whole stored fact and all stored periods again to write them back.
Evidence: With task memory cut to about 45 MB on 0.07 GB of input, those rewrites made 198 of 225 MB of spill; at ten times that input and default split sizes, one of their tasks held 881 MB.
Fix: Beyond 32 MB, a table's untouched rows are read one file to a task and written as they come, so files stay sorted and only the replaced rows are sorted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2175 -> 2177 s, shuffle 3.99 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 5.75 -> 5.77 GB, longest task 23 -> 8 s, peak JVM execution memory of a task 1250 -> 403 MB; at 6 GB of input CPU 7262 -> 6886 s, shuffle 23.50 -> 23.51 GB, spill 14.27 -> 0.00 GB, read 33.04 -> 33.25 GB, longest task 33 -> 15 s, peak JVM execution memory of a task 1074 -> 604 MB; with hot keys, at 1 GB of input CPU 1920 -> 2200 s, shuffle 3.90 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 5.63 -> 5.65 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 1250 -> 403 MB.

@@ -42,6 +42,11 @@ def is_small(rows: DataFrame) -> bool:
     return estimate <= threshold and _input_bytes(rows) <= threshold
 
 
+def file_bytes(rows: DataFrame) -> int:
+    """The size of the files that the rows come from, whichever columns are read."""
+    return _input_bytes(rows, only_files=True)
+
+
 def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """A test that is true for the rows' hot keys and never null, or None if there are none.
 

@@ -4,9 +4,10 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -51,6 +52,18 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
     return other
 
 
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows, to be computed under this session's settings. They must not themselves be cached."""
+    if rows.sparkSession is spark:
+        return rows
+    view = f"rows_{uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"global_temp.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in a single process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

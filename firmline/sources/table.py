@@ -9,8 +9,8 @@ failed write is never seen, and a DataFrame that was read earlier stays valid. A
 import json
 import re
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
-from functools import partial
+from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property, partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmline.operators.keyed import replace_apart, replace_by_key, sift_by_key, with_key_in
+from firmline.operators.skew import file_bytes
+from firmline.session import in_session, with_settings
 from firmline.sources import files
 
 LOAD = "table_load"
@@ -28,6 +30,15 @@ BUCKETS = 16
 # Replacing keys adds a file to each partition. Beyond this many on average, all rows are gathered by partition again.
 _MAX_FILES_PER_PARTITION = 16
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Sorting stored rows takes over ten times their size. Up to this size, that is still cheaper than a task for each file.
+_MAX_SORTED_BYTES = 32 * 2**20
+# A stored file holds sorted rows of one partition, so a task that reads no other file can write them as they come.
+_FILE_BY_FILE = {
+    # No task is given a second file when opening one costs more than a whole task may read.
+    "spark.sql.files.openCostInBytes": "1t",
+    # Spark then sorts a task's rows by partition only once it meets a second partition.
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
+}
 
 Check = Callable[[DataFrame], object]
 # Makes a draft, which has been written but which no reader sees yet, the table's content.
@@ -95,6 +106,13 @@ class Table:
             contents.folders = [folder for folder in contents.folders if _partition_of(folder) in partitions]
         return self._rows(contents)
 
+    def read_to_copy(self, partitions: Partitions) -> DataFrame:
+        """`read` for partitions whose rows will mostly be written back untouched. Large ones are read file by file."""
+        stored = self.read(partitions)
+        if file_bytes(stored) <= _MAX_SORTED_BYTES:
+            return stored
+        return replace(self, spark=self._file_by_file).read(partitions)
+
     def partitions_of(self, rows: DataFrame) -> set[str | None]:
         """The partitions in which these rows belong."""
         return {value for (value,) in rows.select(self._partition()).distinct().collect()}
@@ -155,11 +173,11 @@ class Table:
         if can_move and (elsewhere := set(map(_partition_of, contents.folders)) - partitions):
             candidates, _ = sift_by_key(self.read(elsewhere).select(*key, self._partition()), rows, key)
             partitions |= {value for (value,) in with_key_in(candidates, rows, key).drop(*key).distinct().collect()}
-        stored = self.read(partitions)
+        stored = self.read_to_copy(partitions)
         if contents.partition_rule and len(stored.inputFiles()) <= _MAX_FILES_PER_PARTITION * len(partitions):
             replaced, untouched = replace_apart(stored, rows, key)
         else:
-            replaced, untouched = replace_by_key(stored, rows, key), None
+            replaced, untouched = replace_by_key(self.read(partitions), rows, key), None
         return self._draft(replaced, self._without(partitions), batch=batch, untouched=untouched)
 
     def compact(self) -> None:
@@ -181,6 +199,10 @@ class Table:
                 superseded += sorted(set(self._partition_folders(load)) - kept) if load in in_use else [load]
         return [f"{self.path}/{folder}" for folder in superseded]
 
+    @cached_property
+    def _file_by_file(self) -> SparkSession:
+        return with_settings(self.spark, _FILE_BY_FILE)
+
     def _rows(self, contents: _Contents) -> DataFrame:
         if contents.schema is None:
             raise FileNotFoundError(f"no table is published at {self.path}")
@@ -207,7 +229,8 @@ class Table:
     ) -> Publish:
         """Write the rows as a new load. The returned step publishes `contents` with its folders added.
 
-        `untouched` are stored rows that go into the load too. They are read by partition, so they need no shuffle.
+        `untouched` are rows from `read_to_copy` that go into the load too. They are read by partition, so they need no
+        shuffle. If they are read file by file they need no sort either, and their own session writes them.
         """
         if batch is not None and contents.last_batch is not None and batch <= contents.last_batch:
             return lambda: None
@@ -219,13 +242,17 @@ class Table:
         if contents.partition_rule:
             # Adaptive execution cuts the large partitions into tasks of the usual size.
             rows = rows.withColumn(contents.partition_by, F.expr(contents.partition_rule)).hint("rebalance", *layout)
+        file_by_file = untouched is not None and untouched.sparkSession is not self.spark
         if untouched is not None:
-            rows = rows.unionByName(untouched.withColumn(contents.partition_by, F.expr(contents.partition_rule)))
+            untouched = untouched.withColumn(contents.partition_by, F.expr(contents.partition_rule))
+            rows = in_session(self.spark, rows) if file_by_file else rows.unionByName(untouched)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*layout, *self.sort_by)
         number = self._next_load()
         load = f"{LOAD}={number:08}"
         rows.write.parquet(f"{self.path}/{load}", partitionBy=layout)
+        if file_by_file:
+            untouched.write.parquet(f"{self.path}/{load}", mode="append", partitionBy=layout)
         contents.schema, contents.is_loaded = stored.jsonValue(), True
         contents.folders += self._partition_folders(load) if layout else [load]
         contents.last_batch = contents.last_batch if batch is None else batch

@@ -1,6 +1,8 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from firmline.operators import keyed
@@ -131,6 +133,33 @@ def test_replacing_keys_shuffles_only_the_rows_concerned(spark, tmp_path, frame,
     assert rows_of(table.read()) == [(None, 0), (None, 1), *others] and 51 <= sum(gathered) < 60
 
 
+@pytest.mark.parametrize("most_keys", [0, 100])
+def test_a_large_tables_untouched_rows_stay_in_order_without_a_sort(
+    spark, tmp_path, frame, as_if_large, monkeypatch, most_keys
+):
+    written, write = [], DataFrameWriter.parquet
+
+    def write_and_keep(writer, *args, **options):
+        written.append(writer._df)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(tables, "_MAX_SORTED_BYTES", 0, raising=False)
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", most_keys)
+    table = Table(spark, str(tmp_path), sort_by=["key"], **bucketed(spark, "key"))
+    table.overwrite(frame((None, 0), ("", 0), ("999", 0), *((str(key), 0) for key in range(1000))))
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_keep)
+    table.replace_keys(frame((None, 1), *((str(key), 1) for key in range(25))), ["key"])
+    table.replace_keys(frame(*((str(key), 1) for key in range(25, 50))), ["key"])
+    assert 51 <= sum(rows.count() for rows in written if "Sort" in plan_of(rows)) < 60
+    copies = [rows for rows in written if "Sort" not in plan_of(rows)]
+    assert len(copies) == 2 and all(rows.rdd.getNumPartitions() == len(rows.inputFiles()) for rows in copies)
+    others = sorted([("", 0), ("999", 0), *((str(key), int(key < 50)) for key in range(1000))])
+    assert rows_of(table.read()) == [(None, 0), (None, 1), *others]
+    for file in (file for folder in table.folders() for file in Path(folder).glob("*.parquet")):
+        keys = pq.read_table(file)["key"].drop_null().to_pylist()
+        assert keys == sorted(keys)
+
+
 def test_replacing_keys_again_and_again_leaves_few_files(spark, tmp_path, frame, as_if_large, monkeypatch):
     monkeypatch.setattr(tables, "_MAX_FILES_PER_PARTITION", 2)
     table = Table(spark, str(tmp_path), partition_by="sign", partition_rule="value >= 0")
