Add each batch to the stored burst slots, not to stream state

Symptom: stream_filing_bursts shuffles more for each row as the feed grows, and spends most of its CPU around its second state store.
Evidence: On 1.76 million updates the stateful slot aggregate, shuffled from each of 200 state partitions to every other and partly run again after a cache miss, took 92 of 164 CPU seconds with the stage that feeds it.
Fix: The stream remembers only update ids, and each batch is merged with the stored slots that it touches under adaptive execution; progress saved before this change cannot be resumed, so replay the feed into a new folder.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 730 -> 512 s, shuffle 0.27 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.82 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 3665 -> 122 MB; at 6 GB of input CPU 1291 -> 865 s, shuffle 1.75 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 4.60 -> 6.61 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 443 -> 235 MB; with hot keys, at 1 GB of input CPU 682 -> 411 s, shuffle 0.24 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.75 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 3768 -> 122 MB.

@@ -11,8 +11,9 @@ from firmline.model.codes import CALENDAR_START, CLOSED
 from firmline.model.register import COMMUNE, START, STATE
 from firmline.operators.asof import running_at
 from firmline.operators.keyed import count_by, with_key_in
-from firmline.operators.skew import lookup_join, sized_join
+from firmline.operators.skew import flag_by_filter, lookup_join, shuffle_partitions, sized_join
 from firmline.plans.periods import public_stock
+from firmline.session import in_session, with_settings
 from firmline.sources.scratch import cached
 from firmline.streaming.job import StreamJob, first_arrivals
 
@@ -63,8 +64,11 @@ class FilingBursts(StreamJob):
     """Groups each establishment's declarations into bursts.
 
     A session window would bring all declarations of a runaway filer to one task. Instead, time is cut into slots
-    as long as the gap, within which no burst can end. The stream keeps one summary per establishment and slot,
+    as long as the gap, within which no burst can end. A table keeps one summary per establishment and slot,
     and bursts are pieced together from these, so a late row that bridges two bursts needs no special care.
+
+    Each batch is added to that table's summaries. Keeping them in the stream's state as well would take a shuffle
+    from every state partition to every other, which adaptive execution cannot size.
     """
 
     KEY = ("siret", "slot")
@@ -73,15 +77,28 @@ class FilingBursts(StreamJob):
         super().__init__(spark, root)
         week = f"slot div {timedelta(weeks=1) // BURST_GAP}"
         self.slots = self.table("filing_slots", partition_by="week", partition_rule=week)
+        # Otherwise a batch's cached summaries keep all the session's shuffle partitions, however few they are.
+        self._caching = with_settings(spark, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"})
 
     def transform(self, updates: DataFrame) -> DataFrame:
         filings = updates.where(F.col("siret").isNotNull()).select("update_id", "siret", "declared_at")
-        filing, slot = F.struct("declared_at", "update_id"), time_slot("declared_at", BURST_GAP)
-        slots = first_arrivals(filings).groupBy("siret", slot.alias("slot"))
-        return slots.agg(F.min(filing).alias("first"), F.max(filing).alias("last"), F.count("*").alias("nb_updates"))
+        # A batch that keeps its partitioning by key is not found in the cache by a plan that reads it twice.
+        return first_arrivals(filings).coalesce(shuffle_partitions(updates))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.slots.replace_keys(rows, self.KEY, batch=batch)
+        filing, slot = F.struct("declared_at", "update_id"), time_slot("declared_at", BURST_GAP)
+        summary = {"slot": slot, "first": filing, "last": filing, "nb_updates": F.lit(1).cast("long")}
+        added = rows.withColumns(summary).select("siret", *summary)
+        if self.slots.exists():
+            # The few other slots that the filter lets through are written back as they were.
+            flagged = flag_by_filter(self.slots.read(self.slots.partitions_of(added)), added, self.KEY, "is_touched")
+            # A null slot is never replaced, so adding it in would count it twice.
+            added = added.unionByName(flagged.where("is_touched AND slot IS NOT NULL").drop("is_touched"))
+        slots = added.groupBy(*self.KEY).agg(
+            F.min("first").alias("first"), F.max("last").alias("last"), F.sum("nb_updates").alias("nb_updates")
+        )
+        with cached(in_session(self._caching, slots)) as slots:
+            self.slots.replace_keys(slots, self.KEY, batch=batch)
 
     def result(self) -> DataFrame:
         """Every burst with its first and last update, their number and the seconds between them."""

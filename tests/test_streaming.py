@@ -187,6 +187,25 @@ def test_a_late_declaration_joins_two_bursts(spark, updates, root):
     assert rows_of(job.result()) == [("1", 1, 2, 3, 3600), ("1", 4, 4, 1, 0)]
 
 
+def test_bursts_grow_from_the_stored_slots_and_only_update_ids_are_state(spark, updates, root, as_if_large):
+    def filed(number, siret, time):
+        return update(number, siret, None, at=f"2026-03-01T{time}")
+
+    job, undated = FilingBursts(spark, root), filed(9, "2", "10:00") | {"declared_at": None}
+    batches = [
+        [filed(1, None, "10:00")],
+        [filed(5, "1", "10:10"), filed(5, "1", "10:10"), filed(2, "", "10:00"), undated],
+        [filed(5, "1", "10:10"), filed(7, "1", "10:05"), filed(6, "1", "10:10"), undated],
+    ]
+    for batch in batches:
+        updates.receive(batch)
+        query = job.start(updates.stream, availableNow=True)
+        query.awaitTermination()
+    assert rows_of(job.result()) == [("", 2, 2, 1, 0), ("1", 7, 6, 3, 300), ("2", 9, 9, 1, None)]
+    assert job.slots.count() == 3
+    assert [state.operatorName for state in query.lastProgress.stateOperators] == ["dedupe"]
+
+
 def test_sector_counts_are_published_after_each_batch(spark, register, updates, root):
     job = ActiveBySector(spark, root, register(stock=[site("1") | period("1", "2020-01-01")]).stock(), RUN_DATE)
 
