Stop joining all stored rows in every load of the revision log

Symptom: fact_revision_log scans all periods three times and all standing versions four times for each load, and shuffles both whole.
Evidence: On 2.9 million input rows it read 66.1 million rows, 62.0 million of them in 46 scans that only fed a shuffle.
Fix: The first load is stored as it is and later loads' versions are built together; each load is still recorded in turn, comparing only the establishments it may touch and copying the others without a shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1172 -> 841 s, shuffle 6.14 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 5.12 -> 3.05 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 503 -> 369 MB; at 6 GB of input CPU 4887 -> 3217 s, shuffle 55.67 -> 19.85 GB, spill 1.99 -> 0.00 GB, read 34.51 -> 16.49 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 1007 -> 671 MB; with hot keys, at 1 GB of input CPU 1050 -> 794 s, shuffle 6.22 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 5.06 -> 2.98 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 503 -> 369 MB.

@@ -1,5 +1,6 @@
 """When each version entered and left the fact, so that figures published before a correction can be reproduced."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +9,12 @@ from pyspark.sql import functions as F
 from firmline.functions.dates import day_literal
 from firmline.model.register import DAY, schema_of
 from firmline.model.star import FACT, TRACKED
-from firmline.operators.keyed import greatest_per_key, with_key_in, with_key_not_in
+from firmline.operators.keyed import greatest_per_key, sift_by_key, with_key_in, with_key_not_in
 from firmline.operators.skew import sized_join
 from firmline.operators.versioning import build_versions
 from firmline.plans.deliveries import PRECEDENCE, declared_periods, delivery_days, released_periods
 from firmline.plans.periods import PERIOD_KEY, public_stock
-from firmline.sources.scratch import materialise
+from firmline.sources.scratch import cached, materialise, scratch_folder
 from firmline.sources.table import Table
 
 VERSION = ("siret", "valid_from", "valid_to", *TRACKED)
@@ -36,19 +37,31 @@ class RevisionLog:
         number = self.table.last_batch()
         return None if number is None else date.fromordinal(number)
 
+    def begin(self, versions: DataFrame, day: date) -> None:
+        """Log the first load, whose versions must be distinct. There is nothing to compare them with."""
+        if self.last_load() is not None:
+            raise ValueError(f"the log has already begun, and holds the load of {self.last_load()}")
+        known = {"known_from": day_literal(day), "known_to": F.lit(None).cast(DAY)}
+        self.table.append(versions.select(*VERSION).withColumns(known), batch=day.toordinal())
+
     def record(self, versions: DataFrame, day: date) -> None:
-        """Log a load that gave some establishments these whole histories. Repeating the latest one changes nothing."""
+        """Log a load that gave some establishments these whole histories. Repeating the latest one changes nothing.
+
+        `versions` are read several times, so they should be cached or written.
+        """
         if day < (self.last_load() or day):
             raise ValueError(f"the load of {day} comes too late, after that of {self.last_load()}")
-        standing, versions = self.table.read([None]), materialise(versions.select(*VERSION), "versions")
-        revised = with_key_in(standing, versions, ["siret"])
-        both = revised.unionByName(versions.withColumn("is_loaded", F.lit(True)), allowMissingColumns=True)
-        compared = both.groupBy(*VERSION).agg(
-            F.coalesce(F.max("known_from"), day_literal(day)).alias("known_from"),
-            F.when(F.count("is_loaded") == 0, day_literal(day)).alias("known_to"),
-        )
-        rows = with_key_not_in(standing, versions, ["siret"]).unionByName(compared)
-        self.table.replace_partitions(rows, [None], batch=day.toordinal())
+        versions = versions.select(*VERSION)
+        candidates, untouched = sift_by_key(self.table.read_to_copy([None]), versions, ["siret"])
+        with cached(candidates):
+            revised = with_key_in(candidates, versions, ["siret"])
+            both = revised.unionByName(versions.withColumn("is_loaded", F.lit(True)), allowMissingColumns=True)
+            compared = both.groupBy(*VERSION).agg(
+                F.coalesce(F.max("known_from"), day_literal(day)).alias("known_from"),
+                F.when(F.count("is_loaded") == 0, day_literal(day)).alias("known_to"),
+            )
+            rows = with_key_not_in(candidates, versions, ["siret"]).unionByName(compared)
+            self.table.replace_partitions(rows, [None], kept=untouched, batch=day.toordinal())
 
     def as_known_on(self, day: date) -> DataFrame:
         """The versions that the fact had on a day."""
@@ -61,17 +74,37 @@ def log_deliveries(log: RevisionLog, stock: DataFrame, history: DataFrame, updat
     """Record a load for each delivery that the log lacks, oldest first.
 
     A period takes effect at the first load by which it has both been delivered and started. Each load builds the
-    versions only of the establishments that have such a period since the load before.
+    versions only of the establishments that have such a period since the load before. These don't depend on the
+    log, so they are built for all later loads at once, and then recorded one load at a time.
     """
     declared = declared_periods(updates, date.max, "delivery_date")
     declared = greatest_per_key(declared, [*PERIOD_KEY, "delivery_date"], PRECEDENCE)
     periods = released_periods(history).drop("edition").unionByName(declared, allowMissingColumns=True)
     periods = sized_join(periods, public_stock(stock).select("siret"), ["siret"], "left_semi")
     periods = materialise(periods.withColumn("effective", F.greatest("date_debut", "delivery_date")), "periods")
-    for day in delivery_days(updates):
-        previous = log.last_load() or date.min
-        if day > previous:
-            known = periods.where(F.col("effective") <= day_literal(day))
-            changed = with_key_in(known, known.where(F.col("effective") > day_literal(previous)), ["siret"])
-            winning = greatest_per_key(changed, PERIOD_KEY, PRECEDENCE)
-            log.record(build_versions(winning, "siret", "date_debut", TRACKED), day)
+    previous = log.last_load() or date.min
+    days = [day for day in delivery_days(updates) if day > previous]
+    if days and log.last_load() is None:
+        previous = days.pop(0)
+        winning = greatest_per_key(periods.where(F.col("effective") <= day_literal(previous)), PERIOD_KEY, PRECEDENCE)
+        log.begin(build_versions(winning, "siret", "date_debut", TRACKED), previous)
+    if days:
+        spark = periods.sparkSession
+        revised = Table(spark, scratch_folder(spark, "versions"), partition_by="loaded_on")
+        revised.overwrite(_revised_versions(periods, previous, days))
+        for day in days:
+            log.record(revised.read([day.isoformat()]), day)
+
+
+def _revised_versions(periods: DataFrame, previous: date, days: Sequence[date]) -> DataFrame:
+    """The whole histories that each load after that of `previous` builds again, with its day as `loaded_on`."""
+    effective = F.col("effective")
+    next_load = F.coalesce(*(F.when(effective <= day_literal(day), day_literal(day)) for day in days))
+    fresh = periods.where((effective > day_literal(previous)) & (effective <= day_literal(days[-1])))
+    changes = materialise(fresh.select("siret", next_load.alias("loaded_on")).distinct(), "changes")
+    candidates, _ = sift_by_key(periods, changes, ["siret"])
+    known = sized_join(candidates, changes, ["siret"]).where(effective <= F.col("loaded_on"))
+    history = F.struct("siret", "loaded_on").alias("history")
+    known = known.select(history, "date_debut", *TRACKED, *PRECEDENCE)
+    winning = greatest_per_key(known, ["history", "date_debut"], PRECEDENCE)
+    return build_versions(winning, "history", "date_debut", TRACKED).select("history.*", *VERSION[1:])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmline.operators.keyed import replace_apart, replace_by_key, sift_by_key, with_key_in
-from firmline.operators.skew import file_bytes
+from firmline.operators.skew import INPUT_BYTES_PER_TASK, file_bytes
 from firmline.session import in_session, with_settings
 from firmline.sources import files
 
@@ -149,9 +149,16 @@ class Table:
         """Add rows, creating the table if it is absent. Nothing that is stored is read or written again."""
         self._draft(rows, self._contents(), check, batch)()
 
-    def replace_partitions(self, rows: DataFrame, partitions: Partitions, *, batch: int | None = None) -> None:
-        """Empty the named partitions and add `rows`. The files of all others stay untouched."""
-        self._draft(rows, self._without(partitions), batch=batch)()
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Partitions, *, kept: DataFrame | None = None, batch: int | None = None
+    ) -> None:
+        """Empty the named partitions and add `rows`. The files of all others stay untouched.
+
+        `kept` are rows from `read_to_copy` that stay in the named partitions, without a shuffle where possible.
+        """
+        if kept is not None and not self._can_copy(kept, partitions):
+            rows, kept = in_session(self.spark, rows.unionByName(kept)), None
+        self._draft(rows, self._without(partitions), batch=batch, untouched=kept)()
 
     def replace_keys(
         self, rows: DataFrame, key: Sequence[str], *, can_move: bool = False, batch: int | None = None
@@ -174,7 +181,7 @@ class Table:
             candidates, _ = sift_by_key(self.read(elsewhere).select(*key, self._partition()), rows, key)
             partitions |= {value for (value,) in with_key_in(candidates, rows, key).drop(*key).distinct().collect()}
         stored = self.read_to_copy(partitions)
-        if contents.partition_rule and len(stored.inputFiles()) <= _MAX_FILES_PER_PARTITION * len(partitions):
+        if self._can_copy(stored, partitions):
             replaced, untouched = replace_apart(stored, rows, key)
         else:
             replaced, untouched = replace_by_key(self.read(partitions), rows, key), None
@@ -199,6 +206,12 @@ class Table:
                 superseded += sorted(set(self._partition_folders(load)) - kept) if load in in_use else [load]
         return [f"{self.path}/{folder}" for folder in superseded]
 
+    def _can_copy(self, stored: DataFrame, partitions: Partitions) -> bool:
+        """Whether stored rows can be written back without being gathered by partition again."""
+        # Large partitions have many files even when they have just been gathered.
+        most_files = _MAX_FILES_PER_PARTITION * max(len(partitions), file_bytes(stored) // INPUT_BYTES_PER_TASK)
+        return bool(self._contents().partition_rule) and len(stored.inputFiles()) <= most_files
+
     @cached_property
     def _file_by_file(self) -> SparkSession:
         return with_settings(self.spark, _FILE_BY_FILE)

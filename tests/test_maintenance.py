@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from firmline.functions.scope import Scope
@@ -8,8 +9,10 @@ from firmline.plans import load, maintenance, text_extract
 from firmline.plans.deliveries import VersionKeeper, apply_deliveries
 from firmline.plans.revisions import RevisionLog, log_deliveries
 from firmline.quality.audit import audit_star, audit_timelines, report_breaches
+from firmline.queries.loading_sql import FACT_REVISION_LOG
 from firmline.queries.settings import RUN_DATE
 from firmline.queries.streams_sql import STREAM_VERSION_REFRESH
+from firmline.sources import table as tables
 from tests.compare import assert_matches_sql, rows_of
 from tests.registers import day, period, site, update, version
 
@@ -132,6 +135,31 @@ def test_the_revision_log_tells_what_each_load_showed(spark, register, tmp_path)
         log.record(log.as_known_on(day("2026-02-01")), day("2026-02-01"))
 
 
+@pytest.mark.parametrize("most_sorted", [0, 2**20])
+def test_more_loads_do_not_read_the_periods_again(spark, register, tmp_path, as_if_large, monkeypatch, most_sorted):
+    inputs, write = [], DataFrameWriter.parquet
+
+    def write_and_keep_inputs(writer, *args, **options):
+        inputs.append(" ".join(writer._df.inputFiles()))
+        write(writer, *args, **options)
+
+    updates = [
+        update(1, "2", "2026-04-15", "Z", delivery="2026-02-01"),
+        *[update(2, "1", "2015-01-01", None, None, delivery="2026-03-01")] * 2,
+        update(3, None, "2015-01-01", delivery="2026-04-01"),
+        update(4, "1", "2015-01-01", "Y", at="2026-01-01T00:00", delivery="2026-05-01"),
+        update(5, "3", "2027-01-01", "Y", delivery="2026-05-01"),
+    ]
+    history = [*(period(siret, "2010-01-01") for siret in ("1", "1", "2", "3", "", None)), period("3", None)]
+    folder = register(stock=[site(siret) for siret in ("1", "2", "3", "")], history=history, updates=updates)
+    monkeypatch.setattr(tables, "_MAX_SORTED_BYTES", most_sorted, raising=False)
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_keep_inputs)
+    log = RevisionLog(spark, str(tmp_path))
+    log_deliveries(log, folder.stock(), folder.history(), folder.updates())
+    assert_matches_sql(log.table.read(), FACT_REVISION_LOG, folder.path)
+    assert sum("/periods-" in files for files in inputs) == 3
+
+
 def test_repairing_twice_equals_repairing_once(hostile, warehouse):
     maintenance.repair_fact(warehouse, hostile.fact(), RUN_DATE)
     once = warehouse.fact.read()
